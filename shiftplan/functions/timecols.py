@@ -1,8 +1,9 @@
 """Wall-clock time arithmetic on ``timestamp_ntz`` columns.
 
-Everything here avoids the session time zone: differences use
-``timestamp_diff`` and shifts use day-time intervals, so a 07:00 shift stays
-at 07:00 and an eight-hour night stays eight hours across a clock change.
+Everything here avoids the session time zone: differences subtract the two
+values into a day-time interval (``timestamp_diff`` would convert through the
+session zone and lose an hour at a clock change), and shifts add intervals,
+so a 07:00 shift stays at 07:00 and an eight-hour night stays eight hours.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def ntz(value) -> Column:
 
 def micros_between(start, end) -> Column:
     """Whole microseconds from ``start`` to ``end`` (bigint)."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(38,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
 
 
 def hours_between(start, end) -> Column:

@@ -135,3 +135,23 @@ def containing_join(inner: DataFrame, spans: DataFrame, on: list[str], inner_spa
         sx = spans_hint(sx)
     joined = probe.join(sx, [*on, "_day"])
     return joined.filter((F.col(o_s) <= F.col(i_s)) & (F.col(i_e) <= F.col(o_e))).drop("_day")
+
+
+def top_k_per_group(df: DataFrame, group_keys, order, k, salt_cols, salts: int = 32,
+                    rank_name: str = "rank") -> DataFrame:
+    """Rows ranked 1..k within each group by ``order`` (a total order), exactly.
+
+    Rows are first ranked within (group, salt), where the salt hashes
+    ``salt_cols``, and only each salt's best k survive; the survivors are then
+    ranked per group. A group's top k is always among its salts' top k, so
+    the answer is exact while no task holds more than one salt of a hot group
+    plus ``salts * k`` survivors. ``k`` may be an int or a column.
+    """
+    group_keys = list(group_keys)
+    k_col = F.lit(k) if isinstance(k, int) else k
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)))
+    first = Window.partitionBy(*group_keys, "_salt").orderBy(*order)
+    kept = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k_col)
+    final = Window.partitionBy(*group_keys).orderBy(*order)
+    ranked = kept.withColumn(rank_name, F.row_number().over(final).cast("bigint"))
+    return ranked.filter(F.col(rank_name) <= k_col).drop("_salt", "_r")

@@ -135,17 +135,22 @@ def worker_schedule(planned: DataFrame) -> DataFrame:
 
 # Reference answers in DuckDB SQL (default as_of 2024-01-17 12:00, scope 'period'),
 # to be wrapped by validate.with_kept.
-MERGED_OFFERS_CTE = """
-offer_flags AS (
+def interval_union_cte(name: str, source: str) -> str:
+    """CTEs defining ``name``: the union of ``source``'s (worker_id, start_ts, end_ts) intervals."""
+    return f"""
+{name}_flags AS (
   SELECT *, CASE WHEN start_ts <= max(end_ts) OVER (
               PARTITION BY worker_id ORDER BY start_ts, end_ts
               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS is_new
-  FROM (SELECT DISTINCT worker_id, start_ts, end_ts FROM kept_offers)),
-offer_runs AS (
+  FROM (SELECT DISTINCT worker_id, start_ts, end_ts FROM {source})),
+{name}_runs AS (
   SELECT *, sum(is_new) OVER (PARTITION BY worker_id ORDER BY start_ts, end_ts
-                              ROWS UNBOUNDED PRECEDING) AS run FROM offer_flags),
-merged_offers AS (
-  SELECT worker_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts FROM offer_runs GROUP BY worker_id, run)"""
+                              ROWS UNBOUNDED PRECEDING) AS run FROM {name}_flags),
+{name} AS (
+  SELECT worker_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts FROM {name}_runs GROUP BY worker_id, run)"""
+
+
+MERGED_OFFERS_CTE = interval_union_cte("merged_offers", "kept_offers")
 
 CURRENT_SHIFTS_CTE = """
 current_shifts AS (
@@ -170,13 +175,16 @@ declared AS (
 
 PLANNED_SHIFTS_SQL_BODY = CURRENT_SHIFTS_CTE + "\nSELECT * FROM planned"
 
-OPEN_SHIFTS_SQL_BODY = CURRENT_SHIFTS_CTE + """
+OPEN_ROWS_CTE = """
+open_rows AS (
 SELECT s.shift_id, s.ward_code, s.role, s.start_ts, s.end_ts, s.required_staff,
        count(b.worker_id) AS assigned_staff,
        CAST(s.required_staff - count(b.worker_id) AS BIGINT) AS open_slots
 FROM current_shifts s LEFT JOIN bookings b USING (shift_id)
 GROUP BY s.shift_id, s.ward_code, s.role, s.start_ts, s.end_ts, s.required_staff
-HAVING count(b.worker_id) < s.required_staff"""
+HAVING count(b.worker_id) < s.required_staff)"""
+
+OPEN_SHIFTS_SQL_BODY = CURRENT_SHIFTS_CTE + "," + OPEN_ROWS_CTE + "\nSELECT * FROM open_rows"
 
 AVAILABLE_WORKERS_SQL_BODY = AVAILABLE_CTE + "\nSELECT * FROM available"
 

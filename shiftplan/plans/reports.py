@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import settings
-from ..operators import conflicts, periods
+from ..operators import availability as avail
+from ..operators import conflicts, coverage, hours, periods, views
 from ..operators.validate import check_pairs
 from ..roster import Roster
 from .edits import merged_state
@@ -57,3 +58,190 @@ def role_mismatch_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rest_gap_violations(spark: SparkSession, data_dir: str, min_rest_hours: float = 11.0) -> DataFrame:
     """Consecutive bookings of one person with too little rest between them."""
     return conflicts.rest_gap_violations(Roster(spark, data_dir).bookings(), min_rest_hours)
+
+
+# Workload -----------------------------------------------------------------
+
+
+def worker_period_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked shifts and hours per person per period."""
+    return hours.worker_period_hours(Roster(spark, data_dir).bookings())
+
+
+def overtime_workers(spark: SparkSession, data_dir: str, full_time_hours: float = 80.0) -> DataFrame:
+    """People booked beyond their contracted share of full time in a period."""
+    r = Roster(spark, data_dir)
+    return hours.overtime_workers(hours.worker_period_hours(r.bookings()), r.workers, full_time_hours)
+
+
+def night_shift_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Night-time hours (23:00-07:00) per person per period."""
+    return hours.night_shift_load(Roster(spark, data_dir).bookings())
+
+
+def top_busiest_workers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k people with most booked hours in each period."""
+    return hours.top_busiest_workers(hours.worker_period_hours(Roster(spark, data_dir).bookings()), k)
+
+
+def weekend_shift_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each person's bookings that start on a weekend."""
+    return hours.weekend_shift_share(Roster(spark, data_dir).bookings())
+
+
+def worker_shift_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's bookings per ward, share and rank."""
+    r = Roster(spark, data_dir)
+    return hours.worker_shift_affinity(r.bookings(), r.workers)
+
+
+def consecutive_work_days(spark: SparkSession, data_dir: str, min_days: int = 6) -> DataFrame:
+    """Long runs of consecutive work days per person."""
+    return hours.consecutive_work_days(Roster(spark, data_dir).bookings(), min_days)
+
+
+def worker_hours_rolling_28d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked hours per person over the trailing 28 days, on each work date."""
+    return hours.worker_hours_rolling_28d(Roster(spark, data_dir).bookings())
+
+
+# Ward coverage ------------------------------------------------------------
+def daily_ward_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ward and day: shifts, staff required, people booked and unfilled slots."""
+    r = Roster(spark, data_dir)
+    return coverage.daily_ward_headcount(r.kept_shifts(), r.bookings())
+
+
+def rolling_open_slots_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day unfilled slots per ward."""
+    r = Roster(spark, data_dir)
+    return coverage.rolling_open_slots_7d(coverage.daily_ward_headcount(r.kept_shifts(), r.bookings()))
+
+
+def period_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ward and period: slots required, filled and open, and the fill rate."""
+    r = Roster(spark, data_dir)
+    return coverage.period_fill_summary(r.kept_shifts(), r.bookings())
+
+
+def period_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline roster measures per period."""
+    r = Roster(spark, data_dir)
+    b = r.bookings()
+    pairs = conflicts.overlapping_booking_pairs(b)
+    return coverage.period_kpi_report(r.kept_shifts(), b, pairs)
+
+
+def open_slot_hours_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfilled slots and slot-hours per wanted role and period."""
+    r = Roster(spark, data_dir)
+    return coverage.open_slot_hours_by_role(r.kept_shifts(), r.bookings())
+
+
+def shift_duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift lengths per ward and wanted role."""
+    return coverage.shift_duration_distribution(Roster(spark, data_dir).kept_shifts())
+
+
+def shift_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring shift patterns per ward."""
+    return coverage.shift_templates(Roster(spark, data_dir).kept_shifts())
+
+
+def period_boundary_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts crossing into the next period, with hours on each side."""
+    return coverage.period_boundary_shifts(Roster(spark, data_dir).kept_shifts())
+
+
+def _near_period(r: Roster, period: int):
+    from ..functions.timecols import ntz, period_bounds
+
+    lo, hi = period_bounds(period, r.anchor)
+    return (F.col("start_ts") < ntz(hi)) & (F.col("end_ts") > ntz(lo))
+
+
+def hourly_coverage(spark: SparkSession, data_dir: str, period: int = settings.PERIOD) -> DataFrame:
+    """Hour by hour in a period: staff required versus booked per ward."""
+    r = Roster(spark, data_dir)
+    near = r.kept_shifts(_near_period(r, period))
+    return coverage.hourly_coverage(near, r.bookings(near), period, r.anchor)
+
+
+def understaffed_hours(spark: SparkSession, data_dir: str, period: int = settings.PERIOD) -> DataFrame:
+    """Per ward: hours short of staff in a period and by how many person-hours."""
+    return coverage.understaffed_hours(hourly_coverage(spark, data_dir, period))
+
+
+def ward_roster_grid(spark: SparkSession, data_dir: str, period: int = settings.PERIOD) -> DataFrame:
+    """Ward-by-person grid of booked hours for each day of a period."""
+    r = Roster(spark, data_dir)
+    in_period = r.kept_shifts(periods.starts_in_period(period, r.anchor))
+    return coverage.ward_roster_grid(r.bookings(in_period), period, r.anchor)
+
+
+def fill_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before its start each fully staffed shift became full."""
+    r = Roster(spark, data_dir)
+    return coverage.fill_lead_time(r.kept_shifts(), r.bookings())
+
+
+# Availability -------------------------------------------------------------
+def availability_hours_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours each person offered per period."""
+    return avail.availability_hours_per_period(Roster(spark, data_dir).merged_offers())
+
+
+def availability_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much offered time was booked, per person and period."""
+    r = Roster(spark, data_dir)
+    return avail.availability_utilization(r.merged_offers(), r.bookings())
+
+
+def idle_available_workers(spark: SparkSession, data_dir: str, period: int = settings.PERIOD,
+                           min_hours: float = 8.0) -> DataFrame:
+    """People offering substantial time in a period with no booking in it."""
+    r = Roster(spark, data_dir)
+    offered = avail.availability_hours_per_period(r.merged_offers())
+    in_period = r.kept_shifts(periods.starts_in_period(period, r.anchor))
+    return avail.idle_available_workers(offered, r.bookings(in_period), r.workers, period, min_hours)
+
+
+def availability_gaps_in_timeframe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts of each timeframe a partly-offering person did not offer."""
+    r = Roster(spark, data_dir)
+    return avail.availability_gaps_in_timeframe(r.merged_offers(), r.timeframes)
+
+
+def booked_outside_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings of declaring people outside what they offered."""
+    r = Roster(spark, data_dir)
+    return avail.booked_outside_availability(r.bookings(), r.merged_offers())
+
+
+def _available_and_declared(r: Roster):
+    available = views.available_workers(r.workers, r.timeframes, r.bookings())
+    declared = views.declared_available_workers(available, r.timeframes, r.merged_offers())
+    return available, declared
+
+
+def timeframe_available_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per timeframe and role: people free, and people free who offered all of it."""
+    r = Roster(spark, data_dir)
+    available, declared = _available_and_declared(r)
+    return avail.timeframe_available_counts(available, declared, r.workers, r.timeframes)
+
+
+def timeframe_coverage_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per timeframe: open slots on overlapping shifts against people declared free."""
+    r = Roster(spark, data_dir)
+    _, declared = _available_and_declared(r)
+    return avail.timeframe_coverage_shortfall(r.kept_shifts(), r.bookings(), declared, r.timeframes)
+
+
+def open_shift_candidates(spark: SparkSession, data_dir: str, as_of=settings.AS_OF,
+                          scope: str = "period") -> DataFrame:
+    """People who could take each open current shift."""
+    r = Roster(spark, data_dir)
+    current = r.kept_shifts(views.scope_predicate(as_of, scope, r.anchor))
+    open_rows = views.open_shifts(current, r.raw("assignments"), r.workers)
+    return avail.open_shift_candidates(open_rows, r.merged_offers(), r.bookings(), r.workers)
