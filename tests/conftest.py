@@ -18,6 +18,7 @@ def data_root() -> str:
 def spark():
     builder = (
         SparkSession.builder.master("local[*]")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shiftplan-tests-"))
         .appName("shiftplan-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -26,10 +27,7 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shiftplan-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
     session.stop()
 
