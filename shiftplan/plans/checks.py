@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..roster import Roster
 from ..operators import validate
 from ..session import new_run_dir
-from ..sources.tables import write_checked
+from ..sources.tables import write_checked, write_table
 
 
 def _out(spark, out_dir, name):
@@ -44,3 +44,66 @@ def validate_change_logs(spark: SparkSession, data_dir: str, out_dir: str | None
     write_checked(spark, shift_log, f"{out}/shift_changes", f"{out}/shift_changes_quarantine")
     write_checked(spark, assignment_log, f"{out}/assignment_changes", f"{out}/assignment_changes_quarantine")
     return validate.validate_change_logs(r.raw("shift_changes"), r.raw("assignment_changes"), r.wards)
+
+
+# Raw tables in load order; each is judged by the check named beside it
+# (reference tables are taken as they are).
+INGEST_ORDER = ("wards", "workers", "shifts", "assignments", "availability", "shift_changes", "assignment_changes")
+
+
+def ingest_schedule_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Nightly load: read every raw table with its fixed schema, judge it, write curated and quarantine tables.
+
+    A file whose columns or types differ from the declared schema stops the
+    run before anything is written. Each output folder is replaced as a
+    whole, so a rerun after a stop leaves the same tables and no duplicates.
+    Returns one row per table with rows read, distinct, kept and rejected,
+    counted from the written tables.
+    """
+    out = _out(spark, out_dir, "ingest")
+    r = Roster(spark, data_dir)
+    raw = {name: r.raw(name) for name in INGEST_ORDER}
+    judged = {
+        "shifts": r.shift_checks,
+        "assignments": r.pair_checks,
+        "availability": r.offer_checks,
+        "shift_changes": r.shift_edit_checks,
+        "assignment_changes": r.assignment_edit_checks,
+    }
+    counts = []
+    for name in INGEST_ORDER:
+        curated, quarantine = f"{out}/curated/{name}", f"{out}/quarantine/{name}"
+        if name in judged:
+            write_checked(spark, judged[name](), curated, quarantine)
+            rejected = spark.read.parquet(quarantine).count()
+        else:
+            write_table(raw[name].distinct(), curated)
+            rejected = 0
+        kept = spark.read.parquet(curated).count()
+        counts.append((name, raw[name].count(), kept + rejected, kept, rejected))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_read bigint, rows_distinct bigint, rows_kept bigint, rows_rejected bigint"
+    )
+
+
+# Reference answer in DuckDB SQL, to be wrapped by validate.with_kept.
+def _judged_counts(table: str, checks: str) -> str:
+    return (f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_read, count(*) AS rows_distinct, "
+            f"count(*) FILTER (WHERE reason IS NULL) AS rows_kept, "
+            f"count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected FROM {checks}")
+
+
+def _reference_counts(table: str) -> str:
+    return (f"SELECT '{table}', (SELECT count(*) FROM {table}), count(*), count(*), 0 "
+            f"FROM (SELECT DISTINCT * FROM {table})")
+
+
+INGEST_SCHEDULE_TABLES_SQL_BODY = "\nUNION ALL\n".join([
+    _reference_counts("wards"),
+    _reference_counts("workers"),
+    _judged_counts("shifts", "shift_checks"),
+    _judged_counts("assignments", "pair_checks"),
+    _judged_counts("availability", "offer_checks"),
+    _judged_counts("shift_changes", "shift_edit_checks"),
+    _judged_counts("assignment_changes", "assignment_edit_checks"),
+])
