@@ -1,0 +1,78 @@
+"""Parquet tables partitioned by one integer column whose partitions are replaced whole.
+
+Streaming jobs keep their running state in such tables: a micro-batch reads
+only the partitions its keys fall in, computes their new content and swaps
+exactly those partitions in. Every replacement is staged under the shared
+checkpoint folder first, so a batch may replace partitions it read from, and
+because each new partition is computed from the state alone, replaying a
+micro-batch after a failure writes the same rows again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from ..session import new_run_dir, remove_own_folder
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """Stable bucket (0..buckets-1) of a key: a 64-bit hash of its columns."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class PartitionedTable:
+    """A table at ``path`` with ``schema`` plus an int partition column ``part``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.part = part
+        self.schema = StructType(list(schema.fields) + [StructField(part, IntegerType(), True)])
+        self.columns = self.schema.fieldNames()
+
+    def create(self, df: DataFrame) -> None:
+        """Write ``df`` (which carries ``part``) as the whole table, replacing any earlier one."""
+        df.select(*self.columns).write.mode("overwrite").partitionBy(self.part).parquet(self.path)
+
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p)
+
+    def read(self, values: list[int] | None = None) -> DataFrame:
+        """The table, or only the partitions in ``values`` (pruned at the scan)."""
+        df = self.spark.read.schema(self.schema).parquet(self.path)
+        if values is not None:
+            df = df.filter(F.col(self.part).isin(values))
+        return df
+
+    def replace(self, df: DataFrame, values: list[int]) -> None:
+        """Make partitions ``values`` hold exactly the rows of ``df`` in them; touch no other.
+
+        Rows of ``df`` outside ``values`` are ignored. A listed partition with
+        no rows becomes empty.
+        """
+        values = sorted({int(v) for v in values})
+        if not values:
+            return
+        staging = new_run_dir(self.spark, "partition-staging")
+        (df.select(*self.columns).filter(F.col(self.part).isin(values))
+         .write.mode("overwrite").partitionBy(self.part).parquet(staging))
+        staged = self.spark.read.schema(self.schema).parquet(staging)
+        # One row per distinct partition value, at most len(values).
+        present = {r[0] for r in staged.select(self.part).distinct().collect()}
+        if present:
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.part).parquet(self.path))
+        empty = self.spark.createDataFrame([], self.schema).drop(self.part)
+        for v in values:
+            if v not in present:
+                empty.write.mode("overwrite").parquet(f"{self.path}/{self.part}={v}")
+        remove_own_folder(self.spark, staging)
+
+
+def touched(df: DataFrame, part: str) -> list[int]:
+    """Distinct partition values named by a micro-batch (bounded by the partition count)."""
+    return [r[0] for r in df.select(part).distinct().collect() if r[0] is not None]
