@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..roster import Roster
 from ..sources.schemas import RAW_TABLES
+from ..streaming.alerts import DoubleBookingAlertStream
+from ..streaming.counts import HourlyCountSink, OpenShiftCountStream, hourly_edit_counts
 from ..streaming.edits import AssignmentEditStream, ShiftEditStream, run_available
+from ..streaming.offers import AvailabilityOfferStream
 
 FILES_PER_BATCH = 1
 
@@ -44,3 +47,46 @@ def stream_shift_changes(spark: SparkSession, data_dir: str, landing: str, root:
     job.start_from(r.kept_shifts())
     run_available(edit_source(spark, landing, "shift_changes", files_per_batch), job.handler, f"{root}/checkpoint")
     return job.current()
+
+
+def stream_open_shift_counts(spark: SparkSession, data_dir: str, landing: str, root: str,
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Open shifts and slots per ward and period, updated after every micro-batch of assignment edits."""
+    r = Roster(spark, data_dir)
+    job = OpenShiftCountStream(spark, f"{root}/state", r.kept_shifts(), r.workers, r.anchor)
+    job.start_from(r.kept_pairs())
+    run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.handler,
+                  f"{root}/checkpoint")
+    return job.current()
+
+
+def stream_double_booking_alerts(spark: SparkSession, data_dir: str, landing: str, root: str,
+                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Alerts for takes that leave a person on two overlapping shifts, kept in an alert table."""
+    r = Roster(spark, data_dir)
+    job = DoubleBookingAlertStream(spark, f"{root}/state", r.kept_shifts(), r.workers)
+    job.start_from(r.kept_pairs())
+    run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.handler,
+                  f"{root}/checkpoint")
+    return job.current()
+
+
+def stream_hourly_edit_counts(spark: SparkSession, landing: str, root: str,
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Takes and releases per hour of edit time, accepting edits received up to three days late."""
+    sink = HourlyCountSink(spark, f"{root}/state")
+    counts = hourly_edit_counts(edit_source(spark, landing, "assignment_changes", files_per_batch))
+    query = (counts.writeStream.outputMode("update").foreachBatch(sink.handler)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return sink.current()
+
+
+def stream_availability_offers(spark: SparkSession, data_dir: str, landing: str, root: str,
+                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Each person's merged availability after every offer in ``landing``."""
+    r = Roster(spark, data_dir)
+    job = AvailabilityOfferStream(spark, f"{root}/state", r.workers)
+    job.start()
+    run_available(edit_source(spark, landing, "availability", files_per_batch), job.handler, f"{root}/checkpoint")
+    return job.current()

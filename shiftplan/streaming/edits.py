@@ -173,3 +173,21 @@ class ShiftEditStream:
 
     def current(self) -> DataFrame:
         return self.state.read().filter("present").select(*SHIFT_COLUMNS)
+
+
+# Reference answers in DuckDB SQL, to be wrapped by validate.with_kept.
+STREAM_BOOKINGS_CTE = """
+stream_latest AS (
+  SELECT * FROM usable_assignment_edits
+  QUALIFY row_number() OVER (PARTITION BY shift_id, worker_id ORDER BY seq DESC) = 1),
+stream_bookings AS (
+  SELECT shift_id, worker_id, assigned_at FROM kept_pairs k
+  WHERE NOT EXISTS (SELECT 1 FROM stream_latest l WHERE l.shift_id = k.shift_id AND l.worker_id = k.worker_id)
+  UNION ALL
+  SELECT shift_id, worker_id, changed_at FROM stream_latest
+  WHERE op = 'upsert' AND shift_id IN (SELECT shift_id FROM kept_shifts)
+    AND worker_id IN (SELECT worker_id FROM workers))"""
+
+STREAM_ASSIGNMENT_CHANGES_SQL_BODY = STREAM_BOOKINGS_CTE + "\nSELECT * FROM stream_bookings"
+
+STREAM_SHIFT_CHANGES_SQL_BODY = merge.MERGED_SHIFTS_CTE + "\nSELECT * FROM merged_shifts"
