@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..operators import merge
+from ..operators import merge, replay
 from ..operators.validate import SHIFT_COLUMNS
 from ..roster import Roster
 from ..session import new_run_dir
@@ -46,3 +46,71 @@ def apply_assignment_changes(spark: SparkSession, data_dir: str, out_dir: str |
     write_table(pairs, f"{out}/assignments")
     write_table(quarantine, f"{out}/assignments_quarantine")
     return read_table_at(spark, f"{out}/assignments").select("shift_id", "worker_id", "assigned_at")
+
+
+# Batch dates per checkpoint of the replay: two two-week periods.
+DAYS_PER_CHECKPOINT = 28
+
+
+def _done_chunks(spark: SparkSession, folder: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(root)
+                  if s.getPath().getName().startswith("chunk=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+
+
+def replay_change_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          days_per_checkpoint: int = DAYS_PER_CHECKPOINT) -> DataFrame:
+    """Replay both edit logs one calendar day of ``changed_at`` at a time, from the kept roster.
+
+    Days are taken ``days_per_checkpoint`` at a time. After each chunk the
+    state (shifts and bookings) and the chunk's per-day counts are written
+    under ``out_dir``, then a completion marker; a rerun with the same
+    ``out_dir`` skips finished chunks and continues from the last written
+    state, so every day is applied exactly once. Returns one row per day
+    with its usable edits and the shifts and bookings after it.
+    """
+    out = out_dir or new_run_dir(spark, "replay")
+    r = Roster(spark, data_dir)
+    day = F.to_date("changed_at").alias("batch_date")
+    shift_edits = r.usable_shift_edits().select("seq", "op", *SHIFT_COLUMNS, "changed_at", day)
+    pair_edits = r.usable_assignment_edits().select("seq", "op", *merge.PAIR, "changed_at", day)
+    # One row per calendar day that has an edit: bounded by the logs' time span, not their size.
+    dates = sorted(row.batch_date for row in
+                   shift_edits.select("batch_date").unionByName(pair_edits.select("batch_date")).distinct().collect())
+    chunks = [dates[i:i + days_per_checkpoint] for i in range(0, len(dates), days_per_checkpoint)]
+    done = _done_chunks(spark, f"{out}/done")
+    if done:
+        n = done[-1]
+        shifts = read_table_at(spark, f"{out}/state/chunk={n}/shifts")
+        pairs = read_table_at(spark, f"{out}/state/chunk={n}/assignments")
+    else:
+        n = -1
+        shifts, pairs = r.kept_shifts().select(*SHIFT_COLUMNS), r.kept_pairs()
+    for i in range(n + 1, len(chunks)):
+        lo, hi = chunks[i][0], chunks[i][-1]
+        in_chunk = F.col("batch_date").between(F.lit(lo), F.lit(hi))
+        n_shifts, n_pairs = shifts.count(), pairs.count()
+        changes, shifts_end, pairs_end = replay.replay_chunk(
+            shifts, pairs, shift_edits.filter(in_chunk), pair_edits.filter(in_chunk), r.workers)
+        running = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
+        counts = changes.select(
+            "batch_date", "shift_edits", "assignment_edits",
+            (F.lit(n_shifts) + F.sum("d_shifts").over(running)).cast("bigint").alias("shifts_after"),
+            (F.lit(n_pairs) + F.sum("d_assignments").over(running)).cast("bigint").alias("assignments_after"),
+        )
+        write_table(shifts_end, f"{out}/state/chunk={i}/shifts")
+        write_table(pairs_end, f"{out}/state/chunk={i}/assignments")
+        write_table(counts, f"{out}/counts/chunk={i}")
+        write_table(spark.createDataFrame([(i,)], "chunk int"), f"{out}/done/chunk={i}")
+        shifts = read_table_at(spark, f"{out}/state/chunk={i}/shifts")
+        pairs = read_table_at(spark, f"{out}/state/chunk={i}/assignments")
+    schema = "batch_date date, shift_edits bigint, assignment_edits bigint, shifts_after bigint, assignments_after bigint"
+    if not chunks:
+        return spark.createDataFrame([], schema)
+    columns = ["batch_date", "shift_edits", "assignment_edits", "shifts_after", "assignments_after"]
+    return spark.read.schema(schema).parquet(f"{out}/counts").select(*columns)
