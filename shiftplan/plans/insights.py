@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import settings
-from ..operators import estimates, hours, people, periods, rosters
+from ..operators import estimates, forecast, hours, people, periods, rosters
 from ..roster import Roster
 from ..session import new_run_dir
 
@@ -50,3 +50,9 @@ def publish_period_rosters(spark: SparkSession, data_dir: str, period: int = set
     roster = rosters.period_roster(shifts, r.kept_pairs(shifts), r.workers)
     roster.write.mode("overwrite").partitionBy("ward_code").parquet(out)
     return spark.read.schema(roster.schema).parquet(out).select(*roster.columns)
+
+
+def staffing_demand_forecast(spark: SparkSession, data_dir: str, target: int = 25,
+                             history: int = forecast.HISTORY_PERIODS) -> DataFrame:
+    """Forecast staff required per ward and day of period ``target`` from the periods before it."""
+    return forecast.demand_forecast(Roster(spark, data_dir).kept_shifts(), target, history)

@@ -166,3 +166,20 @@ def test_schema_mismatch_fails(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(folder), "wards")
     assert F is not None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_forecast_beats_four_period_mean(spark, scale):
+    import os
+
+    from shiftplan.operators import forecast
+    from .conftest import data_root
+
+    folder = os.path.join(data_root(), scale)
+    got = {(r.ward_code, r.work_date): r.predicted for r in insights.staffing_demand_forecast(spark, folder).collect()}
+    rows = duck(folder).execute(W(forecast.DEMAND_ACTUAL_AND_BASELINE_SQL_BODY)).fetchall()
+    assert set(got) == {(w, d) for w, d, _, _ in rows}
+    assert all(v >= 0 for v in got.values())
+    ours = sum(abs(got[(w, d)] - a) for w, d, a, _ in rows) / len(rows)
+    base = sum(abs((b or 0) - a) for _, _, a, b in rows) / len(rows)
+    assert ours <= base
