@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import settings
-from ..operators import estimates, forecast, hours, people, periods, rosters
+from ..functions.timecols import period_of
+from ..operators import availability as avail
+from ..operators import estimates, forecast, greedy, hours, people, periods, rosters, views
 from ..roster import Roster
 from ..session import new_run_dir
 
@@ -56,3 +58,14 @@ def staffing_demand_forecast(spark: SparkSession, data_dir: str, target: int = 2
                              history: int = forecast.HISTORY_PERIODS) -> DataFrame:
     """Forecast staff required per ward and day of period ``target`` from the periods before it."""
     return forecast.demand_forecast(Roster(spark, data_dir).kept_shifts(), target, history)
+
+
+def greedy_open_shift_fill(spark: SparkSession, data_dir: str, as_of=settings.AS_OF,
+                           scope: str = "period") -> DataFrame:
+    """Propose people for the open slots of current shifts, one slot at a time."""
+    r = Roster(spark, data_dir)
+    current = r.kept_shifts(views.scope_predicate(as_of, scope, r.anchor))
+    open_rows = views.open_shifts(current, r.raw("assignments"), r.workers)
+    candidates = avail.open_shift_candidates(open_rows, r.merged_offers(), r.bookings(), r.workers)
+    booked = hours.worker_period_hours(r.bookings()).filter(F.col("period_id") == period_of(as_of, r.anchor))
+    return greedy.greedy_fill(spark, open_rows, candidates, booked)

@@ -183,3 +183,40 @@ def test_forecast_beats_four_period_mean(spark, scale):
     ours = sum(abs(got[(w, d)] - a) for w, d, a, _ in rows) / len(rows)
     base = sum(abs((b or 0) - a) for _, _, a, b in rows) / len(rows)
     assert ours <= base
+
+
+def _greedy_by_python(open_rows, cands, booked):
+    """The plain sequential walk over all open shifts at once."""
+    by_shift = {}
+    for c in cands:
+        by_shift.setdefault(c.shift_id, []).append((c.worker_id, c.same_ward))
+    hrs = {b.worker_id: b.hours for b in booked}
+    taken, out = {}, []
+    for s in sorted(open_rows, key=lambda s: (s.start_ts, s.shift_id)):
+        length = (s.end_ts - s.start_ts).total_seconds() / 3600
+        for _ in range(s.open_slots):
+            free = [(not same, hrs.get(w, 0.0), w) for w, same in by_shift.get(s.shift_id, [])
+                    if not any(a < s.end_ts and s.start_ts < b for a, b in taken.get(w, []))]
+            if not free:
+                break
+            w = min(free)[2]
+            out.append((len(out) + 1, s.shift_id, w))
+            hrs[w] = hrs.get(w, 0.0) + length
+            taken.setdefault(w, []).append((s.start_ts, s.end_ts))
+    return out
+
+
+def test_greedy_fill_matches_sequential_walk(spark, mid_dir):
+    from shiftplan import settings
+    from shiftplan.functions.timecols import period_of
+    from shiftplan.operators import availability as avail, views as view_ops
+
+    r = Roster(spark, mid_dir)
+    current = r.kept_shifts(view_ops.scope_predicate(settings.AS_OF, "period", r.anchor))
+    open_rows = view_ops.open_shifts(current, r.raw("assignments"), r.workers)
+    cands = avail.open_shift_candidates(open_rows, r.merged_offers(), r.bookings(), r.workers)
+    booked = hours.worker_period_hours(r.bookings()).filter(F.col("period_id") == period_of(settings.AS_OF))
+    want = _greedy_by_python(open_rows.collect(), cands.collect(), booked.collect())
+    got = sorted(tuple(x) for x in insights.greedy_open_shift_fill(spark, mid_dir).collect())
+    assert len(want) > 0
+    assert got == want
