@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import settings
-from ..functions.timecols import period_of
+from ..functions.timecols import period_of, to_datetime
 from ..operators import availability as avail
-from ..operators import estimates, forecast, greedy, hours, people, periods, rosters, views
+from ..operators import estimates, forecast, greedy, hours, people, periods, risk, rosters, views
 from ..roster import Roster
 from ..session import new_run_dir
 
@@ -69,3 +69,20 @@ def greedy_open_shift_fill(spark: SparkSession, data_dir: str, as_of=settings.AS
     candidates = avail.open_shift_candidates(open_rows, r.merged_offers(), r.bookings(), r.workers)
     booked = hours.worker_period_hours(r.bookings()).filter(F.col("period_id") == period_of(as_of, r.anchor))
     return greedy.greedy_fill(spark, open_rows, candidates, booked)
+
+
+def open_shift_fill_risk(spark: SparkSession, data_dir: str, as_of=settings.AS_OF, scope: str = "period") -> DataFrame:
+    """Score each open current shift by the modelled chance it is still short when it starts.
+
+    The model is trained on the shifts that started before ``as_of``, so a
+    score never uses what happened after the moment it is made for.
+    """
+    r = Roster(spark, data_dir)
+    moment = to_datetime(as_of)
+    pairs = r.kept_pairs()
+    model, ward, role, overall = risk.fit(risk.past_outcomes(r.kept_shifts(), pairs, moment), pairs)
+    current = r.kept_shifts(views.scope_predicate(as_of, scope, r.anchor))
+    open_rows = views.open_shifts(current, r.raw("assignments"), r.workers)
+    scored = risk.score(model, ward, role, overall, open_rows, F.col("assigned_staff"), moment)
+    return scored.select("shift_id", "ward_code", "role", "start_ts", "end_ts", "required_staff",
+                         "assigned_staff", "open_slots", F.col("risk").cast("double").alias("risk"))

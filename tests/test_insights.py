@@ -220,3 +220,30 @@ def test_greedy_fill_matches_sequential_walk(spark, mid_dir):
     got = sorted(tuple(x) for x in insights.greedy_open_shift_fill(spark, mid_dir).collect())
     assert len(want) > 0
     assert got == want
+
+
+def test_fill_risk_ranks_held_out_shifts(spark, mid_dir):
+    import datetime as dt
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from shiftplan.operators import risk
+
+    r = Roster(spark, mid_dir)
+    cut = dt.datetime(2024, 7, 1)
+    pairs = r.kept_pairs()
+    model, ward, role, overall = risk.fit(risk.past_outcomes(r.kept_shifts(), pairs, cut), pairs)
+    later = risk.past_outcomes(r.kept_shifts().filter(F.col("start_ts") >= F.lit(cut).cast("timestamp_ntz")),
+                               pairs, cut + dt.timedelta(days=28))
+    scored = model.transform(risk._with_rates(risk.training_looks(later, pairs), ward, role, overall))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored.filter(F.col("lead_hours") == 72))
+    assert auc > 0.75
+
+
+def test_fill_risk_scores_every_open_shift(spark, small_dir):
+    from shiftplan.plans import views as view_jobs
+
+    got = insights.open_shift_fill_risk(spark, small_dir)
+    rows = got.collect()
+    assert sorted(x.shift_id for x in rows) == sorted(x.shift_id for x in view_jobs.open_shifts(spark, small_dir).collect())
+    assert all(0.0 <= x.risk <= 1.0 for x in rows)
