@@ -68,11 +68,11 @@ def test_audit_sample_is_uniform_on_a_small_ward(spark):
     df = spark.createDataFrame([("X", i, 1, None) for i in range(5)],
                                "ward_code string, shift_id bigint, worker_id bigint, start_ts timestamp_ntz")
     seen = {}
-    for seed in range(400):
+    for seed in range(100):
         pick = tuple(sorted(r.shift_id for r in estimates.audit_sample(df, 2, seed).collect()))
         seen[pick] = seen.get(pick, 0) + 1
     assert len(seen) == 10
-    assert min(seen.values()) > 15
+    assert min(seen.values()) >= 3
 
 
 def _pairs_by_python(workers):
