@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..roster import Roster
 from ..operators import validate
 from ..session import new_run_dir
-from ..sources.tables import write_checked, write_table
+from ..sources.tables import curated as curated_part, write_checked, write_table
 
 
 def _out(spark, out_dir, name):
@@ -18,21 +18,21 @@ def validate_shifts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Judge raw shifts; write kept shifts and the quarantine; return the full report."""
     out = _out(spark, out_dir, "validate_shifts")
     report = Roster(spark, data_dir).shift_checks()
-    return write_checked(spark, report, f"{out}/shifts", f"{out}/shifts_quarantine")
+    return write_checked(spark, report, f"{out}/shifts")
 
 
 def validate_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge raw assignment pairs against kept shifts and known workers."""
     out = _out(spark, out_dir, "validate_assignments")
     report = Roster(spark, data_dir).pair_checks()
-    return write_checked(spark, report, f"{out}/assignments", f"{out}/assignments_quarantine")
+    return write_checked(spark, report, f"{out}/assignments")
 
 
 def validate_availability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge raw availability offers."""
     out = _out(spark, out_dir, "validate_availability")
     report = Roster(spark, data_dir).offer_checks()
-    return write_checked(spark, report, f"{out}/availability", f"{out}/availability_quarantine")
+    return write_checked(spark, report, f"{out}/availability")
 
 
 def validate_change_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,8 +41,8 @@ def validate_change_logs(spark: SparkSession, data_dir: str, out_dir: str | None
     r = Roster(spark, data_dir)
     shift_log = r.shift_edit_checks()
     assignment_log = r.assignment_edit_checks()
-    write_checked(spark, shift_log, f"{out}/shift_changes", f"{out}/shift_changes_quarantine")
-    write_checked(spark, assignment_log, f"{out}/assignment_changes", f"{out}/assignment_changes_quarantine")
+    write_checked(spark, shift_log, f"{out}/shift_changes")
+    write_checked(spark, assignment_log, f"{out}/assignment_changes")
     return validate.validate_change_logs(r.raw("shift_changes"), r.raw("assignment_changes"), r.wards)
 
 
@@ -72,14 +72,14 @@ def ingest_schedule_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     }
     counts = []
     for name in INGEST_ORDER:
-        curated, quarantine = f"{out}/curated/{name}", f"{out}/quarantine/{name}"
+        folder = f"{out}/{name}"
         if name in judged:
-            write_checked(spark, judged[name](), curated, quarantine)
-            rejected = spark.read.parquet(quarantine).count()
+            report = write_checked(spark, judged[name](), folder)
+            kept = report.filter("reason IS NULL").count()
+            rejected = report.filter("reason IS NOT NULL").count()
         else:
-            write_table(raw[name].distinct(), curated)
-            rejected = 0
-        kept = spark.read.parquet(curated).count()
+            write_table(raw[name].distinct(), curated_part(folder))
+            kept, rejected = spark.read.parquet(curated_part(folder)).count(), 0
         counts.append((name, raw[name].count(), kept + rejected, kept, rejected))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_distinct bigint, rows_kept bigint, rows_rejected bigint"

@@ -174,8 +174,8 @@ def biweekly_schedule_refresh(spark: SparkSession, data_dir: str, period: int =
     """
     r = Roster(spark, data_dir)
     run = new_run_dir(spark, "biweekly-refresh")
-    write_checked(spark, r.shift_checks(), f"{run}/curated/shifts", f"{run}/quarantine/shifts")
-    write_checked(spark, r.pair_checks(), f"{run}/curated/assignments", f"{run}/quarantine/assignments")
+    write_checked(spark, r.shift_checks(), f"{run}/checked/shifts")
+    write_checked(spark, r.pair_checks(), f"{run}/checked/assignments")
     merged_shifts, merged_pairs = merged_roster(r, f"{run}/merged")
 
     drafts = periods.roll_forward_period(merged_shifts.filter(periods.starts_in_period(period, r.anchor)), id_offset)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+CURATED = "status=curated"
+QUARANTINE = "status=quarantine"
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -18,12 +21,33 @@ def read_table_at(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_checked(spark: SparkSession, report: DataFrame, curated_path: str, quarantine_path: str) -> DataFrame:
-    """Write kept rows (null ``reason``) and rejected rows, and return both read back."""
-    write_table(report.filter("reason IS NULL").drop("reason"), curated_path)
-    write_table(report.filter("reason IS NOT NULL"), quarantine_path)
-    kept = read_table_at(spark, curated_path)
-    rejected = read_table_at(spark, quarantine_path)
-    from pyspark.sql import functions as F
+def write_checked(spark: SparkSession, report: DataFrame, folder: str) -> DataFrame:
+    """Write a validation report in one pass: kept rows to ``folder/status=curated``, rejected
+    rows with their reason to ``folder/status=quarantine``; return both read back.
+
+    The report is computed once and split by the writer (a partitioned
+    write), so the raw table is scanned a single time. Each of the two
+    folders is a plain Parquet table of its own. A rerun replaces both.
+    """
+    status = F.when(F.col("reason").isNull(), F.lit("curated")).otherwise(F.lit("quarantine"))
+    report.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(folder)
+    schema = report.schema
+    parts = []
+    for sub in (CURATED, QUARANTINE):
+        parts.append(spark.read.schema(schema).parquet(f"{folder}/{sub}") if _exists(spark, f"{folder}/{sub}")
+                     else spark.createDataFrame([], schema))
+    return parts[0].unionByName(parts[1]).select(*report.columns)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def curated(folder: str) -> str:
+    return f"{folder}/{CURATED}"
+
 
-    return kept.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected).select(*report.columns)
+def quarantined(folder: str) -> str:
+    return f"{folder}/{QUARANTINE}"

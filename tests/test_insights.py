@@ -154,10 +154,11 @@ def test_ingest_counts_match_sql(spark, mid_dir):
 def test_ingest_is_repeatable(spark, small_dir, tmp_path):
     out = str(tmp_path / "ingest")
     first = sorted(checks.ingest_schedule_tables(spark, small_dir, out).collect())
-    kept = sorted(spark.read.parquet(f"{out}/curated/shifts").collect())
+    kept = sorted(spark.read.parquet(f"{out}/shifts/status=curated").collect())
     second = sorted(checks.ingest_schedule_tables(spark, small_dir, out).collect())
     assert first == second
-    assert kept == sorted(spark.read.parquet(f"{out}/curated/shifts").collect())
+    assert kept == sorted(spark.read.parquet(f"{out}/shifts/status=curated").collect())
+    assert spark.read.parquet(f"{out}/shifts/status=quarantine").filter("reason IS NULL").count() == 0
 
 
 def test_schema_mismatch_fails(spark, tmp_path):
