@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 
 from .staging import staged
 
@@ -22,6 +22,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least).distinct()
 
 
+def _written(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """The edges read back from the shared folder, and figures that change if they do."""
+    seen = Observation()
+    figures = (F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x"), F.sum(F.xxhash64("b", "a") % 1_000_003).alias("s"))
+    return staged(edges.observe(seen, *figures), "links"), seen.get
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked node with the smallest node of its component.
 
@@ -36,12 +43,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so that adaptive execution can split them.
     """
     a, b = (F.col(c) for c in edges.columns)
-    now = staged(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-                 .filter(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "links")
-    seal = F.struct(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1_000_003))
-    before, after = None, now.agg(seal).first()
-    while before != after:
-        now = staged(_small_star(_large_star(now)), "links")
-        before, after = after, now.agg(seal).first()
+    now, before = _written(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+                           .filter(a.isNotNull() & b.isNotNull() & (a != b)).distinct())
+    while True:
+        now, after = _written(_small_star(_large_star(now)))
+        if after == before:
+            break
+        before = after
     return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -5,7 +5,7 @@ the document's word shingles. Documents whose fingerprints differ in at most two
 linked, and linked documents form groups.
 
 Pairs are found through a table of distances to reference fingerprints, never by comparing
-all with all. The references are zero and sixteen masks that each cover four bits. Changing
+all with all. The references are zero and 22 masks that each cover three bits. Changing
 one bit of a fingerprint changes its distances to them by one, so two fingerprints within two
 bits have distance rows that meet one step away from each. A fingerprint that meets no other in
 this way has no partner and is discarded. For the survivors the exact test follows in the same
@@ -30,8 +30,10 @@ from .staging import read_table, staged
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
-REFERENCE_BITS = 4
-REFERENCES = [((1 << REFERENCE_BITS) - 1) << at for at in range(0, 64, REFERENCE_BITS)]
+#: Bits that a reference covers, and bits that hold how many of them are set.
+REFERENCE_BITS = 3
+FIELD_BITS = 2
+REFERENCES = [(0b111 << at) % (1 << 64) for at in range(0, 64, REFERENCE_BITS)]
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -69,27 +71,28 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fp bigint")
 
 
-def _ones_per_block(fp: Column) -> list[Column]:
-    """Set bits in each reference's block, from the distances to zero and to that reference."""
-    to_zero = F.bit_count(fp)
-    return [((to_zero - F.bit_count(fp.bitwiseXOR(F.lit(_signed(r)))) + REFERENCE_BITS) / 2).cast("long")
-            for r in REFERENCES]
-
-
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
 
-def meeting_cells(fp: Column) -> Column:
-    """The packed distance row of a fingerprint and all rows that are one bit away from it."""
-    ones = _ones_per_block(fp)
-    own = ones[0]
-    for j, n in enumerate(ones[1:], 1):
-        own = own.bitwiseOR(F.shiftleft(n, REFERENCE_BITS * j))
-    steps = [F.lit(_signed(1 << REFERENCE_BITS * j)) for j in range(len(REFERENCES))]
-    up = [F.when(n < REFERENCE_BITS, own + s) for n, s in zip(ones, steps)]
-    down = [F.when(n > 0, own - s) for n, s in zip(ones, steps)]
-    return F.array(own, *up, *down)
+def distance_row(fp: Column) -> Column:
+    """A fingerprint's distances to all references, packed into one number.
+
+    The distances to zero and to a mask give the number of set bits under the mask, which is
+    what the number holds for each mask.
+    """
+    to_zero = F.bit_count(fp)
+    ones = [(to_zero - F.bit_count(fp.bitwiseXOR(F.lit(_signed(r)))) + r.bit_count()) / 2 for r in REFERENCES]
+    return sum((n.cast("long") * (1 << FIELD_BITS * j) for j, n in enumerate(ones)), F.lit(0))
+
+
+def meeting_rows(own: Column) -> Column:
+    """A packed distance row and all rows that one changed bit can lead to."""
+    near = [own]
+    for j, r in enumerate(REFERENCES):
+        ones, step = F.shiftright(own, FIELD_BITS * j).bitwiseAND(F.lit((1 << FIELD_BITS) - 1)), 1 << FIELD_BITS * j
+        near += [F.when(ones < r.bit_count(), own + step), F.when(ones > 0, own - step)]
+    return F.array(*near)
 
 
 def linked_fingerprints(prints: DataFrame) -> DataFrame:
@@ -98,11 +101,12 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     ``prints`` has one column of distinct fingerprints. Not every close pair gets an edge
     of its own, but all of them are connected.
     """
-    cells = prints.select("fp", F.explode(meeting_cells(F.col("fp"))).alias("cell")).filter("cell IS NOT NULL")
-    shared = cells.groupBy("cell").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).filter("low < high")
-    survivors = cells.join(shared.select("cell"), "cell", "left_semi").select("fp").distinct()
-    near = F.array(F.col("fp"), *(F.col("fp").bitwiseXOR(F.lit(_signed(1 << i))) for i in range(64)))
-    meets = survivors.select("fp", F.explode(near).alias("point")).groupBy("point").agg(F.collect_list("fp").alias("fps"))
+    rows = staged(prints.select("fp", distance_row(F.col("fp")).alias("own")), "reference-distances")
+    near = rows.select("fp", F.explode(meeting_rows(F.col("own"))).alias("row")).filter("row IS NOT NULL")
+    shared = near.groupBy("row").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).filter("low < high")
+    survivors = near.join(shared.select("row"), "row", "left_semi").select("fp").distinct()
+    points = F.array(F.col("fp"), *(F.col("fp").bitwiseXOR(F.lit(_signed(1 << i))) for i in range(64)))
+    meets = survivors.select("fp", F.explode(points).alias("point")).groupBy("point").agg(F.collect_list("fp").alias("fps"))
     edges = meets.filter(F.size("fps") > 1).select(F.explode("fps").alias("a"), F.array_min("fps").alias("b"))
     return edges.filter("a != b").distinct()
 
@@ -118,7 +122,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     """
     prints = staged(fingerprints(docs, shingle_words), "fingerprints")
     known = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    known = staged(known, "distinct-fingerprints")
     roots = connected_components(linked_fingerprints(known.select("fp"))).withColumnRenamed("node", "fp")
     members = known.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     groups = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
