@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import broadcast_if_small
+from .expressions import let
 from .staging import read_table, row_key, staged
 
 LEADING_WORDS = 3
@@ -54,6 +55,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", "key", "line"))
 
 
+def _without_dropped(lines: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
+    return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+
+
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without recurring lines, with the number of lines removed in ``dropped_lines``.
 
@@ -65,10 +71,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
                .withColumnsRenamed({"doc_id": "its_id", "key": "its_key"}))
     same = F.col("d.doc_id").eqNullSafe(F.col("x.its_id")) & (F.col("d.its_row") == F.col("x.its_key"))
     both = docs.withColumn("its_row", row_key()).alias("d").join(dropped.alias("x"), same, "left")
-    lines = F.split("d.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
-    text = F.when(F.col("dropped").isNull(), F.col("d.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: lines[i]), "\n"))
+    text = F.when(F.col("dropped").isNull(), F.col("d.text")).otherwise(let(F.split("d.text", "\n"), _without_dropped))
     columns = [text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if c != "dropped_lines"]
     return both.select(*columns, F.coalesce(F.size("dropped"), F.lit(0)).alias("dropped_lines"))
 
