@@ -10,13 +10,14 @@ table read back from the state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..roster import Roster
 from ..sources.schemas import RAW_TABLES
 from ..streaming.alerts import DoubleBookingAlertStream
 from ..streaming.counts import HourlyCountSink, OpenShiftCountStream, hourly_edit_counts
 from ..streaming.edits import AssignmentEditStream, ShiftEditStream, run_available
+from ..streaming.live import LiveRosterStream
 from ..streaming.offers import AvailabilityOfferStream
 
 FILES_PER_BATCH = 1
@@ -34,9 +35,9 @@ def stream_assignment_changes(spark: SparkSession, data_dir: str, landing: str,
     r = Roster(spark, data_dir)
     job = AssignmentEditStream(spark, f"{root}/state", r.kept_shifts(), r.workers)
     job.start_from(r.kept_pairs())
-    run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.handler,
+    run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.apply,
                   f"{root}/checkpoint")
-    return job.current()
+    return job.bookings()
 
 
 def stream_shift_changes(spark: SparkSession, data_dir: str, landing: str, root: str,
@@ -45,8 +46,8 @@ def stream_shift_changes(spark: SparkSession, data_dir: str, landing: str, root:
     r = Roster(spark, data_dir)
     job = ShiftEditStream(spark, f"{root}/state", r.wards)
     job.start_from(r.kept_shifts())
-    run_available(edit_source(spark, landing, "shift_changes", files_per_batch), job.handler, f"{root}/checkpoint")
-    return job.current()
+    run_available(edit_source(spark, landing, "shift_changes", files_per_batch), job.apply, f"{root}/checkpoint")
+    return job.shifts()
 
 
 def stream_open_shift_counts(spark: SparkSession, data_dir: str, landing: str, root: str,
@@ -57,7 +58,7 @@ def stream_open_shift_counts(spark: SparkSession, data_dir: str, landing: str, r
     job.start_from(r.kept_pairs())
     run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.handler,
                   f"{root}/checkpoint")
-    return job.current()
+    return job.counts()
 
 
 def stream_double_booking_alerts(spark: SparkSession, data_dir: str, landing: str, root: str,
@@ -68,7 +69,7 @@ def stream_double_booking_alerts(spark: SparkSession, data_dir: str, landing: st
     job.start_from(r.kept_pairs())
     run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.handler,
                   f"{root}/checkpoint")
-    return job.current()
+    return job.alerts()
 
 
 def stream_hourly_edit_counts(spark: SparkSession, landing: str, root: str,
@@ -79,7 +80,7 @@ def stream_hourly_edit_counts(spark: SparkSession, landing: str, root: str,
     query = (counts.writeStream.outputMode("update").foreachBatch(sink.handler)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return sink.current()
+    return sink.hours()
 
 
 def stream_availability_offers(spark: SparkSession, data_dir: str, landing: str, root: str,
@@ -87,6 +88,19 @@ def stream_availability_offers(spark: SparkSession, data_dir: str, landing: str,
     """Each person's merged availability after every offer in ``landing``."""
     r = Roster(spark, data_dir)
     job = AvailabilityOfferStream(spark, f"{root}/state", r.workers)
-    job.start()
     run_available(edit_source(spark, landing, "availability", files_per_batch), job.handler, f"{root}/checkpoint")
-    return job.current()
+    return job.spans()
+
+
+def stream_live_roster(spark: SparkSession, data_dir: str, landings: dict[str, str], root: str,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Every shift with its staff and open slots, while both edit logs stream in side by side.
+
+    ``landings`` names the landing folder of ``shift_changes`` and of ``assignment_changes``.
+    """
+    r = Roster(spark, data_dir)
+    job = LiveRosterStream(spark, f"{root}/state", r.workers, r.wards)
+    job.start_from(r.kept_shifts(), r.kept_pairs())
+    shifts, pairs = (edit_source(spark, landings[name], name, files_per_batch).withColumn("log", F.lit(name)) for name in ("shift_changes", "assignment_changes"))
+    run_available(shifts.unionByName(pairs, allowMissingColumns=True), job.handler, f"{root}/checkpoint")
+    return job.roster()

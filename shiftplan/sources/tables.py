@@ -45,6 +45,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def committed(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Numbers N of the finished tables ``folder/name=N``, in order.
+
+    A table is finished once its write has left a ``_SUCCESS`` marker. What an interrupted write
+    leaves behind does not count.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith(f"{name}=")]
+    return sorted(int(p.getName().split("=", 1)[1]) for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, written from ``df`` unless an earlier run has finished it."""
+    spark = df.sparkSession
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def curated(folder: str) -> str:
     return f"{folder}/{CURATED}"
 

@@ -7,11 +7,11 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from ..operators import validate
 from ..operators.sequences import overlap_join
-from .edits import STATE_BUCKETS
-from .keyed import PartitionedTable, bucket_of, touched
+from ..sources.tables import write_once
+from .batches import BatchTable, newest_edit, newest_group
+from .edits import quarantine
 
 EDITS = StructType().add("seq", LongType()).add("op", StringType()).add("shift_id", LongType()).add("worker_id", LongType())
-BASE = StructType().add("shift_id", LongType()).add("worker_id", LongType())
 ALERTS = StructType().add("seq", LongType()).add("worker_id", LongType()).add("shift_id", LongType()).add(
     "other_shift_id", LongType())
 PAIR = ["shift_id", "worker_id"]
@@ -53,57 +53,36 @@ def double_booking_alerts(edits: DataFrame, base_pairs: DataFrame, shift_times:
 class DoubleBookingAlertStream:
     """Keeps the alert table right as edits arrive in any order.
 
-    Alerts depend only on one worker's edits and bookings, so a micro-batch
-    adds its usable edits to a log hash-partitioned by worker and recomputes
-    the alerts of exactly the worker partitions it touched. An alert appears
-    once however often its edits are re-sent or its batch is replayed.
+    Alerts depend only on one worker's edits and bookings. A micro-batch adds its usable edits to a
+    log and works out the alerts of exactly the workers it names, which replace their earlier ones. An
+    alert appears once however often its edits are re-sent or its batch runs again, and goes when a
+    late edit disproves it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, kept_shifts: DataFrame, workers: DataFrame,
-                 buckets: int = STATE_BUCKETS):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, kept_shifts: DataFrame, workers: DataFrame):
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self._kept_shifts = kept_shifts
-        self._workers = workers
-        self.log = PartitionedTable(spark, f"{self.root}/edits", EDITS, "bucket")
-        self.base = PartitionedTable(spark, f"{self.root}/base", BASE, "bucket")
-        self.alerts = PartitionedTable(spark, f"{self.root}/alerts", ALERTS, "bucket")
-
-    @property
-    def shift_times(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/shift_times")
-
-    @property
-    def worker_ids(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/worker_ids")
+        self.shift_times = kept_shifts.select("shift_id", "start_ts", "end_ts")
+        self.workers = workers.select("worker_id").distinct()
+        self.edits = BatchTable(spark, f"{self.root}/edits", EDITS, newest_edit(["seq"]))
+        self.found = BatchTable(spark, f"{self.root}/alerts", ALERTS, newest_group(["worker_id"]))
 
     def start_from(self, kept_pairs: DataFrame) -> None:
-        if self.base.exists():
-            return
-        self._kept_shifts.select("shift_id", "start_ts", "end_ts").write.mode("overwrite").parquet(
-            f"{self.root}/shift_times")
-        self._workers.select("worker_id").distinct().write.mode("overwrite").parquet(f"{self.root}/worker_ids")
-        self.log.create(self.spark.createDataFrame([], self.log.schema))
-        self.alerts.create(self.spark.createDataFrame([], self.alerts.schema))
-        self.base.create(kept_pairs.select(*PAIR, bucket_of(["worker_id"], self.buckets).alias("bucket")))
+        self.shift_times = write_once(self.shift_times, f"{self.root}/shift_times")
+        self.workers = write_once(self.workers, f"{self.root}/worker_ids")
+        self.pairs = write_once(kept_pairs.select(*PAIR), f"{self.root}/pairs")
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
-        checked = validate.check_assignment_changes(batch)
-        checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/batch_id={batch_id}")
-        new = validate.usable(checked).select(*EDITS.fieldNames()).withColumn(
-            "bucket", bucket_of(["worker_id"], self.buckets)).persist()
-        buckets = touched(new, "bucket")
-        log = self.log.read(buckets).unionByName(new).dropDuplicates(["seq"])
-        self.log.replace(log, buckets)
-        edits = self.log.read(buckets)
-        alerts = double_booking_alerts(edits, self.base.read(buckets), self.shift_times, self.worker_ids)
-        self.alerts.replace(alerts.withColumn("bucket", bucket_of(["worker_id"], self.buckets)), buckets)
-        new.unpersist()
-
-    def current(self) -> DataFrame:
-        return self.alerts.read().select(*ALERTS.fieldNames())
+        checked = validate.check_assignment_changes(batch).persist()
+        quarantine(checked, f"{self.root}/quarantine", batch_id)
+        named = self.edits.add(validate.usable(checked), batch_id).select("worker_id").distinct()
+        checked.unpersist()
+        edits, pairs, workers = (df.join(named, "worker_id", "left_semi") for df in (self.edits.read(batch_id), self.pairs, self.workers))
+        alerts = double_booking_alerts(edits, pairs, self.shift_times, workers)
+        self.found.add(named.join(alerts, "worker_id", "left"), batch_id)
+
+    def alerts(self) -> DataFrame:
+        """Current alerts; a worker without any has one row without ``seq`` in the table."""
+        return self.found.read().filter("seq IS NOT NULL")
 
 
 # Reference answer in DuckDB SQL, to be wrapped by validate.with_kept.

@@ -5,120 +5,63 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from .. import settings
 from ..functions import text
-from ..functions.timecols import period_id
-from .edits import STATE_BUCKETS, STREAM_BOOKINGS_CTE, AssignmentEditStream
-from .keyed import PartitionedTable, bucket_of, touched
+from ..functions.timecols import add_micros, micros_between, ntz, period_id
+from ..sources.tables import committed, write_once, write_table
+from .batches import START, BatchTable, newest_group
+from .edits import STREAM_BOOKINGS_CTE, AssignmentEditStream
 
-DIRECTORY = (StructType().add("shift_id", LongType()).add("ward_code", StringType()).add("period_id", IntegerType())
-             .add("required_staff", IntegerType()).add("booked", LongType()).add("prev_booked", LongType())
-             .add("batch_id", LongType()))
 COUNTS = "ward_code string, period_id int, open_shifts bigint, open_slots bigint"
+WARD_PERIOD = ["ward_code", "period_id"]
 
 
-def _open(booked) -> F.Column:
-    return (F.col(booked) < F.col("required_staff")).cast("bigint")
-
-
-def _slots(booked) -> F.Column:
-    return F.greatest(F.col("required_staff") - F.col(booked), F.lit(0)).cast("bigint")
-
-
-def _list_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Committed versions (``batch_id=N`` folders holding a _SUCCESS marker) under ``folder``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+def _open_counts(shifts: DataFrame, booked: DataFrame) -> DataFrame:
+    """Open shifts and slots per ward and period among ``shifts``, given the pairs that are booked."""
+    counts = booked.groupBy("shift_id").agg(F.count("*").alias("_n"))
+    n = F.coalesce("_n", F.lit(0))
+    return shifts.join(counts, "shift_id", "left").groupBy(*WARD_PERIOD).agg(
+        F.count_if(n < F.col("required_staff")).alias("open_shifts"),
+        F.sum(F.greatest(F.col("required_staff") - n, F.lit(0))).cast("bigint").alias("open_slots"))
 
 
 class OpenShiftCountStream:
-    """Open shifts and open slots per (ward, period), kept current while assignment edits arrive.
-
-    Besides the bookings, a shift directory (hash-partitioned by shift) holds
-    each kept shift's booked count, the count before the batch that last
-    changed it, and that batch's id. A micro-batch updates only the
-    directory partitions of the shifts its edits touched, sums the change in
-    open shifts and slots per (ward, period) from those rows, and writes a
-    new version of the small counts table: the previous version plus the
-    change. Replaying a batch finds its own id on the rows it changed and
-    uses their earlier count, so the version it writes is the same.
+    """Open shifts and open slots per ward and period, kept current while assignment edits arrive.
+
+    A micro-batch counts only the shifts its edits name, with the bookings before and after it, and
+    writes a new version of the small counts table: the previous one plus the difference. A batch
+    that runs again starts from the same version, so it writes the same counts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, kept_shifts: DataFrame, workers: DataFrame,
-                 anchor: dt.date = settings.ANCHOR, buckets: int = STATE_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, kept_shifts: DataFrame, workers: DataFrame, anchor: dt.date = settings.ANCHOR):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.anchor = anchor
-        self.buckets = buckets
-        self.kept_shifts = kept_shifts
-        self.bookings = AssignmentEditStream(spark, f"{self.root}/bookings", kept_shifts, workers, buckets)
-        self.directory = PartitionedTable(spark, f"{self.root}/directory", DIRECTORY, "bucket")
+        self.shifts = kept_shifts.select("shift_id", "ward_code", period_id("start_ts", anchor).alias("period_id"), "required_staff")
+        self.edits = AssignmentEditStream(spark, f"{self.root}/bookings", kept_shifts, workers)
         self.versions = f"{self.root}/counts"
 
     def start_from(self, kept_pairs: DataFrame) -> None:
-        self.bookings.start_from(kept_pairs)
-        if self.directory.exists():
-            return
-        counts = kept_pairs.groupBy("shift_id").agg(F.count("*").alias("_n"))
-        d = self.kept_shifts.join(counts, "shift_id", "left").select(
-            "shift_id", "ward_code", period_id("start_ts", self.anchor).alias("period_id"), "required_staff",
-            F.coalesce("_n", F.lit(0)).cast("bigint").alias("booked"),
-            F.coalesce("_n", F.lit(0)).cast("bigint").alias("prev_booked"),
-            F.lit(-1).cast("bigint").alias("batch_id"),
-            bucket_of(["shift_id"], self.buckets).alias("bucket"),
-        )
-        self.directory.create(d)
-        totals = self.directory.read().groupBy("ward_code", "period_id").agg(
-            F.sum(_open("booked")).alias("open_shifts"), F.sum(_slots("booked")).alias("open_slots"))
-        totals.write.mode("overwrite").parquet(f"{self.versions}/batch_id=-1")
+        self.edits.start_from(kept_pairs)
+        self.shifts = write_once(self.shifts, f"{self.root}/shifts")
+        write_once(_open_counts(self.shifts, self.edits.bookings(START)), f"{self.versions}/batch={START}")
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.bookings.apply(batch, batch_id)
-        buckets = touched(rows, "bucket")
-        ids = rows.select("shift_id").distinct().withColumn("_t", F.lit(True))
-        booked = (self.bookings.state.read(buckets).filter("present").join(ids, "shift_id", "left_semi")
-                  .groupBy("shift_id").agg(F.count("*").alias("_new")))
-        d = self.directory.read(buckets).join(ids, "shift_id", "left").join(booked, "shift_id", "left")
-        hit = F.col("_t").isNotNull()
-        before = F.when(F.col("batch_id") == batch_id, F.col("prev_booked")).otherwise(F.col("booked"))
-        updated = d.select(
-            "shift_id", "ward_code", "period_id", "required_staff",
-            F.when(hit, F.coalesce("_new", F.lit(0)).cast("bigint")).otherwise(F.col("booked")).alias("booked"),
-            F.when(hit, before).otherwise(F.col("prev_booked")).alias("prev_booked"),
-            F.when(hit, F.lit(batch_id).cast("bigint")).otherwise(F.col("batch_id")).alias("batch_id"),
-            "bucket",
-        )
-        self.directory.replace(updated, buckets)
-        changed = self.directory.read(buckets).filter(F.col("batch_id") == batch_id)
-        delta = changed.groupBy("ward_code", "period_id").agg(
-            F.sum(_open("booked") - _open("prev_booked")).alias("_d_open"),
-            F.sum(_slots("booked") - _slots("prev_booked")).alias("_d_slots"),
-        )
-        earlier = [v for v in _list_versions(self.spark, self.versions) if v < batch_id]
-        last = self.spark.read.schema(COUNTS).parquet(f"{self.versions}/batch_id={earlier[-1]}")
-        keys = ["ward_code", "period_id"]
-        new = last.join(delta, keys, "left").select(
-            *keys,
-            (F.col("open_shifts") + F.coalesce("_d_open", F.lit(0))).cast("bigint").alias("open_shifts"),
-            (F.col("open_slots") + F.coalesce("_d_slots", F.lit(0))).cast("bigint").alias("open_slots"),
-        )
-        new.write.mode("overwrite").parquet(f"{self.versions}/batch_id={batch_id}")
-        rows.unpersist()
-
-    def current(self) -> DataFrame:
-        latest = _list_versions(self.spark, self.versions)[-1]
-        return self.spark.read.schema(COUNTS).parquet(f"{self.versions}/batch_id={latest}")
+        named = self.edits.apply(batch, batch_id).select("shift_id").distinct()
+        last = max(n for n in committed(self.spark, self.versions, "batch") if n < batch_id)
+        shifts = self.shifts.join(named, "shift_id", "left_semi")
+        before, after = (_open_counts(shifts, self.edits.bookings(n).join(named, "shift_id", "left_semi")) for n in (last, batch_id))
+        less = before.select(*WARD_PERIOD, *((-F.col(c)).alias(c) for c in ("open_shifts", "open_slots")))
+        total = self._version(last).unionByName(less).unionByName(after).groupBy(*WARD_PERIOD).agg(
+            F.sum("open_shifts").alias("open_shifts"), F.sum("open_slots").alias("open_slots"))
+        write_table(total, f"{self.versions}/batch={batch_id}")
+
+    def _version(self, n: int) -> DataFrame:
+        return self.spark.read.schema(COUNTS).parquet(f"{self.versions}/batch={n}")
+
+    def counts(self) -> DataFrame:
+        return self._version(committed(self.spark, self.versions, "batch")[-1])
 
 
 HOURS = StructType().add("hour_start", TimestampNTZType()).add("takes", LongType()).add("releases", LongType())
@@ -127,7 +70,7 @@ HOURS = StructType().add("hour_start", TimestampNTZType()).add("takes", LongType
 LATENESS = "3 days"
 
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def wall_to_instant(c: str) -> F.Column:
@@ -136,11 +79,11 @@ def wall_to_instant(c: str) -> F.Column:
     Watermarks need instants; reading the wall clock as UTC keeps every hour
     exactly one hour long, with no daylight-saving gaps or repeats.
     """
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {c})"))
+    return F.timestamp_micros(micros_between(ntz(EPOCH), c))
 
 
 def instant_to_wall(c: str) -> F.Column:
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({c}), {_EPOCH})")
+    return add_micros(ntz(EPOCH), F.unix_micros(c))
 
 
 def hourly_edit_counts(edits: DataFrame) -> DataFrame:
@@ -165,27 +108,20 @@ def hourly_edit_counts(edits: DataFrame) -> DataFrame:
 
 
 class HourlyCountSink:
-    """Upserts each micro-batch's updated hour windows into a table hash-partitioned by hour.
+    """Hour windows, each with the counts of the last micro-batch that changed it.
 
-    The streaming aggregation emits the full current counts of every window it
-    changed, so writing them over the stored rows is idempotent.
+    The streaming aggregation emits the full current counts of every window it changed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.buckets = buckets
-        self.table = PartitionedTable(spark, f"{root.rstrip('/')}/hourly", HOURS, "bucket")
-        if not self.table.exists():
-            self.table.create(spark.createDataFrame([], self.table.schema))
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = BatchTable(spark, f"{root.rstrip('/')}/hourly", HOURS, newest_group(["hour_start"]))
+        self.table.start(spark.createDataFrame([], HOURS))
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", bucket_of(["hour_start"], self.buckets)).persist()
-        buckets = touched(rows, "bucket")
-        kept = self.table.read(buckets).join(rows.select("hour_start"), "hour_start", "left_anti")
-        self.table.replace(kept.unionByName(rows.select(*self.table.columns)), buckets)
-        rows.unpersist()
-
-    def current(self) -> DataFrame:
-        return self.table.read().select("hour_start", "takes", "releases")
+        self.table.add(batch, batch_id)
+
+    def hours(self) -> DataFrame:
+        return self.table.read()
 
 
 # Reference answers in DuckDB SQL, to be wrapped by validate.with_kept.

@@ -1,20 +1,12 @@
-"""Streams of shift and assignment edits applied to keyed state tables.
+"""Streams of shift and assignment edits merged into the tables they edit.
 
 Each job reads an edit stream (``spark.readStream`` over a landing folder of
-Parquet files) and handles every micro-batch in ``foreachBatch``:
-
-1. judge the batch's edits as the batch validation does, and write the
-   unusable ones to a quarantine folder named by the batch id;
-2. keep the highest-``seq`` edit per key within the batch;
-3. read only the state partitions those keys hash to, keep per key whichever
-   of the stored row and the edit has the higher ``seq`` (deletes stay as
-   tombstones with their ``seq``), and swap the partitions in.
-
-Because a key's row always reflects its highest ``seq`` seen, the final state
-is the same for any arrival order and any batch boundaries, an edit arriving
-after a newer one changes nothing, and re-running a micro-batch after a
-failure (Spark replays the last uncommitted batch from its checkpoint)
-writes the same rows again.
+Parquet files) and handles every micro-batch in ``foreachBatch``: it judges the
+edits as the batch validation does, writes the unusable ones to a quarantine
+folder named by the batch id, and adds the highest-``seq`` edit per key to the
+table. A key's row is always that of its highest ``seq``, and deletes stay as
+rows that are not present. So the final state is the same for any arrival order
+and any batch boundaries, and a batch that runs again changes nothing.
 """
 
 from __future__ import annotations
@@ -26,11 +18,9 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from ..operators import merge, validate
 from ..operators.validate import SHIFT_COLUMNS
 from ..sources.schemas import STORED_ASSIGNMENTS, STORED_SHIFTS
-from .keyed import PartitionedTable, bucket_of, touched
+from ..sources.tables import write_once
+from .batches import BatchTable, newest_edit
 
-# Number of hash partitions of each state table; a micro-batch rewrites only
-# the partitions its keys fall in.
-STATE_BUCKETS = 64
 PAIR = ["shift_id", "worker_id"]
 _TRACK = [StructField("seq", LongType(), True), StructField("present", BooleanType(), True)]
 PAIR_STATE = StructType(list(STORED_ASSIGNMENTS.fields) + _TRACK)
@@ -49,67 +39,40 @@ def run_available(source: DataFrame, handler, checkpoint: str) -> StreamingQuery
     return query
 
 
-def keep_newer(old: DataFrame, new: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
-    """Per key, the row with the higher ``seq``; a stored row without ``seq`` loses to any edit."""
-    o, n = old.alias("o"), new.alias("n")
-    joined = o.join(n, keys, "full")
-    take_new = F.col("n.seq").isNotNull() & (F.col("o.seq").isNull() | (F.col("n.seq") > F.col("o.seq")))
-    return joined.select(
-        *keys,
-        *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in payload + ["seq", "present"]],
-    )
-
-
-def _quarantine(checked: DataFrame, folder: str, batch_id: int) -> None:
+def quarantine(checked: DataFrame, folder: str, batch_id: int) -> None:
     checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 class AssignmentEditStream:
     """Bookings kept current from a stream of assignment edits.
 
-    State: one row per (shift, worker) ever booked or edited, hash-partitioned
-    by shift so that a shift's bookings live in one partition. Takes naming a
-    shift outside ``kept_shifts`` or an unknown worker are quarantined.
+    Takes naming a shift outside ``kept_shifts`` or an unknown worker are quarantined. Without
+    ``kept_shifts``, takes of any shift are accepted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, kept_shifts: DataFrame, workers: DataFrame,
-                 buckets: int = STATE_BUCKETS):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, kept_shifts: DataFrame | None, workers: DataFrame):
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self._kept_shifts = kept_shifts
-        self._workers = workers
-        self.state = PartitionedTable(spark, f"{self.root}/bookings", PAIR_STATE, "bucket")
-
-    @property
-    def kept_shift_ids(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/kept_shift_ids")
-
-    @property
-    def worker_ids(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/worker_ids")
+        self.kept_shifts = None if kept_shifts is None else kept_shifts.select("shift_id")
+        self.workers = workers.select("worker_id").distinct()
+        self.state = BatchTable(spark, f"{self.root}/bookings", PAIR_STATE, newest_edit(PAIR))
 
     def start_from(self, kept_pairs: DataFrame) -> None:
-        """Seed the state with the starting bookings, once; a resumed job keeps its state.
+        """Start with these bookings; a resumed job keeps its own.
 
-        The ids of kept shifts and known workers are written beside the state
-        once, so micro-batches check takes against two narrow tables instead
-        of re-deriving them from the raw tables.
+        The ids of kept shifts and known workers are written beside them once, so that
+        micro-batches check takes against two narrow tables.
         """
-        if not self.state.exists():
-            self._kept_shifts.select("shift_id").write.mode("overwrite").parquet(f"{self.root}/kept_shift_ids")
-            self._workers.select("worker_id").distinct().write.mode("overwrite").parquet(f"{self.root}/worker_ids")
-            self.state.create(kept_pairs.select(
-                *PAIR, "assigned_at", F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("present"),
-                bucket_of(["shift_id"], self.buckets).alias("bucket"),
-            ))
+        if self.kept_shifts is not None:
+            self.kept_shifts = write_once(self.kept_shifts, f"{self.root}/kept_shift_ids")
+        self.workers = write_once(self.workers, f"{self.root}/worker_ids")
+        self.state.start(kept_pairs.select(*PAIR, "assigned_at", F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("present")))
 
     def judge(self, batch: DataFrame) -> DataFrame:
         """Batch edits, one per ``seq``, with a reason when they cannot be applied."""
         checked = validate.check_assignment_changes(batch)
         take = F.col("op") == "upsert"
-        known_shift = self.kept_shift_ids.withColumn("_shift_known", F.lit(True))
-        known_worker = self.worker_ids.withColumn("_worker_known", F.lit(True))
+        known_shift = (checked if self.kept_shifts is None else self.kept_shifts).select("shift_id").distinct().withColumn("_shift_known", F.lit(True))
+        known_worker = self.workers.withColumn("_worker_known", F.lit(True))
         joined = checked.join(known_shift, "shift_id", "left").join(known_worker, "worker_id", "left")
         reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
                   .when(take & F.col("_shift_known").isNull(), "unknown_shift")
@@ -117,62 +80,46 @@ class AssignmentEditStream:
         return joined.withColumn("reason", reason).drop("_shift_known", "_worker_known")
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge one micro-batch; returns the batch's winning edits (shift_id, worker_id, bucket)."""
+        """Merge one micro-batch; returns its winning edits."""
         checked = self.judge(batch).persist()
-        _quarantine(checked, f"{self.root}/quarantine", batch_id)
-        usable = checked.filter(F.col("reason").isNull())
-        latest = merge.latest_edits(usable.select("seq", "op", "changed_at", *PAIR), PAIR)
+        quarantine(checked, f"{self.root}/quarantine", batch_id)
+        latest = merge.latest_edits(validate.usable(checked).select("seq", "op", "changed_at", *PAIR), PAIR)
         upsert = F.col("op") == "upsert"
-        rows = latest.select(
-            *PAIR, F.when(upsert, F.col("changed_at")).alias("assigned_at"), "seq", upsert.alias("present"),
-            bucket_of(["shift_id"], self.buckets).alias("bucket"),
-        ).persist()
-        buckets = touched(rows, "bucket")
-        merged = keep_newer(self.state.read(buckets), rows, PAIR + ["bucket"], ["assigned_at"])
-        self.state.replace(merged, buckets)
+        rows = self.state.add(latest.select(
+            *PAIR, F.when(upsert, F.col("changed_at")).alias("assigned_at"), "seq", upsert.alias("present")), batch_id)
         checked.unpersist()
         return rows
 
-    def handler(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, batch_id).unpersist()
-
-    def current(self) -> DataFrame:
-        return self.state.read().filter("present").select(*PAIR, "assigned_at")
+    def bookings(self, upto: int | None = None) -> DataFrame:
+        """The bookings now, or as they were after batch ``upto``."""
+        return self.state.read(upto).filter("present").select(*PAIR, "assigned_at")
 
 
 class ShiftEditStream:
-    """Shifts kept current from a stream of shift edits (state hash-partitioned by shift)."""
+    """Shifts kept current from a stream of shift edits."""
 
-    def __init__(self, spark: SparkSession, root: str, wards: DataFrame, buckets: int = STATE_BUCKETS):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, wards: DataFrame):
         self.root = root.rstrip("/")
-        self.buckets = buckets
         self.wards = wards
-        self.state = PartitionedTable(spark, f"{self.root}/shifts", SHIFT_STATE, "bucket")
+        self.state = BatchTable(spark, f"{self.root}/shifts", SHIFT_STATE, newest_edit(["shift_id"]))
 
     def start_from(self, kept_shifts: DataFrame) -> None:
-        if not self.state.exists():
-            self.state.create(kept_shifts.select(
-                *SHIFT_COLUMNS, F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("present"),
-                bucket_of(["shift_id"], self.buckets).alias("bucket"),
-            ))
+        self.state.start(kept_shifts.select(*SHIFT_COLUMNS, F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("present")))
 
-    def handler(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Merge one micro-batch; returns its winning edits."""
         checked = validate.check_shift_changes(batch, self.wards).persist()
-        _quarantine(checked, f"{self.root}/quarantine", batch_id)
+        quarantine(checked, f"{self.root}/quarantine", batch_id)
         latest = merge.latest_edits(validate.usable(checked).select("seq", "op", *SHIFT_COLUMNS), ["shift_id"])
         upsert = F.col("op") == "upsert"
-        rows = latest.select(
-            "shift_id", *[F.when(upsert, F.col(c)).alias(c) for c in SHIFT_COLUMNS[1:]], "seq",
-            upsert.alias("present"), bucket_of(["shift_id"], self.buckets).alias("bucket"),
-        )
-        buckets = touched(rows, "bucket")
-        merged = keep_newer(self.state.read(buckets), rows, ["shift_id", "bucket"], SHIFT_COLUMNS[1:])
-        self.state.replace(merged, buckets)
+        rows = self.state.add(latest.select(
+            "shift_id", *[F.when(upsert, F.col(c)).alias(c) for c in SHIFT_COLUMNS[1:]], "seq", upsert.alias("present")), batch_id)
         checked.unpersist()
+        return rows
 
-    def current(self) -> DataFrame:
-        return self.state.read().filter("present").select(*SHIFT_COLUMNS)
+    def shifts(self, upto: int | None = None) -> DataFrame:
+        """The shifts now, or as they were after batch ``upto``."""
+        return self.state.read(upto).filter("present").select(*SHIFT_COLUMNS)
 
 
 # Reference answers in DuckDB SQL, to be wrapped by validate.with_kept.

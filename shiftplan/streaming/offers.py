@@ -8,51 +8,33 @@ from pyspark.sql.types import StructType
 from ..operators import validate
 from ..operators.sequences import interval_union
 from ..sources.schemas import AVAILABILITY
-from .edits import STATE_BUCKETS
-from .keyed import PartitionedTable, bucket_of, touched
+from ..sources.tables import write_once
+from .batches import BatchTable, newest_group
+from .edits import quarantine
 
 SPANS = StructType([f for f in AVAILABILITY.fields if f.name != "submitted_at"])
 
 
 class AvailabilityOfferStream:
-    """Kept offers and merged spans, both hash-partitioned by worker.
+    """Kept offers and the merged spans of each worker.
 
-    A micro-batch judges its offers (rejected ones go to quarantine), adds
-    the kept ones to the offer table (exact copies once) and re-merges the
-    spans of the touched worker partitions only. The merged spans of a
-    worker depend only on the set of their kept offers, so arrival order,
-    batch boundaries and replays do not change the result.
+    A micro-batch judges its offers (rejected ones go to quarantine), adds the kept ones to the offer
+    table, and merges the offers of exactly the workers it names anew. A worker's spans depend only on
+    the set of their kept offers, so arrival order, batch boundaries and repeats do not change them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, workers: DataFrame, buckets: int = STATE_BUCKETS):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, workers: DataFrame):
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self._workers = workers
-        self.offers = PartitionedTable(spark, f"{self.root}/offers", AVAILABILITY, "bucket")
-        self.spans = PartitionedTable(spark, f"{self.root}/spans", SPANS, "bucket")
-
-    @property
-    def workers(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/worker_ids")
-
-    def start(self) -> None:
-        if self.offers.exists():
-            return
-        self._workers.select("worker_id").distinct().write.mode("overwrite").parquet(f"{self.root}/worker_ids")
-        self.offers.create(self.spark.createDataFrame([], self.offers.schema))
-        self.spans.create(self.spark.createDataFrame([], self.spans.schema))
+        self.workers = write_once(workers.select("worker_id").distinct(), f"{self.root}/worker_ids")
+        self.offers = BatchTable(spark, f"{self.root}/offers", SPANS, lambda rows: rows.dropDuplicates(SPANS.fieldNames()))
+        self.merged = BatchTable(spark, f"{self.root}/spans", SPANS, newest_group(["worker_id"]))
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
         checked = validate.validate_availability(batch, self.workers).persist()
-        checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/batch_id={batch_id}")
-        new = validate.usable(checked).withColumn("bucket", bucket_of(["worker_id"], self.buckets))
-        buckets = touched(new, "bucket")
-        self.offers.replace(self.offers.read(buckets).unionByName(new.select(*self.offers.columns)).distinct(), buckets)
-        merged = interval_union(self.offers.read(buckets).select("worker_id", "start_ts", "end_ts"), ["worker_id"])
-        self.spans.replace(merged.withColumn("bucket", bucket_of(["worker_id"], self.buckets)), buckets)
+        quarantine(checked, f"{self.root}/quarantine", batch_id)
+        named = self.offers.add(validate.usable(checked), batch_id).select("worker_id").distinct()
         checked.unpersist()
+        self.merged.add(interval_union(self.offers.read(batch_id).join(named, "worker_id", "left_semi"), ["worker_id"]), batch_id)
 
-    def current(self) -> DataFrame:
-        return self.spans.read().select("worker_id", "start_ts", "end_ts")
+    def spans(self) -> DataFrame:
+        return self.merged.read()

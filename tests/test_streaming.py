@@ -9,7 +9,7 @@ from shiftplan.operators import validate, views
 from shiftplan.plans import streams
 from shiftplan.session import new_run_dir
 from shiftplan.sources.raw import read_table
-from shiftplan.streaming import alerts, counts, edits
+from shiftplan.streaming import alerts, batches, counts, edits, live
 
 from .compare import assert_same, duck
 
@@ -68,3 +68,52 @@ def test_repeated_edits_change_nothing(spark, small_dir):
     first = sorted(streams.stream_assignment_changes(spark, small_dir, landing, root).collect())
     _land(raw, landing, [F.lit(True)])
     assert sorted(streams.stream_assignment_changes(spark, small_dir, landing, root).collect()) == first
+
+
+def test_live_roster_from_both_logs_with_restart(spark, small_dir):
+    run = new_run_dir(spark, "stream-test-live")
+    landings = {name: f"{run}/{name}" for name in ("shift_changes", "assignment_changes")}
+    logs = {name: read_table(spark, small_dir, name) for name in landings}
+    for half in (F.col("seq") % 2 == 1, F.col("seq") % 2 == 0):
+        for name, log in logs.items():
+            _land(log, landings[name], [half])
+        got = streams.stream_live_roster(spark, small_dir, landings, f"{run}/job")
+    assert_same(got, duck(small_dir), W(live.LIVE_ROSTER_SQL_BODY))
+
+
+def table(spark, path):
+    return batches.BatchTable(spark, path, spark.createDataFrame([], "k long, seq long, v string").schema, batches.newest_edit(["k"]))
+
+
+def test_interrupted_writes_do_not_count(spark, tmp_path):
+    path, rows = str(tmp_path / "state"), lambda *r: spark.createDataFrame(list(r), "k long, seq long, v string")
+    for unfinished in ("batch=-1", "batch=1"):
+        (tmp_path / "state" / unfinished / "_temporary").mkdir(parents=True)
+    state = table(spark, path)
+    assert not state.started()
+    state.start(rows((1, None, "a"), (2, None, "b")))
+    state.start(rows((9, None, "ignored")))
+    state.add(rows((1, 5, "c"), (3, 2, "d")), 0)
+    assert sorted(r.v for r in state.read().collect()) == ["b", "c", "d"]
+    for _ in range(2):  # the micro-batch runs again after a stop
+        state.add(rows((1, 4, "old"), (2, 7, "e")), 1)
+    assert sorted(r.v for r in table(spark, path).read().collect()) == ["c", "d", "e"]
+    assert sorted(r.v for r in state.read(0).collect()) == ["b", "c", "d"]
+
+
+def test_merged_folders_change_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
+    state = table(spark, str(tmp_path / "state"))
+    state.start(spark.createDataFrame([(k, None, "start") for k in range(3)], "k long, seq long, v string"))
+    for n in range(5):
+        state.add(spark.createDataFrame([(n % 3, 10 - n, str(n))], "k long, seq long, v string"), n)
+        assert {r.k: r.v for r in state.read().collect()} == {k: str(k) if k <= n else "start" for k in range(3)}
+    assert (tmp_path / "state" / "merged=3" / "_SUCCESS").exists()
+
+
+def test_hours_keep_their_digits_when_clocks_change(spark):
+    """02:30 on 10 March 2024 does not exist in New York, the zone of this session."""
+    df = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2024-03-10 02:30:00', TIMESTAMP_NTZ'2024-11-03 01:30:00')) AS at")
+    back = df.withColumn("instant", counts.wall_to_instant("at")).withColumn("back", counts.instant_to_wall("instant"))
+    assert all(r["at"] == r.back for r in back.collect())
+    assert [r[0] for r in back.select(F.unix_micros("instant") % 3_600_000_000).collect()] == [1_800_000_000] * 2
