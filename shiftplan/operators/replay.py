@@ -1,4 +1,4 @@
-"""Day-by-day replay of both edit logs, a chunk of days at a time.
+"""Day-by-day replay of both edit logs in one pass over all days.
 
 Batches are the calendar dates of ``changed_at``. In each batch the shift
 edits are applied first (highest ``seq`` per shift wins; bookings of a shift
@@ -7,19 +7,17 @@ that is gone afterwards are dropped), then the assignment edits (highest
 worker is known). A removed and later re-added shift does not regain its
 old bookings.
 
-Within a chunk of batch dates, the state after every date follows in closed
-form, without a pass per date:
+The state after every date follows in closed form, without a pass per date:
 
 * a shift exists after date ``d`` if its last winning edit up to ``d`` is an
-  upsert, or it has none and existed at the chunk start;
+  upsert, or it has none and existed at the start;
 * a pair is booked after ``d`` if its last event up to ``d`` says so; its
   events are its winning edit per date (booked when a valid take) and every
   date its shift disappears (not booked), a removal sorting before an
   assignment edit of the same date.
 
-Each key's events per chunk number at most a few per date, so every window
-below is bounded by the chunk length, and per-date counts are cumulative
-sums of the changes.
+A key has at most a few events per date. Together they are the changes of each date, and the
+state after any date is the start with all changes up to it.
 """
 
 from __future__ import annotations
@@ -38,13 +36,13 @@ def winners_per_date(edits: DataFrame, keys: list[str], payload: list[str]) -> D
             .select(*keys, "batch_date", "_w.*"))
 
 
-def replay_chunk(shifts0: DataFrame, pairs0: DataFrame, shift_edits: DataFrame, pair_edits: DataFrame,
-                 workers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(per-date changes, shifts at chunk end, bookings at chunk end).
+def replay_days(shifts0: DataFrame, pairs0: DataFrame, shift_edits: DataFrame, pair_edits: DataFrame,
+                workers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Changes of every batch date: (shifts, bookings).
 
-    ``shift_edits`` and ``pair_edits`` are the usable edits of the chunk's
-    dates with a ``batch_date`` column. Per-date changes: ``batch_date,
-    shift_edits, assignment_edits, d_shifts, d_assignments``.
+    ``shift_edits`` and ``pair_edits`` are usable edits with a ``batch_date`` column. Both results have
+    ``batch_date``, the key, its new columns, ``present`` after and ``before`` the change, and ``step``, which
+    orders changes of one key on one date.
     """
     ws = winners_per_date(shift_edits, ["shift_id"], SHIFT_COLUMNS[1:])
     start = shifts0.select("shift_id", F.lit(True).alias("_at_start"))
@@ -52,8 +50,6 @@ def replay_chunk(shifts0: DataFrame, pairs0: DataFrame, shift_edits: DataFrame,
     sev = (ws.join(start, "shift_id", "left")
            .withColumn("exists", F.col("op") == "upsert")
            .withColumn("before", F.coalesce(F.lag("exists").over(by_shift), F.col("_at_start").isNotNull())))
-    d_shifts = sev.groupBy("batch_date").agg(
-        F.sum(F.col("exists").cast("long") - F.col("before").cast("long")).alias("d_shifts"))
     removals = sev.filter(F.col("before") & ~F.col("exists")).select("shift_id", "batch_date")
 
     wa = winners_per_date(pair_edits, PAIR, ["changed_at"])
@@ -75,25 +71,20 @@ def replay_chunk(shifts0: DataFrame, pairs0: DataFrame, shift_edits: DataFrame,
     by_pair = Window.partitionBy(*PAIR).orderBy("batch_date", "_kind")
     pev = (edit_events.unionByName(removal_events).join(in_start, PAIR, "left")
            .withColumn("before", F.coalesce(F.lag("booked").over(by_pair), F.col("_was").isNotNull())))
-    d_pairs = pev.groupBy("batch_date").agg(
-        F.sum(F.col("booked").cast("long") - F.col("before").cast("long")).alias("d_assignments"))
-
-    n_shift = shift_edits.groupBy("batch_date").agg(F.count("*").alias("shift_edits"))
-    n_pair = pair_edits.groupBy("batch_date").agg(F.count("*").alias("assignment_edits"))
-    zero = F.lit(0).cast("bigint")
-    changes = (n_shift.join(n_pair, "batch_date", "full").join(d_shifts, "batch_date", "left")
-               .join(d_pairs, "batch_date", "left")
-               .select("batch_date", *[F.coalesce(c, zero).cast("bigint").alias(c)
-                                       for c in ("shift_edits", "assignment_edits", "d_shifts", "d_assignments")]))
-
-    last_shift = (ws.groupBy("shift_id")
-                  .agg(F.max_by(F.struct("op", *SHIFT_COLUMNS[1:]), F.struct("batch_date", "seq")).alias("_l"))
-                  .select("shift_id", "_l.*"))
-    shifts_end = shifts0.select(*SHIFT_COLUMNS).join(last_shift.select("shift_id"), "shift_id", "left_anti") \
-        .unionByName(last_shift.filter(F.col("op") == "upsert").select(*SHIFT_COLUMNS))
-    last_pair = (pev.groupBy(*PAIR)
-                 .agg(F.max_by(F.struct("booked", "assigned_at"), F.struct("batch_date", "_kind")).alias("_l"))
-                 .select(*PAIR, "_l.*"))
-    pairs_end = pairs0.select(*PAIR, "assigned_at").join(last_pair.select(*PAIR), PAIR, "left_anti") \
-        .unionByName(last_pair.filter("booked").select(*PAIR, "assigned_at"))
-    return changes, shifts_end, pairs_end
+    shift_changes = sev.select("batch_date", F.lit(0).alias("step"), *SHIFT_COLUMNS, F.col("exists").alias("present"), "before")
+    return shift_changes, pev.select("batch_date", F.col("_kind").alias("step"), *PAIR, "assigned_at", F.col("booked").alias("present"), "before")
+
+
+def state_after(start: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``start`` after all ``changes``."""
+    rest = [c for c in start.columns if c not in keys]
+    last = (changes.groupBy(*keys).agg(F.max_by(F.struct("present", *rest), F.struct("batch_date", "step")).alias("_l"))
+            .select(*keys, "_l.*"))
+    return start.join(last, keys, "left_anti").unionByName(last.filter("present").select(*start.columns))
+
+
+def changes_per_date(edits: DataFrame, changes: DataFrame, name: str) -> DataFrame:
+    """Per date: edits, a seal that differs if the edits do, and how many more keys are present after it."""
+    seal = F.bit_xor(F.xxhash64(*edits.columns))
+    more = changes.groupBy("batch_date").agg(F.sum(F.col("present").cast("long") - F.col("before").cast("long")).alias(f"{name}_more"))
+    return edits.groupBy("batch_date").agg(F.count("*").alias(f"{name}_edits"), seal.alias(f"{name}_seal")).join(more, "batch_date", "full")

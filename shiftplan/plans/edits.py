@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators import merge, replay
 from ..operators.validate import SHIFT_COLUMNS
 from ..roster import Roster
 from ..session import new_run_dir
-from ..sources.tables import read_table_at, write_table
+from ..sources.tables import committed, read_table_at, write_table
 
 
 def merged_state(r: Roster) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -48,69 +51,71 @@ def apply_assignment_changes(spark: SparkSession, data_dir: str, out_dir: str |
     return read_table_at(spark, f"{out}/assignments").select("shift_id", "worker_id", "assigned_at")
 
 
-# Batch dates per checkpoint of the replay: two two-week periods.
-DAYS_PER_CHECKPOINT = 28
+DAYS = "batch_date date, shift_edits bigint, assignment_edits bigint, shifts_after bigint, assignments_after bigint, seal bigint"
 
 
-def _done_chunks(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    return sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(root)
-                  if s.getPath().getName().startswith("chunk=")
-                  and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+def _in_force(table: DataFrame, first_dates: dict[int, dt.date]) -> DataFrame:
+    """Rows of the last run that covered their date. A run covers all dates from its first one on."""
+    keep = F.lit(False)
+    for run in first_dates:
+        later = [day for other, day in first_dates.items() if other > run]
+        keep = keep | ((F.col("run") == run) & (F.col("batch_date") < F.lit(min(later, default=dt.date.max))))
+    return table.filter(keep)
 
 
-def replay_change_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          days_per_checkpoint: int = DAYS_PER_CHECKPOINT) -> DataFrame:
+def replay_change_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay both edit logs one calendar day of ``changed_at`` at a time, from the kept roster.
 
-    Days are taken ``days_per_checkpoint`` at a time. After each chunk the
-    state (shifts and bookings) and the chunk's per-day counts are written
-    under ``out_dir``, then a completion marker; a rerun with the same
-    ``out_dir`` skips finished chunks and continues from the last written
-    state, so every day is applied exactly once. Returns one row per day
-    with its usable edits and the shifts and bookings after it.
+    The changes of each day are kept under ``out_dir`` as a partition of their own, so the state after any
+    day can be read back: it is the start with all changes up to that day. A run with the same ``out_dir``
+    continues from the state before the first day that is new, or whose edits differ from those applied. All
+    earlier days stay as they are, so every day counts exactly once and the result is that of a fresh run. A
+    run that stopped before its last write leaves nothing that counts. Returns one row per day with its
+    usable edits and the shifts and bookings after it.
     """
     out = out_dir or new_run_dir(spark, "replay")
     r = Roster(spark, data_dir)
     day = F.to_date("changed_at").alias("batch_date")
     shift_edits = r.usable_shift_edits().select("seq", "op", *SHIFT_COLUMNS, "changed_at", day)
     pair_edits = r.usable_assignment_edits().select("seq", "op", *merge.PAIR, "changed_at", day)
+    shifts, pairs = r.kept_shifts().select(*SHIFT_COLUMNS), r.kept_pairs()
+    runs = committed(spark, f"{out}/days", "run")
+    columns = [c.split()[0] for c in DAYS.split(", ")]
+
+    def stored(name: str, first_dates: dict[int, dt.date]) -> DataFrame:
+        parts = [spark.read.parquet(f"{out}/{name}/run={n}").withColumn("run", F.lit(n)) for n in first_dates]
+        return _in_force(functools.reduce(DataFrame.unionByName, parts), first_dates)
+
     # One row per calendar day that has an edit: bounded by the logs' time span, not their size.
-    dates = sorted(row.batch_date for row in
-                   shift_edits.select("batch_date").unionByName(pair_edits.select("batch_date")).distinct().collect())
-    chunks = [dates[i:i + days_per_checkpoint] for i in range(0, len(dates), days_per_checkpoint)]
-    done = _done_chunks(spark, f"{out}/done")
-    if done:
-        n = done[-1]
-        shifts = read_table_at(spark, f"{out}/state/chunk={n}/shifts")
-        pairs = read_table_at(spark, f"{out}/state/chunk={n}/assignments")
-    else:
-        n = -1
-        shifts, pairs = r.kept_shifts().select(*SHIFT_COLUMNS), r.kept_pairs()
-    for i in range(n + 1, len(chunks)):
-        lo, hi = chunks[i][0], chunks[i][-1]
-        in_chunk = F.col("batch_date").between(F.lit(lo), F.lit(hi))
-        n_shifts, n_pairs = shifts.count(), pairs.count()
-        changes, shifts_end, pairs_end = replay.replay_chunk(
-            shifts, pairs, shift_edits.filter(in_chunk), pair_edits.filter(in_chunk), r.workers)
+    seals = {x.batch_date: x.seal for x in shift_edits.select("batch_date", F.xxhash64(*shift_edits.columns).alias("h")).unionByName(
+        pair_edits.select("batch_date", F.xxhash64(*pair_edits.columns).alias("h"))).groupBy("batch_date").agg(F.bit_xor("h").alias("seal")).collect()}
+    first_dates = {n: spark.read.parquet(f"{out}/days/run={n}").agg(F.min("batch_date")).first()[0] for n in runs}
+    done = {x.batch_date: x.seal for x in stored("days", first_dates).collect()} if runs else {}
+    changed = [d for d in seals.keys() | done.keys() if seals.get(d) != done.get(d)]
+    if changed:
+        since, run = min(changed), max(runs, default=-1) + 1
+        if runs:
+            earlier = F.col("batch_date") < F.lit(since)
+            shifts = replay.state_after(shifts, stored("shifts", first_dates).filter(earlier), ["shift_id"])
+            pairs = replay.state_after(pairs, stored("assignments", first_dates).filter(earlier), merge.PAIR)
+            write_table(shifts, f"{out}/start/run={run}/shifts")
+            write_table(pairs, f"{out}/start/run={run}/assignments")
+            shifts, pairs = (read_table_at(spark, f"{out}/start/run={run}/{name}") for name in ("shifts", "assignments"))
+        new = F.col("batch_date") >= F.lit(since)
+        shift_edits, pair_edits = shift_edits.filter(new), pair_edits.filter(new)
+        changes = []
+        for name, table in zip(("shifts", "assignments"), replay.replay_days(shifts, pairs, shift_edits, pair_edits, r.workers)):
+            path = f"{out}/{name}/run={run}"
+            table.repartitionByRange("batch_date", "shift_id").write.mode("overwrite").partitionBy("batch_date").parquet(path)
+            changes.append(spark.read.schema(table.schema).parquet(path))
         running = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
-        counts = changes.select(
-            "batch_date", "shift_edits", "assignment_edits",
-            (F.lit(n_shifts) + F.sum("d_shifts").over(running)).cast("bigint").alias("shifts_after"),
-            (F.lit(n_pairs) + F.sum("d_assignments").over(running)).cast("bigint").alias("assignments_after"),
-        )
-        write_table(shifts_end, f"{out}/state/chunk={i}/shifts")
-        write_table(pairs_end, f"{out}/state/chunk={i}/assignments")
-        write_table(counts, f"{out}/counts/chunk={i}")
-        write_table(spark.createDataFrame([(i,)], "chunk int"), f"{out}/done/chunk={i}")
-        shifts = read_table_at(spark, f"{out}/state/chunk={i}/shifts")
-        pairs = read_table_at(spark, f"{out}/state/chunk={i}/assignments")
-    schema = "batch_date date, shift_edits bigint, assignment_edits bigint, shifts_after bigint, assignments_after bigint"
-    if not chunks:
-        return spark.createDataFrame([], schema)
-    columns = ["batch_date", "shift_edits", "assignment_edits", "shifts_after", "assignments_after"]
-    return spark.read.schema(schema).parquet(f"{out}/counts").select(*columns)
+        both = replay.changes_per_date(shift_edits, changes[0], "shift").join(
+            replay.changes_per_date(pair_edits, changes[1], "assignment"), "batch_date", "full").fillna(0)
+        after = [(F.lit(table.count()) + F.sum(f"{name}_more").over(running)).cast("bigint").alias(f"{name}s_after")
+                 for name, table in (("shift", shifts), ("assignment", pairs))]
+        seal = F.col("shift_seal").bitwiseXOR(F.col("assignment_seal")).alias("seal")
+        write_table(both.select("batch_date", "shift_edits", "assignment_edits", *after, seal), f"{out}/days/run={run}")
+        first_dates[run] = since
+    if not first_dates:
+        return spark.createDataFrame([], DAYS).select(*columns[:-1])
+    return stored("days", first_dates).select(*columns[:-1])

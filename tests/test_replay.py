@@ -1,10 +1,8 @@
-"""The chunked replay agrees with a plain day-by-day simulation, and resumes after a stop."""
+"""The replay agrees with a plain day-by-day simulation, and resumes after a stop."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pytest
+from pyspark.sql import functions as F
 
 from shiftplan.operators import validate
 from shiftplan.plans import edits
@@ -49,20 +47,34 @@ def simulate(con):
     return out
 
 
-@pytest.mark.parametrize("days", [60, 1000])
-def test_replay_matches_simulation(spark, small_dir, days):
-    got = sorted(tuple(r) for r in edits.replay_change_batches(spark, small_dir, days_per_checkpoint=days).collect())
-    assert got == simulate(duck(small_dir))
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def folder_with_edits(spark, source, folder, upto):
+    """A data folder like ``source`` whose logs have only edits made before ``upto``."""
+    for name in ("wards", "workers", "shifts", "assignments"):
+        (folder / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
+    for name in ("shift_changes", "assignment_changes"):
+        log = spark.read.parquet(f"{source}/{name}.parquet")
+        log.filter(F.col("changed_at") < F.lit(upto).cast("timestamp_ntz")).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def test_replay_matches_simulation(spark, small_dir):
+    assert rows(edits.replay_change_batches(spark, small_dir)) == simulate(duck(small_dir))
 
 
-def test_replay_resumes_from_last_chunk(spark, small_dir, tmp_path):
-    out = str(tmp_path / "replay")
-    full = sorted(tuple(r) for r in edits.replay_change_batches(spark, small_dir, out, 90).collect())
-    # Pretend the run stopped after its second chunk: only the first two markers remain valid.
-    import shutil
-    done = tmp_path / "replay" / "done"
-    for marker in sorted(done.iterdir())[2:]:
-        shutil.rmtree(marker)
-    again = sorted(tuple(r) for r in edits.replay_change_batches(spark, small_dir, out, 90).collect())
-    assert again == full
-    assert isinstance(full[0][0], dt.date)
+def test_resumed_replay_equals_a_fresh_one(spark, small_dir, tmp_path):
+    out, want = str(tmp_path / "replay"), simulate(duck(small_dir))
+    # The first run ends within a day, the second has only some of the later days.
+    for n, upto in enumerate(("2024-02-10 11:00:00", "2024-05-01 00:00:00")):
+        (tmp_path / str(n)).mkdir()
+        part = folder_with_edits(spark, small_dir, tmp_path / str(n), upto)
+        assert rows(edits.replay_change_batches(spark, part, out)) == rows(edits.replay_change_batches(spark, part))
+    # A run that stopped early has left changes, but not its table of days.
+    (tmp_path / "replay" / "shifts" / "run=2" / "_temporary").mkdir(parents=True)
+    assert rows(edits.replay_change_batches(spark, small_dir, out)) == want
+    before = sorted(p.name for p in (tmp_path / "replay" / "days").iterdir())
+    assert rows(edits.replay_change_batches(spark, small_dir, out)) == want
+    assert sorted(p.name for p in (tmp_path / "replay" / "days").iterdir()) == before
