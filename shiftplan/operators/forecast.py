@@ -1,50 +1,51 @@
 """Staffing demand forecast per ward and day for a coming two-week period.
 
 Daily demand is the staff required by the shifts that start on a day (0 on
-a day without shifts). The forecast for a day is the median demand of the
-same ward on the same weekday over the ``history`` periods before the
-target. A median of a dozen fortnights shrugs off one-off surges and quiet
-days that a short mean would follow.
+a day without shifts). The forecast for a day is the weighted median demand of the
+same ward on the same weekday over all periods before the target. A period's weight
+halves every few periods, so recent ones decide, and a median shrugs off one-off surges
+and quiet days that a mean would follow.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .. import settings
-from ..functions.timecols import ntz, period_bounds
+from ..functions.timecols import period_bounds
 
-HISTORY_PERIODS = 12
+#: Periods after which a day counts half, and the weight of a day in the last period.
+HALF_LIFE_PERIODS = 6
+FULL_WEIGHT = 1_000_000
 
 
-def demand_forecast(kept_shifts: DataFrame, target: int = 25, history: int = HISTORY_PERIODS,
-                    anchor: dt.date = settings.ANCHOR) -> DataFrame:
+def demand_forecast(kept_shifts: DataFrame, target: int = 25, anchor: dt.date = settings.ANCHOR) -> DataFrame:
     """``ward_code, work_date, predicted`` for every ward with kept shifts and each day of ``target``.
 
-    Only shifts starting in the ``history`` periods before the target are
-    read for the fit; the grid of wards by days is built from the list of
-    wards and a fixed number of dates, so it never grows with the shifts.
+    Shifts are counted once into a ward-by-day table, from which the list of wards and the history
+    both come. Only days before the target decide.
     """
-    fit_start, _ = period_bounds(target - history, anchor)
-    target_start, target_end = period_bounds(target, anchor)
-    in_fit = (F.col("start_ts") >= ntz(fit_start)) & (F.col("start_ts") < ntz(target_start))
-    daily = (kept_shifts.filter(in_fit).groupBy("ward_code", F.to_date("start_ts").alias("work_date"))
-             .agg(F.sum("required_staff").cast("double").alias("demand")))
-    wards = kept_shifts.select("ward_code").distinct()
+    first, end = (moment.date() for moment in period_bounds(target, anchor))
+    daily = (kept_shifts.groupBy("ward_code", F.to_date("start_ts").alias("work_date"))
+             .agg(F.sum("required_staff").cast("double").alias("demand")).checkpoint())
+    wards = daily.select("ward_code").distinct()
+    start = daily.agg(F.least(F.min("work_date"), F.lit(first))).first()[0]
 
-    def days(lo: dt.datetime, hi: dt.datetime):
-        return F.explode(F.sequence(F.lit(lo.date()), F.lit(hi.date() - dt.timedelta(days=1))))
+    def days(since: dt.date, until: dt.date) -> Column:
+        return F.explode(F.sequence(F.lit(since), F.lit(until - dt.timedelta(days=1))))
 
-    past = wards.select("ward_code", days(fit_start, target_start).alias("work_date"))
-    past = past.join(daily, ["ward_code", "work_date"], "left").select(
-        "ward_code", F.dayofweek("work_date").alias("weekday"), F.coalesce("demand", F.lit(0.0)).alias("demand"))
-    fitted = past.groupBy("ward_code", "weekday").agg(F.median("demand").alias("predicted"))
-    future = wards.select("ward_code", days(target_start, target_end).alias("work_date"))
-    return future.join(fitted, [future.ward_code == fitted.ward_code,
-                                F.dayofweek(future.work_date) == fitted.weekday], "left").select(
-        future.ward_code, "work_date", F.coalesce("predicted", F.lit(0.0)).cast("double").alias("predicted"))
+    future = wards.select("ward_code", days(first, end).alias("work_date"))
+    if start is None or start >= first:
+        return future.select("ward_code", "work_date", F.lit(0.0).alias("predicted"))
+    past = wards.select("ward_code", days(start, first).alias("work_date")).join(daily, ["ward_code", "work_date"], "left")
+    age = F.floor(F.datediff(F.lit(first), "work_date") / settings.PERIOD_DAYS)
+    weight = F.ceil(FULL_WEIGHT * F.pow(F.lit(0.5), age / HALF_LIFE_PERIODS))
+    fitted = past.groupBy("ward_code", F.dayofweek("work_date").alias("weekday")).agg(
+        F.percentile(F.coalesce("demand", F.lit(0.0)), F.lit(0.5), weight).alias("predicted"))
+    return future.withColumn("weekday", F.dayofweek("work_date")).join(fitted, ["ward_code", "weekday"], "left").select(
+        "ward_code", "work_date", F.coalesce("predicted", F.lit(0.0)).alias("predicted"))
 
 
 # Reference SQL for the quality check (DuckDB, wrapped by validate.with_kept): actual demand of

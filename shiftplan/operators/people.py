@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.text import folded_name
 
-# Guard against a non-terminating loop: min-label propagation needs at most
-# as many rounds as the longest shortest path between two wards, so a run
-# reaching this bound has a bug rather than a large graph.
-MAX_ROUNDS = 10_000
-
 
 def duplicate_worker_candidates(workers: DataFrame) -> DataFrame:
     """Pairs of workers whose folded names are equal and non-empty, lower id first.
@@ -55,14 +50,13 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         sent = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
         new = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
         old = labels.withColumnRenamed("label", "_old")
         if new.join(old, "node").filter(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return new
         labels = new
-    raise RuntimeError("label propagation did not converge")
 
 
 def cross_cover_groups(spark: SparkSession, kept_shifts: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Risk that an open shift is still short of staff when it starts, learned from past shifts.
 
 Each past shift is looked at several times before its start (12 hours to a
-week ahead). At each look it has the bookings made by then (``assigned_at``
-at or before the look), and it has the answer: whether its final bookings
-fall short of ``required_staff``. A logistic regression (Spark ML, trained
+week ahead). At each look it has the bookings that stood then, and it has the
+answer: whether the bookings at its start fall short of ``required_staff``. A logistic regression (Spark ML, trained
 across the cluster) learns the answer from the lead time, the fill level at
 the look, the shift's size, length, clock hour and weekday, and how often
 shifts of its ward and role ended short. Open shifts are then scored with
@@ -18,9 +17,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.timecols import MICROS_PER_HOUR, micros_between, ntz
+from ..session import broadcast_if_small
 
 # Looks before a past shift's start, in hours.
 LOOKS_HOURS = (12, 24, 72, 168)
@@ -57,38 +57,55 @@ def short_rates(outcomes: DataFrame, key: str) -> DataFrame:
         .alias(f"{key.split('_')[0]}_rate"))
 
 
-def past_outcomes(kept_shifts: DataFrame, pairs: DataFrame, before) -> DataFrame:
-    """Shifts that started before ``before`` with ``label`` 1 when their final bookings fell short."""
+def booking_spells(pairs: DataFrame, edits: DataFrame, as_of) -> DataFrame:
+    """``shift_id, worker_id, since, until``: when each booking stood, as far as known at ``as_of``.
+
+    A pair of the table stands from ``assigned_at``. From then on each edit of the pair, in the order of
+    ``seq``, decides until the next one. ``until`` is null for bookings that stand at ``as_of``.
+    """
+    events = pairs.select("shift_id", "worker_id", F.lit(None).cast("bigint").alias("seq"), F.col("assigned_at").alias("since"), F.lit("upsert").alias("op"))
+    events = events.unionByName(edits.select("shift_id", "worker_id", "seq", F.col("changed_at").alias("since"), "op"))
+    next_edit = F.lead("since").over(Window.partitionBy("shift_id", "worker_id").orderBy(F.col("seq").asc_nulls_first()))
+    known = events.filter(F.col("since") <= ntz(as_of)).withColumn("until", next_edit)
+    return known.filter(F.col("op") == "upsert").select("shift_id", "worker_id", "since", "until")
+
+
+def _standing(moment: Column) -> Column:
+    return (F.col("since") <= moment) & (F.col("until").isNull() | (F.col("until") > moment))
+
+
+def past_outcomes(kept_shifts: DataFrame, spells: DataFrame, before) -> DataFrame:
+    """Shifts that started before ``before`` with ``label`` 1 when their bookings at the start fell short."""
     past = kept_shifts.filter(F.col("start_ts") < ntz(before))
-    final = pairs.groupBy("shift_id").agg(F.count("*").alias("_final"))
+    final = (past.select("shift_id", "start_ts").join(spells, "shift_id").filter(_standing(F.col("start_ts")))
+             .groupBy("shift_id").agg(F.countDistinct("worker_id").alias("_final")))
     return past.join(final, "shift_id", "left").withColumn(
         "label", (F.coalesce("_final", F.lit(0)) < F.col("required_staff")).cast("double")).drop("_final")
 
 
-def training_looks(outcomes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per past shift and look, with the bookings made by the look."""
+def training_looks(outcomes: DataFrame, spells: DataFrame) -> DataFrame:
+    """One row per past shift and look, with the bookings that stood at the look."""
     looks = outcomes.select("*", F.explode(F.array(*[F.lit(h) for h in LOOKS_HOURS])).alias("lead_hours"))
     looks = looks.withColumn("look_at", F.col("start_ts") - F.make_dt_interval(hours=F.col("lead_hours")))
     made = (looks.select("shift_id", "lead_hours", "look_at")
-            .join(pairs.select("shift_id", "assigned_at"), "shift_id")
-            .filter(F.col("assigned_at") <= F.col("look_at"))
-            .groupBy("shift_id", "lead_hours").agg(F.count("*").alias("_booked")))
+            .join(spells, "shift_id").filter(_standing(F.col("look_at")))
+            .groupBy("shift_id", "lead_hours").agg(F.countDistinct("worker_id").alias("_booked")))
     looks = looks.join(made, ["shift_id", "lead_hours"], "left").withColumn("_booked", F.coalesce("_booked", F.lit(0)))
     return _shape(looks, F.col("lead_hours").cast("double"), F.col("_booked"))
 
 
 def _with_rates(df: DataFrame, ward: DataFrame, role: DataFrame, overall: float) -> DataFrame:
-    return (df.join(F.broadcast(ward), "ward_code", "left").join(F.broadcast(role), "role", "left")
+    return (df.join(broadcast_if_small(ward), "ward_code", "left").join(broadcast_if_small(role), "role", "left")
             .fillna({"ward_rate": overall, "role_rate": overall})
             .withColumn("open_slots", F.col("open_slots_at")))
 
 
-def fit(outcomes: DataFrame, pairs: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame, float]:
+def fit(outcomes: DataFrame, spells: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame, float]:
     """Train on past shifts; returns the model and the ward and role rates it uses."""
     ward = short_rates(outcomes, "ward_code")
     role = short_rates(outcomes, "role")
     overall = float(outcomes.agg(F.avg("label")).first()[0] or 0.0)
-    rows = _with_rates(training_looks(outcomes, pairs), ward, role, overall)
+    rows = _with_rates(training_looks(outcomes, spells), ward, role, overall)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),

@@ -17,10 +17,6 @@ from ..functions.timecols import ntz, period_bounds, period_of, to_datetime
 from ..session import broadcast_if_small
 from .sequences import containing_join, overlap_join, sequence_number
 
-# Above this many timeframes the worker-timeframe pairing is built by a join
-# instead of a literal list.
-LITERAL_TIMEFRAMES = 5_000
-
 
 def scope_predicate(as_of=settings.AS_OF, scope: str = "period", anchor: dt.date = settings.ANCHOR) -> Column:
     """Which shifts are current, on raw ``start_ts``/``end_ts`` columns.
@@ -87,23 +83,11 @@ def busy_pairs(bookings: DataFrame, timeframes: DataFrame) -> DataFrame:
 def pair_with_timeframes(workers: DataFrame, timeframes: DataFrame) -> DataFrame:
     """Every worker row paired with every timeframe id.
 
-    The timeframe list is small by nature; its size is counted first. Up to
-    ``LITERAL_TIMEFRAMES`` ids are attached to each worker as a literal array
-    and exploded, with no join. Beyond that, timeframes are cut into blocks of
-    that size and each worker is repeated once per block, which turns the
-    pairing into an equi-join on the block number.
+    The ids are attached to each worker as one literal and exploded, with no join.
     """
-    ids = timeframes.select("timeframe_id").distinct()
-    n = ids.limit(LITERAL_TIMEFRAMES + 1).count()
-    if n <= LITERAL_TIMEFRAMES:
-        values = sorted(r[0] for r in ids.collect())
-        arr = F.array(*[F.lit(v).cast("bigint") for v in values]) if values else F.array().cast("array<bigint>")
-        return workers.withColumn("timeframe_id", F.explode(arr))
-    blocks = ids.count() // LITERAL_TIMEFRAMES + 1
-    blocked = ids.withColumn("_blk", F.pmod(F.xxhash64("timeframe_id"), F.lit(blocks)))
-    return workers.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))).join(
-        blocked, "_blk"
-    ).drop("_blk")
+    ids = sorted(str(r[0]) for r in timeframes.select("timeframe_id").distinct().collect())
+    every = F.split(F.lit(",".join(ids)), ",").cast("array<bigint>") if ids else F.array().cast("array<bigint>")
+    return workers.withColumn("timeframe_id", F.explode(every))
 
 
 def available_workers(workers: DataFrame, timeframes: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -121,9 +105,15 @@ def offered_pairs(timeframes: DataFrame, merged_offers: DataFrame) -> DataFrame:
     return hits.select("timeframe_id", "worker_id").distinct()
 
 
-def declared_available_workers(available: DataFrame, timeframes: DataFrame, merged_offers: DataFrame) -> DataFrame:
-    """Rows of ``available`` whose worker offered the whole timeframe."""
-    return available.join(offered_pairs(timeframes, merged_offers), ["timeframe_id", "worker_id"], "left_semi")
+def declared_free_pairs(timeframes: DataFrame, merged_offers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Distinct (timeframe_id, worker_id) where the worker offered the whole timeframe and has no booking in it."""
+    return offered_pairs(timeframes, merged_offers).join(busy_pairs(bookings, timeframes), ["timeframe_id", "worker_id"], "left_anti")
+
+
+def declared_available_workers(workers: DataFrame, timeframes: DataFrame, merged_offers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per timeframe, every worker who offered all of it and has no booking overlapping it."""
+    free = declared_free_pairs(timeframes, merged_offers, bookings)
+    return free.join(workers.select("worker_id", "name"), "worker_id").select("timeframe_id", "worker_id", "name")
 
 
 def worker_schedule(planned: DataFrame) -> DataFrame:

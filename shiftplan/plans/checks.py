@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..roster import Roster
 from ..operators import validate
 from ..session import new_run_dir
+from ..sources.raw import check_every_file
 from ..sources.tables import curated as curated_part, write_checked, write_table
 
 
@@ -62,6 +63,8 @@ def ingest_schedule_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = _out(spark, out_dir, "ingest")
     r = Roster(spark, data_dir)
+    for name in INGEST_ORDER:
+        check_every_file(spark, data_dir, name)
     raw = {name: r.raw(name) for name in INGEST_ORDER}
     judged = {
         "shifts": r.shift_checks,

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import settings
 from ..functions.timecols import period_of, to_datetime
-from ..operators import availability as avail
-from ..operators import estimates, forecast, greedy, hours, people, periods, risk, rosters, views
+from ..operators import estimates, forecast, greedy, hours, merge, people, periods, risk, rosters, staffing, views
 from ..roster import Roster
 from ..session import new_run_dir
+from ..sources.tables import read_table_at, write_table
+from .reports import candidates_for
 
 
 def approx_distinct_workers_by_ward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +55,9 @@ def publish_period_rosters(spark: SparkSession, data_dir: str, period: int = set
     return spark.read.schema(roster.schema).parquet(out).select(*roster.columns)
 
 
-def staffing_demand_forecast(spark: SparkSession, data_dir: str, target: int = 25,
-                             history: int = forecast.HISTORY_PERIODS) -> DataFrame:
+def staffing_demand_forecast(spark: SparkSession, data_dir: str, target: int = 25) -> DataFrame:
     """Forecast staff required per ward and day of period ``target`` from the periods before it."""
-    return forecast.demand_forecast(Roster(spark, data_dir).kept_shifts(), target, history)
+    return forecast.demand_forecast(Roster(spark, data_dir).kept_shifts(), target)
 
 
 def greedy_open_shift_fill(spark: SparkSession, data_dir: str, as_of=settings.AS_OF,
@@ -66,23 +66,41 @@ def greedy_open_shift_fill(spark: SparkSession, data_dir: str, as_of=settings.AS
     r = Roster(spark, data_dir)
     current = r.kept_shifts(views.scope_predicate(as_of, scope, r.anchor))
     open_rows = views.open_shifts(current, r.raw("assignments"), r.workers)
-    candidates = avail.open_shift_candidates(open_rows, r.merged_offers(), r.bookings(), r.workers)
+    candidates = candidates_for(r, current, open_rows)
     booked = hours.worker_period_hours(r.bookings()).filter(F.col("period_id") == period_of(as_of, r.anchor))
     return greedy.greedy_fill(spark, open_rows, candidates, booked)
 
 
+def staff_period_roster(spark: SparkSession, data_dir: str, period: int = settings.PERIOD, out_dir: str | None = None) -> DataFrame:
+    """Staff all shifts of a period from scratch with people who offered the time.
+
+    Bookings on the period's shifts are ignored and all others stand. Writes the proposed roster and the
+    shifts that keep unfilled slots, with their number; returns the roster read back.
+    """
+    out = out_dir or new_run_dir(spark, "period-roster")
+    r = Roster(spark, data_dir)
+    shifts = r.kept_shifts(periods.starts_in_period(period, r.anchor))
+    candidates = candidates_for(r, shifts, shifts, unstaffed=shifts)
+    proposed = staffing.fill_slots(shifts, candidates)
+    write_table(proposed.join(shifts, "shift_id").select("shift_id", "worker_id", "ward_code", "start_ts", "end_ts"), f"{out}/roster")
+    roster = read_table_at(spark, f"{out}/roster")
+    slots = F.col("required_staff") - F.col("assigned_staff")
+    write_table(merge.with_assigned_staff(shifts, roster).withColumn("open_slots", slots).filter("open_slots > 0"), f"{out}/unfilled")
+    return roster
+
+
 def open_shift_fill_risk(spark: SparkSession, data_dir: str, as_of=settings.AS_OF, scope: str = "period") -> DataFrame:
     """Score each open current shift by the modelled chance it is still short when it starts.
 
-    The model is trained on the shifts that started before ``as_of``, so a
-    score never uses what happened after the moment it is made for.
+    Bookings are those of the table and of the edit log, taken and released by ``as_of``. The model
+    is trained on shifts that started before it, so a score never uses what happened later.
     """
     r = Roster(spark, data_dir)
     moment = to_datetime(as_of)
-    pairs = r.kept_pairs()
-    model, ward, role, overall = risk.fit(risk.past_outcomes(r.kept_shifts(), pairs, moment), pairs)
+    spells = risk.booking_spells(r.kept_pairs(), r.usable_assignment_edits().join(r.workers, "worker_id", "left_semi"), moment)
+    model, ward, role, overall = risk.fit(risk.past_outcomes(r.kept_shifts(), spells, moment), spells)
     current = r.kept_shifts(views.scope_predicate(as_of, scope, r.anchor))
-    open_rows = views.open_shifts(current, r.raw("assignments"), r.workers)
+    open_rows = views.open_shifts(current, spells.filter("until IS NULL"), r.workers)
     scored = risk.score(model, ward, role, overall, open_rows, F.col("assigned_staff"), moment)
     return scored.select("shift_id", "ward_code", "role", "start_ts", "end_ts", "required_staff",
                          "assigned_staff", "open_slots", F.col("risk").cast("double").alias("risk"))

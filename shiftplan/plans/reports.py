@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import settings
+from ..functions.timecols import ntz, period_bounds
 from ..operators import availability as avail
 from ..operators import conflicts, coverage, hours, periods, views
 from ..operators.validate import check_pairs
@@ -105,6 +106,12 @@ def worker_hours_rolling_28d(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.worker_hours_rolling_28d(Roster(spark, data_dir).bookings())
 
 
+def worker_availability_vs_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offered against booked hours per person over rolling 28 days."""
+    r = Roster(spark, data_dir)
+    return hours.offered_and_booked_28d(r.merged_offers(), r.bookings())
+
+
 # Ward coverage ------------------------------------------------------------
 def daily_ward_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ward and day: shifts, staff required, people booked and unfilled slots."""
@@ -154,8 +161,6 @@ def period_boundary_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _near_period(r: Roster, period: int):
-    from ..functions.timecols import ntz, period_bounds
-
     lo, hi = period_bounds(period, r.anchor)
     return (F.col("start_ts") < ntz(hi)) & (F.col("end_ts") > ntz(lo))
 
@@ -201,7 +206,7 @@ def idle_available_workers(spark: SparkSession, data_dir: str, period: int = set
                            min_hours: float = 8.0) -> DataFrame:
     """People offering substantial time in a period with no booking in it."""
     r = Roster(spark, data_dir)
-    offered = avail.availability_hours_per_period(r.merged_offers())
+    offered = avail.availability_hours_per_period(r.merged_offers(_near_period(r, period)))
     in_period = r.kept_shifts(periods.starts_in_period(period, r.anchor))
     return avail.idle_available_workers(offered, r.bookings(in_period), r.workers, period, min_hours)
 
@@ -218,30 +223,40 @@ def booked_outside_availability(spark: SparkSession, data_dir: str) -> DataFrame
     return avail.booked_outside_availability(r.bookings(), r.merged_offers())
 
 
-def _available_and_declared(r: Roster):
-    available = views.available_workers(r.workers, r.timeframes, r.bookings())
-    declared = views.declared_available_workers(available, r.timeframes, r.merged_offers())
-    return available, declared
-
-
 def timeframe_available_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per timeframe and role: people free, and people free who offered all of it."""
     r = Roster(spark, data_dir)
-    available, declared = _available_and_declared(r)
-    return avail.timeframe_available_counts(available, declared, r.workers, r.timeframes)
+    bookings = r.bookings()
+    busy = views.busy_pairs(bookings.join(r.workers, "worker_id", "left_semi"), r.timeframes)
+    declared = views.declared_free_pairs(r.timeframes, r.merged_offers(), bookings)
+    return avail.timeframe_available_counts(r.workers, r.timeframes, busy, declared)
 
 
 def timeframe_coverage_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per timeframe: open slots on overlapping shifts against people declared free."""
     r = Roster(spark, data_dir)
-    _, declared = _available_and_declared(r)
+    declared = views.declared_free_pairs(r.timeframes, r.merged_offers(), r.bookings())
     return avail.timeframe_coverage_shortfall(r.kept_shifts(), r.bookings(), declared, r.timeframes)
 
 
+def candidates_for(r: Roster, current: DataFrame, open_rows: DataFrame, unstaffed: DataFrame | None = None) -> DataFrame:
+    """People who could take each open shift among ``current``.
+
+    Only bookings and offers that overlap the time from the first start to the last end of
+    the current shifts are read. Bookings on the shifts in ``unstaffed`` do not count.
+    """
+    first, last = current.agg(F.min("start_ts"), F.max("end_ts")).first()
+    near = (F.col("start_ts") < ntz(last)) & (F.col("end_ts") > ntz(first)) if first else F.lit(False)
+    bookings = r.bookings(r.kept_shifts(near))
+    if unstaffed is not None:
+        bookings = bookings.join(unstaffed.select("shift_id"), "shift_id", "left_anti")
+    return avail.open_shift_candidates(open_rows, r.merged_offers(near), bookings, r.workers)
+
+
 def open_shift_candidates(spark: SparkSession, data_dir: str, as_of=settings.AS_OF,
                           scope: str = "period") -> DataFrame:
     """People who could take each open current shift."""
     r = Roster(spark, data_dir)
     current = r.kept_shifts(views.scope_predicate(as_of, scope, r.anchor))
     open_rows = views.open_shifts(current, r.raw("assignments"), r.workers)
-    return avail.open_shift_candidates(open_rows, r.merged_offers(), r.bookings(), r.workers)
+    return candidates_for(r, current, open_rows)

@@ -51,7 +51,8 @@ def save_period(spark: SparkSession, data_dir: str, period: int = settings.PERIO
     """
     r = Roster(spark, data_dir)
     path = _fresh_store(spark, r, store)
-    period_store.replace_periods(spark, r.kept_shifts(), r.kept_pairs(), path, [period], r.anchor)
+    shifts = r.kept_shifts(periods.starts_in_period(period, r.anchor))
+    period_store.replace_periods(spark, shifts, r.kept_pairs(shifts), path, [period], r.anchor)
     shifts, pairs = period_store.read_periods(spark, path, period, period, r.anchor)
     return _stored_with_counts(shifts, pairs).select(
         "shift_id", "ward_code", "start_ts", "end_ts", "required_staff", "period_id", "assigned_staff"
@@ -78,7 +79,8 @@ def touched_periods(before_shifts: DataFrame, before_pairs: DataFrame, after_shi
     """Periods whose stored content differs between two roster states.
 
     A period is touched when a shift starting in it before or after was
-    added, removed, moved or changed, or when its set of booked pairs changed.
+    added, removed, moved or changed, or when its set of assignments changed. A pair
+    that was released and taken again is another assignment.
     """
     cols = SHIFT_COLUMNS[1:]
     b = before_shifts.select("shift_id", F.struct(*cols).alias("_b"))
@@ -89,9 +91,10 @@ def touched_periods(before_shifts: DataFrame, before_pairs: DataFrame, after_shi
         .alias("period_id")
     )
     pair = ["shift_id", "worker_id"]
-    bp = before_pairs.select(*pair, F.lit(True).alias("_in_b"))
-    ap = after_pairs.select(*pair, F.lit(True).alias("_in_a"))
-    diff = bp.join(ap, pair, "full").filter(F.col("_in_b").isNull() | F.col("_in_a").isNull())
+    bp = before_pairs.select(*pair, F.lit(True).alias("_in_b"), F.col("assigned_at").alias("_b_at"))
+    ap = after_pairs.select(*pair, F.lit(True).alias("_in_a"), F.col("assigned_at").alias("_a_at"))
+    diff = bp.join(ap, pair, "full").filter(
+        F.col("_in_b").isNull() | F.col("_in_a").isNull() | ~F.col("_b_at").eqNullSafe(F.col("_a_at")))
     starts = before_shifts.select("shift_id", F.col("start_ts").alias("_bs")).join(
         after_shifts.select("shift_id", F.col("start_ts").alias("_as")), "shift_id", "full"
     )
@@ -163,7 +166,7 @@ def biweekly_schedule_refresh(spark: SparkSession, data_dir: str, period: int =
                               as_of=settings.AS_OF) -> DataFrame:
     """The fortnightly job.
 
-    1. Validate shifts and assignments, writing curated tables and quarantines.
+    1. Validate shifts, assignments and both edit logs, writing curated tables and quarantines.
     2. Merge the shift edits, then the assignment edits.
     3. Draft period ``period + 1`` from ``period`` and upsert the drafts as
        shifts (an existing id is replaced; its bookings stay).
@@ -176,6 +179,8 @@ def biweekly_schedule_refresh(spark: SparkSession, data_dir: str, period: int =
     run = new_run_dir(spark, "biweekly-refresh")
     write_checked(spark, r.shift_checks(), f"{run}/checked/shifts")
     write_checked(spark, r.pair_checks(), f"{run}/checked/assignments")
+    write_checked(spark, r.shift_edit_checks(), f"{run}/checked/shift_changes")
+    write_checked(spark, r.assignment_edit_checks(), f"{run}/checked/assignment_changes")
     merged_shifts, merged_pairs = merged_roster(r, f"{run}/merged")
 
     drafts = periods.roll_forward_period(merged_shifts.filter(periods.starts_in_period(period, r.anchor)), id_offset)

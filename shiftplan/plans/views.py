@@ -34,8 +34,7 @@ def available_workers(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_available_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     """View 3, strict reading: free people who also offered the whole timeframe."""
     r = Roster(spark, data_dir)
-    available = views.available_workers(r.workers, r.timeframes, r.bookings())
-    return views.declared_available_workers(available, r.timeframes, r.merged_offers())
+    return views.declared_available_workers(r.workers, r.timeframes, r.merged_offers(), r.bookings())
 
 
 def worker_schedule(spark: SparkSession, data_dir: str, as_of=settings.AS_OF) -> DataFrame:

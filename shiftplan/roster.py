@@ -82,12 +82,14 @@ class Roster:
     def offer_checks(self) -> DataFrame:
         return validate.validate_availability(self.raw("availability"), self.workers)
 
-    def kept_offers(self) -> DataFrame:
-        return validate.kept_offers(self.raw("availability"), self.workers)
+    def kept_offers(self, where: Column | None = None) -> DataFrame:
+        """Kept offers; ``where`` filters the raw rows on their times, so it reaches the scan."""
+        offers = self.raw("availability")
+        return validate.kept_offers(offers if where is None else offers.filter(where), self.workers)
 
-    def merged_offers(self) -> DataFrame:
+    def merged_offers(self, where: Column | None = None) -> DataFrame:
         """Each worker's kept offers joined into maximal spans."""
-        return interval_union(self.kept_offers(), ["worker_id"])
+        return interval_union(self.kept_offers(where), ["worker_id"])
 
     # Edit logs ----------------------------------------------------------
     def shift_edit_checks(self) -> DataFrame:

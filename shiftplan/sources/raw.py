@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import RAW_TABLES
 
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """A stored file's columns or types differ from the declared schema."""
@@ -23,13 +27,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     data is read. The returned DataFrame carries the declared schema, so
     filters and column selections still reach the scan.
     """
-    declared = RAW_TABLES[name]
     df = spark.read.parquet(table_path(data_dir, name))
-    stored = [(f.name, f.dataType) for f in df.schema.fields]
-    wanted = [(f.name, f.dataType) for f in declared.fields]
-    if stored != wanted:
-        raise SchemaMismatch(
-            f"{name}: stored columns {[(n, t.simpleString()) for n, t in stored]} "
-            f"differ from {[(n, t.simpleString()) for n, t in wanted]}"
-        )
+    _check(name, df)
     return df
+
+
+def _check(name: str, df: DataFrame, place: str = "") -> None:
+    stored, wanted = ([(f.name, f.dataType.simpleString()) for f in schema.fields] for schema in (df.schema, RAW_TABLES[name]))
+    if stored != wanted:
+        raise SchemaMismatch(f"{name}: stored columns {stored}{place} differ from {wanted}")
+
+
+def check_every_file(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Fail if any file of raw table ``name`` has other columns or types than declared.
+
+    Reading a table looks at one file's footer only, and a column that another file lacks
+    would read as null. This looks at all footers, several at a time; no rows are read.
+    """
+    files = spark.read.parquet(table_path(data_dir, name)).inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for _ in pool.map(lambda file: _check(name, spark.read.parquet(file), f" in {file}"), files):
+            pass

@@ -46,6 +46,9 @@ ASSIGNMENT_CHANGES = _schema(
     ("worker_id", LongType()), ("changed_at", TimestampNTZType()),
     ("received_at", TimestampNTZType()),
 )
+RELEASE_REASONS = _schema(
+    ("seq", LongType()), ("reason", StringType()), ("recorded_at", TimestampNTZType()),
+)
 
 RAW_TABLES = {
     "wards": WARDS,
@@ -56,6 +59,7 @@ RAW_TABLES = {
     "availability": AVAILABILITY,
     "shift_changes": SHIFT_CHANGES,
     "assignment_changes": ASSIGNMENT_CHANGES,
+    "release_reasons": RELEASE_REASONS,
 }
 
 # Stored period tables (the period store adds the period_id partition column).

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["wards", "timeframes", "workers", "shifts", "assignments", "availability",
-          "shift_changes", "assignment_changes"]
+          "shift_changes", "assignment_changes", "release_reasons"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

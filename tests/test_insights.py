@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftplan.functions.text import fold_name
-from shiftplan.operators import estimates, hours, people, rosters, validate
+from shiftplan.operators import estimates, hours, people, rosters, validate, views
 from shiftplan.plans import checks, insights
 from shiftplan.roster import Roster
 from shiftplan.sources.raw import SchemaMismatch, read_table
@@ -232,19 +232,63 @@ def test_fill_risk_ranks_held_out_shifts(spark, mid_dir):
 
     r = Roster(spark, mid_dir)
     cut = dt.datetime(2024, 7, 1)
-    pairs = r.kept_pairs()
-    model, ward, role, overall = risk.fit(risk.past_outcomes(r.kept_shifts(), pairs, cut), pairs)
+    known, final = (risk.booking_spells(r.kept_pairs(), r.usable_assignment_edits(), moment) for moment in (cut, dt.datetime(2026, 1, 1)))
+    model, ward, role, overall = risk.fit(risk.past_outcomes(r.kept_shifts(), known, cut), known)
     later = risk.past_outcomes(r.kept_shifts().filter(F.col("start_ts") >= F.lit(cut).cast("timestamp_ntz")),
-                               pairs, cut + dt.timedelta(days=28))
-    scored = model.transform(risk._with_rates(risk.training_looks(later, pairs), ward, role, overall))
+                               final, cut + dt.timedelta(days=28))
+    scored = model.transform(risk._with_rates(risk.training_looks(later, final), ward, role, overall))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored.filter(F.col("lead_hours") == 72))
     assert auc > 0.75
 
 
-def test_fill_risk_scores_every_open_shift(spark, small_dir):
-    from shiftplan.plans import views as view_jobs
+def test_fill_risk_knows_nothing_that_happened_later(spark, small_dir, tmp_path):
+    before = {r.shift_id: r for r in insights.open_shift_fill_risk(spark, small_dir).collect()}
+    assert before and all(0.0 <= r.risk <= 1.0 and r.open_slots > 0 for r in before.values())
+    later = F.col("assigned_at") + F.expr("INTERVAL 900 DAYS")
+    assignments = spark.read.parquet(f"{small_dir}/assignments.parquet")
+    more = assignments.select("shift_id", (F.col("worker_id") % 8).alias("worker_id"), later.alias("assigned_at"))
+    pairs = more.join(assignments, ["shift_id", "worker_id"], "left_anti").dropDuplicates(["shift_id", "worker_id"])
+    assignments.unionByName(pairs).write.parquet(str(tmp_path / "assignments.parquet"))
+    for name in ("wards", "workers", "shifts", "assignment_changes"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    after = {r.shift_id: r for r in insights.open_shift_fill_risk(spark, str(tmp_path)).collect()}
+    assert before.keys() == after.keys()
+    assert all(abs(before[k].risk - after[k].risk) < 1e-6 for k in before)
 
-    got = insights.open_shift_fill_risk(spark, small_dir)
-    rows = got.collect()
-    assert sorted(x.shift_id for x in rows) == sorted(x.shift_id for x in view_jobs.open_shifts(spark, small_dir).collect())
-    assert all(0.0 <= x.risk <= 1.0 for x in rows)
+
+def test_releases_lower_the_bookings_that_stand(spark):
+    import datetime as dt
+
+    from shiftplan.operators import risk
+
+    day = lambda n: dt.datetime(2024, 1, n)
+    pairs = spark.createDataFrame([(1, 1, day(2)), (1, 2, day(3))], "shift_id long, worker_id long, assigned_at timestamp_ntz")
+    edits = spark.createDataFrame([(5, "delete", 1, 1, day(4)), (6, "upsert", 1, 3, day(5)), (7, "delete", 1, 2, day(9))],
+                                  "seq long, op string, shift_id long, worker_id long, changed_at timestamp_ntz")
+    got = sorted(tuple(r)[1:] for r in risk.booking_spells(pairs, edits, day(6)).collect())
+    assert got == [(1, day(2), day(4)), (2, day(3), None), (3, day(5), None)]
+
+
+def test_period_roster_is_allowed_and_complete(spark, small_dir):
+    got = insights.staff_period_roster(spark, small_dir).collect()
+    assert got and sorted(got) == sorted(insights.staff_period_roster(spark, small_dir).collect())
+    con = duck(small_dir)
+    con.execute("CREATE TABLE got AS SELECT * FROM (VALUES " + ",".join(f"({r.shift_id}, {r.worker_id})" for r in got) + ") t(shift_id, worker_id)")
+    allowed = W(views.MERGED_OFFERS_CTE + """,
+      slots AS (SELECT * FROM kept_shifts WHERE start_ts >= DATE '2024-01-15' AND start_ts < DATE '2024-01-29'),
+      allowed AS (SELECT s.*, w.worker_id FROM slots s JOIN workers w ON w.role = s.role
+        WHERE EXISTS (SELECT 1 FROM merged_offers o WHERE o.worker_id = w.worker_id AND o.start_ts <= s.start_ts AND o.end_ts >= s.end_ts)
+        AND NOT EXISTS (SELECT 1 FROM bookings b WHERE b.worker_id = w.worker_id AND b.start_ts < s.end_ts AND s.start_ts < b.end_ts
+                        AND b.shift_id NOT IN (SELECT shift_id FROM slots)))
+      SELECT shift_id, worker_id, start_ts, end_ts, required_staff FROM allowed""")
+    pairs = {(s, w): (a, b, n) for s, w, a, b, n in con.execute(allowed).fetchall()}
+    chosen = {(r.shift_id, r.worker_id) for r in got}
+    assert chosen <= pairs.keys() and len(chosen) == len(got)
+    staff, busy = {}, {}
+    for s, w in chosen:
+        staff[s] = staff.get(s, 0) + 1
+        assert all(b <= pairs[s, w][0] or pairs[s, w][1] <= a for a, b in busy.get(w, []))
+        busy.setdefault(w, []).append(pairs[s, w][:2])
+    for (s, w), (a, b, n) in pairs.items():
+        assert staff.get(s, 0) <= n
+        assert (s, w) in chosen or staff.get(s, 0) == n or any(x < b and a < y for x, y in busy.get(w, []))
