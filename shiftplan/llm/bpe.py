@@ -12,8 +12,8 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -27,6 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 64
 ROWS_AT_ONCE = 500
+IDS_AT_ONCE = 1 << 20
+NO_IDS = np.array([], np.int32)
 
 
 def rank_file(folder: str | None = None) -> bytes:
@@ -41,23 +43,44 @@ def parse_ranks(ranks: bytes) -> dict[bytes, int]:
 
 
 class Words(dict):
-    """Token ids by word, merged when a word is first met."""
+    """Token ids by word, as the bytes of 32-bit numbers, merged when a word is first met."""
 
     def __init__(self, ranks: bytes):
         super().__init__()
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.merge = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(ranks), special_tokens={}).encode_ordinary
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.merge(word))
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.merge(word), np.int32).tobytes()
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text or ""))))
+    def encode(self, text: str | None) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text or ""))), np.int32)
+
+
+class Pieces:
+    """The bytes of every id, one after another, with the place and length of each."""
+
+    def __init__(self, ranks: bytes):
+        pieces = [piece for piece, _ in sorted(parse_ranks(ranks).items(), key=lambda item: item[1])]
+        self.data = np.frombuffer(b"".join(pieces), np.uint8)
+        self.sizes = np.array([len(piece) for piece in pieces])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of the ids; an id outside the vocabulary raises an error."""
+        if len(ids) and ids.min() < 0:
+            raise IndexError("a token id is negative")
+        parts = []
+        for some in np.array_split(ids, len(ids) // IDS_AT_ONCE + 1):
+            sizes = self.sizes[some]
+            shift = self.starts[some] - (np.cumsum(sizes) - sizes)
+            parts.append(self.data[np.arange(sizes.sum()) + np.repeat(shift, sizes)])
+        return np.concatenate(parts)
 
 
 @lru_cache(maxsize=1)
@@ -67,9 +90,9 @@ def words_of(ranks: bytes) -> Words:
 
 
 @lru_cache(maxsize=1)
-def pieces_of(ranks: bytes) -> dict[int, bytes]:
-    """The bytes of every id."""
-    return {rank: piece for piece, rank in parse_ranks(ranks).items()}
+def pieces_of(ranks: bytes) -> Pieces:
+    """The bytes of every id, kept between the tasks of a Python worker."""
+    return Pieces(ranks)
 
 
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -82,8 +105,9 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
         words = words_of(ranks)
         for batch in batches:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
-                ids = pa.array([words.encode(t.as_py()) for t in part.column(1)], pa.list_(pa.int32()))
-                yield pa.record_batch([part.column(0), ids], ["doc_id", "ids"])
+                ids = [words.encode(t.as_py()) for t in part.column(1)]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
@@ -97,10 +121,10 @@ def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
     at = tokens.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = pieces_of(ranks).__getitem__
+        pieces = pieces_of(ranks)
         for batch in batches:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
-                decoded = [b"".join(map(piece, ids.as_py() or ())) for ids in part.column(at)]
+                decoded = [pieces.decode(ids.values.to_numpy() if ids.is_valid else NO_IDS).tobytes() for ids in part.column(at)]
                 yield part.append_column("decoded", pa.array(decoded, pa.binary()))
 
     return tokens.mapInArrow(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema) + ", decoded binary")

@@ -21,7 +21,7 @@ def test_words_split_as_the_library_splits_them_for_every_character():
     chars = [chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000]
     for start in range(0, len(chars), 4000):
         text = "".join(f"a{c}{c} 1{c} " for c in chars[start:start + 4000])
-        assert words.encode(text) == plain.encode_ordinary(text)
+        assert words.encode(text).tolist() == plain.encode_ordinary(text)
 
 
 def test_texts_encode_as_the_library_does_and_decode_to_themselves(spark):
@@ -41,5 +41,5 @@ def test_forgetting_words_does_not_change_ids(monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 3)
     text = "one two three four five six one two three"
     words = bpe.Words(RANKS)
-    assert words.encode(text) == words.encode(text) == plain_encoding().encode_ordinary(text)
+    assert words.encode(text).tolist() == words.encode(text).tolist() == plain_encoding().encode_ordinary(text)
     assert len(words) <= 3
