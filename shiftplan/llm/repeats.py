@@ -199,6 +199,7 @@ def repeated_stretches(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     first = [F.min(spot).alias("first")] if keep_first else []
     grams = every.groupBy("gram").agg(F.count("*").alias("times"), F.min("context").alias("low"), F.max("context").alias("high"), *first)
     again = grams.filter("times > 1").select("gram", (F.col("low") == F.col("high")).alias("alike"), *(["first"] if keep_first else []))
+    again = staged(again, "grams-found-again")  # read back, so that the join can split a gram that very many segments have
     found = staged(every.join(again, "gram"), "repeated-grams")
     mixed = found.filter("NOT alike").drop("first")
     kinds = staged(mixed.groupBy("gram", "context").agg(F.count("*").alias("times"), F.min(F.struct("place", "key", "start", "n", "doc_id")).alias("one")), "segment-kinds")
