@@ -51,6 +51,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     shared = (templates.select("leaf", "template", "doc_id", "key").distinct().groupBy("leaf", "template")
               .agg(F.count("*").alias("documents"), F.min(place).alias("first"))
               .filter(F.col("documents") >= MIN_DOCUMENTS))
+    shared = staged(shared, "shared-templates")  # read back, so that the join can split a template that very many lines have
     return (templates.join(shared, ["leaf", "template"]).filter(place != F.col("first"))
             .select("doc_id", "key", "line"))
 
