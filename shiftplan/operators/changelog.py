@@ -52,7 +52,7 @@ def assignments_as_of(kept_shifts: DataFrame, kept_pairs: DataFrame, assignment_
     seen = assignment_edits.filter(
         (F.col("changed_at") <= ntz(to_datetime(at))) & (F.col("received_at") <= ntz(to_datetime(known)))
     )
-    pairs, _ = merge_assignment_edits(kept_shifts, kept_pairs, seen, workers)
+    pairs = merge_assignment_edits(kept_shifts, kept_pairs, seen, workers).filter("reason IS NULL").drop("reason")
     return pairs
 
 

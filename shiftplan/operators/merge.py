@@ -36,10 +36,10 @@ def merge_shift_edits(shifts: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(upserts)
 
 
-def split_pairs_by_shift(pairs: DataFrame, shifts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pairs whose shift exists, pairs whose shift is gone)."""
-    ids = shifts.select("shift_id")
-    return pairs.join(ids, "shift_id", "left_semi"), pairs.join(ids, "shift_id", "left_anti")
+def pairs_after_shift_edits(pairs: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Pairs with ``reason`` 'removed_shift' where the shift is gone, otherwise null."""
+    there = shifts.select("shift_id", F.lit(True).alias("_there"))
+    return pairs.join(there, "shift_id", "left").withColumn("reason", F.when(F.col("_there").isNull(), "removed_shift")).drop("_there")
 
 
 def with_assigned_staff(shifts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -49,23 +49,21 @@ def with_assigned_staff(shifts: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def merge_assignment_edits(shifts: DataFrame, pairs: DataFrame, edits: DataFrame,
-                           workers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(assignments after one batch of usable assignment edits, quarantined takes).
+def merge_assignment_edits(shifts: DataFrame, pairs: DataFrame, edits: DataFrame, workers: DataFrame) -> DataFrame:
+    """Assignments after one batch of usable assignment edits, and the takes that cannot be.
 
     Per pair the highest-seq edit decides: an upsert makes the pair present
     with ``assigned_at`` = the edit's ``changed_at``, a delete makes it absent.
-    Untouched pairs keep their ``assigned_at``. Winning upserts naming a shift
-    missing from ``shifts`` or an unknown worker are returned as quarantine.
+    Untouched pairs keep their ``assigned_at``. A winning upsert that names a shift
+    missing from ``shifts`` or an unknown worker has a ``reason``; all other rows have none.
     """
     latest = latest_edits(edits.select("seq", "op", "changed_at", *PAIR), PAIR)
     untouched = pairs.select(*PAIR, "assigned_at").join(latest.select(*PAIR), PAIR, "left_anti")
     takes = latest.filter(F.col("op") == "upsert").select(*PAIR, F.col("changed_at").alias("assigned_at"))
-    valid = takes.join(shifts.select("shift_id"), "shift_id", "left_semi").join(
-        workers.select("worker_id"), "worker_id", "left_semi"
-    )
-    quarantine = takes.join(valid.select(*PAIR), PAIR, "left_anti")
-    return untouched.unionByName(valid), quarantine
+    judged = (takes.join(shifts.select("shift_id", F.lit(True).alias("_shift")), "shift_id", "left")
+              .join(workers.select("worker_id", F.lit(True).alias("_worker")).distinct(), "worker_id", "left"))
+    reason = F.when(F.col("_shift").isNull(), "unknown_shift").when(F.col("_worker").isNull(), "unknown_worker")
+    return untouched.withColumn("reason", F.lit(None).cast("string")).unionByName(judged.select(*PAIR, "assigned_at", reason.alias("reason")))
 
 
 # Reference answers in DuckDB SQL, to be wrapped by validate.with_kept.

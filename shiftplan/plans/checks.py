@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..roster import Roster
 from ..operators import validate
@@ -78,8 +78,7 @@ def ingest_schedule_tables(spark: SparkSession, data_dir: str, out_dir: str | No
         folder = f"{out}/{name}"
         if name in judged:
             report = write_checked(spark, judged[name](), folder)
-            kept = report.filter("reason IS NULL").count()
-            rejected = report.filter("reason IS NOT NULL").count()
+            kept, rejected = report.agg(F.count_if(F.col("reason").isNull()), F.count_if(F.col("reason").isNotNull())).first()
         else:
             write_table(raw[name].distinct(), curated_part(folder))
             kept, rejected = spark.read.parquet(curated_part(folder)).count(), 0

@@ -11,44 +11,49 @@ from ..operators import merge, replay
 from ..operators.validate import SHIFT_COLUMNS
 from ..roster import Roster
 from ..session import new_run_dir
-from ..sources.tables import committed, read_table_at, write_table
+from ..sources.tables import committed, read_table_at, write_checked, write_table
 
 
-def merged_state(r: Roster) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(shifts after shift edits, kept pairs that survive, kept pairs whose shift was removed)."""
-    shifts = merge.merge_shift_edits(r.kept_shifts(), r.usable_shift_edits())
-    surviving, removed = merge.split_pairs_by_shift(r.kept_pairs(), shifts)
-    return shifts, surviving, removed
+def merged_shifts(r: Roster) -> DataFrame:
+    """The kept shifts after all usable shift edits."""
+    return merge.merge_shift_edits(r.kept_shifts(), r.usable_shift_edits())
+
+
+def write_merged_shifts(r: Roster, path: str) -> DataFrame:
+    """The merged shifts, written once and read back, so that no later step repeats the merge."""
+    write_table(merged_shifts(r), path)
+    return read_table_at(r.spark, path)
 
 
 def apply_shift_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the shift edit log into the kept shifts in one batch.
 
-    Writes the updated shifts table and the assignments dropped with removed
-    shifts; returns the shifts read back with the count of surviving bookings.
+    Writes the updated shifts table, and in one pass the assignments that survive and those dropped
+    with removed shifts; returns the shifts read back with the count of surviving bookings.
     """
     out = out_dir or new_run_dir(spark, "apply_shift_changes")
     r = Roster(spark, data_dir)
-    shifts, surviving, removed = merged_state(r)
-    write_table(shifts, f"{out}/shifts")
-    write_table(removed, f"{out}/dropped_assignments")
-    stored = read_table_at(spark, f"{out}/shifts")
-    return merge.with_assigned_staff(stored, surviving).select(*SHIFT_COLUMNS, "assigned_staff")
+    shifts = write_merged_shifts(r, f"{out}/shifts")
+    pairs = write_checked(spark, merge.pairs_after_shift_edits(r.kept_pairs(), shifts), f"{out}/assignments")
+    return merge.with_assigned_staff(shifts, pairs.filter("reason IS NULL")).select(*SHIFT_COLUMNS, "assigned_staff")
 
 
 def apply_assignment_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the assignment edit log after the shift edits, in one batch.
 
-    Writes the updated assignments and quarantines winning takes that name a
+    Writes in one pass the updated assignments and a quarantine of winning takes that name a
     shift or worker that does not exist; returns the assignments read back.
     """
     out = out_dir or new_run_dir(spark, "apply_assignment_changes")
     r = Roster(spark, data_dir)
-    shifts, surviving, _ = merged_state(r)
-    pairs, quarantine = merge.merge_assignment_edits(shifts, surviving, r.usable_assignment_edits(), r.workers)
-    write_table(pairs, f"{out}/assignments")
-    write_table(quarantine, f"{out}/assignments_quarantine")
-    return read_table_at(spark, f"{out}/assignments").select("shift_id", "worker_id", "assigned_at")
+    return merged_assignments(r, write_merged_shifts(r, f"{out}/shifts"), f"{out}/assignments")
+
+
+def merged_assignments(r: Roster, shifts: DataFrame, path: str) -> DataFrame:
+    """The assignments after both edit logs, given the merged shifts; written to ``path`` beside their quarantine."""
+    surviving = r.kept_pairs().join(shifts.select("shift_id"), "shift_id", "left_semi")
+    report = merge.merge_assignment_edits(shifts, surviving, r.usable_assignment_edits(), r.workers)
+    return write_checked(r.spark, report, path).filter("reason IS NULL").select("shift_id", "worker_id", "assigned_at")
 
 
 DAYS = "batch_date date, shift_edits bigint, assignment_edits bigint, shifts_after bigint, assignments_after bigint, seal bigint"

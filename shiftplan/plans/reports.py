@@ -10,7 +10,7 @@ from ..operators import availability as avail
 from ..operators import conflicts, coverage, hours, periods, views
 from ..operators.validate import check_pairs
 from ..roster import Roster
-from .edits import merged_state
+from .edits import merged_shifts
 
 
 def shift_periods(spark: SparkSession, data_dir: str, anchor=settings.ANCHOR) -> DataFrame:
@@ -46,7 +46,7 @@ def overstaffed_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assignments whose shift is gone after the shift edits, or never existed."""
     r = Roster(spark, data_dir)
-    shifts, _, _ = merged_state(r)
+    shifts = merged_shifts(r)
     return conflicts.orphan_assignments(r.raw("assignments"), r.workers, r.shift_checks(), shifts)
 
 

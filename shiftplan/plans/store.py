@@ -13,6 +13,7 @@ from ..roster import Roster
 from ..session import new_run_dir
 from ..sources import store as period_store
 from ..sources.tables import read_table_at, write_checked, write_table
+from .edits import merged_assignments, write_merged_shifts
 
 
 def _fresh_store(spark: SparkSession, r: Roster, store: str | None) -> str:
@@ -139,14 +140,8 @@ def merged_roster(r: Roster, run: str) -> tuple[DataFrame, DataFrame]:
     Writing the state cuts its lineage: later steps read Parquet, and a lost
     executor never forces the merges to be recomputed.
     """
-    shifts = merge.merge_shift_edits(r.kept_shifts(), r.usable_shift_edits())
-    surviving, _ = merge.split_pairs_by_shift(r.kept_pairs(), shifts)
-    write_table(shifts, f"{run}/shifts")
-    shifts = read_table_at(r.spark, f"{run}/shifts")
-    pairs, quarantine = merge.merge_assignment_edits(shifts, surviving, r.usable_assignment_edits(), r.workers)
-    write_table(pairs, f"{run}/assignments")
-    write_table(quarantine, f"{run}/assignments_quarantine")
-    return shifts, read_table_at(r.spark, f"{run}/assignments")
+    shifts = write_merged_shifts(r, f"{run}/shifts")
+    return shifts, merged_assignments(r, shifts, f"{run}/assignments")
 
 
 def period_status(shifts: DataFrame, pairs: DataFrame) -> DataFrame:
