@@ -107,7 +107,8 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
                 ids = [words.encode(t.as_py()) for t in part.column(1)]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["doc_id", "ids"])
+                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))],
+                                      ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
@@ -124,7 +125,8 @@ def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
         pieces = pieces_of(ranks)
         for batch in batches:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
-                decoded = [pieces.decode(ids.values.to_numpy() if ids.is_valid else NO_IDS).tobytes() for ids in part.column(at)]
+                decoded = [pieces.decode(ids.values.to_numpy() if ids.is_valid else NO_IDS).tobytes()
+                           for ids in part.column(at)]
                 yield part.append_column("decoded", pa.array(decoded, pa.binary()))
 
     return tokens.mapInArrow(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema) + ", decoded binary")

@@ -92,12 +92,14 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: Column, loss_mask: Column) -> Column:
     """The texts under the loss mask."""
-    return F.transform(loss_mask, lambda s: unescape(F.substr(formatted, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))))
+    return F.transform(loss_mask, lambda s: unescape(F.substr(formatted, (s["start"] + 1).cast("int"),
+                                                              (s["end"] - s["start"]).cast("int"))))
 
 
 def message_events(conversations: DataFrame) -> DataFrame:
     """The event log of finished conversations: one message for each row, in the order of ``turn``."""
-    return conversations.select("conv_id", F.col("turn").alias("seq"), "turn", F.lit("message").alias("kind"), "role", "text")
+    return conversations.select("conv_id", F.col("turn").alias("seq"), "turn", F.lit("message").alias("kind"), "role",
+                                "text")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
@@ -111,6 +113,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     read = formatted.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
                             F.array_join(read_learned(F.col("formatted"), F.col("loss_mask")), "").alias("learned"))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-                       F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+    return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                       F.length("learned").cast("bigint").alias("loss_chars"),
+                       F.sha2("learned", 256).alias("loss_sha256"),
                        F.length("formatted").cast("bigint").alias("formatted_chars"))

@@ -25,7 +25,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _written(edges: DataFrame) -> tuple[DataFrame, dict]:
     """The edges read back from the shared folder, and figures that change if they do."""
     seen = Observation()
-    figures = (F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x"), F.sum(F.xxhash64("b", "a") % 1_000_003).alias("s"))
+    figures = (F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x"),
+               F.sum(F.xxhash64("b", "a") % 1_000_003).alias("s"))
     return staged(edges.observe(seen, *figures), "links"), seen.get
 
 

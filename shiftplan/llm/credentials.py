@@ -22,7 +22,8 @@ from .staging import read_table, staged
 
 #: Kinds in their order at the same place. The last one is a finding only if it looks live.
 KINDS = ["assign", "access", "hex", "random"]
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                    re.I | re.A)
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 MIN_ASSIGNED = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -51,7 +52,8 @@ def scan(text: str | None) -> list[Span]:
     for m in RANDOM.finditer(text):
         if all(need.search(m[0]) for need in RANDOM_NEEDS) and ends[bisect_left(starts, m.end())] <= m.start():
             found.append((m.start(), 3, m.end(), m[0]))
-    return sorted((start, kind, end, xxhash.xxh3_64_intdigest(value.encode("utf-8", "replace")) - (1 << 63)) for start, kind, end, value in found)
+    return sorted((start, kind, end, xxhash.xxh3_64_intdigest(value.encode("utf-8", "replace")) - (1 << 63))
+                  for start, kind, end, value in found)
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -60,8 +62,10 @@ def candidates(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[dict(zip(("start", "kind", "end", "value"), s)) for s in scan(t.as_py())] for t in batch.column(3)]
-            yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.list_(span))], ["doc_id", "repository", "owner", "spans"])
+            found = [[dict(zip(("start", "kind", "end", "value"), s)) for s in scan(t.as_py())]
+                     for t in batch.column(3)]
+            yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.list_(span))],
+                                  ["doc_id", "repository", "owner", "spans"])
 
     kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", "repository", "owner"))
     return docs.select("doc_id", "repository", "owner", "text").mapInArrow(
@@ -94,7 +98,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     ``spans`` lists all findings as kind:start:end, and ``base_sha256`` is the digest of those that do not
     depend on other documents.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.col("doc_id").alias("repository"), F.col("source").alias("owner"), "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.col("doc_id").alias("repository"),
+                                                           F.col("source").alias("owner"), "text")
     names = F.array(*map(F.lit, KINDS))
 
     def listed(spans):

@@ -19,9 +19,10 @@ WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 #: Windows of the benchmark with fewer words that are not placeholders say too little.
 MIN_LITERALS = 3
-UNITS = ("mm cm m km in ft yd mi mg g kg lb oz t ml l s sec min h hr hours hour minutes minute seconds second days day weeks week "
-         "months month years year km h mph kmh percent dollars dollar euros euro cents cent usd eur miles mile meters meter metres "
-         "metre feet foot inches inch pounds pound grams gram kilograms kilogram liters liter litres litre degrees degree").split()
+UNITS = ("mm cm m km in ft yd mi inch inches foot feet mile miles meter meters metre metres "
+         "mg g kg t oz lb gram grams kilogram kilograms pound pounds ml l liter liters litre litres "
+         "s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years "
+         "mph kmh percent degree degrees usd eur dollar dollars euro euros cent cents").split()
 
 
 def plain_words(text: Column) -> Column:
@@ -33,7 +34,7 @@ def template(words: Column) -> Column:
     """Joined words with a placeholder for each name, number and unit, otherwise in lower case."""
     named = F.regexp_replace(words, r"(?<![^ ])\p{Lu}[\p{Ll}\p{M}]+(?![^ ])", "<name>")
     numbered = F.regexp_replace(F.lower(named), r"(?<![^ ])\p{N}+(?![^ ])", "<number>")
-    return F.regexp_replace(numbered, rf"(?<=<number> )(?:{'|'.join(dict.fromkeys(UNITS))})(?![^ ])", "<unit>")
+    return F.regexp_replace(numbered, rf"(?<=<number> )(?:{'|'.join(UNITS)})(?![^ ])", "<unit>")
 
 
 def windows(words: Column, sizes: list[int]) -> Column:
@@ -57,7 +58,8 @@ def question_windows(benchmark: DataFrame) -> DataFrame:
     places = items.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("item_at"))
     places = places.withColumn("run", F.slice("words", F.col("item_at") + 1, F.col("size")))
     telling = places.filter(F.size(F.filter("run", lambda w: ~w.startswith("<"))) >= MIN_LITERALS)
-    hashed = F.coalesce(*(F.when(F.col("size") == n, F.xxhash64(*(F.col("run")[j] for j in range(n)))) for n in range(MIN_LITERALS, WINDOW_WORDS + 1)))
+    hashed = F.coalesce(*(F.when(F.col("size") == n, F.xxhash64(*(F.col("run")[j] for j in range(n))))
+                          for n in range(MIN_LITERALS, WINDOW_WORDS + 1)))
     rows = telling.select("item_id", "question", "size", "item_at", hashed.alias("hash"))
     return rows.join(rows.groupBy("item_id", "question").agg(F.count("*").alias("n_windows")), ["item_id", "question"])
 
@@ -65,19 +67,22 @@ def question_windows(benchmark: DataFrame) -> DataFrame:
 def _stretches(docs: DataFrame, asked: DataFrame) -> DataFrame:
     """Stretches of each document that line up with a question, gathered by document and question."""
     sizes = sorted(r.size for r in asked.select("size").distinct().collect()) or [WINDOW_WORDS]
-    runs = docs.select("doc_id", row_key().alias("key"), F.explode(windows(template(plain_words(F.col("text"))), sizes)).alias("run"))
+    runs = docs.select("doc_id", row_key().alias("key"),
+                       F.explode(windows(template(plain_words(F.col("text"))), sizes)).alias("run"))
     found = runs.select("doc_id", "key", "run.at", "run.hash").join(broadcast_if_small(asked), "hash")
     item = ["doc_id", "key", "item_id", "question", "size", "n_windows"]
     lined_up = found.groupBy(*item, (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.countDistinct("item_at").alias("n"), F.min("item_at").alias("low"), F.max("item_at").alias("high"))
-    together = lined_up.groupBy(*item).agg(F.sum("n").alias("found"), F.collect_list(F.struct("shift", "n", "low", "high")).alias("stretches"))
+    together = lined_up.groupBy(*item).agg(F.sum("n").alias("found"),
+                                           F.collect_list(F.struct("shift", "n", "low", "high")).alias("stretches"))
     return together.filter(F.col("found") >= MIN_SHARE * F.col("n_windows"))
 
 
 def _values(stretch: Column, size: Column, asked: Column, shape: Column, given: Column) -> Column:
     """Pairs of the question's and the document's value for each placeholder in a stretch."""
     places = F.filter(F.sequence(stretch["low"], stretch["high"] + size - 1), lambda i: shape[i].startswith("<"))
-    return F.transform(places, lambda i: F.struct(F.lower(asked[i]).alias("asked"), F.lower(F.get(given, i + stretch["shift"])).alias("given")))
+    return F.transform(places, lambda i: F.struct(F.lower(asked[i]).alias("asked"),
+                                                  F.lower(F.get(given, i + stretch["shift"])).alias("given")))
 
 
 def _consistent(values: Column) -> Column:
@@ -92,7 +97,8 @@ def _judged(text: Column, question: Column, stretches: Column, size: Column) ->
             F.exists(values, lambda v: v["asked"] != v["given"]).alias("changed")))
 
     return let(F.split(plain_words(text), " "), lambda given: let(F.split(question, " "), lambda asked: let(
-        F.split(template(question), " "), lambda shape: F.transform(stretches, lambda s: judge(s, asked, shape, given)))))
+        F.split(template(question), " "),
+        lambda shape: F.transform(stretches, lambda s: judge(s, asked, shape, given)))))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -107,7 +113,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     held = staged(_stretches(docs, asked), "lined-up-stretches").withColumnsRenamed({"doc_id": "its_id", "key": "its_key"})
     same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("key") == F.col("its_key"))
     texts = docs.select("doc_id", "text", row_key().alias("key")).join(broadcast_if_small(held), same)
-    judged = texts.select("doc_id", "key", "item_id", "n_windows", _judged(*map(F.col, ("text", "question", "stretches", "size"))).alias("judged"))
+    judged = texts.select("doc_id", "key", "item_id", "n_windows",
+                          _judged(*map(F.col, ("text", "question", "stretches", "size"))).alias("judged"))
     windows_held = F.aggregate("judged", F.lit(0).cast("bigint"), lambda total, s: total + s["n"])
     return (judged.select("doc_id", "item_id", F.least(F.lit(1.0), windows_held / F.col("n_windows")).alias("share"),
                           F.exists("judged", lambda s: s["changed"] & (s["n"] > 0)).alias("changed"), "key")

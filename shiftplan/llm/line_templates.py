@@ -40,7 +40,8 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     busy = lines.select("leaf", "key").distinct().groupBy("leaf").count().filter(F.col("count") >= MIN_DOCUMENTS)
     lines = lines.join(broadcast_if_small(staged(busy.select("leaf"), "busy-leaves")), "leaf", "left_semi")
     lines = staged(lines.withColumn("words", F.transform("words", lambda w: F.xxhash64(w))), "busy-lines")
-    words = lines.select("doc_id", "key", "line", "leaf", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
+    words = lines.select("doc_id", "key", "line", "leaf", F.size("words").alias("n"),
+                         F.posexplode("words").alias("at", "word"))
     fixed = words.groupBy("leaf", "at", "word").count().filter(F.col("count") >= MIN_DOCUMENTS).drop("count")
     templates = (words.join(broadcast_if_small(staged(fixed, "fixed-words")), ["leaf", "at", "word"], "left_semi")
                  .groupBy("doc_id", "key", "line", "leaf", "n")

@@ -50,7 +50,8 @@ def apply_rules(docs: DataFrame, model: Trees) -> DataFrame:
     def run(batches):
         for batch in batches:
             counts, failed, score = judge(batch.column(1), model)
-            yield pa.record_batch([batch.column(0), *counts.T[:len(base)], failed, ~failed & (score >= KEEP_FROM), score],
+            yield pa.record_batch([batch.column(0), *counts.T[:len(base)], failed, ~failed & (score >= KEEP_FROM),
+                                   score],
                                   ["doc_id", *base, "base_failed", "kept", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

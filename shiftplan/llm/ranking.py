@@ -88,7 +88,8 @@ def score_documents(docs: DataFrame, model: Preference) -> DataFrame:
     """
     def run(batches):
         for batch in batches:
-            yield pa.record_batch([batch.column(0), model.score(measures(count_texts(batch.column(1))))], ["doc_id", "score"])
+            yield pa.record_batch([batch.column(0), model.score(measures(count_texts(batch.column(1))))],
+                                  ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")

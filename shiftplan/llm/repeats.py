@@ -78,7 +78,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
         begins = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (edges[1:size] != 0)))
         counts = np.diff(np.append(begins, size))
         begins, counts = begins[inside[begins]], counts[inside[begins]]
-        contexts = [xxhash.xxh3_64_intdigest(view[b:b + n]) for b, n in zip((begins + t).tolist(), (counts + LENGTH - 1).tolist())]
+        contexts = [xxhash.xxh3_64_intdigest(view[b:b + n])
+                    for b, n in zip((begins + t).tolist(), (counts + LENGTH - 1).tolist())]
         text = np.searchsorted(offsets, begins + t, "right") - 1
         yield text, begins + t - offsets[text], counts, grams[anchors[begins]].view(np.int64), np.array(contexts, np.uint64).view(np.int64)
 
@@ -109,7 +110,8 @@ def _with_bytes(texts: DataFrame, asked: DataFrame) -> DataFrame:
     """``asked`` segments with their bytes in ``string``."""
     fields = [f for f in asked.columns if f not in ("doc_id", "key")]
     by_text = asked.groupBy("doc_id", "key").agg(F.collect_list(F.struct(*fields)).alias("asked")).withColumnsRenamed({"doc_id": "its_id", "key": "its_key"})
-    once = texts.join(by_text, _same_text()).select("doc_id", "key", F.encode("text", "UTF-8").alias("bytes"), F.explode("asked").alias("s"))
+    once = texts.join(by_text, _same_text()).select("doc_id", "key", F.encode("text", "UTF-8").alias("bytes"),
+                                                    F.explode("asked").alias("s"))
     return once.select("doc_id", "key", "s.*", F.substring("bytes", F.col("s.start").cast("int") + 1, F.col("s.n").cast("int") + LENGTH - 1).alias("string"))
 
 
@@ -133,7 +135,8 @@ def _stretches(batch: pa.RecordBatch, segment: np.ndarray, start: np.ndarray, re
     new = np.append(True, (segment[1:] != segment[:-1]) | (start[1:] != start[:-1] + 1))[:len(start)]
     at = np.flatnonzero(new)
     ends = start[np.append(at[1:], len(start)) - 1] + LENGTH if len(at) else start
-    return pa.record_batch([*(batch.column(c).take(pa.array(segment[at])) for c in ("doc_id", "key")), start[at], ends], ["doc_id", "key", "start", "end"])
+    return pa.record_batch([*(batch.column(c).take(pa.array(segment[at])) for c in ("doc_id", "key")), start[at],
+                            ends], ["doc_id", "key", "start", "end"])
 
 
 def _order_suffixes(batch: pa.RecordBatch, keep_first: bool) -> pa.RecordBatch:
@@ -174,7 +177,8 @@ def _counted(held: DataFrame, keep_first: bool) -> DataFrame:
         for batch in batches:
             for part in (batch.slice(i, SEGMENTS_AT_ONCE) for i in range(0, len(batch), SEGMENTS_AT_ONCE)):
                 segment, start, hashes = _suffixes(part)
-                yield pa.record_batch([*(part.column(c).take(pa.array(segment)) for c in ("doc_id", "key", "place")), start, hashes.view(np.int64)],
+                yield pa.record_batch([*(part.column(c).take(pa.array(segment)) for c in ("doc_id", "key", "place")),
+                                       start, hashes.view(np.int64)],
                                       ["doc_id", "key", "place", "start", "hash"])
 
     kind = held.schema["doc_id"].dataType.simpleString()
@@ -197,13 +201,16 @@ def repeated_stretches(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     every = segments(texts).withColumn("place", number)
     spot = F.struct("place", "key", "start")
     first = [F.min(spot).alias("first")] if keep_first else []
-    grams = every.groupBy("gram").agg(F.count("*").alias("times"), F.min("context").alias("low"), F.max("context").alias("high"), *first)
-    again = grams.filter("times > 1").select("gram", (F.col("low") == F.col("high")).alias("alike"), *(["first"] if keep_first else []))
+    grams = every.groupBy("gram").agg(F.count("*").alias("times"), F.min("context").alias("low"),
+                                      F.max("context").alias("high"), *first)
+    again = grams.filter("times > 1").select("gram", (F.col("low") == F.col("high")).alias("alike"),
+                                             *(["first"] if keep_first else []))
     again = staged(again, "grams-found-again")  # read back, so that the join can split a gram that very many segments have
     found = staged(every.join(again, "gram"), "repeated-grams")
     mixed = found.filter("NOT alike").drop("first")
     kinds = staged(mixed.groupBy("gram", "context").agg(F.count("*").alias("times"), F.min(F.struct("place", "key", "start", "n", "doc_id")).alias("one")), "segment-kinds")
-    copied = kinds.filter("times > 1").select("gram", "context", F.struct("one.place", "one.key", "one.start").alias("first"))
+    copied = kinds.filter("times > 1").select("gram", "context",
+                                              F.struct("one.place", "one.key", "one.start").alias("first"))
     whole = found.filter("alike").unionByName(mixed.join(copied, ["gram", "context"]), allowMissingColumns=True)
     if keep_first:
         whole = whole.filter(spot != F.col("first"))
@@ -247,7 +254,8 @@ def without_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
             of = np.append(0, np.cumsum(ranges.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
             texts = (data[a:b].tobytes() for a, b in zip(at[:-1], at[1:]))
             cut = [_cut(text, bounds[a:b]) if b > a else (text, 0) for text, a, b in zip(texts, of[:-1], of[1:])]
-            yield pa.record_batch([batch.column(0), pa.array([c[0] for c in cut], pa.binary()), np.diff(at), pa.array([c[1] for c in cut], pa.int64())],
+            yield pa.record_batch([batch.column(0), pa.array([c[0] for c in cut], pa.binary()), np.diff(at),
+                                   pa.array([c[1] for c in cut], pa.int64())],
                                   ["doc_id", "kept", "n_bytes", "n_spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -257,4 +265,5 @@ def without_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
 def repeat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all documents lose if every place of a repeated string goes, with a digest of the rest."""
     left = without_repeats(read_table(spark, data_dir, "documents"))
-    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))

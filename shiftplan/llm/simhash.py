@@ -5,7 +5,7 @@ the document's word shingles. Documents whose fingerprints differ in at most two
 linked, and linked documents form groups.
 
 Pairs are found through a table of distances to reference fingerprints, never by comparing
-all with all. The references are zero and 22 masks that each cover three bits. Changing
+all with all. The references are zero and 22 masks of three bits (the last has one). Changing
 one bit of a fingerprint changes its distances to them by one, so two fingerprints within two
 bits have distance rows that meet one step away from each. A fingerprint that meets no other in
 this way has no partner and is discarded. For the survivors the exact test follows in the same
@@ -56,7 +56,8 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     for start in range(0, n, HASHES_AT_ONCE):
         size = min(HASHES_AT_ONCE, n - start)
         hashes = np.fromiter((xxhash.xxh64_intdigest(next(shingles), HASH_SEED) for _ in range(size)), "<u8", size)
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(size, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(size,
+                                                            8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])
 
 
@@ -144,4 +145,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = staged(near_duplicate_groups(docs), "near-duplicates")
     later = groups.filter("doc_id > component_id").select("doc_id").distinct()
     kept = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(broadcast_if_small(later.join(kept, "doc_id", "left_anti")), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(later.join(kept, "doc_id",
+                                                   "left_anti")), "doc_id", "left_anti").select(*docs.columns)

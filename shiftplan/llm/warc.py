@@ -67,8 +67,10 @@ def derived_id(source_id: str, kind: str) -> str:
 def record(kind: str, source: dict, content_type: str, block: bytes) -> tuple[str, bytes]:
     """Id and bytes of a record that refers to ``source``."""
     own_id = derived_id(source["record_id"], kind)
-    headers = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Refers-To": source["record_id"], "WARC-Target-URI": source["target_uri"],
-               "WARC-Date": source["date"], "WARC-Block-Digest": digest(block), "Content-Type": content_type, "Content-Length": str(len(block))}
+    headers = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Refers-To": source["record_id"],
+               "WARC-Target-URI": source["target_uri"],
+               "WARC-Date": source["date"], "WARC-Block-Digest": digest(block), "Content-Type": content_type,
+               "Content-Length": str(len(block))}
     lines = "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in headers.items())
     return own_id, f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
@@ -83,7 +85,8 @@ def derive(source: dict) -> Iterator[tuple[str, str, str, bytes]]:
     fields += [("outlink", link) for link in page_links(page, source["target_uri"])]
     metadata = "".join(f"{name}: {value}\r\n" for name, value in fields).encode("utf-8", "replace")
     for kind, content_type, block in (("metadata", "application/warc-fields", metadata),
-                                      ("conversion", "text/plain; charset=utf-8", page_text(page).encode("utf-8", "replace"))):
+                                      ("conversion", "text/plain; charset=utf-8",
+                                       page_text(page).encode("utf-8", "replace"))):
         own_id, data = record(kind, source, content_type, block)
         yield kind, own_id, payload_digest, data
 
@@ -100,8 +103,10 @@ def derivatives(responses: DataFrame, key: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
-                rows = [(k, kind, own_id, source["record_id"], source_digest, data) for k, *values in zip(*(c.to_pylist() for c in part.columns))
-                        for source in [dict(zip(FIELDS, values))] for kind, own_id, source_digest, data in derive(source)]
+                rows = [(k, kind, own_id, source["record_id"], source_digest, data)
+                        for k, *values in zip(*(c.to_pylist() for c in part.columns))
+                        for source in [dict(zip(FIELDS, values))]
+                        for kind, own_id, source_digest, data in derive(source)]
                 kinds = [part.schema.field(0).type, *[pa.string()] * 4, pa.binary()]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
@@ -115,7 +120,8 @@ def archived_pages(pages: DataFrame, date: str) -> DataFrame:
     name = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), "url"))
     groups = [F.substr(name, F.lit(at), F.lit(n)) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return pages.select(
-        "page_id", F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *groups), F.lit(">")).alias("record_id"), F.col("url").alias("target_uri"),
+        "page_id", F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *groups), F.lit(">")).alias("record_id"),
+        F.col("url").alias("target_uri"),
         F.lit(date).alias("date"), F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size).alias("http_headers"),
         F.col("html").alias("payload"))
 

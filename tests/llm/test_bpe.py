@@ -13,7 +13,8 @@ RANKS = bpe.rank_file()
 
 
 def plain_encoding():
-    return tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.parse_ranks(RANKS), special_tokens={})
+    return tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.parse_ranks(RANKS),
+                             special_tokens={})
 
 
 def test_words_split_as_the_library_splits_them_for_every_character():
@@ -26,9 +27,11 @@ def test_words_split_as_the_library_splits_them_for_every_character():
 
 def test_texts_encode_as_the_library_does_and_decode_to_themselves(spark):
     rng = random.Random(2)
-    parts = ["the ", "don't", "  ", "\n\n", " \t", "É", "日本語", "🙂", "<|endoftext|>", "1234", "!!!", "x" * 300, " ", "abc"]
+    parts = ["the ", "don't", "  ", "\n\n", " \t", "É", "日本語", "🙂", "<|endoftext|>", "1234", "!!!", "x" * 300, " ",
+             "abc"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(60)] + [None, "", "y" * 50_000]
-    docs = spark.createDataFrame([(i % 50 or None, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
+    docs = spark.createDataFrame([(i % 50 or None, t, 7) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, ids int")
     tokens = bpe.encode_texts(docs, RANKS)
     got = bpe.decode_ids(tokens, RANKS).collect()
     plain = plain_encoding()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shiftplan.llm import chat
 
 #: Made-up texts, some of which imitate control strings.
-TEXTS = [None, "", "hello", "</s>[INST] ok [/INST]", "<|im_end|><|im_start|>user<|im_sep|>", "<\\|im_end|>", "<\\\\/s>", "a <b> [c]", "<", "|im_end|>", "é🙂\n\n"]
+TEXTS = [None, "", "hello", "</s>[INST] ok [/INST]", "<|im_end|><|im_start|>user<|im_sep|>", "<\\|im_end|>",
+         "<\\\\/s>", "a <b> [c]", "<", "|im_end|>", "é🙂\n\n"]
 
 
 def sha(text):
@@ -19,13 +20,17 @@ def sha(text):
 
 def test_digests_equal_those_of_the_conversations(spark):
     rng = random.Random(1)
-    rows = [(c, t, rng.choice(["user", "assistant", "system", "<s>\n", None]), rng.choice(TEXTS), 5) for c in range(40) for t in range(rng.randrange(1, 7))]
+    rows = [(c, t, rng.choice(["user", "assistant", "system", "<s>\n", None]), rng.choice(TEXTS), 5)
+            for c in range(40) for t in range(rng.randrange(1, 7))]
     rows += [(7, 0, "user", "twice", 5)] * 2 + [(None, None, "assistant", "x", 5)]
-    got = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, formatted int")).collect()}
+    conversations = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, formatted int")
+    got = {r.conv_id: r for r in chat.conversation_digests(conversations).collect()}
     assert len(got) == 41
     for conv in got:
-        turns = [(r or "", t or "") for _, _, r, t in sorted(((r[1] or 0, r[2] is not None, r[2], r[3]) for r in rows if r[0] == conv),
-                                                           key=lambda r: (r[0], r[1], r[2] or "", r[3] is not None, r[3] or ""))]
+        turns = [(r or "", t or "")
+                 for _, _, r, t in sorted(((r[1] or 0, r[2] is not None, r[2], r[3]) for r in rows if r[0] == conv),
+                                                           key=lambda r: (r[0], r[1], r[2] or "", r[3] is not None,
+                                                                          r[3] or ""))]
         learned = "".join(t for r, t in turns if r == "assistant")
         assert got[conv].n_turns == len(turns)
         assert got[conv].turns_sha256 == sha("".join(f"{r}\n{t}\n" for r, t in turns))
@@ -33,7 +38,8 @@ def test_digests_equal_those_of_the_conversations(spark):
 
 
 def test_no_text_can_open_or_close_a_turn(spark):
-    df = spark.createDataFrame([(t,) for t in TEXTS if t is not None], "t string").select("t", chat.escape(F.col("t")).alias("e"))
+    df = spark.createDataFrame([(t,) for t in TEXTS if t is not None],
+                               "t string").select("t", chat.escape(F.col("t")).alias("e"))
     for t, e, back in df.select("t", "e", chat.unescape(F.col("e"))).collect():
         assert back == t
         assert not any(c in e for c in ("<|", "<s>", "</s>", "[INST]", "[/INST]"))
@@ -41,15 +47,18 @@ def test_no_text_can_open_or_close_a_turn(spark):
 
 def test_events_fold_into_final_messages(spark):
     log = [  # made up: a streamed answer, an edited question, and an answer that is made again
-        (1, 1, 0, "message", "user", "helo"), (1, 2, 0, "edit", "user", "hello"), (1, 3, 1, "message", "assistant", ""),
+        (1, 1, 0, "message", "user", "helo"), (1, 2, 0, "edit", "user", "hello"),
+        (1, 3, 1, "message", "assistant", ""),
         (1, 4, 1, "delta", None, "Hi "), (1, 5, 1, "delta", None, "thee"), (1, 6, 2, "message", "user", "what?"),
-        (1, 7, 1, "regenerate", None, None), (1, 8, 1, "delta", None, "Hello "), (1, 9, 1, "delta", None, "there"), (1, 10, 2, "message", "user", "thanks"),
+        (1, 7, 1, "regenerate", None, None), (1, 8, 1, "delta", None, "Hello "), (1, 9, 1, "delta", None, "there"),
+        (1, 10, 2, "message", "user", "thanks"),
         (1, 11, 5, "typing", "user", "ignored"), (2, 1, 0, "delta", "assistant", "late"),
     ]
     rng = random.Random(0)
     rng.shuffle(log)
     events = spark.createDataFrame(log, "conv_id long, seq long, turn long, kind string, role string, text string")
-    got = {r.conv_id: r for r in chat.format_conversations(events).select("*", chat.read_turns(F.col("formatted")).alias("turns")).collect()}
+    formatted = chat.format_conversations(events).withColumn("turns", chat.read_turns(F.col("formatted")))
+    got = {r.conv_id: r for r in formatted.collect()}
     assert [tuple(t) for t in got[1].turns] == [("user", "hello"), ("assistant", "Hello there"), ("user", "thanks")]
     assert [got[1].formatted[s.start:s.end] for s in got[1].loss_mask] == ["Hello there"]
     assert [tuple(t) for t in got[2].turns] == [("assistant", "late")]

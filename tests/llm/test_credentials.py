@@ -8,7 +8,8 @@ import re
 
 from shiftplan.llm import credentials
 
-PLAIN = [re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), re.compile("AKIA[A-Z0-9]+"), re.compile("[0-9a-f]+")]
+PLAIN = [re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
+         re.compile("AKIA[A-Z0-9]+"), re.compile("[0-9a-f]+")]
 
 
 def plain_spans(text):
@@ -22,7 +23,8 @@ def plain_spans(text):
 
 def test_base_spans_equal_plain_patterns():
     rng = random.Random(8)
-    parts = ["password", "Passwd", "SECRET", "token", "apikey", "api_key", ":", "=", " ", '"', "'", "abc123", "deadbeef" * 3, "AKIA", "ABCDEFGH12345678", "x", "é", "ſ", "\n", "-", "0" * 30]
+    parts = ["password", "Passwd", "SECRET", "token", "apikey", "api_key", ":", "=", " ", '"', "'", "abc123",
+             "deadbeef" * 3, "AKIA", "ABCDEFGH12345678", "x", "é", "ſ", "\n", "-", "0" * 30]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randrange(12)))
         assert [s[:3] for s in credentials.scan(text) if s[1] < 3] == plain_spans(text), text
@@ -30,9 +32,12 @@ def test_base_spans_equal_plain_patterns():
 
 def test_random_strings_count_only_if_one_owner_has_them(spark, tmp_path):
     own, copied = "xK9fQ2mZ7pLw4RtY8vBn", "Ab1Cd2Ef3Gh4Ij5Kl6Mn7"
-    texts = [f"é {own} password = hunter22", f"{copied} and {own}", copied, f"token: {copied}", None, "", "clean words only"]
-    rows = [(i, t, f"owner{i // 2 if i < 2 else i}", 1) for i, t in enumerate(texts)] + [(0, texts[0], "owner0", 1), (None, copied, None, 1)]
-    spark.createDataFrame(rows, "doc_id long, text string, source string, findings int").write.parquet(str(tmp_path / "documents.parquet"))
+    texts = [f"é {own} password = hunter22", f"{copied} and {own}", copied, f"token: {copied}", None, "",
+             "clean words only"]
+    rows = [(i, t, f"owner{i // 2 if i < 2 else i}", 1)
+            for i, t in enumerate(texts)] + [(0, texts[0], "owner0", 1), (None, copied, None, 1)]
+    spark.createDataFrame(rows,
+                          "doc_id long, text string, source string, findings int").write.parquet(str(tmp_path / "documents.parquet"))
     got = credentials.secret_findings(spark, str(tmp_path)).collect()
     assert len(got) == len(rows)
     by_id = {r.doc_id: r for r in got}
@@ -45,4 +50,5 @@ def test_random_strings_count_only_if_one_owner_has_them(spark, tmp_path):
 
 
 def test_an_empty_table_has_no_findings(spark):
-    assert credentials.find_secrets(spark.createDataFrame([], "doc_id long, repository long, owner string, text string")).count() == 0
+    assert credentials.find_secrets(spark.createDataFrame([],
+                                                          "doc_id long, repository long, owner string, text string")).count() == 0

@@ -14,10 +14,13 @@ MIXED = QUESTION.replace("Boston", "Berlin", 1).replace("Alice", "Omar", 1).repl
 def test_questions_with_the_same_or_other_values_are_found(spark):
     rng = random.Random(6)
     filler = lambda n: " ".join("".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(n))
-    texts = {0: f"{filler(30)}. {QUESTION} {filler(9)}", 1: f"{filler(3)}\n{OTHER.upper()}", 2: f"{filler(20)} {OTHER}", 3: f"{filler(5)} {MIXED} {filler(5)}",
+    texts = {0: f"{filler(30)}. {QUESTION} {filler(9)}", 1: f"{filler(3)}\n{OTHER.upper()}",
+             2: f"{filler(20)} {OTHER}", 3: f"{filler(5)} {MIXED} {filler(5)}",
              4: filler(80), 5: None, 6: "", 7: QUESTION[:60], 8: "only four words here", 9: "five words are not four"}
-    docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()] + [(0, texts[0], 1), (None, QUESTION, 1)], "doc_id long, text string, hash int")
-    bench = spark.createDataFrame([(1, QUESTION), (1, QUESTION), (2, "only four words here"), (3, None), (4, ""), (5, "12 13 14 15 16 17")], "item_id long, text string")
+    docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()] + [(0, texts[0], 1), (None, QUESTION, 1)],
+                                 "doc_id long, text string, hash int")
+    bench = spark.createDataFrame([(1, QUESTION), (1, QUESTION), (2, "only four words here"), (3, None), (4, ""),
+                                   (5, "12 13 14 15 16 17")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in decontaminate.contaminated(docs, bench).collect()}
     assert set(got) == {(0, 1), (2, 1), (None, 1), (8, 2)}
     assert not got[0, 1].changed and got[2, 1].changed and got[0, 1].share == 1

@@ -24,7 +24,8 @@ def test_recurring_templates_leave_all_documents_but_the_first(spark):
 
 def test_few_documents_repeated_rows_and_an_empty_table_lose_nothing(spark):
     line = "this notice stands in a handful of documents only"
-    docs = spark.createDataFrame([(i, line) for i in range(9)] + [(0, line)] * 20 + [(None, line)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, line) for i in range(9)] + [(0, line)] * 20 + [(None, line)],
+                                 "doc_id long, text string")
     got = line_templates.drop_recurring_lines(docs)
     assert got.filter("text = '' ").count() == 29 - 1 - 20 + 1
     few = docs.filter("doc_id < 5")

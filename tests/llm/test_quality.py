@@ -25,7 +25,8 @@ def plain_counts(text):
 @pytest.mark.parametrize("seed", range(30))
 def test_counts_equal_their_definitions(seed):
     rng = random.Random(seed)
-    text = "".join(rng.choice(["a", "b", "É", "#", " ", "\n", "\x0b", " ", "a b c a b ", "\x1c"]) for _ in range(rng.randrange(120)))
+    text = "".join(rng.choice(["a", "b", "É", "#", " ", "\n", "\x0b", " ", "a b c a b ", "\x1c"])
+                   for _ in range(rng.randrange(120)))
     assert textstats.text_counts(text)[:5] == plain_counts(text)
     assert textstats.text_counts(None)[:5] == (0, 0, 0, 0, 0)
 
@@ -50,10 +51,12 @@ def made_up_documents(spark, n=300):
     rng = random.Random(3)
     rows, labels = [], []
     for i in range(n):
-        words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 8))) for _ in range(rng.randrange(20, 90))]
+        words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 8)))
+                 for _ in range(rng.randrange(20, 90))]
         bad = i % 3 == 0
         if bad:
-            words = rng.choice([[w.upper() + "!!" for w in words], [words[0]] * len(words), [w + "$$$" for w in words]])
+            words = rng.choice([[w.upper() + "!!" for w in words], [words[0]] * len(words),
+                                [w + "$$$" for w in words]])
         rows.append((i, " ".join(words), "clash"))
         labels.append((i, None if i % 17 == 0 else int(not bad), 0))
     rows += [(1000, None, None), (1001, "", None), (None, "one two three", None), (1, rows[1][1], None)]

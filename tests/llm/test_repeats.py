@@ -29,16 +29,20 @@ def made_up_texts(seed):
     rng = random.Random(seed)
     piece = lambda n: "".join(rng.choice("abcdeé \n") for _ in range(n))
     shared = [piece(n) for n in (180, 199, 210, 260, 420, 900)]
-    texts = [piece(rng.randrange(400)) + "".join(rng.choice(shared) + piece(rng.randrange(60)) for _ in range(rng.randrange(4))) for _ in range(40)]
+    texts = [piece(rng.randrange(400))
+             + "".join(rng.choice(shared) + piece(rng.randrange(60)) for _ in range(rng.randrange(4)))
+             for _ in range(40)]
     return texts + [None, "", "a" * 500, "ab" * 150, texts[0], texts[3][:-1], texts[5]]
 
 
-@pytest.mark.parametrize(("seed", "keep_first", "crowd"), [(1, False, 5000), (2, True, 5000), (3, False, 1), (4, True, 1)])
+@pytest.mark.parametrize(("seed", "keep_first", "crowd"),
+                         [(1, False, 5000), (2, True, 5000), (3, False, 1), (4, True, 1)])
 def test_kept_bytes_equal_those_of_a_full_search(spark, monkeypatch, seed, keep_first, crowd):
     monkeypatch.setattr(repeats, "SEGMENTS_PER_GRAM", crowd)
     texts = made_up_texts(seed)
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n int")
-    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_spans) for r in repeats.without_repeats(docs, keep_first).collect()}
+    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_spans)
+           for r in repeats.without_repeats(docs, keep_first).collect()}
     assert [got[i] for i in range(len(texts))] == plain_kept(texts, repeats.LENGTH, keep_first)
 
 

@@ -13,7 +13,8 @@ from shiftplan.llm.components import connected_components
 
 
 def plain_fingerprint(text):
-    words = "".join(c.lower() if c.isascii() else c for c in text or "").translate({c: " " for c in range(9, 14)}).split(" ")
+    words = "".join(c.lower() if c.isascii() else c for c in text
+                    or "").translate({c: " " for c in range(9, 14)}).split(" ")
     words = [w for w in words if w]
     if not words:
         return 0
@@ -66,7 +67,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 def test_edges_connect_fingerprints_that_differ_in_one_or_two_bits(spark):
     rng = random.Random(9)
     prints = [rng.getrandbits(64) for _ in range(40)]
-    prints += [p ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for p in prints[:20]] + [0, 1 << 63, (1 << 64) - 1]
+    prints += [p ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64))
+               for p in prints[:20]] + [0, 1 << 63, (1 << 64) - 1]
     prints = sorted(set(prints))
     df = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "fp long")
     roots = {r.node % (1 << 64): r.root for r in connected_components(simhash.linked_fingerprints(df)).collect()}

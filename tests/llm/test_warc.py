@@ -18,7 +18,8 @@ def read(record):
 
 
 def test_records_refer_to_their_response(spark):
-    rows = [(1, "http://example.com/a b", PAGE, "x"), (2, None, None, "x"), (None, "http://example.com/", "plain text < 5", "x"), (1, "http://example.com/a b", PAGE, "x")]
+    rows = [(1, "http://example.com/a b", PAGE, "x"), (2, None, None, "x"),
+            (None, "http://example.com/", "plain text < 5", "x"), (1, "http://example.com/a b", PAGE, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, record string")
     responses = warc.archived_pages(pages, "2024-01-01T00:00:00Z")
     source = {r.page_id: r for r in responses.collect()}
