@@ -14,7 +14,8 @@ from shiftplan.llm.staging import read_table, staged
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, which are learned from the labelled ones."""
-    return quality_rules.keep_good_documents(docs, quality_rules.fit_rules(docs, read_table(spark, data_dir, "labels")))
+    return quality_rules.keep_good_documents(docs,
+                                             quality_rules.fit_rules(docs, read_table(spark, data_dir, "labels")))
 
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

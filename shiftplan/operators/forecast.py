@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from .. import settings
 from ..functions.timecols import period_bounds
+from ..session import new_run_dir
+from ..sources.tables import read_table_at, write_table
 
 #: Periods after which a day counts half, and the weight of a day in the last period.
 HALF_LIFE_PERIODS = 6
@@ -29,7 +31,11 @@ def demand_forecast(kept_shifts: DataFrame, target: int = 25, anchor: dt.date =
     """
     first, end = (moment.date() for moment in period_bounds(target, anchor))
     daily = (kept_shifts.groupBy("ward_code", F.to_date("start_ts").alias("work_date"))
-             .agg(F.sum("required_staff").cast("double").alias("demand")).checkpoint())
+             .agg(F.sum("required_staff").cast("double").alias("demand")))
+    spark = kept_shifts.sparkSession
+    path = new_run_dir(spark, "daily-demand")
+    write_table(daily, path)
+    daily = read_table_at(spark, path)
     wards = daily.select("ward_code").distinct()
     start = daily.agg(F.least(F.min("work_date"), F.lit(first))).first()[0]
 
@@ -39,12 +45,14 @@ def demand_forecast(kept_shifts: DataFrame, target: int = 25, anchor: dt.date =
     future = wards.select("ward_code", days(first, end).alias("work_date"))
     if start is None or start >= first:
         return future.select("ward_code", "work_date", F.lit(0.0).alias("predicted"))
-    past = wards.select("ward_code", days(start, first).alias("work_date")).join(daily, ["ward_code", "work_date"], "left")
+    past = wards.select("ward_code",
+                        days(start, first).alias("work_date")).join(daily, ["ward_code", "work_date"], "left")
     age = F.floor(F.datediff(F.lit(first), "work_date") / settings.PERIOD_DAYS)
     weight = F.ceil(FULL_WEIGHT * F.pow(F.lit(0.5), age / HALF_LIFE_PERIODS))
     fitted = past.groupBy("ward_code", F.dayofweek("work_date").alias("weekday")).agg(
         F.percentile(F.coalesce("demand", F.lit(0.0)), F.lit(0.5), weight).alias("predicted"))
-    return future.withColumn("weekday", F.dayofweek("work_date")).join(fitted, ["ward_code", "weekday"], "left").select(
+    return future.withColumn("weekday",
+                             F.dayofweek("work_date")).join(fitted, ["ward_code", "weekday"], "left").select(
         "ward_code", "work_date", F.coalesce("predicted", F.lit(0.0)).alias("predicted"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.text import folded_name
+from ..session import shared_dir
 
 
 def duplicate_worker_candidates(workers: DataFrame) -> DataFrame:
@@ -47,6 +48,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     with a reliable checkpoint every round, so a lost executor never replays
     earlier rounds.
     """
+    shared_dir(spark)  # names the checkpoint folder of a local session that has none
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()

@@ -71,8 +71,10 @@ def replay_days(shifts0: DataFrame, pairs0: DataFrame, shift_edits: DataFrame, p
     by_pair = Window.partitionBy(*PAIR).orderBy("batch_date", "_kind")
     pev = (edit_events.unionByName(removal_events).join(in_start, PAIR, "left")
            .withColumn("before", F.coalesce(F.lag("booked").over(by_pair), F.col("_was").isNotNull())))
-    shift_changes = sev.select("batch_date", F.lit(0).alias("step"), *SHIFT_COLUMNS, F.col("exists").alias("present"), "before")
-    return shift_changes, pev.select("batch_date", F.col("_kind").alias("step"), *PAIR, "assigned_at", F.col("booked").alias("present"), "before")
+    shift_changes = sev.select("batch_date", F.lit(0).alias("step"), *SHIFT_COLUMNS, F.col("exists").alias("present"),
+                               "before")
+    return shift_changes, pev.select("batch_date", F.col("_kind").alias("step"), *PAIR, "assigned_at",
+                                     F.col("booked").alias("present"), "before")
 
 
 def state_after(start: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:

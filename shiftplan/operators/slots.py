@@ -24,15 +24,18 @@ def open_slot_fill_history(kept_shifts: DataFrame, kept_pairs: DataFrame, edits:
               .fillna(0, ["_booked"]).filter(F.col("_booked") < F.col("required_staff")))
     events = (edits.select("shift_id", "worker_id", "seq", "op", "changed_at").join(workers.select("worker_id"), "worker_id", "left_semi")
               .join(shifts, "shift_id").filter(F.col("changed_at") < F.col("start_ts"))
-              .join(kept_pairs.select("shift_id", "worker_id", F.lit(True).alias("_at_start")), ["shift_id", "worker_id"], "left"))
+              .join(kept_pairs.select("shift_id", "worker_id", F.lit(True).alias("_at_start")),
+                    ["shift_id", "worker_id"], "left"))
     present = F.col("op") == "upsert"
-    before = F.coalesce(F.lag(present).over(Window.partitionBy("shift_id", "worker_id").orderBy("seq")), F.col("_at_start"), F.lit(False))
+    before = F.coalesce(F.lag(present).over(Window.partitionBy("shift_id", "worker_id").orderBy("seq")),
+                        F.col("_at_start"), F.lit(False))
     events = events.withColumn("_more", present.cast("int") - before.cast("int")).drop("_at_start")
     starts = shifts.select("*", *(F.lit(None).cast(t).alias(c) for c, t in (("worker_id", "bigint"), ("seq", "bigint"), ("op", "string"), ("changed_at", "timestamp_ntz"))), F.lit(0).alias("_more"))
     in_order = Window.partitionBy("shift_id").orderBy(F.col("seq").asc_nulls_first())
     staff = F.col("_booked") + F.sum("_more").over(in_order)
     return starts.unionByName(events).select(
-        "shift_id", (F.row_number().over(in_order) - 1).cast("bigint").alias("event_no"), "ward_code", "seq", "op", "worker_id", "changed_at",
+        "shift_id", (F.row_number().over(in_order) - 1).cast("bigint").alias("event_no"), "ward_code", "seq", "op",
+        "worker_id", "changed_at",
         hours_between("changed_at", "start_ts").alias("hours_before"), staff.cast("bigint").alias("staff_after"),
         F.greatest(F.col("required_staff") - staff, F.lit(0)).cast("bigint").alias("open_slots_after"))
 
@@ -51,7 +54,8 @@ def release_causes(kept_shifts: DataFrame, edits: DataFrame, reasons: DataFrame,
     taken = F.when(F.col("_taker") != F.col("worker_id"), F.col("_last")).otherwise(F.col("_other")) > F.col("seq")
     releases = on_shift.filter("op = 'delete'").join(takers, "shift_id", "left").join(causes, "seq", "left")
     return releases.groupBy("ward_code", period_id("start_ts", anchor).alias("period_id"), F.coalesce("cause", F.lit("unknown")).alias("cause")).agg(
-        F.count("*").alias("releases"), F.countDistinct("worker_id").alias("workers"), F.count_if(taken).alias("refilled"))
+        F.count("*").alias("releases"), F.countDistinct("worker_id").alias("workers"),
+        F.count_if(taken).alias("refilled"))
 
 
 def bookings_to_release(bookings: DataFrame) -> DataFrame:
@@ -61,8 +65,10 @@ def bookings_to_release(bookings: DataFrame) -> DataFrame:
     through a person's bookings by their end and keeping each that fits keeps as many as possible. That is
     done for each unbroken stretch of a person's bookings, which nothing outside of it touches.
     """
-    stretches = interval_union(bookings, ["worker_id"]).select("worker_id", F.col("start_ts").alias("_from"), F.col("end_ts").alias("_to"))
-    placed = containing_join(bookings.select("worker_id", "shift_id", "ward_code", "start_ts", "end_ts"), stretches, ["worker_id"], ("start_ts", "end_ts"), ("_from", "_to"))
+    stretches = interval_union(bookings, ["worker_id"]).select("worker_id", F.col("start_ts").alias("_from"),
+                                                               F.col("end_ts").alias("_to"))
+    placed = containing_join(bookings.select("worker_id", "shift_id", "ward_code", "start_ts", "end_ts"), stretches,
+                             ["worker_id"], ("start_ts", "end_ts"), ("_from", "_to"))
     in_order = F.array_sort(F.collect_list(F.struct("end_ts", "start_ts", "shift_id", "ward_code")))
     groups = placed.groupBy("worker_id", "_from").agg(in_order.alias("rows")).filter(F.size("rows") > 1)
     none = F.filter("rows", lambda r: F.lit(False))
@@ -73,7 +79,8 @@ def bookings_to_release(bookings: DataFrame) -> DataFrame:
         return F.struct(F.when(clash, done["busy"]).otherwise(row["end_ts"]).alias("busy"),
                         F.when(clash, F.concat(done["out"], F.array(row))).otherwise(done["out"]).alias("out"))
 
-    released = groups.select("worker_id", F.explode(F.aggregate("rows", start, visit, lambda done: done["out"])).alias("r"))
+    released = groups.select("worker_id",
+                             F.explode(F.aggregate("rows", start, visit, lambda done: done["out"])).alias("r"))
     return released.select("r.shift_id", "worker_id", "r.ward_code", "r.start_ts", "r.end_ts")
 
 

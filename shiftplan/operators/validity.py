@@ -16,7 +16,8 @@ HISTORY_COLUMNS = ["log", "shift_id", "worker_id", "seq", "valid_from", "valid_t
 
 def _versions(start: DataFrame, edits: DataFrame, keys: list[str]) -> DataFrame:
     """Versions of all keys; ``start`` and ``edits`` have the same value columns."""
-    first = start.select("*", F.lit(None).cast("bigint").alias("seq"), F.lit("upsert").alias("op"), F.lit(None).cast("timestamp_ntz").alias("valid_from"))
+    first = start.select("*", F.lit(None).cast("bigint").alias("seq"), F.lit("upsert").alias("op"),
+                         F.lit(None).cast("timestamp_ntz").alias("valid_from"))
     rows = first.unionByName(edits.withColumnRenamed("changed_at", "valid_from"))
     later = Window.partitionBy(*keys).orderBy(F.col("seq").asc_nulls_first()).rowsBetween(1, Window.unboundedFollowing)
     rows = rows.withColumn("valid_to", F.min("valid_from").over(later)).filter("op = 'upsert'").drop("op")
@@ -28,11 +29,13 @@ def roster_history(kept_shifts: DataFrame, kept_pairs: DataFrame, shift_edits: D
 
     Bookings are those of kept shifts and known workers, whatever happened to the shift.
     """
-    shifts = _versions(kept_shifts.select(*SHIFT_COLUMNS), shift_edits.select("seq", "op", "changed_at", *SHIFT_COLUMNS), ["shift_id"])
+    shifts = _versions(kept_shifts.select(*SHIFT_COLUMNS),
+                       shift_edits.select("seq", "op", "changed_at", *SHIFT_COLUMNS), ["shift_id"])
     known = (pair_edits.join(kept_shifts.select("shift_id"), "shift_id", "left_semi").join(workers.select("worker_id"), "worker_id", "left_semi")
              .select("seq", "op", "changed_at", "shift_id", "worker_id", F.col("changed_at").alias("assigned_at")))
     pairs = _versions(kept_pairs.select("shift_id", "worker_id", "assigned_at"), known, ["shift_id", "worker_id"])
-    both = shifts.withColumn("log", F.lit("shift")).unionByName(pairs.withColumn("log", F.lit("assignment")), allowMissingColumns=True)
+    both = shifts.withColumn("log", F.lit("shift")).unionByName(pairs.withColumn("log", F.lit("assignment")),
+                                                                allowMissingColumns=True)
     return both.select(*HISTORY_COLUMNS)
 
 

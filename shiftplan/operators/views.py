@@ -107,7 +107,8 @@ def offered_pairs(timeframes: DataFrame, merged_offers: DataFrame) -> DataFrame:
 
 def declared_free_pairs(timeframes: DataFrame, merged_offers: DataFrame, bookings: DataFrame) -> DataFrame:
     """Distinct (timeframe_id, worker_id) where the worker offered the whole timeframe and has no booking in it."""
-    return offered_pairs(timeframes, merged_offers).join(busy_pairs(bookings, timeframes), ["timeframe_id", "worker_id"], "left_anti")
+    return offered_pairs(timeframes, merged_offers).join(busy_pairs(bookings, timeframes),
+                                                         ["timeframe_id", "worker_id"], "left_anti")
 
 
 def declared_available_workers(workers: DataFrame, timeframes: DataFrame, merged_offers: DataFrame, bookings: DataFrame) -> DataFrame:

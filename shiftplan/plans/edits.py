@@ -105,11 +105,13 @@ def replay_change_batches(spark: SparkSession, data_dir: str, out_dir: str | Non
             pairs = replay.state_after(pairs, stored("assignments", first_dates).filter(earlier), merge.PAIR)
             write_table(shifts, f"{out}/start/run={run}/shifts")
             write_table(pairs, f"{out}/start/run={run}/assignments")
-            shifts, pairs = (read_table_at(spark, f"{out}/start/run={run}/{name}") for name in ("shifts", "assignments"))
+            shifts, pairs = (read_table_at(spark, f"{out}/start/run={run}/{name}")
+                             for name in ("shifts", "assignments"))
         new = F.col("batch_date") >= F.lit(since)
         shift_edits, pair_edits = shift_edits.filter(new), pair_edits.filter(new)
         changes = []
-        for name, table in zip(("shifts", "assignments"), replay.replay_days(shifts, pairs, shift_edits, pair_edits, r.workers)):
+        for name, table in zip(("shifts", "assignments"),
+                               replay.replay_days(shifts, pairs, shift_edits, pair_edits, r.workers)):
             path = f"{out}/{name}/run={run}"
             table.repartitionByRange("batch_date", "shift_id").write.mode("overwrite").partitionBy("batch_date").parquet(path)
             changes.append(spark.read.schema(table.schema).parquet(path))

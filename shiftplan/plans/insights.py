@@ -82,10 +82,12 @@ def staff_period_roster(spark: SparkSession, data_dir: str, period: int = settin
     shifts = r.kept_shifts(periods.starts_in_period(period, r.anchor))
     candidates = candidates_for(r, shifts, shifts, unstaffed=shifts)
     proposed = staffing.fill_slots(shifts, candidates)
-    write_table(proposed.join(shifts, "shift_id").select("shift_id", "worker_id", "ward_code", "start_ts", "end_ts"), f"{out}/roster")
+    write_table(proposed.join(shifts, "shift_id").select("shift_id", "worker_id", "ward_code", "start_ts", "end_ts"),
+                f"{out}/roster")
     roster = read_table_at(spark, f"{out}/roster")
     slots = F.col("required_staff") - F.col("assigned_staff")
-    write_table(merge.with_assigned_staff(shifts, roster).withColumn("open_slots", slots).filter("open_slots > 0"), f"{out}/unfilled")
+    write_table(merge.with_assigned_staff(shifts, roster).withColumn("open_slots", slots).filter("open_slots > 0"),
+                f"{out}/unfilled")
     return roster
 
 
@@ -97,7 +99,8 @@ def open_shift_fill_risk(spark: SparkSession, data_dir: str, as_of=settings.AS_O
     """
     r = Roster(spark, data_dir)
     moment = to_datetime(as_of)
-    spells = risk.booking_spells(r.kept_pairs(), r.usable_assignment_edits().join(r.workers, "worker_id", "left_semi"), moment)
+    spells = risk.booking_spells(r.kept_pairs(),
+                                 r.usable_assignment_edits().join(r.workers, "worker_id", "left_semi"), moment)
     model, ward, role, overall = risk.fit(risk.past_outcomes(r.kept_shifts(), spells, moment), spells)
     current = r.kept_shifts(views.scope_predicate(as_of, scope, r.anchor))
     open_rows = views.open_shifts(current, spells.filter("until IS NULL"), r.workers)

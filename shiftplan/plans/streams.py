@@ -101,6 +101,7 @@ def stream_live_roster(spark: SparkSession, data_dir: str, landings: dict[str, s
     r = Roster(spark, data_dir)
     job = LiveRosterStream(spark, f"{root}/state", r.workers, r.wards)
     job.start_from(r.kept_shifts(), r.kept_pairs())
-    shifts, pairs = (edit_source(spark, landings[name], name, files_per_batch).withColumn("log", F.lit(name)) for name in ("shift_changes", "assignment_changes"))
+    shifts, pairs = (edit_source(spark, landings[name], name, files_per_batch).withColumn("log", F.lit(name))
+                     for name in ("shift_changes", "assignment_changes"))
     run_available(shifts.unionByName(pairs, allowMissingColumns=True), job.handler, f"{root}/checkpoint")
     return job.roster()

@@ -33,7 +33,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _check(name: str, df: DataFrame, place: str = "") -> None:
-    stored, wanted = ([(f.name, f.dataType.simpleString()) for f in schema.fields] for schema in (df.schema, RAW_TABLES[name]))
+    stored, wanted = ([(f.name, f.dataType.simpleString()) for f in schema.fields]
+                      for schema in (df.schema, RAW_TABLES[name]))
     if stored != wanted:
         raise SchemaMismatch(f"{name}: stored columns {stored}{place} differ from {wanted}")
 

@@ -57,7 +57,8 @@ def committed(spark: SparkSession, folder: str, name: str) -> list[int]:
     if not fs.exists(root):
         return []
     found = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith(f"{name}=")]
-    return sorted(int(p.getName().split("=", 1)[1]) for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+    return sorted(int(p.getName().split("=", 1)[1])
+                  for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:

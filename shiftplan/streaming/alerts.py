@@ -31,7 +31,8 @@ def double_booking_alerts(edits: DataFrame, base_pairs: DataFrame, shift_times:
     times = shift_times.select("shift_id", "start_ts", "end_ts")
     takes = (edits.filter(F.col("op") == "upsert").join(workers.select("worker_id"), "worker_id", "left_semi")
              .join(times, "shift_id")
-             .select("seq", "worker_id", "shift_id", F.col("start_ts").alias("s_start"), F.col("end_ts").alias("s_end")))
+             .select("seq", "worker_id", "shift_id", F.col("start_ts").alias("s_start"),
+                     F.col("end_ts").alias("s_end")))
     pairs = base_pairs.select(*PAIR).unionByName(edits.select(*PAIR)).distinct().join(times, "shift_id").select(
         "worker_id", F.col("shift_id").alias("other_shift_id"),
         F.col("start_ts").alias("o_start"), F.col("end_ts").alias("o_end"))
@@ -76,7 +77,8 @@ class DoubleBookingAlertStream:
         quarantine(checked, f"{self.root}/quarantine", batch_id)
         named = self.edits.add(validate.usable(checked), batch_id).select("worker_id").distinct()
         checked.unpersist()
-        edits, pairs, workers = (df.join(named, "worker_id", "left_semi") for df in (self.edits.read(batch_id), self.pairs, self.workers))
+        edits, pairs, workers = (df.join(named, "worker_id", "left_semi")
+                                 for df in (self.edits.read(batch_id), self.pairs, self.workers))
         alerts = double_booking_alerts(edits, pairs, self.shift_times, workers)
         self.found.add(named.join(alerts, "worker_id", "left"), batch_id)
 

@@ -69,7 +69,8 @@ class BatchTable:
         return self._rows(upto).select(*self.columns)
 
     def _write(self, rows: DataFrame, batch_id: int, name: str) -> None:
-        write_table(rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch")), f"{self.path}/{name}={batch_id}")
+        write_table(rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch")),
+                    f"{self.path}/{name}={batch_id}")
 
     def _rows(self, upto: int | None) -> DataFrame:
         past = lambda name: [n for n in committed(self.spark, self.path, name) if upto is None or n <= upto]

@@ -35,10 +35,12 @@ class OpenShiftCountStream:
     that runs again starts from the same version, so it writes the same counts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, kept_shifts: DataFrame, workers: DataFrame, anchor: dt.date = settings.ANCHOR):
+    def __init__(self, spark: SparkSession, root: str, kept_shifts: DataFrame, workers: DataFrame,
+                 anchor: dt.date = settings.ANCHOR):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.shifts = kept_shifts.select("shift_id", "ward_code", period_id("start_ts", anchor).alias("period_id"), "required_staff")
+        self.shifts = kept_shifts.select("shift_id", "ward_code", period_id("start_ts", anchor).alias("period_id"),
+                                         "required_staff")
         self.edits = AssignmentEditStream(spark, f"{self.root}/bookings", kept_shifts, workers)
         self.versions = f"{self.root}/counts"
 
@@ -51,7 +53,8 @@ class OpenShiftCountStream:
         named = self.edits.apply(batch, batch_id).select("shift_id").distinct()
         last = max(n for n in committed(self.spark, self.versions, "batch") if n < batch_id)
         shifts = self.shifts.join(named, "shift_id", "left_semi")
-        before, after = (_open_counts(shifts, self.edits.bookings(n).join(named, "shift_id", "left_semi")) for n in (last, batch_id))
+        before, after = (_open_counts(shifts, self.edits.bookings(n).join(named, "shift_id", "left_semi"))
+                         for n in (last, batch_id))
         less = before.select(*WARD_PERIOD, *((-F.col(c)).alias(c) for c in ("open_shifts", "open_slots")))
         total = self._version(last).unionByName(less).unionByName(after).groupBy(*WARD_PERIOD).agg(
             F.sum("open_shifts").alias("open_shifts"), F.sum("open_slots").alias("open_slots"))

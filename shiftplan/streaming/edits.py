@@ -65,7 +65,8 @@ class AssignmentEditStream:
         if self.kept_shifts is not None:
             self.kept_shifts = write_once(self.kept_shifts, f"{self.root}/kept_shift_ids")
         self.workers = write_once(self.workers, f"{self.root}/worker_ids")
-        self.state.start(kept_pairs.select(*PAIR, "assigned_at", F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("present")))
+        self.state.start(kept_pairs.select(*PAIR, "assigned_at", F.lit(None).cast("bigint").alias("seq"),
+                                           F.lit(True).alias("present")))
 
     def judge(self, batch: DataFrame) -> DataFrame:
         """Batch edits, one per ``seq``, with a reason when they cannot be applied."""
@@ -104,7 +105,8 @@ class ShiftEditStream:
         self.state = BatchTable(spark, f"{self.root}/shifts", SHIFT_STATE, newest_edit(["shift_id"]))
 
     def start_from(self, kept_shifts: DataFrame) -> None:
-        self.state.start(kept_shifts.select(*SHIFT_COLUMNS, F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("present")))
+        self.state.start(kept_shifts.select(*SHIFT_COLUMNS, F.lit(None).cast("bigint").alias("seq"),
+                                            F.lit(True).alias("present")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one micro-batch; returns its winning edits."""
@@ -113,7 +115,8 @@ class ShiftEditStream:
         latest = merge.latest_edits(validate.usable(checked).select("seq", "op", *SHIFT_COLUMNS), ["shift_id"])
         upsert = F.col("op") == "upsert"
         rows = self.state.add(latest.select(
-            "shift_id", *[F.when(upsert, F.col(c)).alias(c) for c in SHIFT_COLUMNS[1:]], "seq", upsert.alias("present")), batch_id)
+            "shift_id", *[F.when(upsert, F.col(c)).alias(c) for c in SHIFT_COLUMNS[1:]], "seq",
+            upsert.alias("present")), batch_id)
         checked.unpersist()
         return rows
 

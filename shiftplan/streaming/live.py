@@ -35,10 +35,12 @@ class LiveRosterStream:
     def handler(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch of both logs; ``log`` says which one an edit is from."""
         batch.persist()
-        shift_edits, pair_edits = (batch.filter(F.col("log") == log).select(*RAW_TABLES[log].fieldNames()) for log in ("shift_changes", "assignment_changes"))
+        shift_edits, pair_edits = (batch.filter(F.col("log") == log).select(*RAW_TABLES[log].fieldNames())
+                                   for log in ("shift_changes", "assignment_changes"))
         named = self.shifts.apply(shift_edits, batch_id).select("shift_id").union(self.pairs.apply(pair_edits, batch_id).select("shift_id")).distinct()
         batch.unpersist()
-        shifts, pairs = (df.join(named, "shift_id", "left_semi") for df in (self.shifts.shifts(batch_id), self.pairs.bookings(batch_id)))
+        shifts, pairs = (df.join(named, "shift_id", "left_semi")
+                         for df in (self.shifts.shifts(batch_id), self.pairs.bookings(batch_id)))
         self.table.add(named.join(merge.with_assigned_staff(shifts, pairs), "shift_id", "left"), batch_id)
 
     def roster(self) -> DataFrame:

@@ -31,7 +31,8 @@ def test_distinct_estimate_within_five_percent(spark, mid_dir):
 def test_quantiles_hold_their_rank(spark, mid_dir):
     r = Roster(spark, mid_dir)
     values = {}
-    for row in hours.worker_period_hours(r.bookings()).join(r.workers.select("worker_id", "role"), "worker_id").collect():
+    for row in hours.worker_period_hours(r.bookings()).join(r.workers.select("worker_id", "role"),
+                                                            "worker_id").collect():
         values.setdefault(row.role, []).append(row.hours)
     got = insights.approx_shift_hours_quantiles(spark, mid_dir).collect()
     assert {g.role for g in got} == set(values)
@@ -127,7 +128,8 @@ def test_cross_cover_groups_match_union_find(spark, mid_dir):
         by_worker.setdefault(w, []).append(ward)
     edges = [(wards[0], x) for wards in by_worker.values() for x in wards[1:]]
     want = _components(nodes, edges)
-    got = {r.ward_code: (r.group_ward_code, r.group_size) for r in insights.cross_cover_groups(spark, mid_dir).collect()}
+    got = {r.ward_code: (r.group_ward_code, r.group_size)
+           for r in insights.cross_cover_groups(spark, mid_dir).collect()}
     assert got == want
 
 
@@ -163,7 +165,8 @@ def test_ingest_is_repeatable(spark, small_dir, tmp_path):
 
 def test_schema_mismatch_fails(spark, tmp_path):
     folder = tmp_path / "bad"
-    spark.createDataFrame([(1, "x")], "ward_code bigint, ward_name string").write.parquet(str(folder / "wards.parquet"))
+    spark.createDataFrame([(1, "x")],
+                          "ward_code bigint, ward_name string").write.parquet(str(folder / "wards.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(folder), "wards")
     assert F is not None
@@ -177,7 +180,8 @@ def test_forecast_beats_four_period_mean(spark, scale):
     from .conftest import data_root
 
     folder = os.path.join(data_root(), scale)
-    got = {(r.ward_code, r.work_date): r.predicted for r in insights.staffing_demand_forecast(spark, folder).collect()}
+    got = {(r.ward_code, r.work_date): r.predicted
+           for r in insights.staffing_demand_forecast(spark, folder).collect()}
     rows = duck(folder).execute(W(forecast.DEMAND_ACTUAL_AND_BASELINE_SQL_BODY)).fetchall()
     assert set(got) == {(w, d) for w, d, _, _ in rows}
     assert all(v >= 0 for v in got.values())
@@ -232,7 +236,8 @@ def test_fill_risk_ranks_held_out_shifts(spark, mid_dir):
 
     r = Roster(spark, mid_dir)
     cut = dt.datetime(2024, 7, 1)
-    known, final = (risk.booking_spells(r.kept_pairs(), r.usable_assignment_edits(), moment) for moment in (cut, dt.datetime(2026, 1, 1)))
+    known, final = (risk.booking_spells(r.kept_pairs(), r.usable_assignment_edits(), moment)
+                    for moment in (cut, dt.datetime(2026, 1, 1)))
     model, ward, role, overall = risk.fit(risk.past_outcomes(r.kept_shifts(), known, cut), known)
     later = risk.past_outcomes(r.kept_shifts().filter(F.col("start_ts") >= F.lit(cut).cast("timestamp_ntz")),
                                final, cut + dt.timedelta(days=28))
@@ -262,8 +267,10 @@ def test_releases_lower_the_bookings_that_stand(spark):
     from shiftplan.operators import risk
 
     day = lambda n: dt.datetime(2024, 1, n)
-    pairs = spark.createDataFrame([(1, 1, day(2)), (1, 2, day(3))], "shift_id long, worker_id long, assigned_at timestamp_ntz")
-    edits = spark.createDataFrame([(5, "delete", 1, 1, day(4)), (6, "upsert", 1, 3, day(5)), (7, "delete", 1, 2, day(9))],
+    pairs = spark.createDataFrame([(1, 1, day(2)), (1, 2, day(3))],
+                                  "shift_id long, worker_id long, assigned_at timestamp_ntz")
+    edits = spark.createDataFrame([(5, "delete", 1, 1, day(4)), (6, "upsert", 1, 3, day(5)),
+                                   (7, "delete", 1, 2, day(9))],
                                   "seq long, op string, shift_id long, worker_id long, changed_at timestamp_ntz")
     got = sorted(tuple(r)[1:] for r in risk.booking_spells(pairs, edits, day(6)).collect())
     assert got == [(1, day(2), day(4)), (2, day(3), None), (3, day(5), None)]
@@ -273,7 +280,8 @@ def test_period_roster_is_allowed_and_complete(spark, small_dir):
     got = insights.staff_period_roster(spark, small_dir).collect()
     assert got and sorted(got) == sorted(insights.staff_period_roster(spark, small_dir).collect())
     con = duck(small_dir)
-    con.execute("CREATE TABLE got AS SELECT * FROM (VALUES " + ",".join(f"({r.shift_id}, {r.worker_id})" for r in got) + ") t(shift_id, worker_id)")
+    con.execute("CREATE TABLE got AS SELECT * FROM (VALUES "
+                + ",".join(f"({r.shift_id}, {r.worker_id})" for r in got) + ") t(shift_id, worker_id)")
     allowed = W(views.MERGED_OFFERS_CTE + """,
       slots AS (SELECT * FROM kept_shifts WHERE start_ts >= DATE '2024-01-15' AND start_ts < DATE '2024-01-29'),
       allowed AS (SELECT s.*, w.worker_id FROM slots s JOIN workers w ON w.role = s.role

@@ -15,7 +15,8 @@ def simulate(con):
     def q(body):
         return con.execute(validate.with_kept(body)).fetchall()
 
-    shifts = {r[0]: r[1:] for r in q("SELECT shift_id, ward_code, role, start_ts, end_ts, required_staff FROM kept_shifts")}
+    shifts = {r[0]: r[1:]
+              for r in q("SELECT shift_id, ward_code, role, start_ts, end_ts, required_staff FROM kept_shifts")}
     pairs = {(r[0], r[1]) for r in q("SELECT shift_id, worker_id FROM kept_pairs")}
     workers = {r[0] for r in con.execute("SELECT worker_id FROM workers").fetchall()}
     s_edits = q("SELECT seq, op, shift_id, ward_code, role, start_ts, end_ts, required_staff, changed_at "

@@ -29,22 +29,28 @@ SHIFTS = [  # id, start, end, staff
     (18, "17 04:00", "17 12:00", 1),  # nobody, ends at noon on the 17th
 ]
 PAIRS = [(10, 2), (11, 1), (11, 2), (12, 1), (13, 2), (15, 1)]
-OFFERS = [(1, "17 00:00", "18 00:00"), (2, "17 09:00", "17 17:00"), (3, "17 06:00", "17 13:00"), (3, "17 07:00", "17 08:00"),
-          (3, "17 13:00", "17 18:00"), (4, "17 09:00", "17 12:00"), (4, "17 13:00", "17 17:00"), (4, "13 00:00", "16 00:00")]
+OFFERS = [(1, "17 00:00", "18 00:00"), (2, "17 09:00", "17 17:00"), (3, "17 06:00", "17 13:00"),
+          (3, "17 07:00", "17 08:00"),
+          (3, "17 13:00", "17 18:00"), (4, "17 09:00", "17 12:00"), (4, "17 13:00", "17 17:00"),
+          (4, "13 00:00", "16 00:00")]
 WHEN = dt.datetime(2024, 1, 1)
 TABLES = {
     "wards": [("ED", "Emergency", "North", 20, dt.date(2020, 1, 1))],
     "timeframes": [(1, t("17 09:00"), t("17 17:00"), "day"), (2, t("14 22:00"), t("15 06:00"), "night")],
-    "workers": [(i, name, "RN", "ED", 1.0, dt.date(2020, 1, 1), WHEN) for i, name in enumerate(("Ada", "Ben", "Cy", "Dee", "Eli"), 1)],
+    "workers": [(i, name, "RN", "ED", 1.0, dt.date(2020, 1, 1), WHEN)
+                for i, name in enumerate(("Ada", "Ben", "Cy", "Dee", "Eli"), 1)],
     "shifts": [(i, " ed", "RN", t(a), t(b), n, WHEN, None) for i, a, b, n in SHIFTS],
     "assignments": [(s, w, WHEN) for s, w in PAIRS],
     "availability": [(w, t(a), t(b), WHEN) for w, a, b in OFFERS],
     "shift_changes": [
-        (2, "delete", 14, None, None, None, None, None, WHEN), (3, " Upsert", 14, "ED", "RN", t("30 07:00"), t("30 15:00"), 3, WHEN),
-        (4, "delete", 15, None, None, None, None, None, WHEN), (5, "upsert", 19, "ED", "RN", t("21 07:00"), t("21 15:00"), 1, WHEN),
+        (2, "delete", 14, None, None, None, None, None, WHEN),
+        (3, " Upsert", 14, "ED", "RN", t("30 07:00"), t("30 15:00"), 3, WHEN),
+        (4, "delete", 15, None, None, None, None, None, WHEN),
+        (5, "upsert", 19, "ED", "RN", t("21 07:00"), t("21 15:00"), 1, WHEN),
         (6, "delete", 99, None, None, None, None, None, WHEN)],
     "assignment_changes": [(n, op, s, w, WHEN, WHEN) for n, (op, s, w) in enumerate(
-        [("delete", 12, 1), ("upsert", 12, 3), ("upsert", 14, 4), ("delete", 14, 4), ("upsert", 13, 2), ("upsert", 15, 3)], 1)],
+        [("delete", 12, 1), ("upsert", 12, 3), ("upsert", 14, 4), ("delete", 14, 4), ("upsert", 13, 2),
+         ("upsert", 15, 3)], 1)],
 }
 
 
@@ -60,7 +66,8 @@ def pairs(df, *columns):
     return sorted(tuple(r) for r in df.select(*columns).collect())
 
 
-PLANNED = {"period": [(11, 1), (11, 2), (12, 1), (13, 2), (15, 1)], "remaining": [(12, 1), (13, 2), (15, 1)], "now": [(12, 1)]}
+PLANNED = {"period": [(11, 1), (11, 2), (12, 1), (13, 2), (15, 1)], "remaining": [(12, 1), (13, 2), (15, 1)],
+           "now": [(12, 1)]}
 OPEN = {"period": [(12, 1), (14, 1), (18, 1)], "remaining": [(12, 1), (14, 1)], "now": [(12, 1)]}
 
 
@@ -76,9 +83,12 @@ def test_now_looks_into_the_previous_period(spark, folder):
 
 
 def test_available_workers_in_both_readings(spark, folder):
-    assert pairs(jobs.available_workers(spark, folder), "timeframe_id", "worker_id") == [(1, 2), (1, 3), (1, 4), (1, 5), (2, 3), (2, 4), (2, 5)]
-    assert pairs(jobs.declared_available_workers(spark, folder), "timeframe_id", "worker_id") == [(1, 2), (1, 3), (2, 4)]
-    assert pairs(reports.timeframe_available_counts(spark, folder), "timeframe_id", "free", "declared") == [(1, 4, 2), (2, 3, 1)]
+    assert pairs(jobs.available_workers(spark, folder), "timeframe_id",
+                 "worker_id") == [(1, 2), (1, 3), (1, 4), (1, 5), (2, 3), (2, 4), (2, 5)]
+    assert pairs(jobs.declared_available_workers(spark, folder), "timeframe_id",
+                 "worker_id") == [(1, 2), (1, 3), (2, 4)]
+    assert pairs(reports.timeframe_available_counts(spark, folder), "timeframe_id", "free",
+                 "declared") == [(1, 4, 2), (2, 3, 1)]
 
 
 def test_the_three_views_answer_sql(spark, folder):
@@ -91,7 +101,8 @@ def test_the_three_views_answer_sql(spark, folder):
 
 
 def test_schedule_offers_and_conflicts(spark, folder):
-    assert pairs(jobs.worker_schedule(spark, folder), "worker_id", "shift_no", "shift_id") == [(1, 1, 11), (1, 2, 12), (1, 3, 15), (2, 1, 11), (2, 2, 13)]
+    assert pairs(jobs.worker_schedule(spark, folder), "worker_id", "shift_no",
+                 "shift_id") == [(1, 1, 11), (1, 2, 12), (1, 3, 15), (2, 1, 11), (2, 2, 13)]
     spans = pairs(jobs.merge_availability(spark, folder), "worker_id", "start_ts", "end_ts")
     assert len(spans) == 6 and (3, t("17 06:00"), t("17 18:00")) in spans
     assert pairs(reports.double_bookings(spark, folder), "worker_id") == [(1,), (2,)]
@@ -101,7 +112,8 @@ def test_edits_move_remove_and_hand_over(spark, folder):
     shifts = edits.apply_shift_changes(spark, folder)
     assert pairs(shifts, "shift_id") == [(i,) for i in (10, 11, 12, 13, 14, 16, 17, 18, 19)]
     assert pairs(shifts.filter("shift_id = 14"), "start_ts", "required_staff") == [(t("30 07:00"), 3)]
-    assert pairs(edits.apply_assignment_changes(spark, folder), "shift_id", "worker_id") == [(10, 2), (11, 1), (11, 2), (12, 3), (13, 2)]
+    assert pairs(edits.apply_assignment_changes(spark, folder), "shift_id",
+                 "worker_id") == [(10, 2), (11, 1), (11, 2), (12, 3), (13, 2)]
 
 
 def test_one_of_two_clashing_bookings_is_released(spark, folder):

@@ -82,7 +82,8 @@ def test_live_roster_from_both_logs_with_restart(spark, small_dir):
 
 
 def table(spark, path):
-    return batches.BatchTable(spark, path, spark.createDataFrame([], "k long, seq long, v string").schema, batches.newest_edit(["k"]))
+    return batches.BatchTable(spark, path, spark.createDataFrame([], "k long, seq long, v string").schema,
+                              batches.newest_edit(["k"]))
 
 
 def test_interrupted_writes_do_not_count(spark, tmp_path):
@@ -114,6 +115,7 @@ def test_merged_folders_change_nothing(spark, tmp_path, monkeypatch):
 def test_hours_keep_their_digits_when_clocks_change(spark):
     """02:30 on 10 March 2024 does not exist in New York, the zone of this session."""
     df = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2024-03-10 02:30:00', TIMESTAMP_NTZ'2024-11-03 01:30:00')) AS at")
-    back = df.withColumn("instant", counts.wall_to_instant("at")).withColumn("back", counts.instant_to_wall("instant"))
+    back = df.withColumn("instant",
+                         counts.wall_to_instant("at")).withColumn("back", counts.instant_to_wall("instant"))
     assert all(r["at"] == r.back for r in back.collect())
     assert [r[0] for r in back.select(F.unix_micros("instant") % 3_600_000_000).collect()] == [1_800_000_000] * 2
