@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, functions as F
+from pyspark.sql import DataFrame, Row, functions as F
 
 from .staging import staged
 
@@ -22,12 +22,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least).distinct()
 
 
-def _written(edges: DataFrame) -> tuple[DataFrame, dict]:
+def _written(edges: DataFrame) -> tuple[DataFrame, Row]:
     """The edges read back from the shared folder, and figures that change if they do."""
-    seen = Observation()
-    figures = (F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x"),
-               F.sum(F.xxhash64("b", "a") % 1_000_003).alias("s"))
-    return staged(edges.observe(seen, *figures), "links"), seen.get
+    edges = staged(edges, "links")
+    return edges, edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1_000_003)).first()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
