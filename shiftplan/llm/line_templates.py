@@ -1,10 +1,11 @@
 """Lines that recur across documents in all but their variable fields.
 
 Lines are parsed as log lines are: numbers are masked, and a tree of fixed depth sorts lines by
-their number of words and then by their leading words. In a leaf, a word that recurs at its place is
-fixed and any other word is a variable field. The fixed words of a line are its template. If most
-words of a template are fixed and it occurs in many documents, it is boilerplate: the first
-document keeps its lines and all later ones lose theirs.
+their number of words and then by their leading words. In a leaf, a fixed word stands at its place in
+every line of its template, and a value of a variable field only in some of them. So the words of a line
+that most lines of the leaf share are its template, whatever the leaf's size. A template that occurs in
+more documents than chance explains is boilerplate: the first document keeps its lines and all later ones
+lose theirs.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from .expressions import let
 from .staging import read_table, row_key, staged
 
 LEADING_WORDS = 3
+MIN_FIXED_SHARE = 0.7
 #: Shorter lines recur by chance.
 MIN_WORDS = 5
 MIN_DOCUMENTS = 10
-MIN_FIXED_SHARE = 0.7
 
 
 def _words(line: Column) -> Column:
@@ -30,29 +31,42 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     """Every line of at least ``MIN_WORDS`` words with its leaf in the tree."""
     masked = F.regexp_replace("text", "[0-9]+", "0")
     lines = docs.select("doc_id", row_key().alias("key"), F.posexplode(F.split(masked, "\n")).alias("line", "string"))
-    lines = lines.select("doc_id", "key", "line", _words(F.col("string")).alias("words")).filter(F.size("words") >= MIN_WORDS)
-    return lines.withColumn("leaf", F.xxhash64(F.size("words"), *(F.col("words")[i] for i in range(LEADING_WORDS))))
+    lines = lines.withColumn("words", _words(F.col("string"))).withColumn("n", F.size("words"))
+    return lines.filter(F.col("n") >= MIN_WORDS).withColumn("leaf", F.xxhash64("n", *(F.get("words", F.lit(i)) for i in range(LEADING_WORDS))))
+
+
+def _template(words: Column, n: Column) -> Column:
+    """The most frequent words of a line, as many as must be fixed and all that are as frequent as those."""
+    least = F.ceil(MIN_FIXED_SHARE * n).cast("int")
+    return let(F.get(F.sort_array(words["count"], asc=False), least - 1),
+               lambda count: F.filter(words, lambda w: w["count"] >= count))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, key, line`` of the lines to drop; lines count from 0."""
     lines = parsed_lines(docs)
-    busy = lines.select("leaf", "key").distinct().groupBy("leaf").count().filter(F.col("count") >= MIN_DOCUMENTS)
+    busy = (lines.select("leaf", "n", "doc_id", "key").distinct().groupBy("leaf", "n").count()
+            .filter(F.col("count") >= MIN_DOCUMENTS))
     lines = lines.join(broadcast_if_small(staged(busy.select("leaf"), "busy-leaves")), "leaf", "left_semi")
-    lines = staged(lines.withColumn("words", F.transform("words", lambda w: F.xxhash64(w))), "busy-lines")
-    words = lines.select("doc_id", "key", "line", "leaf", F.size("words").alias("n"),
-                         F.posexplode("words").alias("at", "word"))
-    fixed = words.groupBy("leaf", "at", "word").count().filter(F.col("count") >= MIN_DOCUMENTS).drop("count")
-    templates = (words.join(broadcast_if_small(staged(fixed, "fixed-words")), ["leaf", "at", "word"], "left_semi")
-                 .groupBy("doc_id", "key", "line", "leaf", "n")
-                 .agg(F.count("*").alias("fixed"), F.bit_xor(F.xxhash64("at", "word")).alias("template"))
-                 .filter(F.col("fixed") >= MIN_FIXED_SHARE * F.col("n")))
-    templates = staged(templates.select("doc_id", "key", "line", "leaf", "template"), "line-templates")
+    lettered = F.regexp_count("string", F.lit(r"\p{L}\S*"))
+    hashes = F.transform("words", lambda word, at: F.xxhash64("leaf", at, word))
+    lines = staged(lines.select("doc_id", "key", "line", "leaf", "n", lettered.alias("lettered"), hashes.alias("words"))
+                   .filter("lettered > 0").withColumn("row", F.monotonically_increasing_id()), "busy-lines")
+    words = lines.select("row", "n", F.explode("words").alias("word"))
+    recurring = staged(words.groupBy("word").count().filter("count > 1"), "recurring-words")
+    templates = (words.join(broadcast_if_small(recurring), "word").groupBy("row", "n")
+                 .agg(F.collect_set(F.struct("count", "word")).alias("words"))
+                 .select("row", _template(F.col("words"), F.col("n")).alias("words")).filter("words IS NOT NULL")
+                 .select("row", F.size("words").alias("fixed"), F.xxhash64(F.array_sort(F.col("words")["word"])).alias("template")))
+    telling = F.col("fixed") - F.col("n") + F.col("lettered")
+    templates = staged(lines.drop("words").join(templates, "row")
+                       .select("doc_id", "key", "line", "leaf", "n", telling.alias("telling"), "template"), "line-templates")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    shared = (templates.select("leaf", "template", "doc_id", "key").distinct().groupBy("leaf", "template")
-              .agg(F.count("*").alias("documents"), F.min(place).alias("first"))
+    shared = (templates.groupBy("leaf", "n", "template", "doc_id", "key").agg(F.max("telling").alias("telling"))
+              .groupBy("leaf", "n", "template")
+              .agg(F.count("*").alias("documents"), F.max("telling").alias("telling"), F.min(place).alias("first"))
               .filter(F.col("documents") >= MIN_DOCUMENTS))
-    shared = staged(shared, "shared-templates")  # read back, so that the join can split a template that very many lines have
+    shared = staged(shared.select("leaf", "template", "first"), "shared-templates")  # read back, so that the join can split a template that very many lines have
     return (templates.join(shared, ["leaf", "template"]).filter(place != F.col("first"))
             .select("doc_id", "key", "line"))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from shiftplan.llm import line_templates
 
 
@@ -31,3 +33,12 @@ def test_few_documents_repeated_rows_and_an_empty_table_lose_nothing(spark):
     few = docs.filter("doc_id < 5")
     assert line_templates.drop_recurring_lines(few).filter("dropped_lines > 0").count() == 0
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n", [600, 10_000])
+def test_variable_fields_are_told_from_fixed_words_in_a_corpus_of_any_size(spark, n):
+    rng = random.Random(5)
+    values = ["".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, f"This page was written by {rng.choice(values[:100])} for readers in {rng.choice(values[100:])}")
+                                  for i in range(n)], "doc_id long, text string")
+    assert line_templates.drop_recurring_lines(docs).filter("dropped_lines = 1").count() == n - 1
