@@ -1,7 +1,8 @@
 """Documents that contain benchmark questions, also with other names, numbers or units.
 
 Texts become templates: a capitalised word, a number and a unit after a number are replaced by
-placeholders of their type. Windows of five template words are looked up among those of the
+placeholders of their type. A second template, of the text in lower case, finds copies whose names have
+lost their capitals. Windows of five template words are looked up among those of the
 benchmark. A document holds a question if at least 80 percent of the question's windows are found
 in stretches that line up with it, and if the values in the placeholders are consistent: wherever
 the question repeats a value, the document repeats the value that it has in its place.
@@ -49,10 +50,11 @@ def windows(words: Column, sizes: list[int]) -> Column:
 def question_windows(benchmark: DataFrame) -> DataFrame:
     """``item_id, question, size, n_windows, item_at, hash``; a question shorter than a window is one window.
 
-    ``question`` is the text's plain words. Null texts, and questions without a window that has
+    ``question`` is the text's plain words, once as they are and once in lower case. Null texts, and questions without a window that has
     enough words beside placeholders, have no rows.
     """
-    items = benchmark.select("item_id", plain_words(F.col("text")).alias("question")).filter("question != ''").distinct()
+    items = benchmark.select("item_id", plain_words(F.col("text")).alias("question")).filter("question != ''")
+    items = items.union(items.withColumn("question", F.lower("question"))).distinct()
     items = items.withColumn("words", F.split(template(F.col("question")), " "))
     items = items.withColumn("size", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
     places = items.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("item_at"))
@@ -64,11 +66,17 @@ def question_windows(benchmark: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("item_id", "question").agg(F.count("*").alias("n_windows")), ["item_id", "question"])
 
 
+def _document_windows(text: Column, sizes: list[int]) -> Column:
+    """Windows of a text's template, and those that differ in the template of its lower case."""
+    return let(plain_words(text), lambda words: let(windows(template(words), sizes), lambda named: F.concat(
+        named, F.filter(windows(template(F.lower(words)), sizes), lambda run, i: run["hash"] != named[i]["hash"]))))
+
+
 def _stretches(docs: DataFrame, asked: DataFrame) -> DataFrame:
     """Stretches of each document that line up with a question, gathered by document and question."""
     sizes = sorted(r.size for r in asked.select("size").distinct().collect()) or [WINDOW_WORDS]
     runs = docs.select("doc_id", row_key().alias("key"),
-                       F.explode(windows(template(plain_words(F.col("text"))), sizes)).alias("run"))
+                       F.explode(_document_windows(F.col("text"), sizes)).alias("run"))
     found = runs.select("doc_id", "key", "run.at", "run.hash").join(broadcast_if_small(asked), "hash")
     item = ["doc_id", "key", "item_id", "question", "size", "n_windows"]
     lined_up = found.groupBy(*item, (F.col("at") - F.col("item_at")).alias("shift")).agg(
@@ -113,12 +121,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     held = staged(_stretches(docs, asked), "lined-up-stretches").withColumnsRenamed({"doc_id": "its_id", "key": "its_key"})
     same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("key") == F.col("its_key"))
     texts = docs.select("doc_id", "text", row_key().alias("key")).join(broadcast_if_small(held), same)
-    judged = texts.select("doc_id", "key", "item_id", "n_windows",
+    judged = texts.select("doc_id", "key", "item_id", "question", "n_windows",
                           _judged(*map(F.col, ("text", "question", "stretches", "size"))).alias("judged"))
     windows_held = F.aggregate("judged", F.lit(0).cast("bigint"), lambda total, s: total + s["n"])
-    return (judged.select("doc_id", "item_id", F.least(F.lit(1.0), windows_held / F.col("n_windows")).alias("share"),
-                          F.exists("judged", lambda s: s["changed"] & (s["n"] > 0)).alias("changed"), "key")
-            .filter(F.col("share") >= MIN_SHARE).distinct())
+    found = judged.select("doc_id", "item_id", F.least(F.lit(1.0), windows_held / F.col("n_windows")).alias("share"),
+                          F.exists("judged", lambda s: s["changed"] & (s["n"] > 0)).alias("changed"), "key", "question")
+    return (found.filter(F.col("share") >= MIN_SHARE).groupBy("doc_id", "item_id", "key", F.lower("question").alias("question"))
+            .agg(F.max("share").alias("share"), F.bool_or("changed").alias("changed"))
+            .select("doc_id", "item_id", "share", "changed", "key").distinct())
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -33,3 +33,13 @@ def test_empty_tables(spark):
     bench = docs.withColumnRenamed("doc_id", "item_id")
     assert decontaminate.contaminated(docs.limit(0), bench).count() == 0
     assert decontaminate.contaminated(docs, bench.limit(0)).count() == 0
+
+
+def found(spark, text, question):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    return decontaminate.contaminated(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+
+
+def test_a_copy_in_lower_case_is_found(spark):
+    (row,) = found(spark, f"so they ask: {QUESTION.lower()}", QUESTION)
+    assert row.share == 1 and not row.changed
