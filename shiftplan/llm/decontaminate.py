@@ -80,15 +80,19 @@ def _stretches(docs: DataFrame, asked: DataFrame) -> DataFrame:
     found = runs.select("doc_id", "key", "run.at", "run.hash").join(broadcast_if_small(asked), "hash")
     item = ["doc_id", "key", "item_id", "question", "size", "n_windows"]
     lined_up = found.groupBy(*item, (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.countDistinct("item_at").alias("n"), F.min("item_at").alias("low"), F.max("item_at").alias("high"))
-    together = lined_up.groupBy(*item).agg(F.sum("n").alias("found"),
-                                           F.collect_list(F.struct("shift", "n", "low", "high")).alias("stretches"))
-    return together.filter(F.col("found") >= MIN_SHARE * F.col("n_windows"))
+        F.collect_set("item_at").alias("held"))
+    together = lined_up.groupBy(*item).agg(F.collect_list(F.struct("shift", "held")).alias("stretches"))
+    return together.filter(_different(F.col("stretches")) >= MIN_SHARE * F.col("n_windows"))
+
+
+def _different(stretches: Column) -> Column:
+    """How many windows of the question the stretches hold, each counted once."""
+    return F.size(F.array_distinct(F.flatten(stretches["held"])))
 
 
 def _values(stretch: Column, size: Column, asked: Column, shape: Column, given: Column) -> Column:
     """Pairs of the question's and the document's value for each placeholder in a stretch."""
-    places = F.filter(F.sequence(stretch["low"], stretch["high"] + size - 1), lambda i: shape[i].startswith("<"))
+    places = F.filter(F.sequence(F.array_min(stretch["held"]), F.array_max(stretch["held"]) + size - 1), lambda i: shape[i].startswith("<"))
     return F.transform(places, lambda i: F.struct(F.lower(asked[i]).alias("asked"),
                                                   F.lower(F.get(given, i + stretch["shift"])).alias("given")))
 
@@ -98,10 +102,10 @@ def _consistent(values: Column) -> Column:
 
 
 def _judged(text: Column, question: Column, stretches: Column, size: Column) -> Column:
-    """For each stretch its windows, 0 if its values are inconsistent, and whether a value differs from the question's."""
+    """For each stretch its windows, none if its values are inconsistent, and whether a value differs from the question's."""
     def judge(stretch: Column, asked: Column, shape: Column, given: Column) -> Column:
         return let(_values(stretch, size, asked, shape, given), lambda values: F.struct(
-            F.when(_consistent(values), stretch["n"]).otherwise(F.lit(0)).alias("n"),
+            F.when(_consistent(values), stretch["held"]).otherwise(F.array().cast("array<int>")).alias("held"),
             F.exists(values, lambda v: v["asked"] != v["given"]).alias("changed")))
 
     return let(F.split(plain_words(text), " "), lambda given: let(F.split(question, " "), lambda asked: let(
@@ -123,9 +127,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", row_key().alias("key")).join(broadcast_if_small(held), same)
     judged = texts.select("doc_id", "key", "item_id", "question", "n_windows",
                           _judged(*map(F.col, ("text", "question", "stretches", "size"))).alias("judged"))
-    windows_held = F.aggregate("judged", F.lit(0).cast("bigint"), lambda total, s: total + s["n"])
-    found = judged.select("doc_id", "item_id", F.least(F.lit(1.0), windows_held / F.col("n_windows")).alias("share"),
-                          F.exists("judged", lambda s: s["changed"] & (s["n"] > 0)).alias("changed"), "key", "question")
+    found = judged.select("doc_id", "item_id", (_different(F.col("judged")) / F.col("n_windows")).alias("share"),
+                          F.exists("judged", lambda s: s["changed"] & (F.size(s["held"]) > 0)).alias("changed"), "key", "question")
     return (found.filter(F.col("share") >= MIN_SHARE).groupBy("doc_id", "item_id", "key", F.lower("question").alias("question"))
             .agg(F.max("share").alias("share"), F.bool_or("changed").alias("changed"))
             .select("doc_id", "item_id", "share", "changed", "key").distinct())

@@ -43,3 +43,9 @@ def found(spark, text, question):
 def test_a_copy_in_lower_case_is_found(spark):
     (row,) = found(spark, f"so they ask: {QUESTION.lower()}", QUESTION)
     assert row.share == 1 and not row.changed
+
+
+def test_a_repeated_phrase_of_a_question_counts_once(spark):
+    page = " ".join(f"Which of the following is {end}?" for end in ("a prime", "not a mammal", "an acid", "made of tin", "a verb",
+                                                                  "the oldest", "in Peru", "a fungus", "true"))
+    assert found(spark, page, "Which of the following is the largest planet in our solar system?") == []
