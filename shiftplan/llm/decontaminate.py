@@ -4,8 +4,9 @@ Texts become templates: a capitalised word, a number and a unit after a number a
 placeholders of their type. A second template, of the text in lower case, finds copies whose names have
 lost their capitals. Windows of five template words are looked up among those of the
 benchmark. A document holds a question if at least 80 percent of the question's windows are found
-in stretches that line up with it, and if the values in the placeholders are consistent: wherever
-the question repeats a value, the document repeats the value that it has in its place.
+in stretches that line up with it. Values in placeholders must be consistent: wherever the question
+repeats a value, the document repeats the value that it has in its place. A window with a value that
+breaks this does not count.
 """
 
 from __future__ import annotations
@@ -91,21 +92,34 @@ def _different(stretches: Column) -> Column:
 
 
 def _values(stretch: Column, size: Column, asked: Column, shape: Column, given: Column) -> Column:
-    """Pairs of the question's and the document's value for each placeholder in a stretch."""
+    """Place, and the question's and the document's value for each placeholder in a stretch."""
     places = F.filter(F.sequence(F.array_min(stretch["held"]), F.array_max(stretch["held"]) + size - 1), lambda i: shape[i].startswith("<"))
-    return F.transform(places, lambda i: F.struct(F.lower(asked[i]).alias("asked"),
+    return F.transform(places, lambda i: F.struct(i.alias("at"), F.lower(asked[i]).alias("asked"),
                                                   F.lower(F.get(given, i + stretch["shift"])).alias("given")))
 
 
-def _consistent(values: Column) -> Column:
-    return F.size(F.array_distinct(values)) == F.size(F.array_distinct(F.transform(values, lambda v: v["asked"])))
+def _inconsistent(values: Column) -> Column:
+    """Values other than the one that stands most often for the same value of the question, or as often and unchanged."""
+    def vote(v: Column) -> Column:
+        times = F.size(F.filter(values, lambda u: (u["asked"] == v["asked"]) & (u["given"] == v["given"])))
+        return F.struct(v["at"].alias("at"), v["asked"].alias("asked"),
+                        F.struct(times.alias("times"), (v["asked"] == v["given"]).alias("same"), v["given"].alias("given")).alias("vote"))
+
+    return let(F.transform(values, vote), lambda votes: F.filter(votes, lambda v: F.exists(
+        votes, lambda u: (u["asked"] == v["asked"]) & (u["vote"] > v["vote"]))))
+
+
+def _consistent(held: Column, size: Column, values: Column) -> Column:
+    """Windows without an inconsistent value."""
+    return let(_inconsistent(values), lambda wrong: F.filter(
+        held, lambda at: ~F.exists(wrong, lambda v: (v["at"] >= at) & (v["at"] < at + size))))
 
 
 def _judged(text: Column, question: Column, stretches: Column, size: Column) -> Column:
-    """For each stretch its windows, none if its values are inconsistent, and whether a value differs from the question's."""
+    """For each stretch its windows with consistent values, and whether a value differs from the question's."""
     def judge(stretch: Column, asked: Column, shape: Column, given: Column) -> Column:
         return let(_values(stretch, size, asked, shape, given), lambda values: F.struct(
-            F.when(_consistent(values), stretch["held"]).otherwise(F.array().cast("array<int>")).alias("held"),
+            _consistent(stretch["held"], size, values).alias("held"),
             F.exists(values, lambda v: v["asked"] != v["given"]).alias("changed")))
 
     return let(F.split(plain_words(text), " "), lambda given: let(F.split(question, " "), lambda asked: let(

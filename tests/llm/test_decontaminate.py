@@ -49,3 +49,10 @@ def test_a_repeated_phrase_of_a_question_counts_once(spark):
     page = " ".join(f"Which of the following is {end}?" for end in ("a prime", "not a mammal", "an acid", "made of tin", "a verb",
                                                                   "the oldest", "in Peru", "a fungus", "true"))
     assert found(spark, page, "Which of the following is the largest planet in our solar system?") == []
+
+
+def test_one_inconsistent_value_discounts_only_its_own_windows(spark):
+    question = ("a farmer keeps 12 hens in the old barn behind the mill and feeds them twice before noon while the other 12 hens "
+                "stay outside near the river until someone brings them home for the night so how many hens are there")
+    (row,) = found(spark, question.replace("other 12", "other 13"), question)
+    assert 0.8 <= row.share < 1 and row.changed
