@@ -3,8 +3,9 @@
 Each text is scanned for assignments to names such as ``password``, for cloud access keys and for long
 hexadecimal strings. It is also scanned for other strings that look random. Hashes of all values found are
 aggregated over the corpus by distinct repositories and owners: a value that several owners have is a
-widely copied example, and one that belongs to one owner looks live. Random-looking strings count as
-findings only if they look live.
+widely copied example, and one that belongs to one owner looks live. A text that several owners have
+counts for one of them, so copies of a document do not make an example of what it holds. Random-looking
+strings count as findings unless they are examples.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .staging import read_table, staged
 
-#: Kinds in their order at the same place. The last one is a finding only if it looks live.
+#: Kinds in their order at the same place. The last one is a finding unless it is an example.
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.I | re.A)
@@ -57,19 +58,19 @@ def scan(text: str | None) -> list[Span]:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, repository, owner, spans`` for every row of ``docs``."""
+    """``doc_id, repository, owner, digest, spans`` for every row of ``docs``; ``digest`` is a hash of the text."""
     span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [[dict(zip(("start", "kind", "end", "value"), s)) for s in scan(t.as_py())]
-                     for t in batch.column(3)]
-            yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.list_(span))],
-                                  ["doc_id", "repository", "owner", "spans"])
+                     for t in batch.column(4)]
+            yield pa.record_batch([*batch.columns[:4], pa.array(found, pa.list_(span))],
+                                  ["doc_id", "repository", "owner", "digest", "spans"])
 
     kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", "repository", "owner"))
-    return docs.select("doc_id", "repository", "owner", "text").mapInArrow(
-        run, kinds + ", spans array<struct<start: bigint, kind: int, end: bigint, value: bigint>>")
+    return docs.select("doc_id", "repository", "owner", F.xxhash64("text").alias("digest"), "text").mapInArrow(
+        run, kinds + ", digest bigint, spans array<struct<start: bigint, kind: int, end: bigint, value: bigint>>")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -77,16 +78,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Reads ``doc_id``, ``repository``, ``owner`` and ``text``; other columns are ignored. Returns ``doc_id`` and
     ``findings``, an array in order of place of ``start``, ``kind`` (an index of ``KINDS``), ``end``, ``owners`` and
-    ``repositories`` that have the value, and ``live`` (one owner only). Null and empty texts have none. Rows
+    ``repositories`` that have the value, and ``live`` (one owner only). Equal texts count for one owner. Null and empty texts have none. Rows
     without an owner or a repository count as one unnamed owner or repository. Repeated rows each return.
     """
     rows = staged(candidates(docs).withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
-    spans = rows.select("row", "repository", "owner", F.explode("spans").alias("span"))
-    held = spans.select(F.col("span.value").alias("value"), "repository", "owner").distinct()
-    by_owner = held.groupBy("value", "owner").agg(F.count("*").alias("n"))
-    known = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
+    spans = rows.select("row", "repository", "owner", "digest", F.explode("spans").alias("span"))
+    held = spans.select(F.col("span.value").alias("value"), "repository", "owner", "digest")
+    texts = held.groupBy("value", "digest").agg(F.min("owner").alias("owner"))
+    owners = texts.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
+    repositories = held.select("value", "repository", "owner").distinct().groupBy("value").agg(F.count("*").alias("repositories"))
+    known = owners.join(repositories, "value")
     judged = spans.select("row", "span.*").join(known, "value").withColumn("live", F.col("owners") == 1)
-    findings = (judged.filter((F.col("kind") < KINDS.index("random")) | F.col("live")).groupBy("row")
+    findings = (judged.filter((F.col("kind") < KINDS.index("random")) | (F.col("owners") < EXAMPLE_OWNERS)).groupBy("row")
                 .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", "live"))).alias("findings")))
     none = F.array().cast(findings.schema["findings"].dataType)
     return rows.select("row", "doc_id").join(findings, "row", "left").select("doc_id", F.coalesce("findings", none).alias("findings"))

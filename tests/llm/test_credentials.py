@@ -30,7 +30,7 @@ def test_base_spans_equal_plain_patterns():
         assert [s[:3] for s in credentials.scan(text) if s[1] < 3] == plain_spans(text), text
 
 
-def test_random_strings_count_only_if_one_owner_has_them(spark, tmp_path):
+def test_random_strings_count_unless_several_owners_have_them(spark, tmp_path):
     own, copied = "xK9fQ2mZ7pLw4RtY8vBn", "Ab1Cd2Ef3Gh4Ij5Kl6Mn7"
     texts = [f"é {own} password = hunter22", f"{copied} and {own}", copied, f"token: {copied}", None, "",
              "clean words only"]
@@ -49,6 +49,14 @@ def test_random_strings_count_only_if_one_owner_has_them(spark, tmp_path):
     assert by_id[4].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_random_strings_stay_findings_until_three_owners_have_them_in_different_texts(spark):
+    shared, copied = "xK9fQ2mZ7pLw4RtY8vBn", "Ab1Cd2Ef3Gh4Ij5Kl6Mn7"
+    rows = [(1, "a", f"first {shared}"), (2, "b", f"second {shared}")] + [(i, f"owner{i}", f"{copied} in one text") for i in range(3, 7)]
+    docs = spark.createDataFrame([(i, i, owner, text) for i, owner, text in rows], "doc_id long, repository long, owner string, text string")
+    got = {r.doc_id: [(f.owners, f.repositories, f.live) for f in r.findings] for r in credentials.find_secrets(docs).collect()}
+    assert got == {1: [(2, 2, False)], 2: [(2, 2, False)]} | {i: [(1, 4, True)] for i in range(3, 7)}
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert credentials.find_secrets(spark.createDataFrame([],
                                                           "doc_id long, repository long, owner string, text string")).count() == 0
