@@ -18,26 +18,35 @@ from .staging import read_table, row_key, staged
 
 LEADING_WORDS = 3
 MIN_FIXED_SHARE = 0.7
-#: Shorter lines recur by chance.
+#: Shorter lines have no variable fields but numbers, and chance repeats them the more often the shorter they are.
 MIN_WORDS = 5
+SHORT_LINE_DOCUMENTS = 80
 MIN_DOCUMENTS = 10
+#: So many fixed words with letters do not recur by chance: the second document loses them.
+TELLING_WORDS = 10
 
 
 def _words(line: Column) -> Column:
     return F.filter(F.split(line, r"\s+"), lambda w: w != "")
 
 
+def least_documents(n: Column, telling: Column) -> Column:
+    """Documents that a template of ``n`` words must occur in, ``telling`` of them fixed and with letters."""
+    return (F.when(n < MIN_WORDS, F.ceil(SHORT_LINE_DOCUMENTS / n))
+            .when(telling >= TELLING_WORDS, F.lit(2)).otherwise(F.lit(MIN_DOCUMENTS)))
+
+
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """Every line of at least ``MIN_WORDS`` words with its leaf in the tree."""
+    """Every line that has words, with its leaf in the tree."""
     masked = F.regexp_replace("text", "[0-9]+", "0")
     lines = docs.select("doc_id", row_key().alias("key"), F.posexplode(F.split(masked, "\n")).alias("line", "string"))
     lines = lines.withColumn("words", _words(F.col("string"))).withColumn("n", F.size("words"))
-    return lines.filter(F.col("n") >= MIN_WORDS).withColumn("leaf", F.xxhash64("n", *(F.get("words", F.lit(i)) for i in range(LEADING_WORDS))))
+    return lines.filter("n > 0").withColumn("leaf", F.xxhash64("n", *(F.get("words", F.lit(i)) for i in range(LEADING_WORDS))))
 
 
 def _template(words: Column, n: Column) -> Column:
     """The most frequent words of a line, as many as must be fixed and all that are as frequent as those."""
-    least = F.ceil(MIN_FIXED_SHARE * n).cast("int")
+    least = F.when(n < MIN_WORDS, n).otherwise(F.ceil(MIN_FIXED_SHARE * n)).cast("int")
     return let(F.get(F.sort_array(words["count"], asc=False), least - 1),
                lambda count: F.filter(words, lambda w: w["count"] >= count))
 
@@ -46,7 +55,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, key, line`` of the lines to drop; lines count from 0."""
     lines = parsed_lines(docs)
     busy = (lines.select("leaf", "n", "doc_id", "key").distinct().groupBy("leaf", "n").count()
-            .filter(F.col("count") >= MIN_DOCUMENTS))
+            .filter(F.col("count") >= least_documents(F.col("n"), F.col("n"))))
     lines = lines.join(broadcast_if_small(staged(busy.select("leaf"), "busy-leaves")), "leaf", "left_semi")
     lettered = F.regexp_count("string", F.lit(r"\p{L}\S*"))
     hashes = F.transform("words", lambda word, at: F.xxhash64("leaf", at, word))
@@ -65,7 +74,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     shared = (templates.groupBy("leaf", "n", "template", "doc_id", "key").agg(F.max("telling").alias("telling"))
               .groupBy("leaf", "n", "template")
               .agg(F.count("*").alias("documents"), F.max("telling").alias("telling"), F.min(place).alias("first"))
-              .filter(F.col("documents") >= MIN_DOCUMENTS))
+              .filter(F.col("documents") >= least_documents(F.col("n"), F.col("telling"))))
     shared = staged(shared.select("leaf", "template", "first"), "shared-templates")  # read back, so that the join can split a template that very many lines have
     return (templates.join(shared, ["leaf", "template"]).filter(place != F.col("first"))
             .select("doc_id", "key", "line"))

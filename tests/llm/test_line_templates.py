@@ -42,3 +42,14 @@ def test_variable_fields_are_told_from_fixed_words_in_a_corpus_of_any_size(spark
     docs = spark.createDataFrame([(i, f"This page was written by {rng.choice(values[:100])} for readers in {rng.choice(values[100:])}")
                                   for i in range(n)], "doc_id long, text string")
     assert line_templates.drop_recurring_lines(docs).filter("dropped_lines = 1").count() == n - 1
+
+
+def test_long_lines_go_from_the_second_document_on_and_short_ones_if_many_have_them(spark):
+    rng = random.Random(7)
+    passage = " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(50))
+    rows = [(0, passage), (1, f"{passage}\n{' 12.5' * 20}"), (2, ' 31.7' * 20)]
+    rows += [(i, "All rights reserved.\n17\n---") for i in range(10, 110)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got[0] == passage and got[1] == " 12.5" * 20 and got[2] == rows[2][1]
+    assert got[10] == rows[3][1] and all(got[i] == "17\n---" for i in range(11, 110))
