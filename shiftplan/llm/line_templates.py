@@ -26,10 +26,6 @@ MIN_DOCUMENTS = 10
 TELLING_WORDS = 10
 
 
-def _words(line: Column) -> Column:
-    return F.filter(F.split(line, r"\s+"), lambda w: w != "")
-
-
 def least_documents(n: Column, telling: Column) -> Column:
     """Documents that a template of ``n`` words must occur in, ``telling`` of them fixed and with letters."""
     return (F.when(n < MIN_WORDS, F.ceil(SHORT_LINE_DOCUMENTS / n))
@@ -37,47 +33,66 @@ def least_documents(n: Column, telling: Column) -> Column:
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """Every line that has words, with its leaf in the tree."""
-    masked = F.regexp_replace("text", "[0-9]+", "0")
+    """Every line that has a letter, with its leaf in the tree. Words stand between spaces or tabs.
+
+    ``n`` counts repeated spaces as words too; :func:`line_words` has the right number.
+    """
+    masked = F.regexp_replace(F.replace("text", F.lit("\t"), F.lit(" ")), "[0-9]+", "0")
     lines = docs.select("doc_id", row_key().alias("key"), F.posexplode(F.split(masked, "\n")).alias("line", "string"))
-    lines = lines.withColumn("words", _words(F.col("string"))).withColumn("n", F.size("words"))
-    return lines.filter("n > 0").withColumn("leaf", F.xxhash64("n", *(F.get("words", F.lit(i)) for i in range(LEADING_WORDS))))
+    lines = lines.filter(F.col("string").rlike(r"\p{L}")).withColumn("string", F.trim("string"))
+    n = F.octet_length("string") - F.octet_length(F.replace("string", F.lit(" "), F.lit(""))) + 1
+    return lines.withColumn("n", n).withColumn("leaf", F.xxhash64("n", F.substring_index("string", " ", LEADING_WORDS)))
+
+
+def line_words(lines: DataFrame) -> DataFrame:
+    """Each different line once: how many ``times`` it stands in the corpus, its words as hashes with their places, how
+    many they are, and how many have letters."""
+    once = lines.groupBy("leaf", "string").agg(F.count("*").alias("times"))
+    once = once.withColumn("words", F.filter(F.split("string", " "), lambda w: w != ""))
+    return once.select("leaf", F.xxhash64("string").alias("string"), "times", F.size("words").alias("n"),
+                       F.regexp_count("string", F.lit(r"\p{L}\S*")).alias("lettered"),
+                       F.transform("words", lambda word, at: F.xxhash64("leaf", at, word)).alias("words"))
 
 
 def _template(words: Column, n: Column) -> Column:
-    """The most frequent words of a line, as many as must be fixed and all that are as frequent as those."""
+    """The most frequent words of a line, as many as must be fixed and all that are as frequent as those.
+
+    Null if fewer words recur: then the line is no instance of a template.
+    """
     least = F.when(n < MIN_WORDS, n).otherwise(F.ceil(MIN_FIXED_SHARE * n)).cast("int")
     return let(F.get(F.sort_array(words["count"], asc=False), least - 1),
-               lambda count: F.filter(words, lambda w: w["count"] >= count))
+               lambda count: F.when(count.isNotNull(), F.filter(words, lambda w: w["count"] >= count)))
+
+
+def line_templates(lines: DataFrame) -> DataFrame:
+    """``leaf, string, n, telling, template`` of each different line that has a template."""
+    once = staged(line_words(lines), "different-lines")
+    words = once.select("leaf", "string", "n", "lettered", "times", F.explode("words").alias("word"))
+    recurring = staged(words.groupBy("word").agg(F.sum("times").alias("count")).filter("count > 1"), "recurring-words")
+    return (words.join(recurring, "word").groupBy("leaf", "string", "n", "lettered")
+            .agg(F.collect_set(F.struct("count", "word")).alias("words"))
+            .withColumn("words", _template(F.col("words"), F.col("n"))).filter("words IS NOT NULL")
+            .select("leaf", "string", "n", (F.size("words") - F.col("n") + F.col("lettered")).alias("telling"),
+                    F.xxhash64("n", F.array_sort(F.col("words")["word"])).alias("template")))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, key, line`` of the lines to drop; lines count from 0."""
-    lines = parsed_lines(docs)
+    lines = staged(parsed_lines(docs), "parsed-lines")
     busy = (lines.select("leaf", "n", "doc_id", "key").distinct().groupBy("leaf", "n").count()
             .filter(F.col("count") >= least_documents(F.col("n"), F.col("n"))))
     lines = lines.join(broadcast_if_small(staged(busy.select("leaf"), "busy-leaves")), "leaf", "left_semi")
-    lettered = F.regexp_count("string", F.lit(r"\p{L}\S*"))
-    hashes = F.transform("words", lambda word, at: F.xxhash64("leaf", at, word))
-    lines = staged(lines.select("doc_id", "key", "line", "leaf", "n", lettered.alias("lettered"), hashes.alias("words"))
-                   .filter("lettered > 0").withColumn("row", F.monotonically_increasing_id()), "busy-lines")
-    words = lines.select("row", "n", F.explode("words").alias("word"))
-    recurring = staged(words.groupBy("word").count().filter("count > 1"), "recurring-words")
-    templates = (words.join(broadcast_if_small(recurring), "word").groupBy("row", "n")
-                 .agg(F.collect_set(F.struct("count", "word")).alias("words"))
-                 .select("row", _template(F.col("words"), F.col("n")).alias("words")).filter("words IS NOT NULL")
-                 .select("row", F.size("words").alias("fixed"), F.xxhash64(F.array_sort(F.col("words")["word"])).alias("template")))
-    telling = F.col("fixed") - F.col("n") + F.col("lettered")
-    templates = staged(lines.drop("words").join(templates, "row")
-                       .select("doc_id", "key", "line", "leaf", "n", telling.alias("telling"), "template"), "line-templates")
+    found = staged(line_templates(lines), "line-templates")
+    lines = staged(lines.select("doc_id", "key", "line", "leaf", F.xxhash64("string").alias("string"))
+                   .join(broadcast_if_small(found), ["leaf", "string"]).drop("leaf", "string"), "templated-lines")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    shared = (templates.groupBy("leaf", "n", "template", "doc_id", "key").agg(F.max("telling").alias("telling"))
-              .groupBy("leaf", "n", "template")
+    shared = (lines.groupBy("n", "template", "doc_id", "key").agg(F.max("telling").alias("telling"))
+              .groupBy("n", "template")
               .agg(F.count("*").alias("documents"), F.max("telling").alias("telling"), F.min(place).alias("first"))
               .filter(F.col("documents") >= least_documents(F.col("n"), F.col("telling"))))
-    shared = staged(shared.select("leaf", "template", "first"), "shared-templates")  # read back, so that the join can split a template that very many lines have
-    return (templates.join(shared, ["leaf", "template"]).filter(place != F.col("first"))
-            .select("doc_id", "key", "line"))
+    # Read back, so that the join can split a template that very many lines have.
+    shared = staged(shared.select("template", "first"), "shared-templates")
+    return lines.join(shared, "template").filter(place != F.col("first")).select("doc_id", "key", "line")
 
 
 def _without_dropped(lines: Column) -> Column:
@@ -94,10 +109,11 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     dropped = (recurring_lines(docs).groupBy("doc_id", "key").agg(F.collect_set("line").alias("dropped"))
                .withColumnsRenamed({"doc_id": "its_id", "key": "its_key"}))
-    same = F.col("d.doc_id").eqNullSafe(F.col("x.its_id")) & (F.col("d.its_row") == F.col("x.its_key"))
-    both = docs.withColumn("its_row", row_key()).alias("d").join(dropped.alias("x"), same, "left")
-    text = F.when(F.col("dropped").isNull(), F.col("d.text")).otherwise(let(F.split("d.text", "\n"), _without_dropped))
-    columns = [text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if c != "dropped_lines"]
+    doc = F.col("doc")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row_key().alias("key"))
+    both = rows.join(dropped, doc["doc_id"].eqNullSafe(F.col("its_id")) & (F.col("key") == F.col("its_key")), "left")
+    text = F.when(F.col("dropped").isNull(), doc["text"]).otherwise(let(F.split(doc["text"], "\n"), _without_dropped))
+    columns = [(text if c == "text" else doc.getField(c)).alias(c) for c in docs.columns if c != "dropped_lines"]
     return both.select(*columns, F.coalesce(F.size("dropped"), F.lit(0)).alias("dropped_lines"))
 
 

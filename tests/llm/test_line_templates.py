@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -53,3 +56,51 @@ def test_long_lines_go_from_the_second_document_on_and_short_ones_if_many_have_t
     got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
     assert got[0] == passage and got[1] == " 12.5" * 20 and got[2] == rows[2][1]
     assert got[10] == rows[3][1] and all(got[i] == "17\n---" for i in range(11, 110))
+
+
+def test_different_lines_that_begin_alike_stay(spark):
+    """Lines of one length with the same leading words are in one leaf, but have no template in common."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))
+    docs = spark.createDataFrame([(i, "It is a " + " ".join(word() for _ in range(9)), i, "mine", f"row {i}") for i in range(30)],
+                                 "doc_id long, text string, dropped int, its_row string, key string")
+    got = line_templates.drop_recurring_lines(docs)
+    assert got.filter("dropped_lines > 0").count() == 0
+    assert got.drop("dropped_lines").exceptAll(docs).count() == 0 and got.columns == docs.columns + ["dropped_lines"]
+
+
+def plain_dropped(docs):
+    """Places of the lines to drop, straight from the definition. ``docs`` maps ids to texts."""
+    lines = []
+    for i, text in docs.items():
+        for at, line in enumerate(text.split("\n")):
+            words = re.sub("[0-9]+", "0", line).split()
+            if re.search("[a-z]", line):
+                lines.append((i, at, words, (len(words), *words[:3])))
+    leaves = Counter((leaf, at, w) for *_, words, leaf in lines for at, w in enumerate(words))
+    found = defaultdict(list)
+    for i, at, words, leaf in lines:
+        counts = [leaves[leaf, k, w] for k, w in enumerate(words)]
+        n = len(words)
+        least = sorted(counts, reverse=True)[(n if n < 5 else math.ceil(0.7 * n)) - 1]
+        if least > 1:
+            fixed = tuple((k, w) for k, w in enumerate(words) if counts[k] >= least)
+            found[leaf, fixed].append((i, at, n, len(fixed) - n + sum(bool(re.search("[a-z]", w)) for w in words)))
+    dropped = set()
+    for places in found.values():
+        n, telling = places[0][2], max(p[3] for p in places)
+        ids = {p[0] for p in places}
+        if len(ids) >= (math.ceil(80 / n) if n < 5 else 2 if telling >= 10 else 10):
+            dropped |= {p[:2] for p in places if p[0] != min(ids)}
+    return dropped
+
+
+def test_dropped_lines_equal_the_definition(spark):
+    rng = random.Random(9)
+    starts = ["the ward is", "a b c", "page 7 of", "note"]
+    docs = {i: "\n".join(" ".join([rng.choice(starts), *(rng.choice("xyz1") for _ in range(rng.choice([0, 1, 4, 9, 12])))])
+                         for _ in range(rng.randrange(1, 5))) for i in range(300)}
+    want = Counter(i for i, _ in plain_dropped(docs))
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    got = {r.doc_id: r.dropped_lines for r in line_templates.drop_recurring_lines(table).collect() if r.dropped_lines}
+    assert got == dict(want) and len(got) > 50
