@@ -2,10 +2,9 @@
 
 Each text is scanned for assignments to names such as ``password``, for cloud access keys and for long
 hexadecimal strings. It is also scanned for other strings that look random. Hashes of all values found are
-aggregated over the corpus by distinct repositories and owners: a value that several owners have is a
-widely copied example, and one that belongs to one owner looks live. A text that several owners have
-counts for one of them, so copies of a document do not make an example of what it holds. Random-looking
-strings count as findings unless they are examples.
+aggregated over the corpus by distinct repositories, owners and texts. A value that belongs to one owner looks
+live. One that several owners have in several different texts is a widely copied example; copies of one document
+do not make an example of what it holds. Random-looking strings count as findings unless they are examples.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 RANDOM = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 RANDOM_NEEDS = [re.compile(part) for part in ("[a-z]", "[A-Z]", "[0-9]")]
-#: A value that so many owners have is an example that people copy.
+#: A value that so many owners have, in as many different texts, is an example that people copy.
 EXAMPLE_OWNERS = 3
 
 Span = tuple[int, int, int, int]
@@ -78,19 +77,21 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Reads ``doc_id``, ``repository``, ``owner`` and ``text``; other columns are ignored. Returns ``doc_id`` and
     ``findings``, an array in order of place of ``start``, ``kind`` (an index of ``KINDS``), ``end``, ``owners`` and
-    ``repositories`` that have the value, and ``live`` (one owner only). Equal texts count for one owner. Null and empty texts have none. Rows
-    without an owner or a repository count as one unnamed owner or repository. Repeated rows each return.
+    ``repositories`` that have the value, ``live`` (one owner only) and ``example``. Null and empty texts have none.
+    Rows without an owner or a repository count as one unnamed owner or repository. Repeated rows each return.
     """
     rows = staged(candidates(docs).withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     spans = rows.select("row", "repository", "owner", "digest", F.explode("spans").alias("span"))
-    held = spans.select(F.col("span.value").alias("value"), "repository", "owner", "digest")
-    texts = held.groupBy("value", "digest").agg(F.min("owner").alias("owner"))
-    owners = texts.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
-    repositories = held.select("value", "repository", "owner").distinct().groupBy("value").agg(F.count("*").alias("repositories"))
-    known = owners.join(repositories, "value")
-    judged = spans.select("row", "span.*").join(known, "value").withColumn("live", F.col("owners") == 1)
-    findings = (judged.filter((F.col("kind") < KINDS.index("random")) | (F.col("owners") < EXAMPLE_OWNERS)).groupBy("row")
-                .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", "live"))).alias("findings")))
+
+    def holders(column: str, name: str) -> DataFrame:
+        return spans.select(F.col("span.value").alias("value"), column).distinct().groupBy("value").agg(F.count("*").alias(name))
+
+    known = holders("owner", "owners").join(holders("repository", "repositories"), "value").join(holders("digest", "texts"), "value")
+    # Read back, so that the join can split a value that very many texts have.
+    judged = spans.select("row", "span.*").join(staged(known, "secret-holders"), "value").withColumn("live", F.col("owners") == 1)
+    judged = judged.withColumn("example", F.least("owners", "texts") >= EXAMPLE_OWNERS)
+    findings = (judged.filter((F.col("kind") < KINDS.index("random")) | ~F.col("example")).groupBy("row")
+                .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", "live", "example"))).alias("findings")))
     none = F.array().cast(findings.schema["findings"].dataType)
     return rows.select("row", "doc_id").join(findings, "row", "left").select("doc_id", F.coalesce("findings", none).alias("findings"))
 
@@ -115,4 +116,4 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *(count(lambda s, k=k: s["kind"] == k).alias(f"n_{KINDS[k]}") for k in range(3)),
         F.sha2(listed(F.filter("findings", lambda s: s["kind"] < KINDS.index("random"))), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"), count(lambda s: s["live"]).alias("n_live"),
-        count(lambda s: s["owners"] >= EXAMPLE_OWNERS).alias("n_examples"))
+        count(lambda s: s["example"]).alias("n_examples"))

@@ -21,14 +21,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .staging import read_table
 
-FIELDS = ["record_id", "target_uri", "date", "http_headers", "payload"]
-#: Elements whose content is not text of the page, and comments.
-HIDDEN = re.compile(r"<(script|style|noscript|template|head)\b.*?</\1\s*>|<!--.*?-->", re.I | re.S)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
+FIELDS = ["record_id", "target_uri", "date", "http_headers", "payload", "payload_digest"]
+TAG = re.compile(r"<!--|</?([a-z][a-z0-9]*)[^>]*>|<[!?][^>]*>", re.I)
+#: Elements whose content is not text of the page; without an end tag, only the first two hide all that follows.
+HIDDEN = ("script", "style", "noscript", "template", "title")
+END = {name: re.compile(rf"</{name}\s*>", re.I) for name in HIDDEN} | {"<!--": re.compile("-->")}
+ENDLESS = ("script", "style", "<!--")
 #: Elements that start a new line.
-BLOCK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
-LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+BLOCK = set("address article aside blockquote br dd div dl dt figcaption footer form h1 h2 h3 h4 h5 h6 header hr li main "
+            "nav ol p pre section table td th tr ul".split())
+HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+CHARSET = re.compile(r"^content-type:.*charset=[\"']?([\w.:-]+)", re.I | re.M)
 ROWS_AT_ONCE = 500
 
 
@@ -41,22 +44,57 @@ def _spaced(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
-def page_text(page: str) -> str:
-    """The visible text of a page, one line for each block that has any."""
-    lines = TAG.sub("", BLOCK.sub("\n", HIDDEN.sub(" ", page))).split("\n")
-    return "\n".join(filter(None, map(_spaced, lines)))
+def read_page(page: str) -> tuple[str, str, list[str]]:
+    """Title, visible text and link targets of a page, in one pass from tag to tag.
 
-
-def page_links(page: str, base: str) -> list[str]:
-    """Targets of the page's links in their order, each once, resolved against ``base``."""
-    found = dict.fromkeys(html.unescape(a or b or c).strip() for a, b, c in LINK.findall(HIDDEN.sub(" ", page)))
-    links = []
-    for target in found:
-        try:
-            links.append(" ".join(urljoin(base, target).split()))
-        except ValueError:  # a target that is no address, such as one with half a bracket
-            links.append(" ".join(target.split()))
-    return links
+    The text has one line for each block that has any; the links are in their order, each once. What is left open
+    is looked for once only, so the time grows with the page's length, however broken it is.
+    """
+    title, pieces, links = "", [], {}
+    at, last, endless = 0, page.rfind(">") + 1, set()
+    while tag := TAG.search(page, at, last):
+        pieces.append(page[at:tag.start()])
+        at = tag.end()
+        name = (tag[1] or tag[0]).lower()
+        if name in BLOCK:
+            pieces.append("\n")
+        elif name == "a" and (href := HREF.search(tag[0])):
+            links[html.unescape(href[1] or href[2] or href[3] or "").strip()] = None
+        elif name in END and not tag[0].startswith("</") and name not in endless:
+            end = END[name].search(page, at)
+            if end:
+                title = title or (_spaced(page[at:end.start()]) if name == "title" else "")
+                pieces.append(" ")
+                at = end.end()
+            elif name in ENDLESS:
+                return title, _lines(pieces), list(links)
+            else:
+                endless.add(name)
+    pieces.append(page[at:])
+    return title, _lines(pieces), list(links)
+
+
+def _lines(pieces: list[str]) -> str:
+    return "\n".join(filter(None, map(_spaced, "".join(pieces).split("\n"))))
+
+
+def resolved(target: str, base: str) -> str:
+    """The address that a link on the page ``base`` leads to."""
+    try:
+        return " ".join(urljoin(base, target).split())
+    except ValueError:  # a target that is no address, such as one with half a bracket
+        return " ".join(target.split())
+
+
+def decoded(payload: bytes | str, http_headers: str) -> str:
+    """A payload as text. Bytes are read in the character set that the headers name, or else as UTF-8."""
+    if isinstance(payload, str):
+        return payload
+    charset = CHARSET.search(http_headers)
+    try:
+        return payload.decode(charset[1] if charset else "utf-8", "replace")
+    except LookupError:
+        return payload.decode("utf-8", "replace")
 
 
 def derived_id(source_id: str, kind: str) -> str:
@@ -78,15 +116,16 @@ def record(kind: str, source: dict, content_type: str, block: bytes) -> tuple[st
 def derive(source: dict) -> Iterator[tuple[str, str, str, bytes]]:
     """Kind, id, payload digest of the response, and bytes, for both records of a response."""
     source = {name: value or "" for name, value in source.items()}
-    page, payload_digest = source["payload"], digest(source["payload"].encode("utf-8", "replace"))
-    title = TITLE.search(page)
-    fields = [("source-payload-digest", payload_digest), ("title", _spaced(title[1]) if title else "")]
+    payload = source["payload"]
+    page = decoded(payload, source["http_headers"])
+    payload_digest = source["payload_digest"] or digest(payload if isinstance(payload, bytes) else payload.encode("utf-8", "replace"))
+    title, text, links = read_page(page)
+    fields = [("source-payload-digest", payload_digest), ("title", title)]
     fields += [("source-header", line) for line in source["http_headers"].splitlines() if line.strip()]
-    fields += [("outlink", link) for link in page_links(page, source["target_uri"])]
+    fields += [("outlink", link) for link in dict.fromkeys(resolved(link, source["target_uri"]) for link in links)]
     metadata = "".join(f"{name}: {value}\r\n" for name, value in fields).encode("utf-8", "replace")
     for kind, content_type, block in (("metadata", "application/warc-fields", metadata),
-                                      ("conversion", "text/plain; charset=utf-8",
-                                       page_text(page).encode("utf-8", "replace"))):
+                                      ("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace"))):
         own_id, data = record(kind, source, content_type, block)
         yield kind, own_id, payload_digest, data
 
@@ -94,9 +133,10 @@ def derive(source: dict) -> Iterator[tuple[str, str, str, bytes]]:
 def derivatives(responses: DataFrame, key: str) -> DataFrame:
     """Two records for every row of ``responses``.
 
-    Reads the text columns of ``FIELDS`` and the column ``key``, which stays; others are ignored. Returns ``key``,
-    ``warc_type``, ``record_id``, ``refers_to``, ``source_digest`` and the record's bytes in ``record``. Nulls are empty: an
-    empty page has a conversion record without text. Repeated responses give repeated records.
+    Reads the columns of ``FIELDS`` and the column ``key``, which stays; others are ignored. ``payload`` is text or,
+    as archived, binary. ``payload_digest`` may be missing or null: then the digest of the payload is computed. Returns
+    ``key``, ``warc_type``, ``record_id``, ``refers_to``, ``source_digest`` and the record's bytes in ``record``. Nulls are
+    empty: an empty page has a conversion record without text. Repeated responses give repeated records.
     """
     names = [key, "warc_type", "record_id", "refers_to", "source_digest", "record"]
 
@@ -111,6 +151,8 @@ def derivatives(responses: DataFrame, key: str) -> DataFrame:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
     kind = responses.schema[key].dataType.simpleString()
+    if "payload_digest" not in responses.columns:
+        responses = responses.withColumn("payload_digest", F.lit(None).cast("string"))
     return responses.select(key, *FIELDS).mapInArrow(run, f"`{key}` {kind}, {', '.join(f'{n} string' for n in names[1:-1])}, record binary")
 
 

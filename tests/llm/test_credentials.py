@@ -54,7 +54,17 @@ def test_random_strings_stay_findings_until_three_owners_have_them_in_different_
     rows = [(1, "a", f"first {shared}"), (2, "b", f"second {shared}")] + [(i, f"owner{i}", f"{copied} in one text") for i in range(3, 7)]
     docs = spark.createDataFrame([(i, i, owner, text) for i, owner, text in rows], "doc_id long, repository long, owner string, text string")
     got = {r.doc_id: [(f.owners, f.repositories, f.live) for f in r.findings] for r in credentials.find_secrets(docs).collect()}
-    assert got == {1: [(2, 2, False)], 2: [(2, 2, False)]} | {i: [(1, 4, True)] for i in range(3, 7)}
+    assert got == {1: [(2, 2, False)], 2: [(2, 2, False)]} | {i: [(4, 4, False)] for i in range(3, 7)}
+
+
+def test_a_value_of_several_owners_is_never_live_whatever_their_names(spark):
+    value = "xK9fQ2mZ7pLw4RtY8vBn"
+    for names in ("abcd", "dcba"):
+        rows = [(i, i, names[i], f"text {min(i, 2)} {value}") for i in range(4)]
+        docs = spark.createDataFrame(rows, "doc_id long, repository long, owner string, text string")
+        assert not any(r.findings for r in credentials.find_secrets(docs).collect())
+        two = credentials.find_secrets(docs.filter("doc_id < 2")).collect()
+        assert [[(f.owners, f.live, f.example) for f in r.findings] for r in two] == [[(2, False, False)]] * 2
 
 
 def test_an_empty_table_has_no_findings(spark):

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from shiftplan.llm import warc
 
 PAGE = """<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><script>var t="</p>";</script>
@@ -37,3 +41,27 @@ def test_records_refer_to_their_response(spark):
     assert "source-header: Content-Type: text/html; charset=utf-8" in fields
     assert blocks[None, "conversion"] == "plain text < 5" and blocks[2, "conversion"] == ""
     assert warc.derivatives(responses.limit(0), "page_id").count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<script ", "<script>", "<title>x ", "<!-- ", "<a href=", "<noscript>a", "< <p", "</p", "<p>a <b>c ", "<a href='x' >y"])
+def test_time_grows_with_the_length_of_a_broken_page(piece):
+    start = time.monotonic()
+    warc.read_page(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - start < 3
+
+
+def test_pages_with_open_elements():
+    assert warc.read_page("<head><title>T</title><p>one<noscript>two") == ("T", "onetwo", [])
+    assert warc.read_page("one<script>var two;") == ("", "one", [])
+    assert warc.read_page("one <two <b>three</b> 4 > 3 <") == ("", "one three 4 > 3 <", [])
+
+
+def test_archived_bytes_keep_their_digest_and_character_set(spark):
+    page = "<p>déjà vu</p>".encode("latin-1")
+    rows = [(1, "<urn:1>", "http://example.com/", None, "Content-Type: text/html; charset=ISO-8859-1", page, None),
+            (2, "<urn:2>", "http://example.com/", None, None, page, "sha1:AS-ARCHIVED")]
+    responses = spark.createDataFrame(rows, "page_id int, record_id string, target_uri string, date string, http_headers string, "
+                                            "payload binary, payload_digest string")
+    got = {(r.page_id, r.warc_type): r for r in warc.derivatives(responses, "page_id").collect()}
+    assert read(got[1, "conversion"].record)[1].decode() == "déjà vu"
+    assert got[1, "metadata"].source_digest == warc.digest(page) and got[2, "metadata"].source_digest == "sha1:AS-ARCHIVED"
