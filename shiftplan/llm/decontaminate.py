@@ -7,11 +7,13 @@ benchmark. A document holds a question if at least 80 percent of the question's
 in stretches that line up with it. Values in placeholders must be consistent: wherever the question
 repeats a value, the document repeats the value that it has in its place. A window with a value that
 breaks this does not count.
+
+A question too short for such windows, or made of names and numbers only, is looked up word for word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..session import broadcast_if_small
 from .expressions import let
@@ -73,13 +75,35 @@ def _document_windows(text: Column, sizes: list[int]) -> Column:
         named, F.filter(windows(template(F.lower(words)), sizes), lambda run, i: run["hash"] != named[i]["hash"]))))
 
 
+def rarest_windows(asked: DataFrame) -> DataFrame:
+    """For each question, the windows that fewest questions have, one more than a document may lack.
+
+    A document that holds the question has at least one of them. So a phrase that very many questions begin with
+    does not pair each document that has it with all of them.
+    """
+    shared = asked.groupBy("hash").agg(F.count("*").alias("questions"))
+    order = Window.partitionBy("item_id", "question").orderBy("questions", "item_at")
+    ranked = asked.join(shared, "hash").withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= F.floor((1 - MIN_SHARE) * F.col("n_windows") + 1e-9) + 1)
+
+
 def _stretches(docs: DataFrame, asked: DataFrame) -> DataFrame:
     """Stretches of each document that line up with a question, gathered by document and question."""
-    sizes = sorted(r.size for r in asked.select("size").distinct().collect()) or [WINDOW_WORDS]
-    runs = docs.select("doc_id", row_key().alias("key"),
-                       F.explode(_document_windows(F.col("text"), sizes)).alias("run"))
-    found = runs.select("doc_id", "key", "run.at", "run.hash").join(broadcast_if_small(asked), "hash")
+    sizes = sorted(r.size for r in asked.select("size").distinct().collect())
     item = ["doc_id", "key", "item_id", "question", "size", "n_windows"]
+    if not sizes:
+        return docs.select("doc_id", row_key().alias("key")).join(asked, F.lit(False)).select(*item, F.array(F.struct(
+            F.lit(0).alias("shift"), F.array("item_at").alias("held"))).alias("stretches"))
+    keyed = docs.select("doc_id", "text", row_key().alias("key"))
+    run = F.explode(_document_windows(F.col("text"), sizes)).alias("run")
+    first = keyed.select("doc_id", "key", run).select("doc_id", "key", "run.hash")
+    pairs = staged(first.join(broadcast_if_small(rarest_windows(asked).select("hash", "item_id", "question")), "hash")
+                   .select("doc_id", "key", "item_id", "question").distinct(), "question-candidates")
+    pairs = pairs.withColumnRenamed("doc_id", "its_id").withColumnRenamed("key", "its_key")
+    same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("key") == F.col("its_key"))
+    texts = keyed.join(broadcast_if_small(pairs.select("its_id", "its_key").distinct()), same, "left_semi").dropDuplicates(["doc_id", "key"])
+    runs = texts.select("doc_id", "key", run).select("doc_id", "key", "run.at", "run.hash").join(broadcast_if_small(pairs), same)
+    found = runs.drop("its_id", "its_key").join(broadcast_if_small(asked), ["hash", "item_id", "question"])
     lined_up = found.groupBy(*item, (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("held"))
     together = lined_up.groupBy(*item).agg(F.collect_list(F.struct("shift", "held")).alias("stretches"))
@@ -127,6 +151,32 @@ def _judged(text: Column, question: Column, stretches: Column, size: Column) ->
         lambda shape: F.transform(stretches, lambda s: judge(s, asked, shape, given)))))
 
 
+def quoted(docs: DataFrame, questions: DataFrame) -> DataFrame:
+    """``doc_id, key, item_id`` of documents that have a question's words one after another, whatever their case.
+
+    ``questions`` has ``item_id`` and ``question``, plain words in lower case. One of fewer than ``MIN_LITERALS`` words
+    must fill a line, as many texts have such words by chance.
+    """
+    count = F.size(F.split("question", " "))
+    questions = questions.withColumn("size", F.least(count, F.lit(WINDOW_WORDS)))
+    sizes = sorted(r.size for r in questions.select("size").distinct().collect())
+    keyed = docs.select("doc_id", "text", row_key().alias("key"))
+    lines = keyed.select("doc_id", "key", F.explode(F.split("text", "\n")).alias("line"))
+    whole = (lines.select("doc_id", "key", F.lower(plain_words(F.col("line"))).alias("question"))
+             .join(broadcast_if_small(questions.filter(F.col("size") < MIN_LITERALS)), "question").select("doc_id", "key", "item_id"))
+    longer = [n for n in sizes if n >= MIN_LITERALS]
+    if not longer:
+        return whole.distinct()
+    hashed = F.coalesce(*(F.when(F.col("size") == n, F.xxhash64(*(F.split("question", " ")[j] for j in range(n)))) for n in longer))
+    words = keyed.select("doc_id", "key", F.lower(plain_words(F.col("text"))).alias("words"))
+    places = words.select("doc_id", "key", F.explode(F.array_distinct(windows(F.col("words"), longer)["hash"])).alias("hash"))
+    found = places.join(broadcast_if_small(questions.withColumn("hash", hashed).filter("hash IS NOT NULL")), "hash")
+    found = found.select("doc_id", "key", "item_id", "question").withColumnsRenamed({"doc_id": "its_id", "key": "its_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("key") == F.col("its_key"))
+    exact = words.join(found, same).filter(F.contains(F.concat(F.lit(" "), "words", F.lit(" ")), F.concat(F.lit(" "), "question", F.lit(" "))))
+    return whole.union(exact.select("doc_id", "key", "item_id")).distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and each question it holds.
 
@@ -143,16 +193,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                           _judged(*map(F.col, ("text", "question", "stretches", "size"))).alias("judged"))
     found = judged.select("doc_id", "item_id", (_different(F.col("judged")) / F.col("n_windows")).alias("share"),
                           F.exists("judged", lambda s: s["changed"] & (F.size(s["held"]) > 0)).alias("changed"), "key", "question")
-    return (found.filter(F.col("share") >= MIN_SHARE).groupBy("doc_id", "item_id", "key", F.lower("question").alias("question"))
+    found = (found.filter(F.col("share") >= MIN_SHARE).groupBy("doc_id", "item_id", "key", F.lower("question").alias("question"))
             .agg(F.max("share").alias("share"), F.bool_or("changed").alias("changed"))
             .select("doc_id", "item_id", "share", "changed", "key").distinct())
+    short = benchmark.select("item_id", F.lower(plain_words(F.col("text"))).alias("question")).filter("question <> ''").distinct()
+    short = staged(short.join(asked.select(F.lower("question").alias("question")), "question", "left_anti"), "short-questions")
+    if short.isEmpty():
+        return found
+    exact = quoted(docs, short).select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(False).alias("changed"), "key")
+    return found.union(exact)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark question, all columns as they are."""
     found = staged(contaminated(docs, benchmark).select(F.col("doc_id").alias("its_id"), F.col("key").alias("its_key")).distinct(), "contaminated")
-    same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (row_key() == F.col("its_key"))
-    return docs.join(broadcast_if_small(found), same, "left_anti")
+    doc = F.col("doc")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row_key().alias("key"))
+    same = doc["doc_id"].eqNullSafe(F.col("its_id")) & (F.col("key") == F.col("its_key"))
+    return rows.join(broadcast_if_small(found), same, "left_anti").select(*(doc.getField(c).alias(c) for c in docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

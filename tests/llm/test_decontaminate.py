@@ -56,3 +56,28 @@ def test_one_inconsistent_value_discounts_only_its_own_windows(spark):
                 "stay outside near the river until someone brings them home for the night so how many hens are there")
     (row,) = found(spark, question.replace("other 12", "other 13"), question)
     assert 0.8 <= row.share < 1 and row.changed
+
+
+def test_short_and_numeric_questions_are_found_word_for_word(spark):
+    questions = ["What is 12 + 15?", "Name Paris Rome 7 8 9 Oslo", "Why?", "1 2 3 4 5 6 7", "", None]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = ["We ask: what is 12 + 15? Easy.", "so name Paris, Rome 7 8 9 Oslo now", "Why?\nBecause.", "1 2 3 4 5 6 7",
+             "why not", "What is 12 + 16?", "2 3 4 5 6 7", None, ""]
+    docs = spark.createDataFrame([(i, t, i, i) for i, t in enumerate(texts)], "doc_id long, text string, its_id int, its_key int")
+    found = decontaminate.contaminated(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+    left = decontaminate.drop_contaminated(docs, benchmark)
+    assert sorted(r.doc_id for r in left.collect()) == [4, 5, 6, 7, 8] and left.columns == docs.columns
+    assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_a_question_needs_one_of_its_rarest_windows(spark):
+    """Forty questions begin alike; a page with their common words only holds none of them."""
+    start = "Which of the following is the best description of"
+    ends = ["red green blue", "a long winter night", "the quiet village road"] + [f"thing{chr(97 + i)} with corners" for i in range(26)]
+    benchmark = spark.createDataFrame([(i, f"{start} {end}?") for i, end in enumerate(ends)], "item_id long, text string")
+    asked = decontaminate.question_windows(benchmark)
+    rare = decontaminate.rarest_windows(asked)
+    assert rare.groupBy("hash").count().agg({"count": "max"}).first()[0] <= 2
+    docs = spark.createDataFrame([(0, f"{start} {start} {start}"), (1, f"{start} a long winter night")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).select("doc_id", "item_id").distinct().collect()] == [(1, 1)]
