@@ -145,6 +145,21 @@ def snapshot_diff_shifts(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def schedule_change_notices(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What changed for each person: shifts added, dropped or moved to another ward or time.
+
+    Both tables hold bookings with their shift's ``ward_code, start_ts, end_ts``.
+    """
+    place = ["ward_code", "start_ts", "end_ts"]
+    old = before.select(*PAIR, *(F.col(c).alias(f"old_{c}") for c in place))
+    new = after.select(*PAIR, *(F.col(c).alias(f"new_{c}") for c in place))
+    moved = F.array(*(F.col(f"old_{c}") == F.col(f"new_{c}") for c in place))
+    change = (F.when(F.col("old_start_ts").isNull(), "added").when(F.col("new_start_ts").isNull(), "dropped")
+              .when(F.exists(moved, lambda same: ~same), "moved"))
+    both = old.join(new, PAIR, "full_outer").withColumn("change", change).filter("change IS NOT NULL")
+    return both.select("worker_id", "shift_id", "change", *(f"{when}_{c}" for c in place for when in ("old", "new")))
+
+
 # Reference answers in DuckDB SQL, to be wrapped by validate.with_kept.
 CHANGE_LOG_COMPACTION_SQL_BODY = """
 SELECT 'shift' AS log, shift_id, CAST(NULL AS BIGINT) AS worker_id, max(seq) AS seq, arg_max(op, seq) AS op,
@@ -226,3 +241,14 @@ SELECT shift_id,
        CASE WHEN in_old AND in_new THEN cols ELSE CAST([] AS VARCHAR[]) END AS changed_columns,
        old_start_ts, new_start_ts, old_required_staff, new_required_staff
 FROM paired WHERE NOT in_old OR NOT in_new OR len(cols) > 0"""
+
+SCHEDULE_CHANGE_NOTICES_SQL_BODY = """
+after AS (SELECT p.worker_id, p.shift_id, m.ward_code, m.start_ts, m.end_ts FROM merged_pairs p JOIN merged_shifts m USING (shift_id)),
+paired AS (
+  SELECT coalesce(a.worker_id, b.worker_id) AS worker_id, coalesce(a.shift_id, b.shift_id) AS shift_id,
+         CASE WHEN b.shift_id IS NULL THEN 'added' WHEN a.shift_id IS NULL THEN 'dropped'
+              WHEN (a.ward_code, a.start_ts, a.end_ts) <> (b.ward_code, b.start_ts, b.end_ts) THEN 'moved' END AS change,
+         b.ward_code AS old_ward_code, a.ward_code AS new_ward_code, b.start_ts AS old_start_ts, a.start_ts AS new_start_ts,
+         b.end_ts AS old_end_ts, a.end_ts AS new_end_ts
+  FROM bookings b FULL JOIN after a ON a.worker_id = b.worker_id AND a.shift_id = b.shift_id)
+SELECT * FROM paired WHERE change IS NOT NULL"""

@@ -7,7 +7,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..operators import merge, replay
+from ..operators import changelog, merge, replay
 from ..operators.validate import SHIFT_COLUMNS
 from ..roster import Roster
 from ..session import new_run_dir
@@ -49,6 +49,16 @@ def apply_assignment_changes(spark: SparkSession, data_dir: str, out_dir: str |
     return merged_assignments(r, write_merged_shifts(r, f"{out}/shifts"), f"{out}/assignments")
 
 
+def schedule_change_notices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a notice for each booking that both edit logs added, dropped or moved; return them read back."""
+    out = out_dir or new_run_dir(spark, "schedule_change_notices")
+    r = Roster(spark, data_dir)
+    shifts = write_merged_shifts(r, f"{out}/shifts")
+    after = merged_assignments(r, shifts, f"{out}/assignments").select(*merge.PAIR).join(shifts, "shift_id")
+    write_table(changelog.schedule_change_notices(r.bookings(), after), f"{out}/notices")
+    return read_table_at(spark, f"{out}/notices")
+
+
 def merged_assignments(r: Roster, shifts: DataFrame, path: str) -> DataFrame:
     """The assignments after both edit logs, given the merged shifts; written to ``path`` beside their quarantine."""
     surviving = r.kept_pairs().join(shifts.select("shift_id"), "shift_id", "left_semi")

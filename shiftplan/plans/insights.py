@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import settings
 from ..functions.timecols import period_of, to_datetime
-from ..operators import estimates, forecast, greedy, hours, merge, people, periods, risk, rosters, staffing, views
+from ..operators import estimates, forecast, greedy, hours, merge, people, periods, risk, rosters, staffing, surplus, views
 from ..roster import Roster
 from ..session import new_run_dir
 from ..sources.tables import read_table_at, write_table
@@ -91,6 +91,19 @@ def staff_period_roster(spark: SparkSession, data_dir: str, period: int = settin
     return roster
 
 
+def float_surplus_staff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move surplus people to open shifts of their site and time, filling as many slots as possible.
+
+    Writes the moves and the assignments after them; returns the moves read back.
+    """
+    out = out_dir or new_run_dir(spark, "float_surplus_staff")
+    r = Roster(spark, data_dir)
+    write_table(surplus.surplus_moves(r.kept_shifts(), r.bookings(), r.workers, r.wards), f"{out}/moves")
+    moves = read_table_at(spark, f"{out}/moves")
+    write_table(surplus.after_moves(r.kept_pairs(), moves), f"{out}/assignments")
+    return moves
+
+
 def open_shift_fill_risk(spark: SparkSession, data_dir: str, as_of=settings.AS_OF, scope: str = "period") -> DataFrame:
     """Score each open current shift by the modelled chance it is still short when it starts.
 

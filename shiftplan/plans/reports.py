@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .. import settings
 from ..functions.timecols import ntz, period_bounds
 from ..operators import availability as avail
-from ..operators import conflicts, coverage, hours, periods, views
+from ..operators import conflicts, continuity, coverage, hours, periods, views
 from ..operators.validate import check_pairs
 from ..roster import Roster
+from ..session import new_run_dir
+from ..sources.tables import read_table_at, write_table
 from .edits import merged_shifts
 
 
@@ -260,3 +262,16 @@ def open_shift_candidates(spark: SparkSession, data_dir: str, as_of=settings.AS_
     current = r.kept_shifts(views.scope_predicate(as_of, scope, r.anchor))
     open_rows = views.open_shifts(current, r.raw("assignments"), r.workers)
     return candidates_for(r, current, open_rows)
+
+
+def ward_handover_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often consecutive shifts of a ward share staff."""
+    return continuity.ward_handover_quality(Roster(spark, data_dir).bookings())
+
+
+def build_free_time_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the calendar of offered time that is not booked, and return it read back."""
+    out = out_dir or new_run_dir(spark, "free_time_calendar")
+    r = Roster(spark, data_dir)
+    write_table(avail.free_time_calendar(r.merged_offers(), r.bookings()), f"{out}/calendar")
+    return read_table_at(spark, f"{out}/calendar")

@@ -19,6 +19,7 @@ from ..streaming.counts import HourlyCountSink, OpenShiftCountStream, hourly_edi
 from ..streaming.edits import AssignmentEditStream, ShiftEditStream, run_available
 from ..streaming.live import LiveRosterStream
 from ..streaming.offers import AvailabilityOfferStream
+from ..streaming.unfilled import NOTICE_HOURS, UnfilledShiftStream
 
 FILES_PER_BATCH = 1
 
@@ -105,3 +106,13 @@ def stream_live_roster(spark: SparkSession, data_dir: str, landings: dict[str, s
                      for name in ("shift_changes", "assignment_changes"))
     run_available(shifts.unionByName(pairs, allowMissingColumns=True), job.handler, f"{root}/checkpoint")
     return job.roster()
+
+
+def stream_unfilled_shift_alerts(spark: SparkSession, data_dir: str, landing: str, root: str,
+                                 files_per_batch: int = FILES_PER_BATCH, notice_hours: float = NOTICE_HOURS) -> DataFrame:
+    """An alert for each shift that is short of people ``notice_hours`` before its start."""
+    r = Roster(spark, data_dir)
+    job = UnfilledShiftStream(spark, f"{root}/state", r.kept_shifts(), r.workers, notice_hours)
+    job.start_from(r.kept_pairs())
+    run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.handler, f"{root}/checkpoint")
+    return job.alerts()

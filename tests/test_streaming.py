@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from shiftplan.operators import validate, views
 from shiftplan.plans import streams
 from shiftplan.session import new_run_dir
 from shiftplan.sources.raw import read_table
-from shiftplan.streaming import alerts, batches, counts, edits, live
+from shiftplan.streaming import alerts, batches, counts, edits, live, unfilled
 
 from .compare import assert_same, duck
 
@@ -23,6 +25,7 @@ CASES = {
                     counts.STREAM_OPEN_SHIFT_COUNTS_SQL_BODY),
     "alerts": ("assignment_changes", "received_at", streams.stream_double_booking_alerts,
                alerts.DOUBLE_BOOKING_ALERTS_SQL_BODY),
+    "unfilled": ("assignment_changes", "received_at", streams.stream_unfilled_shift_alerts, unfilled.UNFILLED_SHIFT_ALERTS_SQL_BODY),
     "offers": ("availability", "submitted_at", streams.stream_availability_offers, views.MERGE_AVAILABILITY_SQL_BODY),
 }
 
@@ -119,3 +122,23 @@ def test_hours_keep_their_digits_when_clocks_change(spark):
                          counts.wall_to_instant("at")).withColumn("back", counts.instant_to_wall("instant"))
     assert all(r["at"] == r.back for r in back.collect())
     assert [r[0] for r in back.select(F.unix_micros("instant") % 3_600_000_000).collect()] == [1_800_000_000] * 2
+
+
+def test_unfilled_alerts_are_raised_when_due(spark, tmp_path):
+    """Made-up bookings: shift 1 is short a day before its start, shift 2 gets its person in time, shift 3 is not due yet."""
+    shifts = spark.sql("""SELECT id AS shift_id, 'ED' AS ward_code, timestamp_ntz'2024-01-10 07:00:00' + make_dt_interval(10 * (id - 1)) AS start_ts,
+                          1 AS required_staff FROM range(1, 4)""")
+    workers, none = spark.sql("SELECT 7L AS worker_id"), spark.createDataFrame([], "shift_id long, worker_id long")
+    edit = lambda seq, shift, day: (seq, "upsert", shift, 7, dt.datetime(2024, 1, day, 12))
+    batch = lambda *rows: spark.createDataFrame(list(rows), unfilled.EDITS)
+    job = unfilled.UnfilledShiftStream(spark, str(tmp_path), shifts, workers)
+    job.start_from(none)
+    job.handler(batch(edit(1, 2, 8)), 0)
+    assert job.raised().count() == 0
+    job.handler(batch(edit(2, 1, 11)), 1)
+    assert [r.shift_id for r in job.raised().collect()] == [1]
+    job.handler(batch(edit(3, 3, 20)), 2)
+    job.handler(batch(edit(3, 3, 20)), 2)
+    assert [r.shift_id for r in job.raised().collect()] == [1] == [r.shift_id for r in job.alerts().collect()]
+    job.handler(batch(edit(0, 1, 8)), 3)
+    assert job.raised().count() == 0
