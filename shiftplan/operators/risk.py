@@ -60,12 +60,12 @@ def short_rates(outcomes: DataFrame, key: str) -> DataFrame:
 def booking_spells(pairs: DataFrame, edits: DataFrame, as_of) -> DataFrame:
     """``shift_id, worker_id, since, until``: when each booking stood, as far as known at ``as_of``.
 
-    A pair of the table stands from ``assigned_at``. From then on each edit of the pair, in the order of
+    Only edits that had arrived by then are known, however early they were made. A pair of the table stands from ``assigned_at``. From then on each edit of the pair, in the order of
     ``seq``, decides until the next one. ``until`` is null for bookings that stand at ``as_of``.
     """
     events = pairs.select("shift_id", "worker_id", F.lit(None).cast("bigint").alias("seq"),
                           F.col("assigned_at").alias("since"), F.lit("upsert").alias("op"))
-    events = events.unionByName(edits.select("shift_id", "worker_id", "seq", F.col("changed_at").alias("since"), "op"))
+    events = events.unionByName(edits.filter(F.col("received_at") <= ntz(as_of)).select("shift_id", "worker_id", "seq", F.col("changed_at").alias("since"), "op"))
     next_edit = F.lead("since").over(Window.partitionBy("shift_id", "worker_id").orderBy(F.col("seq").asc_nulls_first()))
     known = events.filter(F.col("since") <= ntz(as_of)).withColumn("until", next_edit)
     return known.filter(F.col("op") == "upsert").select("shift_id", "worker_id", "since", "until")

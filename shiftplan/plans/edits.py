@@ -67,6 +67,8 @@ def merged_assignments(r: Roster, shifts: DataFrame, path: str) -> DataFrame:
 
 
 DAYS = "batch_date date, shift_edits bigint, assignment_edits bigint, shifts_after bigint, assignments_after bigint, seal bigint"
+#: Days that a replay settles before it commits them.
+DAYS_PER_RUN = 130
 
 
 def _in_force(table: DataFrame, first_dates: dict[int, dt.date]) -> DataFrame:
@@ -78,23 +80,37 @@ def _in_force(table: DataFrame, first_dates: dict[int, dt.date]) -> DataFrame:
     return table.filter(keep)
 
 
-def replay_change_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _settle_days(run: str, out: str, shifts: DataFrame, pairs: DataFrame, shift_edits: DataFrame, pair_edits: DataFrame, workers: DataFrame) -> None:
+    """Write the changes of some days, given the state before them, and last the table of days that makes them count."""
+    changes = []
+    for name, table in zip(("shifts", "assignments"), replay.replay_days(shifts, pairs, shift_edits, pair_edits, workers)):
+        path = f"{out}/{name}/{run}"
+        table.repartitionByRange("batch_date", "shift_id").write.mode("overwrite").partitionBy("batch_date").parquet(path)
+        changes.append(shifts.sparkSession.read.schema(table.schema).parquet(path))
+    running = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
+    both = replay.changes_per_date(shift_edits, changes[0], "shift").join(
+        replay.changes_per_date(pair_edits, changes[1], "assignment"), "batch_date", "full").fillna(0)
+    after = [(F.lit(table.count()) + F.sum(f"{name}_more").over(running)).cast("bigint").alias(f"{name}s_after")
+             for name, table in (("shift", shifts), ("assignment", pairs))]
+    seal = F.col("shift_seal").bitwiseXOR(F.col("assignment_seal")).alias("seal")
+    write_table(both.select("batch_date", "shift_edits", "assignment_edits", *after, seal), f"{out}/days/{run}")
+
+
+def replay_change_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_run: int = DAYS_PER_RUN) -> DataFrame:
     """Replay both edit logs one calendar day of ``changed_at`` at a time, from the kept roster.
 
     The changes of each day are kept under ``out_dir`` as a partition of their own, so the state after any
     day can be read back: it is the start with all changes up to that day. A run with the same ``out_dir``
     continues from the state before the first day that is new, or whose edits differ from those applied. All
-    earlier days stay as they are, so every day counts exactly once and the result is that of a fresh run. A
-    run that stopped before its last write leaves nothing that counts. Returns one row per day with its
-    usable edits and the shifts and bookings after it.
+    earlier days stay as they are, so every day counts exactly once and the result is that of a fresh run.
+    ``days_per_run`` days are settled and committed at a time, in date order, so a stop costs no more than
+    those. Returns one row per day with its usable edits and the shifts and bookings after it.
     """
     out = out_dir or new_run_dir(spark, "replay")
     r = Roster(spark, data_dir)
     day = F.to_date("changed_at").alias("batch_date")
     shift_edits = r.usable_shift_edits().select("seq", "op", *SHIFT_COLUMNS, "changed_at", day)
     pair_edits = r.usable_assignment_edits().select("seq", "op", *merge.PAIR, "changed_at", day)
-    shifts, pairs = r.kept_shifts().select(*SHIFT_COLUMNS), r.kept_pairs()
-    runs = committed(spark, f"{out}/days", "run")
     columns = [c.split()[0] for c in DAYS.split(", ")]
 
     def stored(name: str, first_dates: dict[int, dt.date]) -> DataFrame:
@@ -104,35 +120,26 @@ def replay_change_batches(spark: SparkSession, data_dir: str, out_dir: str | Non
     # One row per calendar day that has an edit: bounded by the logs' time span, not their size.
     seals = {x.batch_date: x.seal for x in shift_edits.select("batch_date", F.xxhash64(*shift_edits.columns).alias("h")).unionByName(
         pair_edits.select("batch_date", F.xxhash64(*pair_edits.columns).alias("h"))).groupBy("batch_date").agg(F.bit_xor("h").alias("seal")).collect()}
-    first_dates = {n: spark.read.parquet(f"{out}/days/run={n}").agg(F.min("batch_date")).first()[0] for n in runs}
-    done = {x.batch_date: x.seal for x in stored("days", first_dates).collect()} if runs else {}
-    changed = [d for d in seals.keys() | done.keys() if seals.get(d) != done.get(d)]
-    if changed:
-        since, run = min(changed), max(runs, default=-1) + 1
+    while True:
+        runs = committed(spark, f"{out}/days", "run")
+        first_dates = {n: spark.read.parquet(f"{out}/days/run={n}").agg(F.min("batch_date")).first()[0] for n in runs}
+        done = {x.batch_date: x.seal for x in stored("days", first_dates).collect()} if runs else {}
+        changed = [d for d in seals.keys() | done.keys() if seals.get(d) != done.get(d)]
+        if not changed or not seals:
+            break
+        # A day that has lost all its edits is dropped by settling the day before it again.
+        since = max((d for d in seals if d <= min(changed)), default=min(seals))
+        until = sorted(d for d in seals if d >= since)[:days_per_run][-1]
+        run, shifts, pairs = max(runs, default=-1) + 1, r.kept_shifts().select(*SHIFT_COLUMNS), r.kept_pairs()
         if runs:
             earlier = F.col("batch_date") < F.lit(since)
             shifts = replay.state_after(shifts, stored("shifts", first_dates).filter(earlier), ["shift_id"])
             pairs = replay.state_after(pairs, stored("assignments", first_dates).filter(earlier), merge.PAIR)
             write_table(shifts, f"{out}/start/run={run}/shifts")
             write_table(pairs, f"{out}/start/run={run}/assignments")
-            shifts, pairs = (read_table_at(spark, f"{out}/start/run={run}/{name}")
-                             for name in ("shifts", "assignments"))
-        new = F.col("batch_date") >= F.lit(since)
-        shift_edits, pair_edits = shift_edits.filter(new), pair_edits.filter(new)
-        changes = []
-        for name, table in zip(("shifts", "assignments"),
-                               replay.replay_days(shifts, pairs, shift_edits, pair_edits, r.workers)):
-            path = f"{out}/{name}/run={run}"
-            table.repartitionByRange("batch_date", "shift_id").write.mode("overwrite").partitionBy("batch_date").parquet(path)
-            changes.append(spark.read.schema(table.schema).parquet(path))
-        running = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
-        both = replay.changes_per_date(shift_edits, changes[0], "shift").join(
-            replay.changes_per_date(pair_edits, changes[1], "assignment"), "batch_date", "full").fillna(0)
-        after = [(F.lit(table.count()) + F.sum(f"{name}_more").over(running)).cast("bigint").alias(f"{name}s_after")
-                 for name, table in (("shift", shifts), ("assignment", pairs))]
-        seal = F.col("shift_seal").bitwiseXOR(F.col("assignment_seal")).alias("seal")
-        write_table(both.select("batch_date", "shift_edits", "assignment_edits", *after, seal), f"{out}/days/run={run}")
-        first_dates[run] = since
+            shifts, pairs = (read_table_at(spark, f"{out}/start/run={run}/{name}") for name in ("shifts", "assignments"))
+        new = F.col("batch_date").between(F.lit(since), F.lit(until))
+        _settle_days(f"run={run}", out, shifts, pairs, shift_edits.filter(new), pair_edits.filter(new), r.workers)
     if not first_dates:
         return spark.createDataFrame([], DAYS).select(*columns[:-1])
     return stored("days", first_dates).select(*columns[:-1])

@@ -269,9 +269,9 @@ def test_releases_lower_the_bookings_that_stand(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     pairs = spark.createDataFrame([(1, 1, day(2)), (1, 2, day(3))],
                                   "shift_id long, worker_id long, assigned_at timestamp_ntz")
-    edits = spark.createDataFrame([(5, "delete", 1, 1, day(4)), (6, "upsert", 1, 3, day(5)),
-                                   (7, "delete", 1, 2, day(9))],
-                                  "seq long, op string, shift_id long, worker_id long, changed_at timestamp_ntz")
+    edits = spark.createDataFrame([(5, "delete", 1, 1, day(4), day(4)), (6, "upsert", 1, 3, day(5), day(5)),
+                                   (7, "delete", 1, 2, day(9), day(9)), (8, "delete", 1, 3, day(5), day(7))],
+                                  "seq long, op string, shift_id long, worker_id long, changed_at timestamp_ntz, received_at timestamp_ntz")
     got = sorted(tuple(r)[1:] for r in risk.booking_spells(pairs, edits, day(6)).collect())
     assert got == [(1, day(2), day(4)), (2, day(3), None), (3, day(5), None)]
 

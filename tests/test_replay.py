@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftplan.operators import validate
@@ -79,3 +80,21 @@ def test_resumed_replay_equals_a_fresh_one(spark, small_dir, tmp_path):
     before = sorted(p.name for p in (tmp_path / "replay" / "days").iterdir())
     assert rows(edits.replay_change_batches(spark, small_dir, out)) == want
     assert sorted(p.name for p in (tmp_path / "replay" / "days").iterdir()) == before
+
+
+def test_a_stopped_replay_keeps_its_finished_days(spark, small_dir, tmp_path, monkeypatch):
+    out, settle, runs = str(tmp_path / "replay"), edits._settle_days, []
+
+    def settle_twice(run, *args):
+        if len(runs) == 2:
+            raise KeyboardInterrupt
+        runs.append(run)
+        settle(run, *args)
+
+    monkeypatch.setattr(edits, "_settle_days", settle_twice)
+    with pytest.raises(KeyboardInterrupt):
+        edits.replay_change_batches(spark, small_dir, out, days_per_run=100)
+    monkeypatch.setattr(edits, "_settle_days", settle)
+    finished = (tmp_path / "replay" / "days" / "run=0" / "_SUCCESS").stat().st_mtime_ns
+    assert rows(edits.replay_change_batches(spark, small_dir, out, days_per_run=100)) == simulate(duck(small_dir))
+    assert (tmp_path / "replay" / "days" / "run=0" / "_SUCCESS").stat().st_mtime_ns == finished

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from shiftplan.operators import slots
 from shiftplan.plans import edits, history, reports
 from shiftplan.plans import views as jobs
-from shiftplan.sources.raw import SchemaMismatch, check_every_file
+from shiftplan.sources.raw import SchemaMismatch, check_every_file, one_file_per_schema
 from shiftplan.sources.schemas import RAW_TABLES
 
 
@@ -138,3 +141,37 @@ def test_empty_assignments_leave_everyone_free(spark, folder, tmp_path):
     assert jobs.planned_shifts(spark, str(tmp_path)).count() == 0
     assert jobs.open_shifts(spark, str(tmp_path)).count() == 6
     assert jobs.available_workers(spark, str(tmp_path)).agg(F.count("*")).first()[0] == 10
+
+
+def test_one_file_of_each_schema_is_opened(spark, tmp_path):
+    """Made-up wards in many small files, one of which lacks a column."""
+    table = tmp_path / "wards.parquet"
+    wards = spark.range(40).selectExpr("concat('W', id) AS ward_code", "'n' AS ward_name", "'s' AS site", "1 AS beds", "date'2020-01-01' AS opened_on")
+    wards.repartition(20).write.parquet(str(table))
+    files = spark.read.parquet(str(table)).inputFiles()
+    assert len(files) > 10 and len(one_file_per_schema(spark, files)) == 1
+    check_every_file(spark, str(tmp_path), "wards")
+    wards.drop("site").limit(1).write.mode("append").parquet(str(table))
+    files = spark.read.parquet(str(table)).inputFiles()
+    assert len(one_file_per_schema(spark, files)) == 2
+    with pytest.raises(SchemaMismatch):
+        check_every_file(spark, str(tmp_path), "wards")
+    unknown = ["viewfs://store/a.parquet", "viewfs://store/b.parquet"]
+    assert sorted(one_file_per_schema(spark, unknown)) == unknown
+
+
+def test_releases_are_as_few_as_can_be(spark):
+    """Made-up bookings of six people, against a search through all ways to keep some of them."""
+    rng, rows = random.Random(3), []
+    for worker in range(6):
+        for n in range(9):
+            start = dt.datetime(2024, 1, 15) + dt.timedelta(hours=rng.randrange(60))
+            rows.append((100 * worker + n, worker, "ED", start, start + dt.timedelta(hours=rng.choice([4, 8, 12]))))
+    released = slots.bookings_to_release(spark.createDataFrame(rows, "shift_id long, worker_id long, ward_code string, start_ts timestamp_ntz, end_ts timestamp_ntz"))
+    gone = {(r.shift_id, r.worker_id) for r in released.collect()}
+    for worker in range(6):
+        own = [r for r in rows if r[1] == worker]
+        fits = lambda some: all(a[4] <= b[3] or b[4] <= a[3] for a, b in itertools.combinations(some, 2))
+        most = max(k for k in range(1, 10) if any(fits(some) for some in itertools.combinations(own, k)))
+        kept = [r for r in own if r[:2] not in gone]
+        assert fits(kept) and len(kept) == most
