@@ -49,7 +49,7 @@ def line_words(lines: DataFrame) -> DataFrame:
     many they are, and how many have letters."""
     once = lines.groupBy("leaf", "string").agg(F.count("*").alias("times"))
     once = once.withColumn("words", F.filter(F.split("string", " "), lambda w: w != ""))
-    return once.select("leaf", F.xxhash64("string").alias("string"), "times", F.size("words").alias("n"),
+    return once.select(F.xxhash64("leaf", "string").alias("id"), "times", F.size("words").alias("n"),
                        F.regexp_count("string", F.lit(r"\p{L}\S*")).alias("lettered"),
                        F.transform("words", lambda word, at: F.xxhash64("leaf", at, word)).alias("words"))
 
@@ -65,14 +65,16 @@ def _template(words: Column, n: Column) -> Column:
 
 
 def line_templates(lines: DataFrame) -> DataFrame:
-    """``leaf, string, n, telling, template`` of each different line that has a template."""
+    """``id, n, telling, template`` of each different line that has a template."""
     once = staged(line_words(lines), "different-lines")
-    words = once.select("leaf", "string", "n", "lettered", "times", F.explode("words").alias("word"))
-    recurring = staged(words.groupBy("word").agg(F.sum("times").alias("count")).filter("count > 1"), "recurring-words")
-    return (words.join(recurring, "word").groupBy("leaf", "string", "n", "lettered")
-            .agg(F.collect_set(F.struct("count", "word")).alias("words"))
+    counts = once.select("times", F.explode("words").alias("word")).groupBy("word").agg(F.sum("times").alias("count"))
+    recurring = staged(counts.filter("count > 1"), "recurring-words")
+    # Single rows take less room in a shuffle than lists of them, so the words of a line are listed after it.
+    words = once.select("id", F.explode("words").alias("word")).join(recurring, "word").repartition("id")
+    words = words.groupBy("id").agg(F.collect_set(F.struct("count", "word")).alias("words"))
+    return (once.select("id", "n", "lettered").join(words, "id")
             .withColumn("words", _template(F.col("words"), F.col("n"))).filter("words IS NOT NULL")
-            .select("leaf", "string", "n", (F.size("words") - F.col("n") + F.col("lettered")).alias("telling"),
+            .select("id", "n", (F.size("words") - F.col("n") + F.col("lettered")).alias("telling"),
                     F.xxhash64("n", F.array_sort(F.col("words")["word"])).alias("template")))
 
 
@@ -83,8 +85,8 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
             .filter(F.col("count") >= least_documents(F.col("n"), F.col("n"))))
     lines = lines.join(broadcast_if_small(staged(busy.select("leaf"), "busy-leaves")), "leaf", "left_semi")
     found = staged(line_templates(lines), "line-templates")
-    lines = staged(lines.select("doc_id", "key", "line", "leaf", F.xxhash64("string").alias("string"))
-                   .join(broadcast_if_small(found), ["leaf", "string"]).drop("leaf", "string"), "templated-lines")
+    lines = staged(lines.select("doc_id", "key", "line", F.xxhash64("leaf", "string").alias("id"))
+                   .join(broadcast_if_small(found), "id").drop("id"), "templated-lines")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     shared = (lines.groupBy("n", "template", "doc_id", "key").agg(F.max("telling").alias("telling"))
               .groupBy("n", "template")
