@@ -3,7 +3,7 @@ out-of-order arrivals, hand-overs, churn, last-minute releases and diffs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.timecols import MICROS_PER_SECOND, hours_between, micros_between, ntz, to_datetime
 from .merge import PAIR, merge_assignment_edits, merge_shift_edits
@@ -75,7 +75,10 @@ def handover_events(assignment_edits: DataFrame, window_minutes: int = 10) -> Da
     """
     width = window_minutes * 60 * MICROS_PER_SECOND
     epoch = ntz("1970-01-01 00:00:00")
-    bucket = lambda c: F.floor(micros_between(epoch, c) / F.lit(width)).cast("bigint")
+
+    def bucket(moment: str) -> Column:
+        return F.floor(micros_between(epoch, moment) / F.lit(width)).cast("bigint")
+
     releases = assignment_edits.filter(F.col("op") == "delete").select(
         F.col("seq").alias("release_seq"), "shift_id", F.col("worker_id").alias("from_worker_id"),
         F.col("changed_at").alias("released_at"),
