@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import settings
 from ..functions.timecols import period_of, to_datetime
-from ..operators import estimates, forecast, greedy, hours, merge, people, periods, risk, rosters, staffing, surplus, views
+from ..operators import estimates, forecast, greedy, hours, merge, people, periods, relief, risk, rosters, staffing, surplus, views
 from ..roster import Roster
 from ..session import new_run_dir
 from ..sources.tables import read_table_at, write_table
@@ -80,8 +80,8 @@ def staff_period_roster(spark: SparkSession, data_dir: str, period: int = settin
     out = out_dir or new_run_dir(spark, "period-roster")
     r = Roster(spark, data_dir)
     shifts = r.kept_shifts(periods.starts_in_period(period, r.anchor))
-    candidates = candidates_for(r, shifts, shifts, unstaffed=shifts)
-    proposed = staffing.fill_slots(shifts, candidates)
+    proposed = staffing.fill_slots(shifts, lambda unfilled, n: candidates_for(r, shifts, unfilled, unstaffed=shifts, shares=n),
+                                   staffing.growing_shares(r.workers.count()))
     write_table(proposed.join(shifts, "shift_id").select("shift_id", "worker_id", "ward_code", "start_ts", "end_ts"),
                 f"{out}/roster")
     roster = read_table_at(spark, f"{out}/roster")
@@ -104,6 +104,26 @@ def float_surplus_staff(spark: SparkSession, data_dir: str, out_dir: str | None
     return moves
 
 
+def relieve_overtime(spark: SparkSession, data_dir: str, full_time_hours: float = 80.0, out_dir: str | None = None) -> DataFrame:
+    """Hand shifts of people over their contracted hours to colleagues who have hours left and offered the time.
+
+    Writes the hand-overs, the assignments after them and the people who are still over their hours, per
+    period. Returns the hand-overs read back.
+    """
+    out = out_dir or new_run_dir(spark, "relieve-overtime")
+    r = Roster(spark, data_dir)
+    write_table(r.bookings(), f"{out}/bookings_before")
+    bookings = read_table_at(spark, f"{out}/bookings_before")
+    moves = relief.hand_overs(bookings, r.workers, r.merged_offers(), full_time_hours,
+                              staffing.growing_shares(r.workers.count()), r.anchor)
+    write_table(moves.select("shift_id", "from_worker_id", "to_worker_id", "ward_code", "start_ts", "end_ts"), f"{out}/hand_overs")
+    hand_overs = read_table_at(spark, f"{out}/hand_overs")
+    after = relief.after_hand_overs(bookings, hand_overs)
+    write_table(after.select("shift_id", "worker_id", "assigned_at"), f"{out}/assignments")
+    write_table(hours.overtime_workers(hours.worker_period_hours(after, r.anchor), r.workers, full_time_hours), f"{out}/still_over")
+    return hand_overs
+
+
 def open_shift_fill_risk(spark: SparkSession, data_dir: str, as_of=settings.AS_OF, scope: str = "period") -> DataFrame:
     """Score each open current shift by the modelled chance it is still short when it starts.
 
