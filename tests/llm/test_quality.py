@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shiftplan.llm import boosting, quality_rules, ranking, textstats
@@ -83,10 +84,36 @@ def test_rules_keep_good_documents(spark):
 def test_preferences_rank_documents_they_have_not_seen(spark):
     docs, labels = made_up_documents(spark)
     seen = labels.filter("doc_id < 150")
-    model = ranking.fit_preference(*textstats.labelled_measures(docs, seen, 1000))
-    got = ranking.score_documents(docs, model).filter("doc_id BETWEEN 150 AND 299").collect()
+    model = ranking.fit_preference(*ranking.labelled_features(docs, seen, 1000))
+    every = ranking.score_documents(docs, seen, model).collect()
+    got = [r for r in every if r.doc_id is not None and 150 <= r.doc_id < 300]
     assert np.mean([r.predicted == bool(r.doc_id % 3) for r in got]) > 0.95
-    every = ranking.score_documents(docs, model).collect()
     assert len(every) == docs.count() and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in every)
-    alone = ranking.fit_preference(*textstats.labelled_measures(docs, labels.limit(0), 1000))
-    assert {r.predicted for r in ranking.score_documents(docs, alone).collect()} == {1}
+    none = labels.limit(0)
+    alone = ranking.fit_preference(*ranking.labelled_features(docs, none, 1000))
+    assert {r.predicted for r in ranking.score_documents(docs, none, alone).collect()} == {1}
+    assert ranking.score_documents(docs.limit(0), seen, model).count() == 0
+
+
+def test_preferences_know_the_order_of_words():
+    # Made-up sentences, and the same words shuffled: no statistic of the text tells them apart.
+    rng = random.Random(5)
+    parts = [["the", "a", "one"], ["old", "red", "small"], ["dog", "ship", "tree"], ["sees", "likes", "moves"], ["every", "no", "some"], ["day", "house", "road"]]
+    texts, labels = [], []
+    for i in range(600):
+        words = [rng.choice(p) for _ in range(8) for p in parts]
+        if i % 2:
+            rng.shuffle(words)
+        texts.append(" ".join(words))
+        labels.append(1 - i % 2)
+    rows, labels = ranking.features(pa.array(texts)), np.array(labels)
+    strength = ranking.fit_preference(rows[:400], labels[:400]).strength(rows[400:])
+    good, bad = strength[labels[400:] == 1], strength[labels[400:] == 0]
+    assert (good[:, None] > bad[None, :]).mean() > 0.98
+
+
+def test_threshold_counts_every_labelled_document(spark):
+    strengths = spark.createDataFrame([(i, float(i * i)) for i in range(1000)], "doc_id long, strength double")
+    labels = spark.createDataFrame([(i, int(i >= 300)) for i in range(1000)] * 2, "doc_id long, quality int")
+    assert ranking.good_from(strengths.repartition(7), labels) == (299 ** 2 + 300 ** 2) / 2
+    assert ranking.good_from(strengths, labels.filter("quality = 1")) == 0
