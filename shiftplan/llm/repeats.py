@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ..session import broadcast_if_small
 from .staging import read_table, row_key, staged
 
 LENGTH = 200
@@ -211,7 +212,8 @@ def repeated_stretches(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     kinds = staged(mixed.groupBy("gram", "context").agg(F.count("*").alias("times"), F.min(F.struct("place", "key", "start", "n", "doc_id")).alias("one")), "segment-kinds")
     copied = kinds.filter("times > 1").select("gram", "context",
                                               F.struct("one.place", "one.key", "one.start").alias("first"))
-    whole = found.filter("alike").unionByName(mixed.join(copied, ["gram", "context"]), allowMissingColumns=True)
+    # A small table goes to the segments, so that those of one very frequent context stay spread over tasks.
+    whole = found.filter("alike").unionByName(mixed.join(broadcast_if_small(copied), ["gram", "context"]), allowMissingColumns=True)
     if keep_first:
         whole = whole.filter(spot != F.col("first"))
     crowds = kinds.groupBy("gram").agg((F.count("*") > SEGMENTS_PER_GRAM).alias("crowd"))
