@@ -45,20 +45,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Numbers N of the folders ``folder/name=N``, in order."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(root)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{name}="))
+
+
 def committed(spark: SparkSession, folder: str, name: str) -> list[int]:
     """Numbers N of the finished tables ``folder/name=N``, in order.
 
     A table is finished once its write has left a ``_SUCCESS`` marker. What an interrupted write
     leaves behind does not count.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith(f"{name}=")]
-    return sorted(int(p.getName().split("=", 1)[1])
-                  for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+    return [n for n in numbered(spark, folder, name) if _exists(spark, f"{folder}/{name}={n}/_SUCCESS")]
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from ..operators import validate
 from ..operators.sequences import overlap_join
 from ..sources.tables import write_once
-from .batches import BatchTable, newest_edit, newest_group
+from .batches import BatchTable, lookup_table, newest_edit, newest_group
 from .edits import quarantine
 
 EDITS = StructType().add("seq", LongType()).add("op", StringType()).add("shift_id", LongType()).add("worker_id", LongType())
@@ -62,24 +62,24 @@ class DoubleBookingAlertStream:
 
     def __init__(self, spark: SparkSession, root: str, kept_shifts: DataFrame, workers: DataFrame):
         self.root = root.rstrip("/")
-        self.shift_times = kept_shifts.select("shift_id", "start_ts", "end_ts")
+        self.kept_shifts = kept_shifts.select("shift_id", "start_ts", "end_ts")
         self.workers = workers.select("worker_id").distinct()
-        self.edits = BatchTable(spark, f"{self.root}/edits", EDITS, newest_edit(["seq"]))
+        self.edits = BatchTable(spark, f"{self.root}/edits", EDITS, newest_edit(["seq"]), "worker_id")
         self.found = BatchTable(spark, f"{self.root}/alerts", ALERTS, newest_group(["worker_id"]))
 
     def start_from(self, kept_pairs: DataFrame) -> None:
-        self.shift_times = write_once(self.shift_times, f"{self.root}/shift_times")
+        self.shift_times = lookup_table(self.kept_shifts, f"{self.root}/shift_times", "shift_id")
         self.workers = write_once(self.workers, f"{self.root}/worker_ids")
-        self.pairs = write_once(kept_pairs.select(*PAIR), f"{self.root}/pairs")
+        self.pairs = lookup_table(kept_pairs.select(*PAIR), f"{self.root}/pairs", "worker_id")
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
         checked = validate.check_assignment_changes(batch).persist()
         quarantine(checked, f"{self.root}/quarantine", batch_id)
         named = self.edits.add(validate.usable(checked), batch_id).select("worker_id").distinct()
         checked.unpersist()
-        edits, pairs, workers = (df.join(named, "worker_id", "left_semi")
-                                 for df in (self.edits.read(batch_id), self.pairs, self.workers))
-        alerts = double_booking_alerts(edits, pairs, self.shift_times, workers)
+        edits, pairs = self.edits.read(batch_id, named), self.pairs.read(named=named)
+        times = self.shift_times.read(named=edits.select("shift_id").union(pairs.select("shift_id")).distinct())
+        alerts = double_booking_alerts(edits, pairs, times, self.workers.join(named, "worker_id", "left_semi"))
         self.found.add(named.join(alerts, "worker_id", "left"), batch_id)
 
     def alerts(self) -> DataFrame:

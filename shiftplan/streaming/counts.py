@@ -11,7 +11,7 @@ from .. import settings
 from ..functions import text
 from ..functions.timecols import add_micros, micros_between, ntz, period_id
 from ..sources.tables import committed, write_once, write_table
-from .batches import START, BatchTable, newest_group
+from .batches import START, BatchTable, lookup_table, newest_group
 from .edits import STREAM_BOOKINGS_CTE, AssignmentEditStream
 
 COUNTS = "ward_code string, period_id int, open_shifts bigint, open_slots bigint"
@@ -39,22 +39,21 @@ class OpenShiftCountStream:
                  anchor: dt.date = settings.ANCHOR):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.shifts = kept_shifts.select("shift_id", "ward_code", period_id("start_ts", anchor).alias("period_id"),
-                                         "required_staff")
+        self.kept_shifts = kept_shifts.select("shift_id", "ward_code", period_id("start_ts", anchor).alias("period_id"),
+                                              "required_staff")
         self.edits = AssignmentEditStream(spark, f"{self.root}/bookings", kept_shifts, workers)
         self.versions = f"{self.root}/counts"
 
     def start_from(self, kept_pairs: DataFrame) -> None:
         self.edits.start_from(kept_pairs)
-        self.shifts = write_once(self.shifts, f"{self.root}/shifts")
-        write_once(_open_counts(self.shifts, self.edits.bookings(START)), f"{self.versions}/batch={START}")
+        self.shifts = lookup_table(self.kept_shifts, f"{self.root}/shifts", "shift_id")
+        write_once(_open_counts(self.shifts.read(), self.edits.bookings(START)), f"{self.versions}/batch={START}")
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
         named = self.edits.apply(batch, batch_id).select("shift_id").distinct()
         last = max(n for n in committed(self.spark, self.versions, "batch") if n < batch_id)
-        shifts = self.shifts.join(named, "shift_id", "left_semi")
-        before, after = (_open_counts(shifts, self.edits.bookings(n).join(named, "shift_id", "left_semi"))
-                         for n in (last, batch_id))
+        shifts = self.shifts.read(named=named)
+        before, after = (_open_counts(shifts, self.edits.bookings(n, named)) for n in (last, batch_id))
         less = before.select(*WARD_PERIOD, *((-F.col(c)).alias(c) for c in ("open_shifts", "open_slots")))
         total = self._version(last).unionByName(less).unionByName(after).groupBy(*WARD_PERIOD).agg(
             F.sum("open_shifts").alias("open_shifts"), F.sum("open_slots").alias("open_slots"))

@@ -19,7 +19,7 @@ from ..operators import merge, validate
 from ..operators.validate import SHIFT_COLUMNS
 from ..sources.schemas import STORED_ASSIGNMENTS, STORED_SHIFTS
 from ..sources.tables import write_once
-from .batches import BatchTable, newest_edit
+from .batches import BatchTable, lookup_table, newest_edit
 
 PAIR = ["shift_id", "worker_id"]
 _TRACK = [StructField("seq", LongType(), True), StructField("present", BooleanType(), True)]
@@ -54,16 +54,16 @@ class AssignmentEditStream:
         self.root = root.rstrip("/")
         self.kept_shifts = None if kept_shifts is None else kept_shifts.select("shift_id")
         self.workers = workers.select("worker_id").distinct()
-        self.state = BatchTable(spark, f"{self.root}/bookings", PAIR_STATE, newest_edit(PAIR))
+        self.state = BatchTable(spark, f"{self.root}/bookings", PAIR_STATE, newest_edit(PAIR), "shift_id")
 
     def start_from(self, kept_pairs: DataFrame) -> None:
         """Start with these bookings; a resumed job keeps its own.
 
         The ids of kept shifts and known workers are written beside them once, so that
-        micro-batches check takes against two narrow tables.
+        micro-batches check takes against two narrow tables, and read only the shift ids they name.
         """
         if self.kept_shifts is not None:
-            self.kept_shifts = write_once(self.kept_shifts, f"{self.root}/kept_shift_ids")
+            self.kept_ids = lookup_table(self.kept_shifts, f"{self.root}/kept_shift_ids", "shift_id")
         self.workers = write_once(self.workers, f"{self.root}/worker_ids")
         self.state.start(kept_pairs.select(*PAIR, "assigned_at", F.lit(None).cast("bigint").alias("seq"),
                                            F.lit(True).alias("present")))
@@ -72,7 +72,9 @@ class AssignmentEditStream:
         """Batch edits, one per ``seq``, with a reason when they cannot be applied."""
         checked = validate.check_assignment_changes(batch)
         take = F.col("op") == "upsert"
-        known_shift = (checked if self.kept_shifts is None else self.kept_shifts).select("shift_id").distinct().withColumn("_shift_known", F.lit(True))
+        named = checked.select("shift_id").distinct()
+        kept = named if self.kept_shifts is None else self.kept_ids.read(named=named).distinct()
+        known_shift = kept.withColumn("_shift_known", F.lit(True))
         known_worker = self.workers.withColumn("_worker_known", F.lit(True))
         joined = checked.join(known_shift, "shift_id", "left").join(known_worker, "worker_id", "left")
         reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
@@ -91,9 +93,9 @@ class AssignmentEditStream:
         checked.unpersist()
         return rows
 
-    def bookings(self, upto: int | None = None) -> DataFrame:
-        """The bookings now, or as they were after batch ``upto``."""
-        return self.state.read(upto).filter("present").select(*PAIR, "assigned_at")
+    def bookings(self, upto: int | None = None, named: DataFrame | None = None) -> DataFrame:
+        """The bookings now, or as they were after batch ``upto``; of the shifts in ``named``, if given."""
+        return self.state.read(upto, named).filter("present").select(*PAIR, "assigned_at")
 
 
 class ShiftEditStream:
@@ -102,7 +104,7 @@ class ShiftEditStream:
     def __init__(self, spark: SparkSession, root: str, wards: DataFrame):
         self.root = root.rstrip("/")
         self.wards = wards
-        self.state = BatchTable(spark, f"{self.root}/shifts", SHIFT_STATE, newest_edit(["shift_id"]))
+        self.state = BatchTable(spark, f"{self.root}/shifts", SHIFT_STATE, newest_edit(["shift_id"]), "shift_id")
 
     def start_from(self, kept_shifts: DataFrame) -> None:
         self.state.start(kept_shifts.select(*SHIFT_COLUMNS, F.lit(None).cast("bigint").alias("seq"),
@@ -120,9 +122,9 @@ class ShiftEditStream:
         checked.unpersist()
         return rows
 
-    def shifts(self, upto: int | None = None) -> DataFrame:
-        """The shifts now, or as they were after batch ``upto``."""
-        return self.state.read(upto).filter("present").select(*SHIFT_COLUMNS)
+    def shifts(self, upto: int | None = None, named: DataFrame | None = None) -> DataFrame:
+        """The shifts now, or as they were after batch ``upto``; those in ``named``, if given."""
+        return self.state.read(upto, named).filter("present").select(*SHIFT_COLUMNS)
 
 
 # Reference answers in DuckDB SQL, to be wrapped by validate.with_kept.

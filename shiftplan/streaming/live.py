@@ -39,8 +39,7 @@ class LiveRosterStream:
                                    for log in ("shift_changes", "assignment_changes"))
         named = self.shifts.apply(shift_edits, batch_id).select("shift_id").union(self.pairs.apply(pair_edits, batch_id).select("shift_id")).distinct()
         batch.unpersist()
-        shifts, pairs = (df.join(named, "shift_id", "left_semi")
-                         for df in (self.shifts.shifts(batch_id), self.pairs.bookings(batch_id)))
+        shifts, pairs = self.shifts.shifts(batch_id, named), self.pairs.bookings(batch_id, named)
         self.table.add(named.join(merge.with_assigned_staff(shifts, pairs), "shift_id", "left"), batch_id)
 
     def roster(self) -> DataFrame:

@@ -27,7 +27,7 @@ class AvailabilityOfferStream:
         self.root = root.rstrip("/")
         self.workers = write_once(workers.select("worker_id").distinct(), f"{self.root}/worker_ids")
         self.offers = BatchTable(spark, f"{self.root}/offers", SPANS,
-                                 lambda rows: rows.dropDuplicates(SPANS.fieldNames()))
+                                 lambda rows: rows.dropDuplicates(SPANS.fieldNames()), "worker_id")
         self.merged = BatchTable(spark, f"{self.root}/spans", SPANS, newest_group(["worker_id"]))
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
@@ -35,8 +35,7 @@ class AvailabilityOfferStream:
         quarantine(checked, f"{self.root}/quarantine", batch_id)
         named = self.offers.add(validate.usable(checked), batch_id).select("worker_id").distinct()
         checked.unpersist()
-        self.merged.add(interval_union(self.offers.read(batch_id).join(named, "worker_id", "left_semi"),
-                                       ["worker_id"]), batch_id)
+        self.merged.add(interval_union(self.offers.read(batch_id, named), ["worker_id"]), batch_id)
 
     def spans(self) -> DataFrame:
         return self.merged.read()

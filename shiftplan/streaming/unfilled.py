@@ -11,7 +11,7 @@ from ..functions import text
 from ..functions.timecols import ntz
 from ..operators.merge import PAIR, latest_edits
 from ..sources.tables import committed, write_once, write_table
-from .batches import START, BatchTable, newest_group
+from .batches import START, BatchTable, lookup_table, newest_group
 
 NOTICE_HOURS = 24
 EDITS = "seq bigint, op string, shift_id bigint, worker_id bigint, received_at timestamp_ntz"
@@ -32,12 +32,12 @@ class UnfilledShiftStream:
         due = F.col("start_ts") - F.make_dt_interval(mins=F.lit(round(notice_hours * 60)))
         self.shifts = kept_shifts.select("shift_id", "ward_code", "start_ts", due.alias("due_at"), "required_staff")
         self.workers = workers.select("worker_id")
-        self.edits = BatchTable(spark, f"{self.root}/edits", StructType.fromDDL(EDITS), lambda rows: rows)
+        self.edits = BatchTable(spark, f"{self.root}/edits", StructType.fromDDL(EDITS), lambda rows: rows, "shift_id")
         self.judged = BatchTable(spark, f"{self.root}/judged", StructType.fromDDL(JUDGED), newest_group(["shift_id"]))
 
     def start_from(self, kept_pairs: DataFrame) -> None:
         self.shifts = write_once(self.shifts, f"{self.root}/shifts")
-        self.pairs = write_once(kept_pairs.select(*PAIR), f"{self.root}/pairs")
+        self.pairs = lookup_table(kept_pairs.select(*PAIR), f"{self.root}/pairs", "shift_id")
         self.edits.start(self.spark.createDataFrame([], EDITS))
         self.judged.start(self.spark.createDataFrame([], JUDGED))
         write_once(self.spark.createDataFrame([(None,)], "clock timestamp_ntz"), f"{self.root}/clock/batch={START}")
@@ -64,10 +64,11 @@ class UnfilledShiftStream:
 
     def _judge(self, shifts: DataFrame) -> DataFrame:
         """Shifts with the bookings that stood when they were due, by the edits received until then."""
-        in_time = (self.edits.read().join(shifts.select("shift_id", "due_at"), "shift_id")
+        named = shifts.select("shift_id")
+        in_time = (self.edits.read(named=named).join(shifts.select("shift_id", "due_at"), "shift_id")
                    .filter(F.col("received_at") <= F.col("due_at")).select("seq", "op", *PAIR))
         last = latest_edits(in_time, PAIR)
-        standing = (self.pairs.join(shifts.select("shift_id"), "shift_id", "left_semi").join(last, PAIR, "left_anti")
+        standing = (self.pairs.read(named=named).join(last, PAIR, "left_anti")
                     .unionByName(last.filter("op = 'upsert'").select(*PAIR)))
         staff = standing.groupBy("shift_id").agg(F.count("*").alias("assigned_staff"))
         return shifts.join(staff, "shift_id", "left").fillna(0, ["assigned_staff"])

@@ -115,6 +115,33 @@ def test_merged_folders_change_nothing(spark, tmp_path, monkeypatch):
     assert (tmp_path / "state" / "merged=3" / "_SUCCESS").exists()
 
 
+def test_some_keys_are_read_from_their_parts_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
+    monkeypatch.setattr(batches, "ROWS_A_PART", 10)
+    schema = "k long, seq long, v string"
+    state = batches.BatchTable(spark, str(tmp_path / "state"), spark.createDataFrame([], schema).schema, batches.newest_edit(["k"]), "k")
+    state.start(spark.createDataFrame([(k, None, "start") for k in range(100)], schema))
+    assert (tmp_path / "state" / "merged=-1" / "parts=11").exists()
+    for n in (0, 1, 1, 2):  # the second micro-batch runs again after its rows were merged
+        state.add(spark.createDataFrame([(n, n, str(n)), (200 + n, n, "new")], schema), n)
+    want = {k: "start" for k in range(3, 100)} | {n: str(n) for n in range(3)} | {200 + n: "new" for n in range(3)}
+    assert {r.k: r.v for r in state.read().collect()} == want
+    named = spark.createDataFrame([(1,), (50,), (202,), (999,), (None,)], "k long")
+    some = state.read(named=named)
+    assert {r.k: r.v for r in some.collect()} == {1: "1", 50: "start", 202: "new"}
+    merged = str(tmp_path / "state" / "merged=1")
+    count = lambda rows: rows.select(F.input_file_name()).distinct().count()
+    assert 0 < count(state._merged(merged, named)) <= 5 < count(state._merged(merged, None))
+    assert state.read(named=named.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["alerts", "offers", "open_counts", "unfilled"])
+def test_streams_with_state_in_parts(spark, small_dir, name, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
+    monkeypatch.setattr(batches, "ROWS_A_PART", 300)
+    test_stream_out_of_order_with_restart(spark, small_dir, name)
+
+
 def test_hours_keep_their_digits_when_clocks_change(spark):
     """02:30 on 10 March 2024 does not exist in New York, the zone of this session."""
     df = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2024-03-10 02:30:00', TIMESTAMP_NTZ'2024-11-03 01:30:00')) AS at")
