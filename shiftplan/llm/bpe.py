@@ -115,10 +115,11 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
-    """``tokens`` with the bytes of their ``ids`` in a column ``decoded``.
+    """``tokens`` with the bytes of their ``ids`` in a column ``decoded``, which replaces one of that name.
 
     Null ids give no bytes; an id that is not in the vocabulary fails the job.
     """
+    tokens = tokens.drop("decoded")
     at = tokens.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,8 +61,8 @@ def labelled_measures(docs: DataFrame, labels: DataFrame, max_rows: int) -> tupl
     """Measures and 0/1 quality labels of at most ``max_rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality``. The sample is the rows with the smallest hash of
-    ``doc_id``, so that it is random with respect to the texts and the same on every run. Only this
-    bounded sample comes to the driver.
+    ``doc_id``, so that it is random with respect to the texts and the same on every run. An id that has
+    several texts counts once, with the text of the least counts. Only this bounded sample comes to the driver.
     """
     chosen = (labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
@@ -76,6 +76,6 @@ def labelled_measures(docs: DataFrame, labels: DataFrame, max_rows: int) -> tupl
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("quality").cast("int"))
             .mapInArrow(run, f"doc_id {kind}, quality int, counts array<bigint>")
-            .dropDuplicates(["doc_id"]).orderBy("doc_id").collect())
+            .groupBy("doc_id", "quality").agg(F.min("counts").alias("counts")).orderBy("doc_id").collect())
     counts = np.array([r.counts for r in rows], np.int64).reshape(-1, len(COUNTS))
     return measures(counts), np.array([r.quality for r in rows], float)

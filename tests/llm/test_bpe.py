@@ -38,6 +38,8 @@ def test_texts_encode_as_the_library_does_and_decode_to_themselves(spark):
     assert sorted(map(tuple, (r.ids for r in got))) == sorted(tuple(plain.encode_ordinary(t or "")) for t in texts)
     assert sorted(bytes(r.decoded) for r in got) == sorted((t or "").encode() for t in texts)
     assert bpe.decode_ids(bpe.encode_texts(docs.limit(0), RANKS), RANKS).count() == 0
+    again = bpe.decode_ids(bpe.decode_ids(tokens, RANKS), RANKS)
+    assert again.columns == ["doc_id", "ids", "decoded"] and again.count() == len(texts)
 
 
 def test_forgetting_words_does_not_change_ids(monkeypatch):

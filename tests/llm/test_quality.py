@@ -81,6 +81,14 @@ def test_rules_keep_good_documents(spark):
     assert quality_rules.apply_rules(empty, quality_rules.fit_rules(empty, labels)).count() == 0
 
 
+def test_an_id_with_several_texts_counts_once_in_any_order(spark):
+    rows = [(1, "one two three"), (1, "one one one one # #"), (2, "a b")]
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    both = [textstats.labelled_measures(spark.createDataFrame(order, "doc_id long, text string").coalesce(1), labels, 10)
+            for order in (rows, rows[::-1])]
+    assert both[0][0].tolist() == both[1][0].tolist() and both[0][1].tolist() == both[1][1].tolist() == [1, 0]
+
+
 def test_preferences_rank_documents_they_have_not_seen(spark):
     docs, labels = made_up_documents(spark)
     seen = labels.filter("doc_id < 150")
