@@ -35,6 +35,8 @@ REFERENCE_BITS = 3
 FIELD_BITS = 2
 REFERENCES = [(0b111 << at) % (1 << 64) for at in range(0, 64, REFERENCE_BITS)]
 HASHES_AT_ONCE = 1 << 16
+#: Fingerprints whose rows and neighbours, some fifty each, one task lists.
+PRINTS_A_TASK = 20_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -103,9 +105,11 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     of its own, but all of them are connected.
     """
     rows = staged(prints.select("fp", distance_row(F.col("fp")).alias("own")), "reference-distances")
-    near = rows.select("fp", F.explode(meeting_rows(F.col("own"))).alias("row")).filter("row IS NOT NULL")
+    # The table is small but each of its rows becomes many, so it is dealt to more tasks than its size asks for.
+    tasks = rows.count() // PRINTS_A_TASK + 1
+    near = rows.repartition(tasks, "fp").select("fp", F.explode(meeting_rows(F.col("own"))).alias("row")).filter("row IS NOT NULL")
     shared = near.groupBy("row").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).filter("low < high")
-    survivors = near.join(shared.select("row"), "row", "left_semi").select("fp").distinct()
+    survivors = near.join(shared.select("row"), "row", "left_semi").select("fp").distinct().repartition(tasks, "fp")
     points = F.array(F.col("fp"), *(F.col("fp").bitwiseXOR(F.lit(_signed(1 << i))) for i in range(64)))
     meets = survivors.select("fp", F.explode(points).alias("point")).groupBy("point").agg(F.collect_list("fp").alias("fps"))
     edges = meets.filter(F.size("fps") > 1).select(F.explode("fps").alias("a"), F.array_min("fps").alias("b"))
