@@ -18,6 +18,17 @@ def approx_distinct_workers_by_ward(spark: SparkSession, data_dir: str) -> DataF
     return estimates.approx_distinct_workers_by_ward(Roster(spark, data_dir).bookings())
 
 
+def people_by_ward_and_timeframe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct people per ward and timeframe.
+
+    Writes a sketch of the people of each ward and day, from which any other range of days can be counted too.
+    """
+    out = out_dir or new_run_dir(spark, "people_by_ward_and_timeframe")
+    r = Roster(spark, data_dir)
+    write_table(estimates.daily_people_sketches(r.bookings()), f"{out}/sketches")
+    return estimates.people_in_timeframes(read_table_at(spark, f"{out}/sketches"), r.timeframes)
+
+
 def approx_shift_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 95th percentile of person-period booked hours, per role."""
     r = Roster(spark, data_dir)

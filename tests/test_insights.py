@@ -28,6 +28,23 @@ def test_distinct_estimate_within_five_percent(spark, mid_dir):
         assert abs(got[(ward, period)] - people_count) <= 0.05 * people_count
 
 
+def test_merged_sketches_count_people_once(spark, mid_dir):
+    got = {(r.timeframe_id, r.ward_code): r.people_est for r in insights.people_by_ward_and_timeframe(spark, mid_dir).collect()}
+    exact = duck(mid_dir).execute(W(estimates.EXACT_PEOPLE_IN_TIMEFRAMES_SQL_BODY)).fetchall()
+    assert len(got) == len(exact) > 500
+    for timeframe, ward, people_count in exact:
+        assert abs(got[(timeframe, ward)] - people_count) <= 0.05 * people_count
+
+
+def test_many_people_over_many_days_are_estimated_closely(spark):
+    """Made-up bookings: 40,000 people who each work on three of ten days."""
+    bookings = spark.sql("""SELECT 'ED' AS ward_code, id % 40000 AS worker_id,
+                            timestamp_ntz'2024-01-01 07:00:00' + make_dt_interval(cast((id % 40000 + id div 40000) % 10 AS int)) AS start_ts FROM range(120000)""")
+    span = spark.sql("SELECT 1L AS timeframe_id, timestamp_ntz'2024-01-01 00:00:00' AS start_ts, timestamp_ntz'2024-01-11 00:00:00' AS end_ts")
+    row, = estimates.people_in_timeframes(estimates.daily_people_sketches(bookings), span).collect()
+    assert abs(row.people_est - 40_000) <= 0.05 * 40_000
+
+
 def test_quantiles_hold_their_rank(spark, mid_dir):
     r = Roster(spark, mid_dir)
     values = {}
