@@ -112,8 +112,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(test):
         return F.size(F.filter("findings", test)).cast("bigint")
 
+    def of_kind(kind):
+        # The test takes one parameter only: a second one would receive the place in the array.
+        return count(lambda s: s["kind"] == kind)
+
     return find_secrets(docs).select(
-        "doc_id", *(count(lambda s, k=k: s["kind"] == k).alias(f"n_{KINDS[k]}") for k in range(3)),
+        "doc_id", *(of_kind(k).alias(f"n_{KINDS[k]}") for k in range(3)),
         F.sha2(listed(F.filter("findings", lambda s: s["kind"] < KINDS.index("random"))), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"), count(lambda s: s["live"]).alias("n_live"),
         count(lambda s: s["example"]).alias("n_examples"))

@@ -67,6 +67,15 @@ def test_a_value_of_several_owners_is_never_live_whatever_their_names(spark):
         assert [[(f.owners, f.live, f.example) for f in r.findings] for r in two] == [[(2, False, False)]] * 2
 
 
+def test_each_kind_is_counted_for_itself(spark, tmp_path):
+    access, long_hex = "AKIA" + "ABCDEFGH12345678", "deadbeef" * 3
+    texts = [f"{access} {access}", f"{long_hex}\ntoken=abc123", f"password: hunter22 {access} secret: hunter33 {long_hex}", "none"]
+    spark.createDataFrame([(i, t, "owner") for i, t in enumerate(texts)],
+                          "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in credentials.secret_findings(spark, str(tmp_path)).collect()}
+    assert got == {0: (0, 2, 0), 1: (1, 0, 1), 2: (2, 1, 1), 3: (0, 0, 0)}
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert credentials.find_secrets(spark.createDataFrame([],
                                                           "doc_id long, repository long, owner string, text string")).count() == 0
