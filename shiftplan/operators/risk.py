@@ -103,10 +103,15 @@ def _with_rates(df: DataFrame, ward: DataFrame, role: DataFrame, overall: float)
 
 def fit(outcomes: DataFrame, spells: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame, float]:
     """Train on past shifts; returns the model and the ward and role rates it uses."""
+    return fit_looks(outcomes, training_looks(outcomes, spells))
+
+
+def fit_looks(outcomes: DataFrame, looks: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame, float]:
+    """Train on ``looks``, the :func:`training_looks` of past shifts, as :func:`fit` does. They are read several times."""
     ward = short_rates(outcomes, "ward_code")
     role = short_rates(outcomes, "role")
     overall = float(outcomes.agg(F.avg("label")).first()[0] or 0.0)
-    rows = _with_rates(training_looks(outcomes, spells), ward, role, overall)
+    rows = _with_rates(looks, ward, role, overall)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),

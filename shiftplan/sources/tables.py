@@ -21,6 +21,12 @@ def read_table_at(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that later steps do not work it out again."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_checked(spark: SparkSession, report: DataFrame, folder: str) -> DataFrame:
     """Write a validation report in one pass: kept rows to ``folder/status=curated``, rejected
     rows with their reason to ``folder/status=quarantine``; return both read back.

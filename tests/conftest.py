@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from shiftplan.roster import Roster
+
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1, from ``TEST_DATA_DIR``."""
@@ -42,3 +44,16 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture
+def shift_checks(monkeypatch) -> list:
+    """The filter of each check of the raw shifts that a job sets up, None for all shifts."""
+    seen, check = [], Roster.shift_checks
+
+    def counted(self, where=None):
+        seen.append(where)
+        return check(self, where)
+
+    monkeypatch.setattr(Roster, "shift_checks", counted)
+    return seen

@@ -317,3 +317,8 @@ def test_period_roster_is_allowed_and_complete(spark, small_dir):
     for (s, w), (a, b, n) in pairs.items():
         assert staff.get(s, 0) <= n
         assert (s, w) in chosen or staff.get(s, 0) == n or any(x < b and a < y for x, y in busy.get(w, []))
+
+
+def test_fill_risk_checks_all_shifts_once(spark, small_dir, shift_checks):
+    insights.open_shift_fill_risk(spark, small_dir)
+    assert sum(where is None for where in shift_checks) == 1
