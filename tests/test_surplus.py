@@ -59,3 +59,8 @@ def test_moves_are_allowed_and_applied(spark, mid_dir, tmp_path):
         JOIN kept_shifts s USING (shift_id) WHERE a.n > s.required_staff AND s.shift_id IN (SELECT to_shift_id FROM moves)""")).fetchone()[0] == 0
     assert con.execute(validate.with_kept("SELECT (SELECT count(*) FROM after) - count(*) FROM kept_pairs")).fetchone()[0] == 0
     assert sorted(insights.float_surplus_staff(spark, mid_dir).collect()) == sorted(moves.orderBy(F.rand()).collect())
+
+
+def test_surplus_moves_check_the_shifts_once(spark, small_dir, shift_checks):
+    insights.float_surplus_staff(spark, small_dir)
+    assert len(shift_checks) == 1
