@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..roster import Roster
 from ..sources.schemas import RAW_TABLES
+from ..sources.tables import write_once
 from ..streaming.alerts import DoubleBookingAlertStream
 from ..streaming.counts import HourlyCountSink, OpenShiftCountStream, hourly_edit_counts
 from ..streaming.edits import AssignmentEditStream, ShiftEditStream, run_available
@@ -30,12 +31,19 @@ def edit_source(spark: SparkSession, landing: str, table: str, files_per_batch:
             .parquet(landing))
 
 
+def start_tables(r: Roster, root: str) -> tuple[DataFrame, DataFrame]:
+    """The kept shifts and bookings that a job starts from. The shifts are checked once and then read back."""
+    shifts = write_once(r.kept_shifts(), f"{root}/kept_shifts")
+    return shifts, r.kept_pairs(shifts)
+
+
 def stream_assignment_changes(spark: SparkSession, data_dir: str, landing: str, root: str,
                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Bookings after every assignment edit in ``landing``, starting from the kept bookings."""
     r = Roster(spark, data_dir)
-    job = AssignmentEditStream(spark, f"{root}/state", r.kept_shifts(), r.workers)
-    job.start_from(r.kept_pairs())
+    shifts, pairs = start_tables(r, root)
+    job = AssignmentEditStream(spark, f"{root}/state", shifts, r.workers)
+    job.start_from(pairs)
     run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.apply,
                   f"{root}/checkpoint")
     return job.bookings()
@@ -55,8 +63,9 @@ def stream_open_shift_counts(spark: SparkSession, data_dir: str, landing: str, r
                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Open shifts and slots per ward and period, updated after every micro-batch of assignment edits."""
     r = Roster(spark, data_dir)
-    job = OpenShiftCountStream(spark, f"{root}/state", r.kept_shifts(), r.workers, r.anchor)
-    job.start_from(r.kept_pairs())
+    shifts, pairs = start_tables(r, root)
+    job = OpenShiftCountStream(spark, f"{root}/state", shifts, r.workers, r.anchor)
+    job.start_from(pairs)
     run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.handler,
                   f"{root}/checkpoint")
     return job.counts()
@@ -66,8 +75,9 @@ def stream_double_booking_alerts(spark: SparkSession, data_dir: str, landing: st
                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Alerts for takes that leave a person on two overlapping shifts, kept in an alert table."""
     r = Roster(spark, data_dir)
-    job = DoubleBookingAlertStream(spark, f"{root}/state", r.kept_shifts(), r.workers)
-    job.start_from(r.kept_pairs())
+    shifts, pairs = start_tables(r, root)
+    job = DoubleBookingAlertStream(spark, f"{root}/state", shifts, r.workers)
+    job.start_from(pairs)
     run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.handler,
                   f"{root}/checkpoint")
     return job.alerts()
@@ -101,7 +111,7 @@ def stream_live_roster(spark: SparkSession, data_dir: str, landings: dict[str, s
     """
     r = Roster(spark, data_dir)
     job = LiveRosterStream(spark, f"{root}/state", r.workers, r.wards)
-    job.start_from(r.kept_shifts(), r.kept_pairs())
+    job.start_from(*start_tables(r, root))
     shifts, pairs = (edit_source(spark, landings[name], name, files_per_batch).withColumn("log", F.lit(name))
                      for name in ("shift_changes", "assignment_changes"))
     run_available(shifts.unionByName(pairs, allowMissingColumns=True), job.handler, f"{root}/checkpoint")
@@ -112,7 +122,8 @@ def stream_unfilled_shift_alerts(spark: SparkSession, data_dir: str, landing: st
                                  files_per_batch: int = FILES_PER_BATCH, notice_hours: float = NOTICE_HOURS) -> DataFrame:
     """An alert for each shift that is short of people ``notice_hours`` before its start."""
     r = Roster(spark, data_dir)
-    job = UnfilledShiftStream(spark, f"{root}/state", r.kept_shifts(), r.workers, notice_hours)
-    job.start_from(r.kept_pairs())
+    shifts, pairs = start_tables(r, root)
+    job = UnfilledShiftStream(spark, f"{root}/state", shifts, r.workers, notice_hours)
+    job.start_from(pairs)
     run_available(edit_source(spark, landing, "assignment_changes", files_per_batch), job.handler, f"{root}/checkpoint")
     return job.alerts()

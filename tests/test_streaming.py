@@ -169,3 +169,12 @@ def test_unfilled_alerts_are_raised_when_due(spark, tmp_path):
     assert [r.shift_id for r in job.raised().collect()] == [1] == [r.shift_id for r in job.alerts().collect()]
     job.handler(batch(edit(0, 1, 8)), 3)
     assert job.raised().count() == 0
+
+
+@pytest.mark.parametrize("name", ["assignments", "open_counts", "alerts", "unfilled"])
+def test_streams_check_the_shifts_once(spark, small_dir, name, shift_checks):
+    table, _, job, _ = CASES[name]
+    run = new_run_dir(spark, f"stream-once-{name}")
+    _land(read_table(spark, small_dir, table), f"{run}/landing", [F.lit(True)])
+    job(spark, small_dir, f"{run}/landing", f"{run}/job")
+    assert len(shift_checks) == 1
