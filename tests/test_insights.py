@@ -244,6 +244,26 @@ def test_greedy_fill_matches_sequential_walk(spark, mid_dir):
     assert got == want
 
 
+def test_greedy_fill_looks_up_candidates_in_free_time(spark):
+    """A made-up roster; person 3 is listed with two roles, which are walked together."""
+    import datetime as dt
+
+    from shiftplan.operators import greedy
+
+    at = lambda hour: dt.datetime(2024, 1, 17) + dt.timedelta(hours=hour)
+    open_rows = spark.createDataFrame(
+        [(1, "ED", "RN", at(7), at(15), 2), (2, "ICU", "MD", at(14), at(22), 1), (3, "ED", "RN", at(15), at(31), 3), (4, "ED", "RT", at(7), at(9), 1)],
+        "shift_id long, ward_code string, role string, start_ts timestamp_ntz, end_ts timestamp_ntz, open_slots long")
+    free = spark.createDataFrame([(1, at(0), at(31)), (2, at(7), at(15)), (2, at(16), at(40)), (3, at(7), at(22)), (4, at(8), at(40)), (5, at(14), at(22))],
+                                 "worker_id long, free_from timestamp_ntz, free_to timestamp_ntz")
+    workers = spark.createDataFrame([(1, "RN", "ICU"), (2, "RN", None), (3, "RN", "ED"), (3, "MD", "ICU"), (4, "RN", "ED"), (5, "MD", "ED")],
+                                    "worker_id long, role string, home_ward string")
+    booked = spark.createDataFrame([(1, 8.0)], "worker_id long, hours double")
+    got = sorted(tuple(x) for x in greedy.greedy_fill(spark, open_rows, free, workers, booked).collect())
+    # Person 3 is on shift 1 when shift 2 starts. Only persons 1 and 4 have all of shift 3.
+    assert got == [(1, 1, 3), (2, 1, 2), (3, 2, 5), (4, 3, 4), (5, 3, 1)]
+
+
 def test_fill_risk_ranks_held_out_shifts(spark, mid_dir):
     import datetime as dt
 
