@@ -9,7 +9,7 @@ from ..operators import validate
 from ..operators.sequences import overlap_join
 from ..sources.tables import write_once
 from .batches import BatchTable, lookup_table, newest_edit, newest_group
-from .edits import quarantine
+from .edits import usable_rows
 
 EDITS = StructType().add("seq", LongType()).add("op", StringType()).add("shift_id", LongType()).add("worker_id", LongType())
 ALERTS = StructType().add("seq", LongType()).add("worker_id", LongType()).add("shift_id", LongType()).add(
@@ -73,10 +73,8 @@ class DoubleBookingAlertStream:
         self.pairs = lookup_table(kept_pairs.select(*PAIR), f"{self.root}/pairs", "worker_id")
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
-        checked = validate.check_assignment_changes(batch).persist()
-        quarantine(checked, f"{self.root}/quarantine", batch_id)
-        named = self.edits.add(validate.usable(checked), batch_id).select("worker_id").distinct()
-        checked.unpersist()
+        usable = usable_rows(validate.check_assignment_changes(batch), self.root, batch_id)
+        named = self.edits.add(usable, batch_id).select("worker_id").distinct()
         edits, pairs = self.edits.read(batch_id, named), self.pairs.read(named=named)
         times = self.shift_times.read(named=edits.select("shift_id").union(pairs.select("shift_id")).distinct())
         alerts = double_booking_alerts(edits, pairs, times, self.workers.join(named, "worker_id", "left_semi"))

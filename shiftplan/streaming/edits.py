@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from ..operators import merge, validate
 from ..operators.validate import SHIFT_COLUMNS
 from ..sources.schemas import STORED_ASSIGNMENTS, STORED_SHIFTS
-from ..sources.tables import write_once
+from ..sources.tables import stored, write_once, write_table
 from .batches import BatchTable, lookup_table, newest_edit
 
 PAIR = ["shift_id", "worker_id"]
@@ -39,8 +39,15 @@ def run_available(source: DataFrame, handler, checkpoint: str) -> StreamingQuery
     return query
 
 
-def quarantine(checked: DataFrame, folder: str, batch_id: int) -> None:
-    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+def usable_rows(checked: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The usable rows of a checked micro-batch; those with a reason go to ``root/quarantine``.
+
+    The checked rows are written once and read back. Spark fits the number of tasks and files of such a
+    write to its size, while a cached micro-batch keeps as many as a large shuffle has.
+    """
+    checked = stored(checked, f"{root}/checked/batch_id={batch_id}")
+    write_table(checked.filter(F.col("reason").isNotNull()), f"{root}/quarantine/batch_id={batch_id}")
+    return validate.usable(checked)
 
 
 class AssignmentEditStream:
@@ -84,14 +91,11 @@ class AssignmentEditStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one micro-batch; returns its winning edits."""
-        checked = self.judge(batch).persist()
-        quarantine(checked, f"{self.root}/quarantine", batch_id)
-        latest = merge.latest_edits(validate.usable(checked).select("seq", "op", "changed_at", *PAIR), PAIR)
+        usable = usable_rows(self.judge(batch), self.root, batch_id)
+        latest = merge.latest_edits(usable.select("seq", "op", "changed_at", *PAIR), PAIR)
         upsert = F.col("op") == "upsert"
-        rows = self.state.add(latest.select(
+        return self.state.add(latest.select(
             *PAIR, F.when(upsert, F.col("changed_at")).alias("assigned_at"), "seq", upsert.alias("present")), batch_id)
-        checked.unpersist()
-        return rows
 
     def bookings(self, upto: int | None = None, named: DataFrame | None = None) -> DataFrame:
         """The bookings now, or as they were after batch ``upto``; of the shifts in ``named``, if given."""
@@ -112,15 +116,12 @@ class ShiftEditStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one micro-batch; returns its winning edits."""
-        checked = validate.check_shift_changes(batch, self.wards).persist()
-        quarantine(checked, f"{self.root}/quarantine", batch_id)
-        latest = merge.latest_edits(validate.usable(checked).select("seq", "op", *SHIFT_COLUMNS), ["shift_id"])
+        usable = usable_rows(validate.check_shift_changes(batch, self.wards), self.root, batch_id)
+        latest = merge.latest_edits(usable.select("seq", "op", *SHIFT_COLUMNS), ["shift_id"])
         upsert = F.col("op") == "upsert"
-        rows = self.state.add(latest.select(
+        return self.state.add(latest.select(
             "shift_id", *[F.when(upsert, F.col(c)).alias(c) for c in SHIFT_COLUMNS[1:]], "seq",
             upsert.alias("present")), batch_id)
-        checked.unpersist()
-        return rows
 
     def shifts(self, upto: int | None = None, named: DataFrame | None = None) -> DataFrame:
         """The shifts now, or as they were after batch ``upto``; those in ``named``, if given."""

@@ -10,7 +10,7 @@ from ..operators.sequences import interval_union
 from ..sources.schemas import AVAILABILITY
 from ..sources.tables import write_once
 from .batches import BatchTable, newest_group
-from .edits import quarantine
+from .edits import usable_rows
 
 SPANS = StructType([f for f in AVAILABILITY.fields if f.name != "submitted_at"])
 
@@ -31,10 +31,8 @@ class AvailabilityOfferStream:
         self.merged = BatchTable(spark, f"{self.root}/spans", SPANS, newest_group(["worker_id"]))
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
-        checked = validate.validate_availability(batch, self.workers).persist()
-        quarantine(checked, f"{self.root}/quarantine", batch_id)
-        named = self.offers.add(validate.usable(checked), batch_id).select("worker_id").distinct()
-        checked.unpersist()
+        usable = usable_rows(validate.validate_availability(batch, self.workers), self.root, batch_id)
+        named = self.offers.add(usable, batch_id).select("worker_id").distinct()
         self.merged.add(interval_union(self.offers.read(batch_id, named), ["worker_id"]), batch_id)
 
     def spans(self) -> DataFrame:
