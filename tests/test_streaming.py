@@ -63,6 +63,14 @@ def test_hourly_counts_in_arrival_order(spark, small_dir):
     assert_same(got, duck(small_dir), W(counts.STREAM_HOURLY_EDIT_COUNTS_SQL_BODY))
 
 
+def test_small_micro_batches_leave_one_file(spark, small_dir):
+    """Not one for each partition of a shuffle, however few rows each of them has."""
+    run = new_run_dir(spark, "stream-test-files")
+    _land(read_table(spark, small_dir, "shift_changes"), f"{run}/landing", [F.lit(True)])
+    streams.stream_shift_changes(spark, small_dir, f"{run}/landing", f"{run}/job")
+    assert len(spark.read.parquet(f"{run}/job/state/shifts/batch=0").inputFiles()) == 1
+
+
 def test_repeated_edits_change_nothing(spark, small_dir):
     raw = read_table(spark, small_dir, "assignment_changes")
     run = new_run_dir(spark, "stream-test-copies")
