@@ -71,11 +71,17 @@ def committed(spark: SparkSession, folder: str, name: str) -> list[int]:
     return [n for n in numbered(spark, folder, name) if _exists(spark, f"{folder}/{name}={n}/_SUCCESS")]
 
 
-def write_once(df: DataFrame, path: str) -> DataFrame:
-    """The table at ``path``, written from ``df`` unless an earlier run has finished it."""
+def write_once(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """The table at ``path``, written from ``df`` unless an earlier run has finished it.
+
+    With a column ``by``, each of its values gets a folder, so that readers that filter on it skip the others.
+    """
     spark = df.sparkSession
     if not _exists(spark, f"{path}/_SUCCESS"):
-        write_table(df, path)
+        if by:
+            df.hint("rebalance", F.col(by)).write.mode("overwrite").partitionBy(by).parquet(path)
+        else:
+            write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

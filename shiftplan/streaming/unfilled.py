@@ -11,7 +11,7 @@ from ..functions import text
 from ..functions.timecols import ntz
 from ..operators.merge import PAIR, latest_edits
 from ..sources.tables import committed, write_once, write_table
-from .batches import START, BatchTable, lookup_table, newest_group
+from .batches import START, BatchTable, newest_group
 
 NOTICE_HOURS = 24
 EDITS = "seq bigint, op string, shift_id bigint, worker_id bigint, received_at timestamp_ntz"
@@ -24,6 +24,8 @@ class UnfilledShiftStream:
     The newest arrival so far is the clock. A micro-batch judges the shifts that have become due since the last one,
     and again those for which it brings an edit that should have been there in time. So the alerts do not
     depend on the order in which edits are delivered. State is only added to, and a batch that runs again writes the same.
+    Shifts and starting bookings are stored by the day on which the shift is due, and a micro-batch reads only the days
+    that it judges.
     """
 
     def __init__(self, spark: SparkSession, root: str, kept_shifts: DataFrame, workers: DataFrame, notice_hours: float = NOTICE_HOURS):
@@ -36,8 +38,10 @@ class UnfilledShiftStream:
         self.judged = BatchTable(spark, f"{self.root}/judged", StructType.fromDDL(JUDGED), newest_group(["shift_id"]))
 
     def start_from(self, kept_pairs: DataFrame) -> None:
-        self.shifts = write_once(self.shifts, f"{self.root}/shifts")
-        self.pairs = lookup_table(kept_pairs.select(*PAIR), f"{self.root}/pairs", "shift_id")
+        pairs = kept_pairs.select(*PAIR).join(self.shifts.select("shift_id", "due_at"), "shift_id")
+        self.shifts, self.pairs = (
+            write_once(rows.withColumn("due_day", F.to_date("due_at")), f"{self.root}/{name}_by_day", "due_day")
+            for name, rows in (("shifts", self.shifts), ("pairs", pairs)))
         self.edits.start(self.spark.createDataFrame([], EDITS))
         self.judged.start(self.spark.createDataFrame([], JUDGED))
         write_once(self.spark.createDataFrame([(None,)], "clock timestamp_ntz"), f"{self.root}/clock/batch={START}")
@@ -46,13 +50,16 @@ class UnfilledShiftStream:
         usable = batch.withColumn("op", text.op("op")).filter(F.col("op").isin("upsert", "delete"))
         new = self.edits.add(usable.join(self.workers, "worker_id", "left_semi"), batch_id)
         before = self._clock(max(n for n in committed(self.spark, f"{self.root}/clock", "batch") if n < batch_id))
-        latest = new.agg(F.max("received_at")).first()[0]
+        earliest, latest = new.agg(F.min("received_at"), F.max("received_at")).first()
         now = max(filter(None, (before, latest)), default=None)
         if now:
-            became_due = self.shifts.filter((F.col("due_at") <= ntz(now)) & self._after(before))
-            late = self.shifts.filter(~self._after(before)).join(new.select("shift_id", "received_at"), "shift_id")
-            again = late.filter(F.col("received_at") <= F.col("due_at")).select(*self.shifts.columns).distinct()
-            self.judged.add(self._judge(became_due.unionByName(again)), batch_id)
+            shifts, since = self._due(self.shifts, before, now).filter(self._after(before)), before
+            if before and earliest and earliest <= before:
+                # Of the shifts judged before, only those due after the earliest of these edits can have missed one.
+                edits = new.filter(F.col("received_at") <= ntz(before)).select("shift_id", "received_at")
+                missed = self._due(self.shifts, earliest, before).join(edits, "shift_id").filter("received_at <= due_at")
+                shifts, since = shifts.unionByName(missed.drop("received_at").distinct()), earliest
+            self.judged.add(self._judge(shifts, self._due(self.pairs, since, now)), batch_id)
         write_table(self.spark.createDataFrame([(now,)], "clock timestamp_ntz"), f"{self.root}/clock/batch={batch_id}")
 
     def _clock(self, batch_id: int) -> dt.datetime | None:
@@ -62,16 +69,24 @@ class UnfilledShiftStream:
     def _after(clock: dt.datetime | None) -> Column:
         return F.col("due_at") > ntz(clock) if clock else F.lit(True)
 
-    def _judge(self, shifts: DataFrame) -> DataFrame:
-        """Shifts with the bookings that stood when they were due, by the edits received until then."""
-        named = shifts.select("shift_id")
-        in_time = (self.edits.read(named=named).join(shifts.select("shift_id", "due_at"), "shift_id")
+    @staticmethod
+    def _due(rows: DataFrame, since: dt.datetime | None, until: dt.datetime | None) -> DataFrame:
+        """Rows of shifts due between two moments, both included; only the folders of those days are read."""
+        if since:
+            rows = rows.filter((F.col("due_day") >= F.to_date(ntz(since))) & (F.col("due_at") >= ntz(since)))
+        if until:
+            rows = rows.filter((F.col("due_day") <= F.to_date(ntz(until))) & (F.col("due_at") <= ntz(until)))
+        return rows
+
+    def _judge(self, shifts: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Shifts with the bookings that stood when they were due: ``pairs``, changed by the edits received until then."""
+        in_time = (self.edits.read(named=shifts.select("shift_id")).join(shifts.select("shift_id", "due_at"), "shift_id")
                    .filter(F.col("received_at") <= F.col("due_at")).select("seq", "op", *PAIR))
         last = latest_edits(in_time, PAIR)
-        standing = (self.pairs.read(named=named).join(last, PAIR, "left_anti")
+        standing = (pairs.select(*PAIR).join(last, PAIR, "left_anti")
                     .unionByName(last.filter("op = 'upsert'").select(*PAIR)))
         staff = standing.groupBy("shift_id").agg(F.count("*").alias("assigned_staff"))
-        return shifts.join(staff, "shift_id", "left").fillna(0, ["assigned_staff"])
+        return shifts.drop("due_day").join(staff, "shift_id", "left").fillna(0, ["assigned_staff"])
 
     def raised(self) -> DataFrame:
         """The alerts of all shifts that were due so far."""
@@ -80,7 +95,8 @@ class UnfilledShiftStream:
     def alerts(self) -> DataFrame:
         """The alerts of all shifts, if no further edits arrive: those not yet due are judged by what is known."""
         now = self._clock(committed(self.spark, f"{self.root}/clock", "batch")[-1])
-        return self._alerts(self.judged.read().unionByName(self._judge(self.shifts.filter(self._after(now)))))
+        rest = self._judge(self._due(self.shifts, now, None).filter(self._after(now)), self._due(self.pairs, now, None))
+        return self._alerts(self.judged.read().unionByName(rest))
 
     @staticmethod
     def _alerts(judged: DataFrame) -> DataFrame:

@@ -179,6 +179,23 @@ def test_unfilled_alerts_are_raised_when_due(spark, tmp_path):
     assert job.raised().count() == 0
 
 
+def test_unfilled_alerts_read_the_days_that_they_judge(spark, tmp_path, monkeypatch):
+    """Made-up shifts, one due on each of thirty days, with a booking each."""
+    shifts = spark.sql("""SELECT id AS shift_id, 'ED' AS ward_code, timestamp_ntz'2024-01-01 07:00:00' + make_dt_interval(id) AS start_ts,
+                          1 AS required_staff FROM range(1, 31)""")
+    workers = spark.sql("SELECT 7L AS worker_id")
+    job = unfilled.UnfilledShiftStream(spark, str(tmp_path), shifts, workers)
+    job.start_from(shifts.select("shift_id", F.lit(7).cast("long").alias("worker_id")))
+    judge, days = job._judge, []
+    monkeypatch.setattr(job, "_judge", lambda due, pairs: days.append(pairs.select("due_day").distinct().count()) or judge(due, pairs))
+    release = lambda seq, shift, day: spark.createDataFrame([(seq, "delete", shift, 7, dt.datetime(2024, 1, day, 12))], unfilled.EDITS)
+    job.handler(release(1, 12, 10), 0)
+    job.handler(release(2, 13, 12), 1)
+    job.handler(release(3, 10, 9), 2)
+    assert days == [10, 2, 3]
+    assert sorted(r.shift_id for r in job.alerts().collect()) == [10, 12, 13]
+
+
 @pytest.mark.parametrize("name", ["assignments", "open_counts", "alerts", "unfilled"])
 def test_streams_check_the_shifts_once(spark, small_dir, name, shift_checks):
     table, _, job, _ = CASES[name]
