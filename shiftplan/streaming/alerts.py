@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from ..operators import validate
 from ..operators.sequences import overlap_join
@@ -11,14 +11,15 @@ from ..sources.tables import write_once
 from .batches import BatchTable, lookup_table, newest_edit, newest_group
 from .edits import usable_rows
 
-EDITS = StructType().add("seq", LongType()).add("op", StringType()).add("shift_id", LongType()).add("worker_id", LongType())
+SPAN = ["start_ts", "end_ts"]
+EDITS = StructType().add("seq", LongType()).add("op", StringType()).add("shift_id", LongType()).add("worker_id", LongType()).add(
+    "start_ts", TimestampNTZType()).add("end_ts", TimestampNTZType())
 ALERTS = StructType().add("seq", LongType()).add("worker_id", LongType()).add("shift_id", LongType()).add(
     "other_shift_id", LongType())
 PAIR = ["shift_id", "worker_id"]
 
 
-def double_booking_alerts(edits: DataFrame, base_pairs: DataFrame, shift_times: DataFrame,
-                          workers: DataFrame) -> DataFrame:
+def double_booking_alerts(edits: DataFrame, base_pairs: DataFrame, workers: DataFrame) -> DataFrame:
     """Alerts defined by ``seq`` order, whatever order the edits arrived in.
 
     For each usable take ``(seq s, S, W)`` of a kept shift by a known worker:
@@ -26,29 +27,28 @@ def double_booking_alerts(edits: DataFrame, base_pairs: DataFrame, shift_times:
     ``seq <= s`` whose shift overlaps ``S``. A pair is present at ``s`` if its
     latest edit up to ``s`` is a take, or if it has none and is a starting
     booking. Overlaps are found per (worker, day), and a pair's status is
-    looked up only among that pair's own edits.
+    looked up only among that pair's own edits. ``edits`` and ``base_pairs`` carry
+    the times of their shift; an edit of a shift that is not kept has none.
     """
-    times = shift_times.select("shift_id", "start_ts", "end_ts")
-    takes = (edits.filter(F.col("op") == "upsert").join(workers.select("worker_id"), "worker_id", "left_semi")
-             .join(times, "shift_id")
-             .select("seq", "worker_id", "shift_id", F.col("start_ts").alias("s_start"),
-                     F.col("end_ts").alias("s_end")))
-    pairs = base_pairs.select(*PAIR).unionByName(edits.select(*PAIR)).distinct().join(times, "shift_id").select(
-        "worker_id", F.col("shift_id").alias("other_shift_id"),
-        F.col("start_ts").alias("o_start"), F.col("end_ts").alias("o_end"))
-    near = overlap_join(takes, pairs, ["worker_id"], ("s_start", "s_end"), ("o_start", "o_end")).filter(
-        F.col("other_shift_id") != F.col("shift_id"))
-    cand = near.select("seq", "worker_id", "shift_id", "other_shift_id")
-    history = edits.select(F.col("seq").alias("e_seq"), "op", F.col("shift_id").alias("other_shift_id"), "worker_id")
+    timed = edits.filter(F.col("start_ts").isNotNull())
+    takes = (timed.filter(F.col("op") == "upsert").join(workers.select("worker_id"), "worker_id", "left_semi")
+             .select("seq", "worker_id", "shift_id", F.col("start_ts").alias("s_start"), F.col("end_ts").alias("s_end")))
+    # A pair that is both a starting booking and edited meets a take twice, which the grouping below makes one.
+    pairs = (base_pairs.select(*PAIR, *SPAN, F.lit(True).alias("_base"))
+             .unionByName(timed.select(*PAIR, *SPAN).distinct().withColumn("_base", F.lit(False)))
+             .select("worker_id", F.col("shift_id").alias("other_shift_id"), F.col("start_ts").alias("o_start"),
+                     F.col("end_ts").alias("o_end"), "_base"))
+    # Takes are the smaller side: hashing them spares sorting all bookings.
+    near = overlap_join(pairs, takes, ["worker_id"], ("o_start", "o_end"), ("s_start", "s_end"),
+                        right_hint=lambda rows: rows.hint("shuffle_hash")).filter(F.col("other_shift_id") != F.col("shift_id"))
+    found = ["seq", "worker_id", "shift_id", "other_shift_id"]
+    cand = near.groupBy(*found).agg(F.max("_base").alias("_base"))
+    history = timed.select(F.col("seq").alias("e_seq"), (F.col("op") == "upsert").alias("_taken"),
+                           F.col("shift_id").alias("other_shift_id"), "worker_id")
     status = (cand.join(history, ["worker_id", "other_shift_id"])
               .filter(F.col("e_seq") <= F.col("seq"))
-              .groupBy("seq", "worker_id", "shift_id", "other_shift_id")
-              .agg(F.max_by("op", "e_seq").alias("_last")))
-    base = base_pairs.select(F.col("shift_id").alias("other_shift_id"), "worker_id", F.lit(True).alias("_base"))
-    judged = cand.join(status, ["seq", "worker_id", "shift_id", "other_shift_id"], "left").join(
-        base, ["other_shift_id", "worker_id"], "left")
-    present = F.when(F.col("_last").isNotNull(), F.col("_last") == "upsert").otherwise(F.col("_base").isNotNull())
-    return judged.filter(present).select("seq", "worker_id", "shift_id", "other_shift_id")
+              .groupBy(*found).agg(F.max_by("_taken", "e_seq").alias("_last")))
+    return cand.join(status, found, "left").filter(F.coalesce("_last", "_base")).select(*found)
 
 
 class DoubleBookingAlertStream:
@@ -70,14 +70,15 @@ class DoubleBookingAlertStream:
     def start_from(self, kept_pairs: DataFrame) -> None:
         self.shift_times = lookup_table(self.kept_shifts, f"{self.root}/shift_times", "shift_id")
         self.workers = write_once(self.workers, f"{self.root}/worker_ids")
-        self.pairs = lookup_table(kept_pairs.select(*PAIR), f"{self.root}/pairs", "worker_id")
+        # With their times, so that micro-batches need not look up those of all bookings.
+        self.pairs = lookup_table(kept_pairs.select(*PAIR).join(self.kept_shifts, "shift_id"), f"{self.root}/pairs", "worker_id")
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
         usable = usable_rows(validate.check_assignment_changes(batch), self.root, batch_id)
-        named = self.edits.add(usable, batch_id).select("worker_id").distinct()
-        edits, pairs = self.edits.read(batch_id, named), self.pairs.read(named=named)
-        times = self.shift_times.read(named=edits.select("shift_id").union(pairs.select("shift_id")).distinct())
-        alerts = double_booking_alerts(edits, pairs, times, self.workers.join(named, "worker_id", "left_semi"))
+        times = self.shift_times.read(named=usable.select("shift_id").distinct())
+        named = self.edits.add(usable.join(times, "shift_id", "left"), batch_id).select("worker_id").distinct()
+        known = self.workers.join(named, "worker_id", "left_semi")
+        alerts = double_booking_alerts(self.edits.read(batch_id, named), self.pairs.read(named=named), known)
         self.found.add(named.join(alerts, "worker_id", "left"), batch_id)
 
     def alerts(self) -> DataFrame:

@@ -196,6 +196,21 @@ def test_unfilled_alerts_read_the_days_that_they_judge(spark, tmp_path, monkeypa
     assert sorted(r.shift_id for r in job.alerts().collect()) == [10, 12, 13]
 
 
+def test_booking_alerts_look_up_times_of_edited_shifts_only(spark, tmp_path, monkeypatch):
+    """Made-up roster: five shifts at the same time, all but the first booked by one person, who takes the first and releases the second."""
+    shifts = spark.sql("SELECT id AS shift_id, timestamp_ntz'2024-01-10 07:00:00' AS start_ts, timestamp_ntz'2024-01-10 15:00:00' AS end_ts FROM range(1, 6)")
+    job = alerts.DoubleBookingAlertStream(spark, str(tmp_path), shifts, spark.sql("SELECT 7L AS worker_id"))
+    job.start_from(shifts.filter("shift_id > 1").select("shift_id", F.lit(7).cast("long").alias("worker_id")))
+    read, looked_up = job.shift_times.read, []
+    monkeypatch.setattr(job.shift_times, "read", lambda named: looked_up.append(named.count()) or read(named=named))
+    edit = "seq long, op string, shift_id long, worker_id long"
+    job.handler(spark.createDataFrame([(2, "upsert", 1, 7)], edit), 0)
+    assert sorted(r.other_shift_id for r in job.alerts().collect()) == [2, 3, 4, 5]
+    job.handler(spark.createDataFrame([(1, "delete", 2, 7)], edit), 1)
+    assert sorted(r.other_shift_id for r in job.alerts().collect()) == [3, 4, 5]
+    assert looked_up == [1, 1]
+
+
 @pytest.mark.parametrize("name", ["assignments", "open_counts", "alerts", "unfilled"])
 def test_streams_check_the_shifts_once(spark, small_dir, name, shift_checks):
     table, _, job, _ = CASES[name]
