@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from .. import settings
@@ -12,25 +12,44 @@ from ..functions import text
 from ..functions.timecols import add_micros, micros_between, ntz, period_id
 from ..sources.tables import committed, write_once, write_table
 from .batches import START, BatchTable, lookup_table, newest_group
-from .edits import STREAM_BOOKINGS_CTE, AssignmentEditStream
+from .edits import PAIR, STREAM_BOOKINGS_CTE, AssignmentEditStream
 
 COUNTS = "ward_code string, period_id int, open_shifts bigint, open_slots bigint"
 WARD_PERIOD = ["ward_code", "period_id"]
 
 
+def _open(n: Column) -> tuple[Column, Column]:
+    """Open shifts and open slots of a group of shifts with ``n`` bookings each."""
+    staff = F.col("required_staff")
+    return F.count_if(n < staff), F.sum(F.greatest(staff - n, F.lit(0))).cast("bigint")
+
+
 def _open_counts(shifts: DataFrame, booked: DataFrame) -> DataFrame:
     """Open shifts and slots per ward and period among ``shifts``, given the pairs that are booked."""
     counts = booked.groupBy("shift_id").agg(F.count("*").alias("_n"))
-    n = F.coalesce("_n", F.lit(0))
+    open_shifts, open_slots = _open(F.coalesce("_n", F.lit(0)))
     return shifts.join(counts, "shift_id", "left").groupBy(*WARD_PERIOD).agg(
-        F.count_if(n < F.col("required_staff")).alias("open_shifts"),
-        F.sum(F.greatest(F.col("required_staff") - n, F.lit(0))).cast("bigint").alias("open_slots"))
+        open_shifts.alias("open_shifts"), open_slots.alias("open_slots"))
+
+
+def _open_change(shifts: DataFrame, before: DataFrame, edits: DataFrame) -> DataFrame:
+    """How many more open shifts and slots each ward and period has after ``edits``.
+
+    ``before`` has the newest earlier edit or booking of all pairs of these shifts, ``edits`` one new edit a pair.
+    """
+    earlier = before.select(*PAIR, F.col("seq").alias("_seq"), F.col("present").alias("_was"))
+    decides = F.col("present").isNotNull() & (F.col("_seq").isNull() | (F.col("seq") >= F.col("_seq")))
+    counts = earlier.join(edits.select(*PAIR, "seq", "present"), PAIR, "full").groupBy("shift_id").agg(
+        F.count_if("_was").alias("_before"), F.count_if(F.when(decides, F.col("present")).otherwise(F.col("_was"))).alias("_after"))
+    old, new = _open(F.col("_before")), _open(F.col("_after"))
+    return shifts.join(counts, "shift_id").groupBy(*WARD_PERIOD).agg(
+        (new[0] - old[0]).alias("open_shifts"), (new[1] - old[1]).alias("open_slots"))
 
 
 class OpenShiftCountStream:
     """Open shifts and open slots per ward and period, kept current while assignment edits arrive.
 
-    A micro-batch counts only the shifts its edits name, with the bookings before and after it, and
+    A micro-batch counts only the shifts its edits name. It reads their bookings once, as they were before it, and
     writes a new version of the small counts table: the previous one plus the difference. A batch
     that runs again starts from the same version, so it writes the same counts.
     """
@@ -50,12 +69,11 @@ class OpenShiftCountStream:
         write_once(_open_counts(self.shifts.read(), self.edits.bookings(START)), f"{self.versions}/batch={START}")
 
     def handler(self, batch: DataFrame, batch_id: int) -> None:
-        named = self.edits.apply(batch, batch_id).select("shift_id").distinct()
+        edits = self.edits.apply(batch, batch_id)
+        named = edits.select("shift_id").distinct()
         last = max(n for n in committed(self.spark, self.versions, "batch") if n < batch_id)
-        shifts = self.shifts.read(named=named)
-        before, after = (_open_counts(shifts, self.edits.bookings(n, named)) for n in (last, batch_id))
-        less = before.select(*WARD_PERIOD, *((-F.col(c)).alias(c) for c in ("open_shifts", "open_slots")))
-        total = self._version(last).unionByName(less).unionByName(after).groupBy(*WARD_PERIOD).agg(
+        change = _open_change(self.shifts.read(named=named), self.edits.state.read(last, named), edits)
+        total = self._version(last).unionByName(change).groupBy(*WARD_PERIOD).agg(
             F.sum("open_shifts").alias("open_shifts"), F.sum("open_slots").alias("open_slots"))
         write_table(total, f"{self.versions}/batch={batch_id}")
 

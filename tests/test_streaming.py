@@ -211,6 +211,28 @@ def test_booking_alerts_look_up_times_of_edited_shifts_only(spark, tmp_path, mon
     assert looked_up == [1, 1]
 
 
+def test_open_counts_read_the_bookings_once_a_batch(spark, tmp_path, monkeypatch):
+    """Made-up shifts of two people each; edits come late, twice, without a person, and for unknown shifts."""
+    shifts = spark.sql("SELECT id AS shift_id, 'ED' AS ward_code, timestamp_ntz'2024-01-02 07:00:00' AS start_ts, 2 AS required_staff FROM range(1, 4)")
+    job = counts.OpenShiftCountStream(spark, str(tmp_path), shifts, spark.sql("SELECT id AS worker_id FROM range(1, 5)"))
+    job.start_from(spark.sql("SELECT id AS shift_id, 1L AS worker_id, timestamp_ntz'2024-01-01 07:00:00' AS assigned_at FROM range(1, 3)"))
+    read, reads = job.edits.state.read, []
+    monkeypatch.setattr(job.edits.state, "read", lambda *a, **b: reads.append(a) or read(*a, **b))
+    now = lambda: [(r.open_shifts, r.open_slots) for r in job.counts().collect()]
+    edit = lambda seq, op, shift, person: (seq, op, shift, person, dt.datetime(2024, 1, 1, 12))
+    steps = [
+        ([edit(5, "upsert", 1, 2), edit(5, "upsert", 1, 2), edit(6, "delete", 2, None), edit(7, "upsert", 99, 2)], (2, 3)),
+        ([edit(4, "delete", 1, 2), edit(8, "delete", 2, 1), edit(9, None, 1, 1)], (2, 4)),
+        ([edit(5, "upsert", 1, 2), edit(3, "upsert", 2, 1), edit(10, "upsert", None, 1)], (2, 4)),
+        ([edit(11, "upsert", 3, 3), edit(12, "upsert", 3, 4), edit(13, "upsert", 3, 1)], (1, 2))]
+    assert now() == [(3, 4)]
+    for n, (rows, want) in enumerate(steps):
+        for _ in range(2):  # the micro-batch runs again after a stop
+            job.handler(spark.createDataFrame(rows, "seq long, op string, shift_id long, worker_id long, changed_at timestamp_ntz"), n)
+            assert now() == [want]
+    assert len(reads) == 2 * len(steps)
+
+
 @pytest.mark.parametrize("name", ["assignments", "open_counts", "alerts", "unfilled"])
 def test_streams_check_the_shifts_once(spark, small_dir, name, shift_checks):
     table, _, job, _ = CASES[name]
