stream_double_booking_alerts: look for overlapping bookings once

Symptom: Each micro-batch worked out the same overlaps of takes and bookings twice.
Evidence: The query plan held the join of takes with bookings two times, once to list the overlaps and once to look up whether the other booking stood at that time. The starting bookings appeared twice in it.
Fix: Each overlap is joined with the earlier edits of its other booking, and one grouping decides whether it is an alert.
Effect: at 1 GB of input CPU 2094 -> 1447 s, shuffle 19.47 -> 14.09 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 6.60 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 342 -> 342 MB; at 6 GB of input CPU 10030 -> 7404 s, shuffle 138.69 -> 107.37 GB, spill 0.00 -> 0.00 GB, read 40.59 -> 40.59 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 741 -> 741 MB.

@@ -33,7 +33,7 @@ def double_booking_alerts(edits: DataFrame, base_pairs: DataFrame, workers: Data
     timed = edits.filter(F.col("start_ts").isNotNull())
     takes = (timed.filter(F.col("op") == "upsert").join(workers.select("worker_id"), "worker_id", "left_semi")
              .select("seq", "worker_id", "shift_id", F.col("start_ts").alias("s_start"), F.col("end_ts").alias("s_end")))
-    # A pair that is both a starting booking and edited meets a take twice, which the grouping below makes one.
+    # A pair that is both a starting booking and edited meets a take twice, which the last grouping makes one.
     pairs = (base_pairs.select(*PAIR, *SPAN, F.lit(True).alias("_base"))
              .unionByName(timed.select(*PAIR, *SPAN).distinct().withColumn("_base", F.lit(False)))
              .select("worker_id", F.col("shift_id").alias("other_shift_id"), F.col("start_ts").alias("o_start"),
@@ -42,13 +42,13 @@ def double_booking_alerts(edits: DataFrame, base_pairs: DataFrame, workers: Data
     near = overlap_join(pairs, takes, ["worker_id"], ("o_start", "o_end"), ("s_start", "s_end"),
                         right_hint=lambda rows: rows.hint("shuffle_hash")).filter(F.col("other_shift_id") != F.col("shift_id"))
     found = ["seq", "worker_id", "shift_id", "other_shift_id"]
-    cand = near.groupBy(*found).agg(F.max("_base").alias("_base"))
     history = timed.select(F.col("seq").alias("e_seq"), (F.col("op") == "upsert").alias("_taken"),
-                           F.col("shift_id").alias("other_shift_id"), "worker_id")
-    status = (cand.join(history, ["worker_id", "other_shift_id"])
-              .filter(F.col("e_seq") <= F.col("seq"))
-              .groupBy(*found).agg(F.max_by("_taken", "e_seq").alias("_last")))
-    return cand.join(status, found, "left").filter(F.coalesce("_last", "_base")).select(*found)
+                           F.col("shift_id").alias("e_shift"), F.col("worker_id").alias("e_worker"))
+    earlier = ((F.col("worker_id") == F.col("e_worker")) & (F.col("other_shift_id") == F.col("e_shift"))
+               & (F.col("e_seq") <= F.col("seq")))
+    judged = near.join(history, earlier, "left").groupBy(*found).agg(
+        F.max("_base").alias("_base"), F.max_by("_taken", "e_seq").alias("_last"))
+    return judged.filter(F.coalesce("_last", "_base")).select(*found)
 
 
 class DoubleBookingAlertStream:

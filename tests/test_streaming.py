@@ -233,6 +233,16 @@ def test_open_counts_read_the_bookings_once_a_batch(spark, tmp_path, monkeypatch
     assert len(reads) == 2 * len(steps)
 
 
+def test_booking_alerts_look_for_overlaps_once(spark, tmp_path):
+    """Made-up bookings of one person on three shifts at the same time, one of them released before the last take."""
+    at = [dt.datetime(2024, 1, 10, 7), dt.datetime(2024, 1, 10, 15)]
+    spark.createDataFrame([(n, 7, *at) for n in (1, 2)], "shift_id long, worker_id long, start_ts timestamp_ntz, end_ts timestamp_ntz").write.parquet(str(tmp_path / "pairs"))
+    log = spark.createDataFrame([(1, "upsert", 2, 7, *at), (2, "delete", 1, 7, *at), (3, "upsert", 3, 7, *at), (4, "upsert", 3, None, *at), (5, "upsert", 9, 7, None, None)], alerts.EDITS)
+    found = alerts.double_booking_alerts(log, spark.read.parquet(str(tmp_path / "pairs")), spark.sql("SELECT 7L AS worker_id"))
+    assert sorted((r.seq, r.other_shift_id) for r in found.collect()) == [(1, 1), (3, 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 @pytest.mark.parametrize("name", ["assignments", "open_counts", "alerts", "unfilled"])
 def test_streams_check_the_shifts_once(spark, small_dir, name, shift_checks):
     table, _, job, _ = CASES[name]
